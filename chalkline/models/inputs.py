@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.operators.keyed import broadcast_if_small
+
 MAX_CATEGORY_LEVELS = 100
 
 CategoryLevels = Mapping[str, Sequence[str]]
@@ -62,14 +64,15 @@ class Inputs:
         roles = [F.struct(F.lit(role).alias("role"), F.col(role).alias("level")) for role in self.identities]
         return rows.select(*self.scope, F.inline(F.array(*roles)), *columns)
 
-    def attach(self, rows: DataFrame, levels: DataFrame, value: str = "weight") -> tuple[DataFrame, list[Column]]:
-        """Join ``value`` of ``levels`` to ``rows`` once per identity; it is null for an unknown team.
+    def attach(self, rows: DataFrame, levels: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, list[Column]]:
+        """Join ``levels`` to ``rows`` once per identity, and give each one's ``weight``, 0 for an unknown team.
 
         The calendar bounds the rows of a team, so these keys cannot be skewed.
         """
+        levels = broadcast_if_small(levels)
         for role in self.identities:
             own = levels.where(F.col("role") == role).select(
-                *self.scope, F.col("level").alias(role), F.col(value).alias(f"_{role}_{value}")
+                *self.scope, *by, F.col("level").alias(role), F.col("weight").alias(f"_{role}_weight")
             )
-            rows = rows.join(own, [*self.scope, role], "left")
-        return rows, [F.col(f"_{role}_{value}") for role in self.identities]
+            rows = rows.join(own, [*self.scope, *by, role], "left")
+        return rows, [F.coalesce(f"_{role}_weight", F.lit(0.0)) for role in self.identities]

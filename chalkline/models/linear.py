@@ -61,7 +61,7 @@ class LinearModel(Model):
         if self.counts_only:
             values = [F.greatest(value, F.lit(0.0)) for value in values]
         terms = [value * slope for value, slope in zip(values, slopes, strict=True)]
-        margin = sum((*terms, *[F.coalesce(weight, F.lit(0.0)) for weight in team_weights]), F.lit(intercept))
+        margin = sum((*terms, *team_weights), F.lit(intercept))
         return joined.select(*rows.columns, (logistic(margin) if self.gives_probability else margin).alias(name))
 
     def write_parts(self, path: str) -> dict[str, Any]:
@@ -104,15 +104,14 @@ class Ridge:
         scope, penalty = self.inputs.scope, self.penalty
 
         @F.pandas_udf("array<double>")
-        def solve(reduced: pd.Series, scales: pd.Series) -> pd.Series:
-            return pd.Series([_solve_reduced(*system, penalty) for system in zip(reduced, scales)])
+        def solve(systems: pd.Series) -> pd.Series:
+            return pd.Series([_solve_reduced(np.stack(system), penalty) for system in systems])
 
         effects, systems = problem.reduce(train, self.target(), F.lit(1.0), scope)
-        weights = materialize(systems.select(*scope, solve("reduced", "scales").alias("_weights")))
-        levels = lookup(effects, weights, scope).withColumn("weight", _team_weight(F.col("_weights")))
-        joined, team_weights = self.inputs.attach(lookup(test, weights, scope, "inner"), levels)
-        shared = dot(F.array(*problem.values), "_weights")
-        prediction = sum((F.coalesce(weight, F.lit(0.0)) for weight in team_weights), shared)
+        weights = materialize(systems.select(*scope, solve("system").alias("_weights")))
+        levels = lookup(effects, weights, scope).select(*self.inputs.level_key, _team_weight(F.col("_weights")))
+        joined, team_weights = self.inputs.attach(lookup(test, weights, scope, "inner"), materialize(levels))
+        prediction = sum(team_weights, dot(F.array(*problem.values), "_weights"))
         return joined.select(*test.columns, prediction.alias(name))
 
 
@@ -200,11 +199,11 @@ class _LeastSquares:
 
     def fit(self, rows: DataFrame, target: Column, row_weight: Column | None = None) -> Model:
         effects, systems = self.reduce(rows, target, F.lit(1.0) if row_weight is None else row_weight, ())
-        reduced, scales = systems.first()
-        if scales[0] is None:
+        (system,) = systems.first()
+        if not system:
             return Untrained()
-        weights = _solve_reduced(np.array(reduced), np.array(scales), self.penalty).tolist()
-        levels = effects.select(*self.inputs.level_key, _team_weight(F.lit(weights)).alias("weight"))
+        weights = _solve_reduced(np.array(system), self.penalty).tolist()
+        levels = effects.select(*self.inputs.level_key, _team_weight(F.lit(weights)))
         return LinearModel(self.inputs, self.categories, weights, levels)
 
     def reweight(self, rows: DataFrame, start: float, target: Column, row_weight: Column, tolerance: float) -> Model:
@@ -226,11 +225,10 @@ class _LeastSquares:
     ) -> tuple[DataFrame, DataFrame]:
         """The team effects, and per group the normal equations that remain once the teams are eliminated.
 
-        ``reduced`` is the upper triangle of the rows' cross products less the teams' share of them,
-        with the target as last column. ``scales`` is each input's plain sum of squares.
+        ``system`` has a row per input: its cross products with all inputs and with the target, less the
+        teams' share of them, and last its plain sum of squares.
         """
-        size = len(self.values)
-        names = [*[f"_x{index}" for index in range(size)], _TARGET]
+        names = [*[f"_x{index}" for index in range(len(self.values))], _TARGET]
         design = rows.select(
             *self.inputs.scope,
             *self.inputs.identities,
@@ -238,37 +236,30 @@ class _LeastSquares:
             *[value.alias(name) for value, name in zip([*self.values, target], names)],
         )
         effects = materialize(self.effects.solve(design, names))
-        row_factors = design.selectExpr(
+        of_rows = design.selectExpr(*by, *names, ROW_WEIGHT, f"posexplode(array({', '.join(names[:-1])}))")
+        of_teams = effects.selectExpr(
             *by,
-            "true AS is_row",
-            *[f"{ROW_WEIGHT} * {name} AS left{i}" for i, name in enumerate(names)],
-            *[f"{name} AS right{i}" for i, name in enumerate(names)],
-        )
-        team_factors = effects.selectExpr(
-            *by,
-            "false AS is_row",
-            *[f"-totals[{i}] AS left{i}" for i in range(size + 1)],
-            *[f"solved[{i}] AS right{i}" for i in range(size + 1)],
-        )
-        products = ", ".join(f"sum(left{i} * right{j})" for i, j in zip(*np.triu_indices(size, m=size + 1)))
-        squares = ", ".join(f"sum(left{i} * right{i}) FILTER (WHERE is_row)" for i in range(size))
-        return effects, row_factors.unionByName(team_factors).groupBy(*by).agg(
-            F.expr(f"array({products}) AS reduced"), F.expr(f"array({squares}) AS scales")
+            *[f"solved[{index}] AS {name}" for index, name in enumerate(names)],
+            f"-1D AS {ROW_WEIGHT}",
+            f"posexplode(slice(totals, 1, {len(self.values)}))",
         )
+        sums = [f"sum({ROW_WEIGHT} * col * {name})" for name in names]
+        sums.append(f"sum(greatest({ROW_WEIGHT}, 0D) * col * col)")
+        equations = of_rows.unionByName(of_teams).groupBy(*by, "pos").agg(F.expr(f"array({', '.join(sums)}) AS sums"))
+        in_order = F.sort_array(F.collect_list(F.struct("pos", "sums")))["sums"]
+        return effects, equations.groupBy(*by).agg(in_order.alias("system"))
 
 
-def _solve_reduced(reduced: np.ndarray, scales: np.ndarray, penalty: float) -> np.ndarray:
+def _solve_reduced(system: np.ndarray, penalty: float) -> np.ndarray:
     """The weights that solve the equations of ``_LeastSquares.reduce``; the smallest, if several do."""
-    size = len(scales)
-    upper = np.zeros((size, size + 1))
-    upper[np.triu_indices(size, m=size + 1)] = reduced
-    penalties = np.append(0.0, np.full(size - 1, penalty))
-    unit = np.sqrt(np.where(scales > 0, scales + penalties, 1.0))
-    spreads, directions = np.linalg.eigh((upper[:, :size] + np.diag(penalties)) / np.outer(unit, unit), UPLO="U")
-    solid = spreads > _RANK_TOLERANCE
-    return directions[:, solid] @ (directions[:, solid].T @ (upper[:, size] / unit) / spreads[solid]) / unit
+    products, target, squares = system[:, :-2], system[:, -2], system[:, -1]
+    penalties = np.append(0.0, np.full(len(system) - 1, penalty))
+    unit = np.sqrt(np.where(squares > 0, squares + penalties, 1.0))
+    variances, directions = np.linalg.eigh((products + np.diag(penalties)) / np.outer(unit, unit))
+    solid = variances > _RANK_TOLERANCE
+    return directions[:, solid] @ (directions[:, solid].T @ (target / unit) / variances[solid]) / unit
 
 
 def _team_weight(weights: Column) -> Column:
     """What is left of a team's share of the target once the other inputs have had theirs."""
-    return F.element_at("solved", -1) - dot(F.slice("solved", 1, F.size(weights)), weights)
+    return (F.element_at("solved", -1) - dot(F.slice("solved", 1, F.size(weights)), weights)).alias("weight")

@@ -24,6 +24,9 @@ from chalkline.workspace import materialize
 ROW_WEIGHT = "_row_weight"
 MAX_ROWS_PER_TASK = 500_000
 
+# Small leagues are solved in bundles of about this many rows, which pays for the call into Python.
+_ROWS_PER_BUNDLE = 10_000
+
 _TOLERANCE = 1e-10
 _MAX_STEPS = 1000
 
@@ -33,11 +36,13 @@ class TeamEffects:
 
     def __init__(self, rows: DataFrame, inputs: Inputs, penalty: float, max_rows_per_task: int = MAX_ROWS_PER_TASK):
         self.inputs, self.penalty = inputs, penalty
-        self.large_leagues = None
+        self.large_leagues, self.bundles = None, 1
         if len(inputs.identities) == 2:
             sizes = rows.groupBy(*inputs.scope).agg(F.count("*").alias("_league_rows"))
-            large = materialize(sizes.where(F.col("_league_rows") > max_rows_per_task))
-            self.large_leagues = None if large.isEmpty() else large
+            total, largest = sizes.agg(F.sum("_league_rows"), F.max("_league_rows")).first()
+            self.bundles += (total or 0) // _ROWS_PER_BUNDLE
+            if (largest or 0) > max_rows_per_task:
+                self.large_leagues = materialize(sizes.where(F.col("_league_rows") > max_rows_per_task))
 
     def solve(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The arrays ``totals`` and ``solved`` over ``columns``, under the task's ``level_key``."""
@@ -58,24 +63,16 @@ class TeamEffects:
     def _solve_in_tasks(self, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
         scope, roles, penalty = list(self.inputs.scope), list(self.inputs.identities), self.penalty
 
-        def solve_league(league: pd.DataFrame) -> pd.DataFrame:
-            (teams, team_names), (opponents, opponent_names) = (pd.factorize(league[role]) for role in roles)
-            totals, solved = _solve_graph(
-                teams, opponents + len(team_names), league[ROW_WEIGHT].to_numpy(), league[columns].to_numpy(), penalty
-            )
-            return pd.DataFrame(
-                {
-                    **{name: league[name].iloc[0] for name in scope},
-                    "role": np.repeat(roles, [len(team_names), len(opponent_names)]),
-                    "level": [*team_names, *opponent_names],
-                    "totals": list(totals),
-                    "solved": list(solved),
-                }
-            )
+        def solve_bundle(bundle: pd.DataFrame) -> pd.DataFrame:
+            ends = pd.concat([bundle[scope].assign(role=role, level=bundle[role]) for role in roles])
+            numbers = ends.groupby([*scope, "role", "level"], sort=False).ngroup().to_numpy()
+            totals, solved = _solve_graph(numbers, bundle[ROW_WEIGHT].to_numpy(), bundle[columns].to_numpy(), penalty)
+            return ends.drop_duplicates().assign(totals=list(totals), solved=list(solved))
 
         values = F.array(*columns)
         schema = self.inputs.per_level(pairs, values.alias("totals"), values.alias("solved")).schema
-        return pairs.groupBy(*scope).applyInPandas(solve_league, schema)
+        bundled = pairs.withColumn("_bundle", F.pmod(F.xxhash64(*scope), F.lit(self.bundles)))
+        return bundled.groupBy("_bundle").applyInPandas(solve_bundle, schema)
 
     def _solve_by_joins(self, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One join and one aggregation per step; only a few sums per column are collected."""
@@ -133,13 +130,13 @@ class TeamEffects:
 
 
 def _solve_graph(
-    teams: np.ndarray, opponents: np.ndarray, weights: np.ndarray, sums: np.ndarray, penalty: float
+    near: np.ndarray, weights: np.ndarray, sums: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``totals`` and ``solved`` for one league, given the two level numbers of each pair that met."""
-    near, far = np.concatenate([teams, opponents]), np.concatenate([opponents, teams])
+    """``totals`` and ``solved`` by level number. ``near`` lists each pair's team, and then each pair's opponent."""
+    far = np.roll(near, len(weights))
     by_level = np.argsort(near, kind="stable")
     starts = np.flatnonzero(np.diff(near[by_level], prepend=-1))
-    far, pair = far[by_level], by_level % len(teams)
+    far, pair = far[by_level], by_level % len(weights)
     weights = weights[pair]
     totals = np.add.reduceat(sums[pair].T, starts, axis=1)
     diagonal = np.add.reduceat(weights, starts) + penalty

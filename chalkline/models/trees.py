@@ -1,24 +1,26 @@
 """Single trees, forests and boosting, trained by MLlib.
 
 A tree of depth 5 can single out only a few of thousands of teams, so indicators are of no use to
-it. A team enters as one number instead: how far its labels lie above the average.
+it. A team enters as one number instead: how far its labels lie above the average. A training row
+sees that number as it stood before its season, so that it cannot give away the row's own label.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.ml import PipelineModel, PredictionModel, Predictor
 from pyspark.ml.classification import ClassificationModel, Classifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.models.base import Model, Untrained
 from chalkline.models.inputs import CategoryLevels, Inputs
+from chalkline.operators.series import Series
 from chalkline.sources.sinks import write_table
 from chalkline.workspace import materialize
 
@@ -63,7 +65,7 @@ class TreeModel(Model):
 
 @dataclass(frozen=True)
 class Trees:
-    """Any of MLlib's tree estimators (``learner``) with its ``settings``."""
+    """Any of MLlib's tree estimators (``learner``) with its ``settings``. The rows need a ``season``."""
 
     inputs: Inputs
     learner: type[Predictor]
@@ -79,15 +81,22 @@ class Trees:
         if not count:
             return Untrained()
         categories = inputs.category_levels(rows)
-        levels = materialize(
-            inputs.per_level(rows, inputs.label)
-            .groupBy(*inputs.level_key)
-            .agg(((F.sum(label) - F.count("*") * mean) / (F.count("*") + PRIOR_GAMES)).alias("weight"))
+        seasons = materialize(
+            inputs.per_level(rows, "season", inputs.label)
+            .groupBy(*inputs.level_key, "season")
+            .agg(F.sum(label).alias("total"), F.count("*").alias("games"))
         )
+
+        def edge(total: Column, games: Column) -> Column:
+            return ((total - games * mean) / (games + PRIOR_GAMES)).alias("weight")
+
+        before = Series(tuple(inputs.level_key), ("season",)).so_far(lag=1)
+        as_it_stood = seasons.select("*", edge(F.sum("total").over(before), F.sum("games").over(before)))
+        levels = materialize(seasons.groupBy(*inputs.level_key).agg(edge(F.sum("total"), F.sum("games"))))
         # MLlib draws its samples by position and zips residuals to rows, so a partition that is
         # computed again after a lost executor has to come back in the same order.
         examples = (
-            _with_features(rows, inputs, categories, levels)
+            _with_features(rows, inputs, categories, as_it_stood, ["season"])
             .select("features", inputs.label, F.xxhash64(*inputs.columns).alias("_position"))
             .repartition(_task_count(rows.sparkSession, count), "_position")
             .sortWithinPartitions("_position")
@@ -96,10 +105,11 @@ class Trees:
         return TreeModel(inputs, categories, levels, self.learner(**{"seed": SEED, **self.settings}).fit(examples))
 
 
-def _with_features(rows: DataFrame, inputs: Inputs, categories: CategoryLevels, levels: DataFrame) -> DataFrame:
-    joined, teams = inputs.attach(rows, levels)
-    values = [*inputs.numeric(categories), *[F.coalesce(team, F.lit(0.0)) for team in teams]]
-    return joined.withColumn("features", array_to_vector(F.array(*values)))
+def _with_features(
+    rows: DataFrame, inputs: Inputs, categories: CategoryLevels, levels: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    joined, teams = inputs.attach(rows, levels, by)
+    return joined.withColumn("features", array_to_vector(F.array(*inputs.numeric(categories), *teams)))
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:

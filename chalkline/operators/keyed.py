@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.logic import all_of
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def latest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes last by ``order`` for each ``key``.
@@ -41,16 +43,9 @@ def with_group_stats(df: DataFrame, by: Sequence[str], **stats: Column) -> DataF
     return df.withColumn("_stats", overall).select(*df.columns, "_stats.*")
 
 
-def full_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A full outer join, put together from the matches and each side's leftovers.
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow, stored ``table`` and mark it for broadcasting if it is small; else joins shuffle it.
 
-    Spark cannot split a hot key in a full outer join, but it can in each of these three parts.
+    Spark knows no size for a checkpoint, so it would shuffle the other side before finding out.
     """
-    on = list(key)
-    left_only = left.join(right.select(*on).distinct(), on, "left_anti")
-    right_only = right.join(left.select(*on).distinct(), on, "left_anti")
-    return (
-        left.join(right, on)
-        .unionByName(left_only, allowMissingColumns=True)
-        .unionByName(right_only, allowMissingColumns=True)
-    )
+    return F.broadcast(table) if table.count() <= max_rows else table

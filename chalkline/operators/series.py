@@ -107,8 +107,7 @@ def with_ewma(
     placed = placed.withColumn("_weight", (1 - decay) * F.pow(F.lit(decay), block_rows - 1 - F.col("_step")))
 
     in_block = Series((*series.keys, "_block"), ("_step",)).so_far()
-    sums = {f"_sum_{name}": F.col("_weight") * F.col(name) for name in columns}
-    sums |= {f"_weights_{name}": F.when(F.isnotnull(name), F.col("_weight")) for name in columns}
+    sums = {total: F.col("_weight") * term for total, term in _ewma_terms(df, columns).items()}
     summed = placed.withColumns({name: F.sum(term).over(in_block) for name, term in sums.items()})
 
     blocks = Window.partitionBy(*series.keys).orderBy("_block", F.asc_nulls_last("_step"))
@@ -119,14 +118,37 @@ def with_ewma(
         closing = F.last(F.when(closes_block, F.coalesce(total, F.lit(0.0))), ignorenulls=True).over(earlier)
         return F.col(total) + decay**block_rows * F.coalesce(closing, F.lit(0.0))
 
-    means = {
-        prefix + name: F.when(F.isnotnull(name), with_inherited(f"_sum_{name}") / with_inherited(f"_weights_{name}"))
-        for name in columns
-    }
+    means = {prefix + name: with_inherited(f"_sum_{name}") / with_inherited(f"_weights_{name}") for name in columns}
     repeated = {name: F.last(name, ignorenulls=True).over(upto_lag) for name in means}
     return summed.withColumns(means).withColumns(repeated).drop("_index", "_block", "_step", "_weight", *sums)
 
 
+def condense(
+    df: DataFrame, columns: Sequence[str], series: Series = TEAM_HISTORY, window: int = 5, center: float = 2.0
+) -> DataFrame:
+    """Cut each series down to its last ``window`` rows, the first of which carries the sums of all before it.
+
+    Rows that are appended later get the same rolling values, and the same ``with_ewma`` of
+    ``columns``, as if the whole series were still there.
+    """
+    newest_first = Window.partitionBy(*series.keys).orderBy(*map(F.desc_nulls_first, series.order))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    age = F.col("_age")
+    weight = F.nullif(F.when(age >= 0, F.pow(F.lit(_decay(center)), age)), F.lit(0.0))
+    carried = {
+        total: F.when(age == 0, F.sum(weight * term).over(whole)) for total, term in _ewma_terms(df, columns).items()
+    }
+    aged = df.withColumn("_age", F.row_number().over(newest_first) - window)
+    return aged.withColumns(carried).where(age <= 0).drop("_age")
+
+
+def _ewma_terms(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """What each row adds to a mean's sum and to its weights: its own share, unless ``condense`` left more."""
+    terms = {f"_sum_{name}": F.col(name) for name in columns}
+    terms |= {f"_weights_{name}": F.when(F.isnotnull(name), 1.0) for name in columns}
+    return {total: F.coalesce(total, term) if total in df.columns else term for total, term in terms.items()}
+
+
 def _decay(center: float) -> float:
     if center <= 0:
         raise ValueError(f"The centre of mass must be positive, not {center}.")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.games import spread
 from chalkline.operators.callbacks import group_reduce, group_transform, row_apply
 from chalkline.operators.series import TEAM_SEASON
-from chalkline.sources.tables import TEAM_WEEK, read_archive, read_table
+from chalkline.sources.tables import TEAM_WEEK, read_archive_by_team, read_table
 
 _HEIGHT = re.compile("([0-9])-([0-9]{1,2})")
 _YEARS = re.compile("[0-9]{1,2}")
@@ -52,14 +52,15 @@ def years_played(experience: str | None) -> int | None:
 
 def custom_group_transform(spark: SparkSession, source: str) -> DataFrame:
     """Each team's winning or losing streak after every week of a season, by a series-to-series rule."""
-    spreads = read_archive(spark, source, "points", "points_allowed").select(*TEAM_WEEK, spread().alias("spread"))
+    scores = read_archive_by_team(spark, source, "points", "points_allowed")
+    spreads = scores.select(*TEAM_WEEK, spread().alias("spread"))
     return group_transform(spreads, TEAM_SEASON, "spread", streaks, "streak", "int").drop("spread")
 
 
 def custom_group_reduce(spark: SparkSession, source: str) -> DataFrame:
     """The trimmed mean of the points that each team allowed in a season, by a series-to-number rule."""
     return (
-        read_archive(spark, source, "points_allowed")
+        read_archive_by_team(spark, source, "points_allowed")
         .groupBy(*TEAM_SEASON.keys)
         .agg(
             F.count("points_allowed").alias("games"),

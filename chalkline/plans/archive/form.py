@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.numbers import finite_or_null
 from chalkline.operators.long_series import CHUNK_ROWS, smooth_any_length
 from chalkline.operators.series import Series, with_ewma, with_rolling_mean, with_rolling_sum, with_shift
-from chalkline.sources.tables import read_archive, read_table
+from chalkline.sources.tables import read_archive_by_team, read_table
 
 # The columns to shift, by the number of rows to look back; a negative number looks ahead.
 SHIFTS: Mapping[int, Sequence[str]] = {1: ("points", "opponent"), 2: ("points",), -1: ("points", "opponent")}
@@ -25,7 +25,7 @@ def rolling_form(
 ) -> DataFrame:
     """Trailing means and sums of ``stats`` per team, across seasons and including the row itself."""
     return (
-        read_archive(spark, source, *stats)
+        read_archive_by_team(spark, source, *stats)
         .transform(with_rolling_mean, stats, window=window, min_values=min_values)
         .transform(with_rolling_sum, stats, window=window, min_values=min_values)
         .drop(*stats)
@@ -39,13 +39,13 @@ def ewma_form(
     center: float = 2.0,
 ) -> DataFrame:
     """Exponentially weighted means of ``stats`` over each team's whole history, including the row itself."""
-    return with_ewma(read_archive(spark, source, *stats), stats, center=center).drop(*stats)
+    return with_ewma(read_archive_by_team(spark, source, *stats), stats, center=center).drop(*stats)
 
 
 def lag_and_lead(spark: SparkSession, source: str, shifts: Mapping[int, Sequence[str]] = SHIFTS) -> DataFrame:
     """Columns of each team's earlier and later rows, byes included and across seasons."""
     columns = list(dict.fromkeys(name for names in shifts.values() for name in names))
-    rows = read_archive(spark, source, *columns)
+    rows = read_archive_by_team(spark, source, *columns)
     for lag, names in shifts.items():
         rows = with_shift(rows, names, lag=lag)
     return rows.drop(*columns)

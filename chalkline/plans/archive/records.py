@@ -13,7 +13,7 @@ from chalkline.functions.logic import explode_applicable
 from chalkline.operators.reshape import fold_teams, with_mirror
 from chalkline.operators.series import TEAM_HISTORY, TEAM_SEASON, Series
 from chalkline.sources.sinks import write_table
-from chalkline.sources.tables import TEAM_WEEK, read_archive, read_table
+from chalkline.sources.tables import TEAM_WEEK, read_archive, read_archive_by_team, read_table
 from chalkline.workspace import output_folder
 
 SCORE = ("points", "points_allowed")
@@ -48,7 +48,7 @@ def season_records(archive: DataFrame) -> DataFrame:
 
 def team_records(spark: SparkSession, source: str) -> DataFrame:
     """Margin, outcome, running record, win percentage and bye flag of every team-week in the archive."""
-    return season_records(read_archive(spark, source, *SCORE))
+    return season_records(read_archive_by_team(spark, source, *SCORE))
 
 
 def teams_to_games(

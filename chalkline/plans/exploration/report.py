@@ -15,7 +15,7 @@ from chalkline.plans import LAST_SEASON
 from chalkline.plans.archive.records import GAME_STATS, SCORE, season_records
 from chalkline.plans.exploration import summaries
 from chalkline.sources.sinks import write_table
-from chalkline.sources.tables import read_archive, read_table
+from chalkline.sources.tables import read_archive, read_archive_by_team, read_table
 from chalkline.workspace import concurrently, materialize, output_folder
 
 NUMERIC_STATS = (*SCORE, "vegas_spread", "vegas_total", *GAME_STATS)
@@ -90,7 +90,7 @@ def venue_outcome_crosstab(spark: SparkSession, source: str) -> DataFrame:
 
 def team_spread_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Each league's teams by median spread over all seasons, weakest first, with box-plot figures."""
-    return summaries.spread_ranking(read_archive(spark, source, *SCORE))
+    return summaries.spread_ranking(read_archive_by_team(spark, source, *SCORE))
 
 
 def team_points_ranking(spark: SparkSession, source: str, season: int = LAST_SEASON) -> DataFrame:
@@ -105,7 +105,7 @@ def team_sack_totals(spark: SparkSession, source: str, season: int = LAST_SEASON
 
 def median_spread_trend(spark: SparkSession, source: str, teams: Sequence[str] = ()) -> DataFrame:
     """Follow chosen teams' median spreads from season to season; by default each league's three best."""
-    return summaries.median_trend(read_archive(spark, source, *SCORE), teams)
+    return summaries.median_trend(read_archive_by_team(spark, source, *SCORE), teams)
 
 
 def describe_game_stats(spark: SparkSession, source: str, stats: Sequence[str] = NUMERIC_STATS) -> DataFrame:
@@ -117,7 +117,7 @@ def bye_rest_effect(spark: SparkSession, source: str) -> DataFrame:
     """Results by what the team did the week before, which tells a real bye from a week without a score."""
     kind = F.when(F.isnull("opponent"), "bye").when(F.isnull("spread"), "unscored").otherwise("played")
     return (
-        read_archive(spark, source, "opponent", "at_home", *SCORE)
+        read_archive_by_team(spark, source, "opponent", "at_home", *SCORE)
         .withColumn("spread", spread())
         .withColumn("previous", F.lag(kind, 1, "none").over(TEAM_SEASON.window()))
         .where(F.isnotnull("spread"))

@@ -101,9 +101,7 @@ def median_trend(archive: DataFrame, teams: Sequence[str] = ()) -> DataFrame:
 
 
 def _rank_by_median(rows: DataFrame, column: str) -> DataFrame:
-    # A team's values hardly repeat, so counting them before the shuffle by team would only add one.
-    boxes = distributions.box_stats(rows.repartition(*TEAM), column, TEAM, few_values=True)
-    boxes = boxes.withColumnRenamed("n", "games")
+    boxes = distributions.box_stats(rows, column, TEAM, few_values=True).withColumnRenamed("n", "games")
     return _with_place(boxes, "median").select(*TEAM, "place", *boxes.drop(*TEAM).columns)
 
 

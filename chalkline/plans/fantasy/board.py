@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chalkline.functions.scoring import DEFENSE
 from chalkline.functions.text import integer_text, padded
 from chalkline.operators.keyed import with_group_stats
 from chalkline.operators.long_series import CHUNK_ROWS, ChunkedSeries
@@ -83,6 +84,15 @@ def position_leaders(spark: SparkSession, source: str, top: int = 15) -> DataFra
     return leaders.select(*POSITION, "place", "player", "team", POINTS, line.alias("line"))
 
 
+def position_dropoff(spark: SparkSession, source: str, top: int = 20) -> DataFrame:
+    """How far each position's leading players lie below its best, which shows where waiting in a draft costs most."""
+    scored = reconcile_roster(spark, source).where(F.isnotnull(POINTS))
+    leaders = top_per_group(scored, POSITION, BOARD_ORDER, top, descending=[POINTS])
+    label = F.when(F.col("pos") == DEFENSE, F.col("team")).otherwise(F.col("player"))
+    below_best = F.max(POINTS).over(Window.partitionBy(*POSITION)) - F.col(POINTS)
+    return leaders.select(*POSITION, "place", label.alias("label"), POINTS, below_best.alias("below_best"))
+
+
 def top_listed_players(spark: SparkSession, source: str, top: int = 5) -> DataFrame:
     """Each league's best-voted draftable players with their points, to compare reputation with output."""
     scored = reconcile_roster(spark, source).where(F.isnotnull(POINTS))

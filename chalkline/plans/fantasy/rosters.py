@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.scoring import fantasy_position
-from chalkline.operators.keyed import full_join, lookup
+from chalkline.operators.keyed import lookup
 from chalkline.operators.ranking import row_numbers
 from chalkline.plans import CURRENT_SEASON
 from chalkline.plans.fantasy.scores import OPPONENT_TOTAL, TEAM_TOTAL, is_eligible_player, is_team_total, scored_lines
@@ -48,12 +48,22 @@ def draftable_players(
         .withColumn("player", _draft_name())
         .withColumnsRenamed({"team": "prior_team", "pos": "prior_pos"})
     )
+    is_defense = F.col("player") == DEFENSE_NAME
     current = {
-        "team": F.when(F.col("player") == DEFENSE_NAME, F.col("prior_team")).otherwise(F.col("team")),
+        "team": F.when(is_defense, F.col("prior_team")).otherwise(F.col("team")),
         "pos": fantasy_position(F.coalesce("pos", "prior_pos")),
     }
-    players = full_join(scored, read_table(spark, source, "rosters"), NAME).withColumns(current)
-    players = players.where(F.isnotnull("team") & F.isnotnull("pos"))
+    # Spark cannot split a hot name in a full outer join, but it can in each of that join's three parts.
+    rosters, name = read_table(spark, source, "rosters"), list(NAME)
+    newcomers = rosters.join(_scored_names(spark, source).select(*name).distinct(), name, "left_anti")
+    defenses = scored.where(is_defense).join(rosters.select(*name).distinct(), name, "left_anti")
+    players = (
+        scored.join(rosters, name)
+        .unionByName(newcomers, allowMissingColumns=True)
+        .unionByName(defenses, allowMissingColumns=True)
+        .withColumns(current)
+        .where(F.isnotnull("team") & F.isnotnull("pos"))
+    )
 
     listed = read_table(spark, source, "top_lists").where(F.col("list_year") == season)
     best_ranks = listed.groupBy(*NAME, "team").agg(F.min("list_rank").alias("list_rank"))
@@ -73,8 +83,7 @@ def roster_match_counts(spark: SparkSession, source: str) -> DataFrame:
 
     Pairings are counted as the product of a name's lines on either side, not by forming them.
     """
-    stats = read_table(spark, source, "player_stats").where(is_team_total() | is_eligible_player())
-    mentions = stats.select("league_id", _draft_name().alias("player"), "stat_id").unionByName(
+    mentions = _scored_names(spark, source).unionByName(
         read_table(spark, source, "rosters").select(*NAME, "roster_id", "team"), allowMissingColumns=True
     )
     names = mentions.groupBy(*NAME).agg(
@@ -105,6 +114,15 @@ def position_counts(spark: SparkSession, source: str) -> DataFrame:
     return placed.withColumn("place", F.col("place").cast("int"))
 
 
+def draftable_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Count per league and position the players on the draft board, and those of them who have points."""
+    return (
+        reconcile_roster(spark, source)
+        .groupBy("league_id", "pos")
+        .agg(F.count("*").alias("players"), F.count("fantasy_points").alias("scored"))
+    )
+
+
 def approx_distinct_players(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the different player names per league and, in the row without a league, overall.
 
@@ -124,5 +142,11 @@ def approx_distinct_players(spark: SparkSession, source: str) -> DataFrame:
     return both.select("league_id", "mentions", F.hll_sketch_estimate("sketch").alias("names"))
 
 
+def _scored_names(spark: SparkSession, source: str) -> DataFrame:
+    """The ``stat_id`` and name of each line that gets a score, without the work of scoring it."""
+    stats = read_table(spark, source, "player_stats").where(is_team_total() | is_eligible_player())
+    return stats.select("league_id", _draft_name().alias("player"), "stat_id")
+
+
 def _draft_name() -> Column:
     return F.when(is_team_total(), DEFENSE_NAME).otherwise(F.col("player"))

@@ -17,7 +17,9 @@ from chalkline.functions.scoring import (
     tier_score,
     weighted_score,
 )
+from chalkline.operators.distributions import describe
 from chalkline.operators.keyed import lookup
+from chalkline.operators.ranking import top_per_group
 from chalkline.plans import LAST_SEASON, REGULAR_WEEKS
 from chalkline.sources.schemas import PLAYER_STATS
 from chalkline.sources.tables import TEAM, read_archive, read_table
@@ -47,9 +49,8 @@ def team_recoveries(stats: DataFrame) -> DataFrame:
 def defense_lines(stats: DataFrame) -> DataFrame:
     """The team totals. They mostly lack fumble-recovery touchdowns, which are then taken from the players."""
     totals = lookup(stats.where(is_team_total()), team_recoveries(stats), TEAM)
-    return totals.withColumns({"pos": F.lit(DEFENSE), _RECOVERIES: F.coalesce(_RECOVERIES, "recovered")}).drop(
-        "recovered"
-    )
+    filled = {"pos": F.lit(DEFENSE), _RECOVERIES: F.coalesce(_RECOVERIES, "recovered")}
+    return totals.withColumns(filled).drop("recovered")
 
 
 def scored_lines(
@@ -73,6 +74,11 @@ def defense_touchdowns(spark: SparkSession, source: str) -> DataFrame:
     return defense_lines(read_table(spark, source, "player_stats")).select("stat_id", *TEAM, *touchdowns)
 
 
+def recovery_touchdown_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Describe the teams' fumble-recovery touchdowns, as a check before they are credited to the defenses."""
+    return describe(team_recoveries(read_table(spark, source, "player_stats")), ["recovered"])
+
+
 def defense_tier_points(spark: SparkSession, source: str, season: int = LAST_SEASON) -> DataFrame:
     """What each defense earned over a regular season for the points it allowed in every game."""
     return (
@@ -94,6 +100,13 @@ def fantasy_scores_remainder(spark: SparkSession, source: str, season: int = LAS
     return fantasy_scores(spark, source, "remainder", season)
 
 
+def top_scorers(spark: SparkSession, source: str, top: int = 10, scheme: str = "standard") -> DataFrame:
+    """Each league's highest scorers per position, with the teams that they scored for last season."""
+    scores = fantasy_scores(spark, source, scheme)
+    best = top_per_group(scores, ["league_id", "pos"], ["fantasy_points", "stat_id"], top, ["fantasy_points"])
+    return best.select("league_id", "pos", "place", "stat_id", "player", "team", "fantasy_points")
+
+
 def house_rule_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every draftable line under each home-made scheme in the ``scoring_rules`` table.
 

@@ -17,7 +17,7 @@ from chalkline.operators.series import with_ewma, with_rolling_mean
 from chalkline.plans import CURRENT_SEASON
 from chalkline.plans.archive.records import GAME_STATS, SCORE, last_week_bye
 from chalkline.plans.season.results import line_sides, read_current_lines
-from chalkline.sources.tables import LEAGUE_WEEK, TEAM_WEEK, read_archive
+from chalkline.sources.tables import LEAGUE_WEEK, TEAM_WEEK, distinct_by_team, read_table
 
 GAME = (*LEAGUE_WEEK, "home_team")
 RESULT = (*SCORE, "spread", "vegas_spread")
@@ -32,9 +32,9 @@ BOTH_SIDES_FORM = tuple(f"{side}_{name}" for side in ("h", "a") for name in MODE
 
 
 def read_history(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """The archive's team-weeks before ``season``, with the columns that the panel needs."""
-    archive = read_archive(spark, source, "opponent", "at_home", *SCORE, "vegas_spread", *GAME_STATS)
-    return archive.where(F.col("season") < season)
+    """The archive's rows before ``season``, repeats included, with the columns that the panel needs."""
+    archive = read_table(spark, source, "team_games").where(F.col("season") < season)
+    return archive.select(*TEAM_WEEK, "opponent", "at_home", *SCORE, "vegas_spread", *GAME_STATS)
 
 
 def season_weeks(lines: DataFrame, season: int = CURRENT_SEASON) -> DataFrame:
@@ -47,9 +47,10 @@ def season_weeks(lines: DataFrame, season: int = CURRENT_SEASON) -> DataFrame:
 
 
 def build_panel(history: DataFrame, running: DataFrame | None = None) -> DataFrame:
-    """Past seasons and the running one, if any, in one table with each row's ``spread``."""
+    """Past seasons and the running one, if any, with one row per team-week and its ``spread``."""
     rows = history if running is None else history.unionByName(running, allowMissingColumns=True)
-    return rows.withColumn("spread", spread()).select(*TEAM_WEEK, "opponent", "at_home", *RESULT, *GAME_STATS)
+    panel = distinct_by_team(rows).withColumn("spread", spread())
+    return panel.select(*TEAM_WEEK, "opponent", "at_home", *RESULT, *GAME_STATS)
 
 
 def with_pregame_form(panel: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ def forecast_snapshots(
     repeated at any later time with the same result.
     """
     output = output_folder(spark, output)
-    history = materialize(read_history(spark, source, season))
+    history = read_history(spark, source, season)
     entries = read_table(spark, source, "result_entries")
 
     def run(run_date: date) -> None:

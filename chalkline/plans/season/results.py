@@ -62,9 +62,7 @@ class CurrentLines(KeyedTable):
         An entry that was saved before the stored line, or is that line, changes nothing.
         """
         changed = self.newer_rows(entries.drop("received_at"), ENTRY_ORDER, version)
-        changed = materialize(changed.withColumn("state", game_state()))
-        self.commit(changed, version)
-        return changed
+        return self.commit(changed.withColumn("state", game_state()), version)
 
 
 def current_results(spark: SparkSession, source: str, output: str | None = None, batches: int = 3) -> DataFrame:

@@ -17,7 +17,7 @@ from chalkline.operators.reshape import with_mirror
 from chalkline.operators.series import with_ewma, with_rolling_mean, with_rolling_sum
 from chalkline.plans.archive.records import SCORE, last_week_bye
 from chalkline.sources.sinks import write_table
-from chalkline.sources.tables import LEAGUE_WEEK, TEAM_WEEK, read_archive
+from chalkline.sources.tables import LEAGUE_WEEK, TEAM_WEEK, read_archive, read_archive_by_team
 from chalkline.workspace import materialize, output_folder
 
 CONTINUOUS_FORM = ("avg_points", "avg_fumbles", "sum_interceptions", "ewma_penalty_yards")
@@ -34,7 +34,7 @@ def study_features(spark: SparkSession, source: str) -> DataFrame:
     """Each played team-game with its own (``t_``) and its opponent's (``o_``) form; incomplete rows are left out."""
     game = ("opponent", "category", "at_home")
     form = (
-        read_archive(spark, source, *game, *SCORE, "fumbles", "interceptions", "penalty_yards")
+        read_archive_by_team(spark, source, *game, *SCORE, "fumbles", "interceptions", "penalty_yards")
         .withColumn("spread", spread())
         .withColumn("last_week_bye", last_week_bye())
         .transform(with_rolling_mean, ["points", "fumbles"], prefix="avg_", lag=1)
@@ -58,6 +58,15 @@ def study_table(spark: SparkSession, source: str) -> DataFrame:
     return materialize(study_features(spark, source))
 
 
+def study_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Count per league and season the team-weeks, those with a result, and those that reach the study table."""
+    by = ["league_id", "season"]
+    archived = read_archive(spark, source, *SCORE).groupBy(*by)
+    studied = study_features(spark, source).groupBy(*by).agg(F.count("*").alias("studied"))
+    counts = archived.agg(F.count("*").alias("team_weeks"), F.count(spread()).alias("played"))
+    return counts.join(studied, by, "left").fillna({"studied": 0})
+
+
 def one_hot_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Give category, team and opponent stable indicator slots, and return each study row's three.
 

@@ -51,6 +51,15 @@ def spread_boosted_trees(spark: SparkSession, source: str, season: int = LAST_SE
     return _spreads(spark, source, season, "gbm")
 
 
+def spread_prediction_grid(spark: SparkSession, source: str, season: int = LAST_SEASON) -> DataFrame:
+    """The counts behind each regression model's scatter plot of predicted against actual spreads."""
+    return (
+        season_holdout(SPREAD_MODELS, study_table(spark, source), season)
+        .groupBy("model", "spread", F.floor("score").alias("predicted_bin"))
+        .agg(F.count("*").alias("games"))
+    )
+
+
 def league_spread_models(spark: SparkSession, source: str, season: int = LAST_SEASON) -> DataFrame:
     """Fit a ridge regression to each league alone, and compare its error with guessing the league's mean spread."""
     study, actual = study_table(spark, source), F.col("spread")

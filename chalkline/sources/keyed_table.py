@@ -7,15 +7,16 @@ once it is complete, so a job can stop at any point and repeat its batch. A tabl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chalkline.operators.keyed import latest, lookup
-from chalkline.sources.sinks import completed_folders
-from chalkline.workspace import materialize
+from chalkline.sources.sinks import completed_folders, write_once
 
 REMOVED = "_removed"
 REPLACED = "replaced"
@@ -43,44 +44,41 @@ class KeyedTable:
 
     def last_version(self) -> int | None:
         """The number of the last complete batch; ``None`` for a new table."""
-        return max((*self._complete("snapshot"), *self._complete("changes")), default=None)
+        return max(self._versions("changes"), default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those before version ``before``."""
-        snapshot, changes = self._layers(before)
-        if snapshot is None:
+        layers = [self._read_layer(folder) for folder in self._layers(before)]
+        if not layers:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(self._folder("snapshot", snapshot))
-        if not changes:
-            return rows
-        reader = self.spark.read.schema(StructType(self.schema.fields[:]).add(REMOVED, "boolean"))
-        logged = reader.option("basePath", f"{self.path}/changes").parquet(
-            *[self._folder("changes", version) for version in changes]
-        )
-        return self._overlay(rows, latest(logged, self.key, ["version"]) if len(changes) > 1 else logged)
-
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace ``rows``, and delete those flagged in an optional ``REMOVED`` column.
-
-        A ``version`` that the table has already reached is left as it is.
+        rows, *later = layers
+        if later:
+            numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(later)]
+            logged = reduce(DataFrame.unionByName, numbered)
+            changes = latest(logged, self.key, ["_layer"]) if len(later) > 1 else logged
+            rows = rows.join(logged, self.key, "left_anti").unionByName(changes.drop("_layer"))
+        return rows.where(~F.col(REMOVED)).select(*self.schema.names)
+
+    def commit(self, changes: DataFrame, version: int | None = None) -> DataFrame:
+        """Insert or replace the rows of ``changes``, or delete those flagged in an optional ``REMOVED`` column.
+
+        Returns the changes as stored, with any extra columns. A ``version`` that is already complete
+        is not written again.
         """
-        last = self.last_version()
         if version is None:
-            version = 0 if last is None else last + 1
-        elif last is not None and version <= last:
-            return
-        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        rows = rows.select(*self.schema.names, removed.alias(REMOVED))
-        snapshot, changes = self._layers(version)
-        if snapshot is None or len(changes) >= self.changes_per_snapshot:
-            self._overlay(self.read(version), rows).write.mode("overwrite").parquet(self._folder("snapshot", version))
-        else:
-            rows.write.mode("overwrite").parquet(self._folder("changes", version))
+            version = max(self._versions("changes"), default=-1) + 1
+        if REMOVED not in changes.columns:
+            changes = changes.withColumn(REMOVED, F.lit(False))
+        stored = write_once(changes, f"{self.path}/changes", f"version={version}")
+        if len(self._layers(version + 1)) > self.changes_per_snapshot:
+            whole = self.read(version + 1).withColumn(REMOVED, F.lit(False))
+            write_once(whole, f"{self.path}/snapshot", f"version={version}")
+        return stored
 
     def newer_rows(self, arrived: DataFrame, order: Sequence[str], version: int | None = None) -> DataFrame:
         """Each key's last arrived row by ``order``, if it beats the stored one, which it carries as ``REPLACED``."""
         candidates = latest(arrived, self.key, order)
-        stored = self.read(version).join(candidates, self.key, "left_semi")
+        stored = self.read(version).join(candidates.select(*self.key), self.key, "left_semi")
         paired = candidates.join(stored.select(*self.key, F.struct(*stored.columns).alias(REPLACED)), self.key, "left")
         stored_order = F.struct(*[F.col(REPLACED)[name].alias(name) for name in order])
         return paired.where(F.struct(*order) > stored_order)
@@ -93,28 +91,22 @@ class KeyedTable:
         values = F.struct(*[name for name in self.schema.names if name not in self.key])
         old = lookup(self.read(version), scope, scope.columns, "left_semi").select(*self.key, values.alias("_old"))
         compared = rows.select(*self.key, values.alias("_new")).join(old, self.key, "full")
-        differences = materialize(
-            compared.where(~F.col("_new").eqNullSafe(F.col("_old"))).select(
-                *self.key, "_new.*", F.isnull("_new").alias(REMOVED)
-            )
-        )
-        self.commit(differences, version)
-        return differences.select(*self.key)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self.key, "left_anti").select(*self.schema.names)
-        return untouched.unionByName(changes.where(~F.col(REMOVED)).select(*self.schema.names))
-
-    def _layers(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The last snapshot before the given version, and the changes between the two."""
-        end = float("inf") if before is None else before
-        snapshot = max((version for version in self._complete("snapshot") if version < end), default=None)
-        if snapshot is None:
-            return None, []
-        return snapshot, [version for version in self._complete("changes") if snapshot < version < end]
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/version={version}"
-
-    def _complete(self, kind: str) -> list[int]:
-        return [int(name.removeprefix("version=")) for name in completed_folders(self.spark, f"{self.path}/{kind}")]
+        differences = compared.where(~F.col("_new").eqNullSafe(F.col("_old")))
+        changes = differences.select(*self.key, "_new.*", F.isnull("_new").alias(REMOVED))
+        return self.commit(changes, version).select(*self.key)
+
+    def _layers(self, before: int | None) -> list[str]:
+        """The folders of the last snapshot before the given version, if any, and of the changes since."""
+        end = math.inf if before is None else before
+        snapshots = [version for version in self._versions("snapshot") if version < end][-1:]
+        start = max(snapshots, default=-math.inf)
+        changes = [version for version in self._versions("changes") if start < version < end]
+        return [f"snapshot/version={n}" for n in snapshots] + [f"changes/version={n}" for n in changes]
+
+    def _read_layer(self, folder: str) -> DataFrame:
+        schema = StructType([*self.schema.fields, StructField(REMOVED, BooleanType())])
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+
+    def _versions(self, kind: str) -> list[int]:
+        folders = completed_folders(self.spark, f"{self.path}/{kind}")
+        return sorted(int(name.removeprefix("version=")) for name in folders)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import nan_to_null
 from chalkline.sources.schemas import TABLES, ddl
@@ -34,3 +35,19 @@ def read_archive(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     copies collapse on the map side however many there are.
     """
     return read_table(spark, source, "team_games").select(*TEAM_WEEK, *columns).distinct()
+
+
+def read_archive_by_team(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+    """The rows of ``read_archive``, partitioned for work that goes on by team."""
+    return distinct_by_team(read_table(spark, source, "team_games").select(*TEAM_WEEK, *columns))
+
+
+def distinct_by_team(team_weeks: DataFrame) -> DataFrame:
+    """Drop repeated rows and partition by team in one shuffle, where ``distinct`` and a window take two.
+
+    Copies still collapse on the map side. A team's set has one element per week of the calendar,
+    and putting it in order leaves little to do for the sort of a following window.
+    """
+    week = F.struct(*[name for name in team_weeks.columns if name not in TEAM])
+    teams = team_weeks.groupBy(*TEAM).agg(F.sort_array(F.collect_set(week)).alias("_weeks"))
+    return teams.select(*TEAM, F.inline("_weeks")).select(*team_weeks.columns)

@@ -13,6 +13,11 @@ _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 _INCLUDE = re.compile(r"\$([a-z_]+)")
 
 
+def spec_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_FILES)
+
+
 def expand_sql(statement: str) -> str:
     """Make ``statement`` self-contained by defining everything it includes as a common table expression."""
     definitions: dict[str, str] = {}

@@ -7,10 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.functions.games import spread
 from chalkline.models import Model
 from chalkline.operators.keyed import lookup
+from chalkline.operators.series import condense
 from chalkline.plans import CURRENT_SEASON
-from chalkline.plans.forecast.features import GAME, build_matchups, build_panel, read_history, season_weeks
+from chalkline.plans.forecast.features import GAME, SMOOTHED, build_matchups, build_panel, read_history, season_weeks
 from chalkline.plans.forecast.predictions import (
     FIXTURE,
     PREDICTED_SCORE,
@@ -21,7 +23,7 @@ from chalkline.plans.forecast.predictions import (
 )
 from chalkline.sources.keyed_table import KeyedTable
 from chalkline.sources.sinks import write_once
-from chalkline.sources.tables import LEAGUE_WEEK, TEAM, TEAM_WEEK, without_nan
+from chalkline.sources.tables import LEAGUE_WEEK, without_nan
 from chalkline.streaming.base import ResultsFollower
 from chalkline.workspace import concurrently, materialize
 
@@ -29,8 +31,9 @@ from chalkline.workspace import concurrently, materialize
 class LiveFeatures(ResultsFollower):
     """The table of ``matchup_features``, kept equal to what a full run would give.
 
-    Past seasons cannot change, so they are computed once from the archive in ``source``. A batch then
-    recomputes only this season's games of the teams whose weeks it altered, also in a huge league.
+    Past seasons cannot change, so they are computed once from the archive in ``source``, and each
+    team's history is condensed to a few rows. A batch never reads the archive again: it recomputes
+    this season for the leagues it touched and writes the rows that differ.
     """
 
     name = "live_features"
@@ -38,10 +41,11 @@ class LiveFeatures(ResultsFollower):
     def __init__(self, spark: SparkSession, source: str, output: str, season: int = CURRENT_SEASON) -> None:
         super().__init__(spark, output)
         self.season = season
-        self.history = write_once(read_history(spark, source, season), self.folder, "history")
-        self.past_games = write_once(build_matchups(build_panel(self.history)), self.folder, "past_games")
-        weeks_schema = season_weeks(self.lines.read(), season).schema
-        self.weeks = KeyedTable(spark, f"{self.folder}/season_weeks", TEAM_WEEK, weeks_schema)
+        past = build_panel(read_history(spark, source, season))
+        tables = {"past_games": build_matchups(past), "opening_form": condense(past, SMOOTHED)}
+        self.past_games, self.opening_form = concurrently(
+            spark, lambda name: write_once(tables[name], self.folder, name), tables
+        )
         self.games = KeyedTable(spark, f"{self.folder}/season_games", GAME, self.past_games.schema)
 
     def refresh(self, changes: DataFrame, version: int) -> None:
@@ -51,20 +55,13 @@ class LiveFeatures(ResultsFollower):
         """Bring this season's feature rows up to date, and return the keys of those that changed."""
         # One moved game can open or close a week, and with it a bye for every team of its league.
         leagues = changes.select("league_id").distinct()
-        lines = without_nan(lookup(self.lines.read(version + 1), leagues, ["league_id"], "left_semi"))
-        altered = self.weeks.replace(leagues, season_weeks(lines, self.season), version)
-
-        # A game is stale when either side's weeks were altered, and recomputing it takes both sides.
-        weeks = self.weeks.read(version + 1)
-        hosted = weeks.where("at_home").select(
-            *LEAGUE_WEEK, F.col("team").alias("home_team"), F.array_compact(F.array("team", "opponent")).alias("sides")
+        lines, opening = (
+            lookup(table, leagues, ["league_id"], "left_semi")
+            for table in (without_nan(self.lines.read(version + 1)), self.opening_form)
         )
-        stale = materialize(hosted.withColumn("team", F.explode("sides")).join(altered, list(TEAM), "left_semi"))
-        needed = stale.select("league_id", F.explode("sides").alias("team")).distinct()
-        panel = build_panel(self.history, weeks).join(needed, list(TEAM), "left_semi")
-        fresh = build_matchups(panel).where(F.col("season") == self.season).join(stale, list(GAME), "left_semi")
-        scope = stale.select(*GAME).unionByName(altered.withColumnRenamed("team", "home_team"))
-        return self.games.replace(scope, fresh, version)
+        running = season_weeks(lines, self.season).withColumn("spread", spread())
+        games = build_matchups(opening.unionByName(running, allowMissingColumns=True))
+        return self.games.replace(leagues, games.where(F.col("season") == self.season), version)
 
     def read(self) -> DataFrame:
         return self.past_games.unionByName(self.games.read())
