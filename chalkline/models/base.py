@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.models.inputs import Inputs
-from chalkline.sources.sinks import completed_folders
+from chalkline.sources.sinks import completed_folders, literal_path
 
 
 class Model(ABC):
@@ -47,7 +47,7 @@ class Model(ABC):
     @staticmethod
     def load(spark: SparkSession, path: str) -> Model:
         """The model stored under ``path``, of whatever kind."""
-        manifest = json.loads(spark.read.text(f"{path}/manifest").first().value)
+        manifest = json.loads(spark.read.text(f"{literal_path(path)}/manifest").first().value)
         return Model._kinds[manifest["kind"]].read_parts(spark, path, manifest["settings"])
 
 

@@ -22,7 +22,7 @@ from chalkline.models.base import Model, Untrained
 from chalkline.models.inputs import CategoryLevels, Inputs
 from chalkline.models.team_effects import MAX_ROWS_PER_TASK, ROW_WEIGHT, TeamEffects
 from chalkline.operators.keyed import lookup
-from chalkline.sources.sinks import write_table
+from chalkline.sources.sinks import read_output, write_table
 from chalkline.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ class LinearModel(Model):
 
     @classmethod
     def read_parts(cls, spark: SparkSession, path: str, settings: dict[str, Any]) -> Model:
-        return cls(**{**settings, "inputs": Inputs(**settings["inputs"])}, levels=spark.read.parquet(f"{path}/levels"))
+        return cls(**{**settings, "inputs": Inputs(**settings["inputs"])}, levels=read_output(spark, path, "levels"))
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chalkline.models.base import Model, Untrained
 from chalkline.models.inputs import CategoryLevels, Inputs
 from chalkline.operators.series import Series
-from chalkline.sources.sinks import write_table
+from chalkline.sources.sinks import literal_path, read_output, write_table
 from chalkline.workspace import materialize
 
 SEED = 2015
@@ -59,8 +59,8 @@ class TreeModel(Model):
 
     @classmethod
     def read_parts(cls, spark: SparkSession, path: str, settings: dict[str, Any]) -> Model:
-        (trees,) = PipelineModel.load(f"{path}/trees").stages
-        return cls(Inputs(**settings["inputs"]), settings["categories"], spark.read.parquet(f"{path}/levels"), trees)
+        (trees,) = PipelineModel.load(f"{literal_path(path)}/trees").stages
+        return cls(Inputs(**settings["inputs"]), settings["categories"], read_output(spark, path, "levels"), trees)
 
 
 @dataclass(frozen=True)

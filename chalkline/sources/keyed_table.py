@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chalkline.operators.keyed import latest, lookup
-from chalkline.sources.sinks import completed_folders, write_once
+from chalkline.sources.sinks import completed_folders, read_output, write_once
 
 REMOVED = "_removed"
 REPLACED = "replaced"
@@ -105,7 +105,7 @@ class KeyedTable:
 
     def _read_layer(self, folder: str) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(REMOVED, BooleanType())])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+        return read_output(self.spark, self.path, folder, schema)
 
     def _versions(self, kind: str) -> list[int]:
         folders = completed_folders(self.spark, f"{self.path}/{kind}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,17 +19,28 @@ CSV_DIALECT = {
 }
 
 
+def literal_path(path: str) -> str:
+    """Spark writes to a path as it is spelled but reads it as a pattern; this pattern matches only ``path``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def read_output(spark: SparkSession, output: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """The Parquet table ``name`` that a job left under ``output``."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(literal_path(f"{output}/{name}"))
+
+
 def write_table(df: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table ``name`` with ``df`` and return it as stored."""
     path = f"{output}/{name}"
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return read_output(df.sparkSession, output, name, df.schema).select(*df.columns)
 
 
 def write_once(df: DataFrame, output: str, name: str) -> DataFrame:
     """The stored table ``name``. It is written from ``df`` unless an earlier run completed it."""
     if name in completed_folders(df.sparkSession, output):
-        return df.sparkSession.read.schema(df.schema).parquet(f"{output}/{name}")
+        return read_output(df.sparkSession, output, name, df.schema)
     return write_table(df, output, name)
 
 
@@ -47,7 +59,7 @@ def write_csv(df: DataFrame, output: str, name: str) -> DataFrame:
     """
     path = f"{output}/{name}"
     df.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
-    return read_csv(df.sparkSession, path, df.schema, multi_line=True)
+    return read_csv(df.sparkSession, literal_path(path), df.schema, multi_line=True)
 
 
 def write_snapshot(df: DataFrame, output: str, name: str, run_date: date) -> DataFrame:
@@ -61,12 +73,12 @@ def write_snapshot(df: DataFrame, output: str, name: str, run_date: date) -> Dat
 
 def read_snapshots(spark: SparkSession, output: str, name: str) -> DataFrame:
     """All snapshots of the table ``name``, told apart by ``run_date``."""
-    return spark.read.parquet(f"{output}/{name}").withColumn("run_date", F.col("run_date").cast("date"))
+    return read_output(spark, output, name).withColumn("run_date", F.col("run_date").cast("date"))
 
 
 def completed_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that Spark finished writing, on any Hadoop file system."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    markers = hadoop_path(f"{parent}/*/_SUCCESS")
+    markers = hadoop_path(f"{literal_path(parent)}/*/_SUCCESS")
     found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or ()
     return [status.getPath().getParent().getName() for status in found]

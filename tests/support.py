@@ -70,7 +70,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     def comparable(frame):
         times = frame.select_dtypes("datetimetz").columns
         frame = frame.assign(**{name: frame[name].dt.tz_convert(None) for name in times})
-        return ordered(frame.reset_index(drop=True))
+        return ordered(frame.mask(frame.isna()).reset_index(drop=True))
 
     pd.testing.assert_frame_equal(
         comparable(actual), comparable(expected), check_dtype=False, rtol=tolerance, atol=tolerance
