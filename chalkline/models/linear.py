@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.numbers import dot, logistic
 from chalkline.models.base import Model, Untrained
 from chalkline.models.inputs import CategoryLevels, Inputs
-from chalkline.models.team_effects import MAX_ROWS_PER_TASK, ROW_WEIGHT, TeamEffects
+from chalkline.models.team_effects import MAX_PAIRS_PER_TASK, ROW_WEIGHT, TeamEffects
 from chalkline.operators.keyed import lookup
 from chalkline.sources.sinks import read_output, write_table
 from chalkline.workspace import materialize
@@ -85,7 +85,7 @@ class Ridge:
 
     inputs: Inputs
     penalty: float = 1.0
-    max_rows_per_task: int = MAX_ROWS_PER_TASK
+    max_pairs_per_task: int = MAX_PAIRS_PER_TASK
     threshold: ClassVar[float | None] = None
 
     def target(self) -> Column:
@@ -93,14 +93,14 @@ class Ridge:
         return F.col(self.inputs.label).cast("double")
 
     def fit(self, rows: DataFrame) -> Model:
-        return _LeastSquares(rows, self.inputs, self.penalty, self.max_rows_per_task).fit(rows, self.target())
+        return _LeastSquares(rows, self.inputs, self.penalty, self.max_pairs_per_task).fit(rows, self.target())
 
     def predict_per_scope(self, train: DataFrame, test: DataFrame, name: str) -> DataFrame:
         """Fit a separate model to each league of ``train`` and add its prediction to the league's ``test`` rows.
 
         All leagues are fitted by the same few aggregations, so neither their number nor size matters.
         """
-        problem = _LeastSquares(train, self.inputs, self.penalty, self.max_rows_per_task)
+        problem = _LeastSquares(train, self.inputs, self.penalty, self.max_pairs_per_task)
         scope, penalty = self.inputs.scope, self.penalty
 
         @F.pandas_udf("array<double>")
@@ -136,7 +136,7 @@ class Logistic:
     inputs: Inputs
     penalty: float = 1.0
     tolerance: float = 1e-3
-    max_rows_per_task: int = MAX_ROWS_PER_TASK
+    max_pairs_per_task: int = MAX_PAIRS_PER_TASK
     threshold: ClassVar[float | None] = 0.5
 
     def fit(self, rows: DataFrame) -> Model:
@@ -147,7 +147,7 @@ class Logistic:
 
         chance = logistic(margin)
         curvature = F.greatest(chance * (1 - chance), F.lit(1e-12))
-        problem = _LeastSquares(rows, self.inputs, self.penalty, self.max_rows_per_task)
+        problem = _LeastSquares(rows, self.inputs, self.penalty, self.max_pairs_per_task)
         model = problem.reweight(rows, 0.0, margin + (won - chance) / curvature, curvature, self.tolerance)
         return replace(model, gives_probability=True)
 
@@ -164,7 +164,7 @@ class Robust:
     penalty: float = 1.0
     bend: float = 1.345
     tolerance: float = 0.01
-    max_rows_per_task: int = MAX_ROWS_PER_TASK
+    max_pairs_per_task: int = MAX_PAIRS_PER_TASK
     threshold: ClassVar[float | None] = None
 
     def fit(self, rows: DataFrame) -> Model:
@@ -175,7 +175,7 @@ class Robust:
         low, median, high = quartiles
         deviation = (high - low) / _NORMAL_QUARTILE_RANGE or 1.0
         pull = self.bend * deviation / F.greatest(F.abs(label - F.col(_FITTED)), F.lit(self.bend * deviation))
-        problem = _LeastSquares(rows, self.inputs, self.penalty, self.max_rows_per_task)
+        problem = _LeastSquares(rows, self.inputs, self.penalty, self.max_pairs_per_task)
         return problem.reweight(rows, median, label, pull, self.tolerance * deviation)
 
 
@@ -191,11 +191,11 @@ def one_class_model(inputs: Inputs, rows: DataFrame, win_rate: float | None) ->
 class _LeastSquares:
     """Penalised least squares on fixed inputs, for any target and row weights."""
 
-    def __init__(self, rows: DataFrame, inputs: Inputs, penalty: float, max_rows_per_task: int) -> None:
+    def __init__(self, rows: DataFrame, inputs: Inputs, penalty: float, max_pairs_per_task: int) -> None:
         self.inputs, self.penalty = inputs, penalty
         self.categories = inputs.category_levels(rows)
         self.values = [F.lit(1.0), *inputs.numeric(self.categories)]
-        self.effects = TeamEffects(rows, inputs, max(penalty, _TIE_BREAKING_PENALTY), max_rows_per_task)
+        self.effects = TeamEffects(rows, inputs, max(penalty, _TIE_BREAKING_PENALTY), max_pairs_per_task)
 
     def fit(self, rows: DataFrame, target: Column, row_weight: Column | None = None) -> Model:
         effects, systems = self.reduce(rows, target, F.lit(1.0) if row_weight is None else row_weight, ())

@@ -22,10 +22,12 @@ from chalkline.operators.keyed import lookup
 from chalkline.workspace import materialize
 
 ROW_WEIGHT = "_row_weight"
-MAX_ROWS_PER_TASK = 500_000
 
-# Small leagues are solved in bundles of about this many rows, which pays for the call into Python.
-_ROWS_PER_BUNDLE = 10_000
+# The most pairs of team and opponent that one task solves for; they take about 500 MB in Python.
+MAX_PAIRS_PER_TASK = 500_000
+
+# Small leagues are solved in bundles of about this many pairs, which pays for the call into Python.
+_PAIRS_PER_BUNDLE = 2_000
 
 _TOLERANCE = 1e-10
 _MAX_STEPS = 1000
@@ -34,15 +36,15 @@ _MAX_STEPS = 1000
 class TeamEffects:
     """Solves for the teams in ``rows``, under as many different row weights as a fit needs."""
 
-    def __init__(self, rows: DataFrame, inputs: Inputs, penalty: float, max_rows_per_task: int = MAX_ROWS_PER_TASK):
+    def __init__(self, rows: DataFrame, inputs: Inputs, penalty: float, max_pairs_per_task: int) -> None:
         self.inputs, self.penalty = inputs, penalty
         self.large_leagues, self.bundles = None, 1
         if len(inputs.identities) == 2:
-            sizes = rows.groupBy(*inputs.scope).agg(F.count("*").alias("_league_rows"))
-            total, largest = sizes.agg(F.sum("_league_rows"), F.max("_league_rows")).first()
-            self.bundles += (total or 0) // _ROWS_PER_BUNDLE
-            if (largest or 0) > max_rows_per_task:
-                self.large_leagues = materialize(sizes.where(F.col("_league_rows") > max_rows_per_task))
+            sizes = rows.groupBy(*inputs.scope).agg(F.count_distinct(*inputs.identities).alias("_pairs"))
+            total, largest = sizes.agg(F.sum("_pairs"), F.max("_pairs")).first()
+            self.bundles += (total or 0) // _PAIRS_PER_BUNDLE
+            if (largest or 0) > max_pairs_per_task:
+                self.large_leagues = materialize(sizes.where(F.col("_pairs") > max_pairs_per_task))
 
     def solve(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The arrays ``totals`` and ``solved`` over ``columns``, under the task's ``level_key``."""
@@ -57,8 +59,8 @@ class TeamEffects:
         if self.large_leagues is None:
             return self._solve_in_tasks(cells, columns)
         sized = materialize(lookup(cells, self.large_leagues, inputs.scope))
-        small = self._solve_in_tasks(sized.where(F.isnull("_league_rows")), columns)
-        return small.unionByName(self._solve_by_joins(sized.where(F.isnotnull("_league_rows")), columns))
+        small = self._solve_in_tasks(sized.where(F.isnull("_pairs")), columns)
+        return small.unionByName(self._solve_by_joins(sized.where(F.isnotnull("_pairs")), columns))
 
     def _solve_in_tasks(self, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
         scope, roles, penalty = list(self.inputs.scope), list(self.inputs.identities), self.penalty

@@ -31,7 +31,7 @@ PRIOR_GAMES = 20
 
 # Boosting makes a pass for every level of every tree. Below the lower figure a task costs more to
 # schedule than to run; above the upper one its rows no longer stay cached.
-_ROWS_PER_TASK = (20_000, 2_000_000)
+_ROWS_PER_TASK = (15_000, 2_000_000)
 
 # Declares both classes, so that MLlib need not look for them and copes when one is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -93,9 +93,9 @@ class Trees:
         before = Series(tuple(inputs.level_key), ("season",)).so_far(lag=1)
         as_it_stood = seasons.select("*", edge(F.sum("total").over(before), F.sum("games").over(before)))
         levels = materialize(seasons.groupBy(*inputs.level_key).agg(edge(F.sum("total"), F.sum("games"))))
-        # MLlib draws its samples by position and zips residuals to rows, so a partition that is
-        # computed again after a lost executor has to come back in the same order.
-        examples = (
+        # MLlib draws its samples by position, so a fixed order makes a fit repeatable. It also ships the
+        # lineage of its input with each of its passes, which the checkpoint keeps short.
+        examples = materialize(
             _with_features(rows, inputs, categories, as_it_stood, ["season"])
             .select("features", inputs.label, F.xxhash64(*inputs.columns).alias("_position"))
             .repartition(_task_count(rows.sparkSession, count), "_position")

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.operators.keyed import with_group_stats
+from chalkline.operators.keyed import broadcast_if_small
 from chalkline.operators.ranking import row_numbers
 from chalkline.operators.series import Series, ewma_horizon, with_ewma, with_rolling_mean
+from chalkline.workspace import materialize
 
 CHUNK_ROWS = 20_000
 
@@ -77,7 +78,7 @@ def smooth_any_length(
     """Add ``row_no``, ``rolling_mean``, ``ewma`` and the previous row's ``prior_ewma`` of ``value``.
 
     Series of up to ``chunk_rows`` rows take plain windows. Only longer ones pay for being numbered
-    and chunked across the cluster.
+    and chunked across the cluster. The keys must not be null.
     """
 
     def smooth(rows: DataFrame, along: Series) -> DataFrame:
@@ -85,15 +86,19 @@ def smooth_any_length(
         rows = with_ewma(rows, [value], along, "_ewma_", center)
         return rows.withColumnsRenamed({f"_mean_{value}": "rolling_mean", f"_ewma_{value}": "ewma"})
 
-    sized = with_group_stats(df, series.keys, _length=F.count("*"))
-    is_long = F.col("_length") > chunk_rows
+    df, keys = materialize(df), list(series.keys)
+    long_keys = materialize(df.groupBy(*keys).count().where(F.col("count") > chunk_rows).select(*keys))
+    any_long = not long_keys.isEmpty()
+    long_keys = broadcast_if_small(long_keys)
 
-    short = sized.where(~is_long).drop("_length")
+    short = df.join(long_keys, keys, "left_anti") if any_long else df
     short = smooth(short.withColumn("row_no", F.row_number().over(series.window()).cast("bigint")), series)
     short = short.withColumn("prior_ewma", F.lag("ewma").over(series.window()))
+    if not any_long:
+        return short
 
     chunks = ChunkedSeries(series.keys, "row_no", chunk_rows)
-    long = row_numbers(sized.where(is_long).drop("_length"), series.keys, series.order, "row_no")
+    long = row_numbers(df.join(long_keys, keys, "left_semi"), keys, series.order, "row_no")
     long = chunks.apply(long, smooth, behind=max(window - 1, ewma_horizon(center)))
     # A run of nulls can outlast the borrowed rows, so the mean is repeated over it across chunks.
     long = long.withColumn("ewma", F.when(F.isnotnull(value), F.col("ewma")))

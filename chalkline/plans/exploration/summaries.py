@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.games import outcome_counts, spread
 from chalkline.operators import distributions
-from chalkline.operators.ranking import row_numbers, top_per_group
+from chalkline.operators.ranking import row_numbers
 from chalkline.plans import LAST_SEASON
 from chalkline.sources.tables import TEAM
 
@@ -80,16 +80,21 @@ def sack_ranking(archive: DataFrame, season: int = LAST_SEASON) -> DataFrame:
 
 def median_trend(archive: DataFrame, teams: Sequence[str] = ()) -> DataFrame:
     """Per league and season, the median spreads of ``teams``, by default the league's three best."""
-    games = scored(archive)
+    games = scored(archive).withColumn("overall", F.median("spread").over(Window.partitionBy(*TEAM)))
     if teams:
         place = F.array_position(F.lit(list(teams)), F.col("team"))
-        chosen = games.where(F.col("team").isin(*teams)).select(*TEAM, place.alias("place")).distinct()
     else:
-        overall = games.groupBy(*TEAM).agg(F.median("spread").alias("overall"))
-        chosen = top_per_group(overall, ["league_id"], ["overall", "team"], FOLLOWED_TEAMS, descending=["overall"])
-    medians = games.join(chosen, list(TEAM)).groupBy(*TEAM, "place", "season").agg(F.median("spread").alias("median"))
-
-    places = range(1, (len(teams) or FOLLOWED_TEAMS) + 1)
+        # Under a filter on this rank, each map task forwards only its own three best teams of a league.
+        place = F.dense_rank().over(Window.partitionBy("league_id").orderBy(F.desc("overall"), "team"))
+    followed = len(teams) or FOLLOWED_TEAMS
+    medians = (
+        games.groupBy(*TEAM, "season")
+        .agg(F.median("spread").alias("median"), F.max("overall").alias("overall"))
+        .withColumn("place", place)
+        .where(F.col("place").between(1, followed))
+    )
+
+    places = range(1, followed + 1)
     cells = [
         F.max(F.when(F.col("place") == place, F.col(name))).alias(f"{name}_{place}")
         for place in places

@@ -9,8 +9,19 @@ NAN = float("nan")
 START = datetime(2015, 9, 1, tzinfo=UTC)
 
 # Names that differ only in case, spaces or Unicode form, need quoting, or sort differently in UTF-16.
-TEAMS = ["Ants", "ants", " Ants ", "Élans", "Élans", 'The "A", Team\\', "～ Waves", "\U0001f98a Foxes", "Z" * 25]
-PLAYERS = ["Ada Vale", "ada vale", "Bo O'Rell, Jr.", 'Cy "Ace" Dunn', "Zoë Lund", "Defense", *map("P{}".format, range(40))]
+TEAMS = [
+    "Ants",
+    "ants",
+    " Ants ",
+    "Élans",
+    "E\N{COMBINING ACUTE ACCENT}lans",
+    'The "A", Team\\',
+    "\N{FULLWIDTH TILDE} Waves",
+    "\N{FOX FACE} Foxes",
+    "Z" * 25,
+]
+PLAYERS = ["Ada Vale", "ada vale", "Bo O'Rell, Jr.", 'Cy "Ace" Dunn', "Zoë Lund", "Defense"]
+PLAYERS += [f"P{number}" for number in range(40)]
 POSITIONS = ["QB", "QB", "QB", "RB", "WR", "TE", "K", "DEFENSE", "LB", "WR/KR", "RB/PR", "QB/LS", " WR", "wr", None]
 LEAGUES = {1: TEAMS, 2: TEAMS[:5], 3: TEAMS[3:5]}
 
@@ -120,13 +131,13 @@ def _entries(dice, schedule):
 
 
 def _player_stats(dice):
+    def amount(stat):
+        return dice.randint(-60, 300) if "yds" in stat else dice.randint(0, 5) / 2
+
     for stat_id in range(1, 241):
         league = dice.choice((1, 1, 1, 2, 3))
         player = dice.mostly(dice.choice(PLAYERS), "TOTAL", "TOTAL", "OPPONENT TOTAL", chance=0.2)
-        stats = {
-            name: dice.mostly(dice.randint(-60, 300) if "yds" in name else dice.randint(0, 5) / 2, None, NAN, chance=0.8)
-            for name in PLAYER_STATS
-        }
+        stats = {name: dice.mostly(amount(name), None, NAN, chance=0.8) for name in PLAYER_STATS}
         identity = {"stat_id": stat_id, "league_id": league, "team": dice.choice([*LEAGUES[league], "Folded"])}
         yield {**identity, "player": player, "pos": dice.choice(POSITIONS), **stats}
 
@@ -138,8 +149,8 @@ def _rosters(dice):
             "league_id": dice.choice((1, 1, 1, 2, 4)),
             "player": dice.mostly(dice.choice(PLAYERS), f"Rookie {roster_id}", "TOTAL", chance=0.15),
             "age": dice.count(38, low=20),
-            "experience": dice.choice(("R", "r", "3", "12", "100", " 4", "4\n", "٣", "", None)),
-            "height": dice.choice(("6-1", "5-11", "6-123", "16-1", "6'1", "6-1\n", "٦-١", "", None)),
+            "experience": dice.choice(("R", "r", "3", "12", "100", " 4", "4\n", "\u0663", "", None)),
+            "height": dice.choice(("6-1", "5-11", "6-123", "16-1", "6'1", "6-1\n", "\u0666-\u0661", "", None)),
             "pos": dice.choice(POSITIONS),
             "team": dice.mostly(dice.choice([*TEAMS[:3], *TEAMS, "Unscheduled"])),
         }

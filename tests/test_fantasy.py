@@ -14,14 +14,17 @@ WORKED_LINES = [
     ("QB", {"passing_yds": 4012, "passing_td": 30, "passing_int": 11, "rushing_yds": -24, "two_pt": 1}, 258, 118),
     ("TE", {"receiving_yds": 759, "receiving_td": 8, "fumbles_lost": 2, "defense_f": 1}, 119, 55),
     ("K", {"kicking_extra_pt": 40, "kicking_fg_lt50_m": 20, "kicking_fg_ge50_m": 4}, 120, 112),
-    ("DEFENSE", {"defense_sck": 40.5, "fumbles_recovered_td": 2, "kicking_fg_lt50_m": 20, "tier_points": 9}, 61.5, 133.5),
+    ("DEFENSE", {"defense_sck": 40.5, "fumbles_recovered_td": 2, "rushing_td": 10, "tier_points": 9}, 61.5, 133.5),
     ("RB", {}, 0, 0),
 ]
 
 
 def test_both_schemes_on_worked_lines(spark):
     schema = ", ".join(["n int", "pos string", *[f"{name} double" for name in (*PLAYER_STATS, "tier_points")]])
-    rows = [{"n": n, "pos": pos, **{k: float(x) for k, x in stats.items()}} for n, (pos, stats, *_) in enumerate(WORKED_LINES)]
+    rows = [
+        {"n": n, "pos": pos, **{name: float(amount) for name, amount in stats.items()}}
+        for n, (pos, stats, *_) in enumerate(WORKED_LINES)
+    ]
     scores = {name: weighted_score(rules, F.col("pos")) for name, rules in SCHEMES.items()}
     scored = spark.createDataFrame(rows, schema).withColumns(scores).orderBy("n").select("standard", "remainder")
     assert [tuple(row) for row in scored.collect()] == [line[2:] for line in WORKED_LINES]

@@ -49,7 +49,9 @@ def test_ridge_classifier(spark, source):
     assert_same_rows(holdout.win_ridge(spark, source), expected, 1e-7)
 
 
-@pytest.mark.parametrize("job, exact", [(holdout.win_logistic, dense.logistic), (holdout.win_naive_bayes, dense.naive_bayes)])
+@pytest.mark.parametrize(
+    "job, exact", [(holdout.win_logistic, dense.logistic), (holdout.win_naive_bayes, dense.naive_bayes)]
+)
 def test_probabilities(spark, source, job, exact):
     train, test = split(source)
     chance = exact(WIN_INPUTS, train, test)
@@ -59,8 +61,8 @@ def test_probabilities(spark, source, job, exact):
 
 def test_a_league_too_large_for_one_task_is_solved_by_joins(spark, dirty):
     train, test = split(dirty)
-    limit = train.groupby("league_id").size().max() - 1
-    model = RidgeClassifier(WIN_INPUTS, max_rows_per_task=int(limit)).fit(spark.createDataFrame(train).coalesce(2))
+    limit = train.drop_duplicates(["league_id", "team", "opponent"]).groupby("league_id").size().max() - 1
+    model = RidgeClassifier(WIN_INPUTS, max_pairs_per_task=int(limit)).fit(spark.createDataFrame(train).coalesce(2))
     expected = test.assign(margin=dense.ridge(WIN_INPUTS, train, test, target=np.where(train.win, 1, -1)))
     assert_same_rows(model.predict(spark.createDataFrame(test), "margin"), expected, 1e-7)
 
@@ -104,7 +106,8 @@ def test_mistyped_scores_drag_ridge_but_not_the_robust_model(spark):
     inputs, rows = Inputs("spread", ["form"], ["team"]), spark.createDataFrame(games).coalesce(1).cache()
 
     def worst_miss(estimator):
-        return estimator.fit(rows).predict(rows, "fitted").agg(F.max(F.abs(F.col("fitted") - F.col("truth")))).first()[0]
+        fitted = estimator.fit(rows).predict(rows, "fitted")
+        return fitted.agg(F.max(F.abs(F.col("fitted") - F.col("truth")))).first()[0]
 
     assert worst_miss(Robust(inputs)) < 1.5
     assert worst_miss(Ridge(inputs)) > 100

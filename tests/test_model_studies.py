@@ -102,7 +102,8 @@ def test_any_estimator_can_be_cross_validated_on_own_folds(spark):
 def test_a_backtest_week_sees_every_earlier_row_and_no_other(spark, dirty, tmp_path):
     study = run_spec(dirty, "study_features").to_pandas()
     moments = 100 * study.season + study.week
-    replay = walk_forward_backtest(spark, dirty, str(tmp_path), estimator=Witness("max(100 * season + week)")).toPandas()
+    latest_seen = Witness("max(100 * season + week)")
+    replay = walk_forward_backtest(spark, dirty, str(tmp_path), estimator=latest_seen).toPandas()
     assert len(replay) == moments.between(201401, 201417).sum()
     for row in replay.itertuples():
         earlier = moments[moments < 201400 + row.week]
@@ -112,7 +113,8 @@ def test_a_backtest_week_sees_every_earlier_row_and_no_other(spark, dirty, tmp_p
 
 
 def test_odds_need_both_sides_and_a_divisor(spark):
-    games = [("A", "B", 0.8, 0.4), ("C", "D", 0.4, 0.2), ("E", "F", 0.1, 0.5), ("G", "H", 0.9, 0.0), ("I", "J", 0.5, None)]
+    games = [("A", "B", 0.8, 0.4), ("C", "D", 0.4, 0.2), ("E", "F", 0.1, 0.5)]
+    games += [("G", "H", 0.9, 0.0), ("I", "J", 0.5, None)]
     sides = [(home, away, True, p) for home, away, p, _ in games]
     sides += [(away, home, False, p) for home, away, _, p in games if p is not None]
     predictions = spark.createDataFrame(sides, ["team", "opponent", "at_home", "win_probability"]).selectExpr(
@@ -122,10 +124,8 @@ def test_odds_need_both_sides_and_a_divisor(spark):
 
 
 def test_confusion_keeps_empty_cells_and_roc_needs_both_classes(spark):
-    scored = spark.createDataFrame(
-        [("eager", True, 0.9, True), ("eager", False, 0.6, True), ("eager", False, 0.7, True), ("lucky", True, 0.8, True)],
-        ["model", "win", "score", "predicted"],
-    )
+    games = [("eager", True, 0.9), ("eager", False, 0.6), ("eager", False, 0.7), ("lucky", True, 0.8)]
+    scored = spark.createDataFrame(games, ["model", "win", "score"]).withColumn("predicted", F.lit(True))
     cells = holdout.confusion_table(scored).where("model = 'eager'").drop("model").collect()
     assert sorted(map(tuple, cells)) == [
         ("Lose", "Lose", 0, 2),

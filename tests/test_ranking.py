@@ -23,7 +23,8 @@ def rows(spark):
 @pytest.mark.parametrize("by", [["group"], []])
 def test_running_totals_and_row_numbers(rows, by):
     window = Window.partitionBy(*by).orderBy(*sort_keys(["score", "id"], ["score"]))
-    totals = {"amount_so_far": F.sum("amount").over(window), "amount_total": F.sum("amount").over(Window.partitionBy(by))}
+    total = F.sum("amount")
+    totals = {"amount_so_far": total.over(window), "amount_total": total.over(Window.partitionBy(by))}
     assert_same_rows(running_totals(rows, by, ["score", "id"], ["amount"], ["score"]), rows.withColumns(totals))
     numbered = rows.withColumn("n", F.row_number().over(window))
     assert_same_rows(row_numbers(rows, by, ["score", "id"], "n", ["score"]), numbered)

@@ -47,7 +47,7 @@ def test_encoded_rows_become_mllib_vectors(spark):
     blocks = {"category": (), "team": ("league_id",)}
     encoded = one_hot(rows, fit_levels(rows.where("id < 3"), blocks), blocks)
     vectors = column(encoded.withColumn("vector", sparse_vector(blocks, ["form"])), "vector", "id")
-    assert [vector.toArray().tolist() for vector in vectors] == [[1, 0, 0, 1, 0.5], [0, 1, 1, 0, 1.5], [0, 0, 0, 0, 2.5]]
+    assert [list(vector.toArray()) for vector in vectors] == [[1, 0, 0, 1, 0.5], [0, 1, 1, 0, 1.5], [0, 0, 0, 0, 2.5]]
 
 
 @pytest.fixture

@@ -22,7 +22,7 @@ ODD_FILES = [
     ("history", HISTORY_HEADER),
     (
         "history",
-        f"﻿{HISTORY_HEADER}\r\n\r\n"
+        f"\ufeff{HISTORY_HEADER}\r\n\r\n"
         '2014.0,regular,1,Ants,"Bees, The",True,-0,17.0,2016-02-29,"",OT,-3.5,40,+145,1,2.5,0,35\r\n'
         "2014,regular,1,Ants,,False\n"
         "2007,regular,2,Ants ,,True,2147483647\n"
@@ -31,7 +31,7 @@ ODD_FILES = [
         "2014,regular,3,Ants,,true\n"
         "2014,regular, 3,Ants,,True\n"
         '2014,regular,"3\n",Ants,,True\n'
-        "2014,regular,٣,Ants,,True\n"
+        "2014,regular,\u0663,Ants,,True\n"
         "2014,regular,3,Ants,,True,,,2015-02-29\n"
         "2014,regular,3,Ants,,True,,,0000-01-01\n"
         "2014,regular,4,Ants,,True,,,1500-03-01\n"
@@ -45,8 +45,14 @@ ODD_FILES = [
         " ",
     ),
     ("history", f"{HISTORY_HEADER}\n2007,regular,2,Ants ,,True,5\n2014,regular,9,Cats,,True\n"),
-    ("results", "Week,,Day\n1,2015-09-06,Sunday,Ants,20,Bees,17\n2,,,Ants,3,Bees\n3,,,Ants\n4,,,Ants,won,Bees\n5,True\n"),
-    ("suspensions", '﻿"player",pos\r\n"Bo ""Ace"", Jr.",QB,"late,\r\n\r\nagain\n", a\\b\\,lone\rreturn\n1,2,3,4,5,6,7,8'),
+    (
+        "results",
+        "Week,,Day\n1,2015-09-06,Sunday,Ants,20,Bees,17\n2,,,Ants,3,Bees\n3,,,Ants\n4,,,Ants,won,Bees\n5,True\n",
+    ),
+    (
+        "suspensions",
+        '\ufeff"player",pos\r\n"Bo ""Ace"", Jr.",QB,"late,\r\n\r\nagain\n", a\\b\\,lone\rreturn\n1,2,3,4,5,6,7,8',
+    ),
     ("suspensions", 'player\n"' + 'very ""long"",\n' * 7000 + '"\n'),
 ]
 
@@ -72,7 +78,7 @@ def source(request, tmp_path_factory, larger_sample):
 
 def read_records(content):
     """The non-empty records. A lone carriage return is text, so it is hidden from the reader."""
-    text = re.sub("\r(?!\n)", "\0", content.removeprefix("﻿"))
+    text = re.sub("\r(?!\n)", "\0", content.removeprefix("\ufeff"))
     return [[field.replace("\0", "\r") for field in record] for record in csv.reader(io.StringIO(text)) if record]
 
 
@@ -128,7 +134,8 @@ def test_results_sheets(spark, source, tmp_path):
         return problem or ("upcoming" if None in (line["home_points"], line["away_points"]) else "played")
 
     records = expected_records(source, "results", SHEET_LINE, ["week", "home_team", "away_team"])
-    assert_loaded(spark, loading.load_results_sheets(spark, source, str(tmp_path)), records, state, tmp_path / "results")
+    loaded = loading.load_results_sheets(spark, source, str(tmp_path))
+    assert_loaded(spark, loaded, records, state, tmp_path / "results")
 
 
 def test_suspension_files(spark, source, tmp_path):
