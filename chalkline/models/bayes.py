@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chalkline.models.base import Model
 from chalkline.models.inputs import Inputs
 from chalkline.models.linear import LinearModel, one_class_model
-from chalkline.workspace import materialize
+from chalkline.workspace import materialize_table
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class NaiveBayes:
         if len(classes) < 2:
             return one_class_model(inputs, rows, next(iter(classes), None))
 
-        appearances = materialize(
+        appearances = materialize_table(
             inputs.per_level(rows, won)
             .groupBy(*inputs.level_key)
             .agg(F.count_if(won).alias("wins"), F.count_if(~won).alias("others"))

@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.keyed import broadcast_if_small
-
 MAX_CATEGORY_LEVELS = 100
 
 CategoryLevels = Mapping[str, Sequence[str]]
@@ -69,7 +67,6 @@ class Inputs:
 
         The calendar bounds the rows of a team, so these keys cannot be skewed.
         """
-        levels = broadcast_if_small(levels)
         for role in self.identities:
             own = levels.where(F.col("role") == role).select(
                 *self.scope, *by, F.col("level").alias(role), F.col("weight").alias(f"_{role}_weight")

@@ -23,7 +23,7 @@ from chalkline.models.inputs import CategoryLevels, Inputs
 from chalkline.models.team_effects import MAX_PAIRS_PER_TASK, ROW_WEIGHT, TeamEffects
 from chalkline.operators.keyed import lookup
 from chalkline.sources.sinks import read_output, write_table
-from chalkline.workspace import materialize
+from chalkline.workspace import materialize, materialize_table
 
 logger = logging.getLogger(__name__)
 
@@ -108,9 +108,9 @@ class Ridge:
             return pd.Series([_solve_reduced(np.stack(system), penalty) for system in systems])
 
         effects, systems = problem.reduce(train, self.target(), F.lit(1.0), scope)
-        weights = materialize(systems.select(*scope, solve("system").alias("_weights")))
+        weights = materialize_table(systems.select(*scope, solve("system").alias("_weights")))
         levels = lookup(effects, weights, scope).select(*self.inputs.level_key, _team_weight(F.col("_weights")))
-        joined, team_weights = self.inputs.attach(lookup(test, weights, scope, "inner"), materialize(levels))
+        joined, team_weights = self.inputs.attach(lookup(test, weights, scope, "inner"), levels)
         prediction = sum(team_weights, dot(F.array(*problem.values), "_weights"))
         return joined.select(*test.columns, prediction.alias(name))
 
@@ -145,10 +145,13 @@ class Logistic:
         if win_rate is None or win_rate in (0, 1):
             return one_class_model(self.inputs, rows, win_rate)
 
-        chance = logistic(margin)
-        curvature = F.greatest(chance * (1 - chance), F.lit(1e-12))
+        # In terms of the log-odds of what happened, both terms stay accurate for near-certain games.
+        # The floor keeps a badly missed game from overflowing, and leaves its pull as it is.
+        sign = 2 * won - 1
+        foreseen = F.greatest(sign * margin, F.lit(-40.0))
+        target, curvature = margin + sign / logistic(foreseen), logistic(foreseen) * logistic(-foreseen)
         problem = _LeastSquares(rows, self.inputs, self.penalty, self.max_pairs_per_task)
-        model = problem.reweight(rows, 0.0, margin + (won - chance) / curvature, curvature, self.tolerance)
+        model = problem.reweight(rows, 0.0, target, curvature, self.tolerance)
         return replace(model, gives_probability=True)
 
 
@@ -235,7 +238,7 @@ class _LeastSquares:
             row_weight.alias(ROW_WEIGHT),
             *[value.alias(name) for value, name in zip([*self.values, target], names)],
         )
-        effects = materialize(self.effects.solve(design, names))
+        effects = materialize_table(self.effects.solve(design, names))
         of_rows = design.selectExpr(*by, *names, ROW_WEIGHT, f"posexplode(array({', '.join(names[:-1])}))")
         of_teams = effects.selectExpr(
             *by,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chalkline.models.inputs import Inputs
 from chalkline.operators.keyed import lookup
-from chalkline.workspace import materialize
+from chalkline.workspace import materialize_table
 
 ROW_WEIGHT = "_row_weight"
 
@@ -44,7 +44,7 @@ class TeamEffects:
             total, largest = sizes.agg(F.sum("_pairs"), F.max("_pairs")).first()
             self.bundles += (total or 0) // _PAIRS_PER_BUNDLE
             if (largest or 0) > max_pairs_per_task:
-                self.large_leagues = materialize(sizes.where(F.col("_pairs") > max_pairs_per_task))
+                self.large_leagues = materialize_table(sizes.where(F.col("_pairs") > max_pairs_per_task))
 
     def solve(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The arrays ``totals`` and ``solved`` over ``columns``, under the task's ``level_key``."""
@@ -58,7 +58,7 @@ class TeamEffects:
             return inputs.per_level(cells, F.array(*columns).alias("totals"), F.array(*shrunk).alias("solved"))
         if self.large_leagues is None:
             return self._solve_in_tasks(cells, columns)
-        sized = materialize(lookup(cells, self.large_leagues, inputs.scope))
+        sized = materialize_table(lookup(cells, self.large_leagues, inputs.scope))
         small = self._solve_in_tasks(sized.where(F.isnull("_pairs")), columns)
         return small.unionByName(self._solve_by_joins(sized.where(F.isnotnull("_pairs")), columns))
 
@@ -90,7 +90,7 @@ class TeamEffects:
             terms = [template.format(i=i, **{k: f"{float(v[i])!r}D" for k, v in scalars.items()}) for i in width]
             return F.expr(f"array({', '.join(terms)})")
 
-        state = materialize(
+        state = materialize_table(
             ends.groupBy(*key)
             .agg((F.sum(ROW_WEIGHT) + self.penalty).alias("diagonal"), F.array(*map(F.sum, columns)).alias("totals"))
             .withColumns({"solved": each("0D"), "residual": F.col("totals"), "heading": each("totals[{i}] / diagonal")})
@@ -102,7 +102,7 @@ class TeamEffects:
                 .groupBy(*inputs.scope, far_role, far_level)
                 .agg(each(f"sum({ROW_WEIGHT} * heading[{{i}}])").alias("image"))
             )
-            state = materialize(
+            state = materialize_table(
                 state.drop("image")
                 .join(from_neighbours, key)
                 .withColumn("image", each("image[{i}] + diagonal * heading[{i}]"))

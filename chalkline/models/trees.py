@@ -22,7 +22,7 @@ from chalkline.models.base import Model, Untrained
 from chalkline.models.inputs import CategoryLevels, Inputs
 from chalkline.operators.series import Series
 from chalkline.sources.sinks import literal_path, read_output, write_table
-from chalkline.workspace import materialize
+from chalkline.workspace import materialize, materialize_table
 
 SEED = 2015
 
@@ -81,7 +81,7 @@ class Trees:
         if not count:
             return Untrained()
         categories = inputs.category_levels(rows)
-        seasons = materialize(
+        seasons = materialize_table(
             inputs.per_level(rows, "season", inputs.label)
             .groupBy(*inputs.level_key, "season")
             .agg(F.sum(label).alias("total"), F.count("*").alias("games"))
@@ -92,7 +92,7 @@ class Trees:
 
         before = Series(tuple(inputs.level_key), ("season",)).so_far(lag=1)
         as_it_stood = seasons.select("*", edge(F.sum("total").over(before), F.sum("games").over(before)))
-        levels = materialize(seasons.groupBy(*inputs.level_key).agg(edge(F.sum("total"), F.sum("games"))))
+        levels = seasons.groupBy(*inputs.level_key).agg(edge(F.sum("total"), F.sum("games")))
         # MLlib draws its samples by position, so a fixed order makes a fit repeatable. It also ships the
         # lineage of its input with each of its passes, which the checkpoint keeps short.
         examples = materialize(

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from chalkline.models.base import Estimator, Model, Untrained
 from chalkline.operators.metrics import rmse
 from chalkline.operators.ranking import running_totals
+from chalkline.operators.series import TEAM_HISTORY, Series
 from chalkline.workspace import concurrently, materialize
 
-FOLD_ORDER = ("league_id", "team", "season", "week")
-
 
 @dataclass(frozen=True)
 class CrossValidation:
@@ -25,21 +24,23 @@ class CrossValidation:
     models: Mapping[str, Model]
 
 
-def with_folds(rows: DataFrame, folds: Mapping[str, int], order: Sequence[str] = FOLD_ORDER) -> DataFrame:
-    """Add ``row_no`` along ``order`` and, for each name in ``folds``, the row's run out of that many.
+def with_folds(rows: DataFrame, folds: Mapping[str, int], series: Series = TEAM_HISTORY) -> DataFrame:
+    """Add ``row_no``, series after series, and for each name in ``folds`` the row's run out of that many.
 
     The runs are consecutive, and the first ones take a row more where the count does not divide.
+    Only the series' lengths are sorted across the cluster; rows are numbered within their series.
     """
 
     def fold(k: int) -> Column:
-        index, size, longer = "(_rows_so_far - 1)", f"(_rows_total div {k})", f"(_rows_total % {k})"
+        index, size, longer = "(row_no - 1)", f"(_rows_total div {k})", f"(_rows_total % {k})"
         run = f"if({index} < {longer} * ({size} + 1), {index} div ({size} + 1), ({index} - {longer}) div {size})"
         return (F.expr(run) + 1).cast("int")
 
-    numbered = running_totals(rows.withColumn("_rows", F.lit(1)), (), order, ["_rows"])
-    return numbered.select(
-        *rows.columns, F.col("_rows_so_far").alias("row_no"), *[fold(k).alias(name) for name, k in folds.items()]
-    )
+    keys = list(series.keys)
+    lengths = running_totals(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), (), keys, ["_rows"])
+    row_no = F.col("_rows_so_far") - F.col("_rows") + F.row_number().over(series.window())
+    numbered = rows.join(lengths, keys).withColumn("row_no", row_no)
+    return numbered.select(*rows.columns, "row_no", *[fold(k).alias(name) for name, k in folds.items()])
 
 
 def score(estimator: Estimator, model: Model, rows: DataFrame) -> DataFrame:

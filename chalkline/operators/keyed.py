@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.logic import all_of
 
-MAX_BROADCAST_ROWS = 200_000
-
 
 def latest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes last by ``order`` for each ``key``.
@@ -41,11 +39,3 @@ def with_group_stats(df: DataFrame, by: Sequence[str], **stats: Column) -> DataF
         return lookup(df, df.groupBy(*by).agg(*named), by)
     overall = df.agg(F.struct(*named)).scalar()
     return df.withColumn("_stats", overall).select(*df.columns, "_stats.*")
-
-
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow, stored ``table`` and mark it for broadcasting if it is small; else joins shuffle it.
-
-    Spark knows no size for a checkpoint, so it would shuffle the other side before finding out.
-    """
-    return F.broadcast(table) if table.count() <= max_rows else table

@@ -12,10 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.operators.keyed import broadcast_if_small
 from chalkline.operators.ranking import row_numbers
 from chalkline.operators.series import Series, ewma_horizon, with_ewma, with_rolling_mean
-from chalkline.workspace import materialize
+from chalkline.workspace import materialize, materialize_table
 
 CHUNK_ROWS = 20_000
 
@@ -87,9 +86,8 @@ def smooth_any_length(
         return rows.withColumnsRenamed({f"_mean_{value}": "rolling_mean", f"_ewma_{value}": "ewma"})
 
     df, keys = materialize(df), list(series.keys)
-    long_keys = materialize(df.groupBy(*keys).count().where(F.col("count") > chunk_rows).select(*keys))
+    long_keys = materialize_table(df.groupBy(*keys).count().where(F.col("count") > chunk_rows).select(*keys))
     any_long = not long_keys.isEmpty()
-    long_keys = broadcast_if_small(long_keys)
 
     short = df.join(long_keys, keys, "left_anti") if any_long else df
     short = smooth(short.withColumn("row_no", F.row_number().over(series.window()).cast("bigint")), series)

@@ -13,7 +13,7 @@ from chalkline.functions.games import spread
 from chalkline.functions.logic import all_filled
 from chalkline.operators.keyed import latest
 from chalkline.operators.reshape import fill_byes, fold_teams, unfold_games
-from chalkline.operators.series import with_ewma, with_rolling_mean
+from chalkline.operators.series import condense, with_ewma, with_rolling_mean
 from chalkline.plans import CURRENT_SEASON
 from chalkline.plans.archive.records import GAME_STATS, SCORE, last_week_bye
 from chalkline.plans.season.results import line_sides, read_current_lines
@@ -68,6 +68,17 @@ def build_matchups(panel: DataFrame) -> DataFrame:
     return fold_teams(form, unmirrored=RESULT)
 
 
+def opening_form(past: DataFrame) -> DataFrame:
+    """A panel of past seasons, condensed to the five rows per team that all its later form follows from."""
+    return condense(past, SMOOTHED)
+
+
+def season_matchups(opening: DataFrame, lines: DataFrame, season: int) -> DataFrame:
+    """The running season's rows of ``build_matchups``, from the ``opening_form`` instead of the whole archive."""
+    running = season_weeks(lines, season).withColumn("spread", spread())
+    return build_matchups(opening.unionByName(running, allowMissingColumns=True)).where(F.col("season") == season)
+
+
 def perspectives(matchups: DataFrame) -> DataFrame:
     """One row per side of each matchup, with its own form and the opponent's as ``o_`` columns."""
     sides = {"points": ("points", "points_allowed")}

@@ -24,8 +24,10 @@ from chalkline.plans.forecast.features import (
     build_panel,
     is_usable,
     matchup_features,
+    opening_form,
     perspectives,
     read_history,
+    season_matchups,
     season_weeks,
 )
 from chalkline.plans.season.results import current_lines, read_current_lines
@@ -88,12 +90,14 @@ def predict_games(win_model: Model, points_model: Model, games: DataFrame) -> Da
 def forecast_wins(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:
     """The home side's chance in each upcoming game, with the week's games ranked by it."""
     matchups = _usable(matchup_features(spark, source, season))
-    return with_confidence(_warn_if_empty(predict_wins(fit_win_model(matchups), upcoming_games(matchups, season))))
+    forecast = predict_wins(fit_win_model(matchups), upcoming_games(matchups, season))
+    return with_confidence(_warn_if_empty(materialize(forecast)))
 
 
 def forecast_points(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:
     """Both sides' expected points in each upcoming game."""
-    return _fit_and_predict_points(matchup_features(spark, source, season), season)
+    matchups = _usable(matchup_features(spark, source, season))
+    return _warn_if_empty(materialize(predict_points(fit_points_model(matchups), upcoming_games(matchups, season))))
 
 
 def weekly_forecast(
@@ -108,13 +112,13 @@ def weekly_forecast(
     models = concurrently(spark, lambda fit: fit(matchups), [fit_win_model, fit_points_model])
     pairing = ["league_id", "week", "home_team", "away_team"]
     dates = latest(lines.select(*pairing, "game_id", "game_date", "day_of_week"), pairing, ["game_id"])
-    forecast = _warn_if_empty(
+    forecast = (
         predict_games(*models, upcoming_games(matchups, season))
         .join(dates, pairing)
         .select(*FIXTURE, "game_date", "day_of_week", "win_probability", "confidence", *PREDICTED_SCORE)
+        .orderBy(*sort_keys(["game_date", *GAME]))
     )
-    by_date = forecast.orderBy(*sort_keys(["game_date", *GAME]))
-    return write_snapshot(by_date, output_folder(spark, output), "weekly_forecast", run_date)
+    return _warn_if_empty(write_snapshot(forecast, output_folder(spark, output), "weekly_forecast", run_date))
 
 
 def forecast_snapshots(
@@ -127,18 +131,19 @@ def forecast_snapshots(
     """Store the score forecast as it stood on each of ``run_dates``, and return all stored snapshots.
 
     A run sees only the entries received before midnight UTC at the start of its date, so it can be
-    repeated at any later time with the same result.
+    repeated at any later time with the same result. The past seasons are prepared once for all runs.
     """
     output = output_folder(spark, output)
-    history = read_history(spark, source, season)
+    past = build_panel(read_history(spark, source, season))
+    past_games, opening = concurrently(spark, materialize, [build_matchups(past), opening_form(past)])
     entries = read_table(spark, source, "result_entries")
 
     def run(run_date: date) -> None:
         known = entries.where(F.col("received_at") < datetime.combine(run_date, time(), UTC))
-        matchups = build_matchups(build_panel(history, season_weeks(current_lines(known), season)))
+        games = _usable(season_matchups(opening, current_lines(known), season))
+        forecast = predict_points(fit_points_model(past_games.unionByName(games)), upcoming_games(games, season))
         label = F.concat(F.lit("prediction on "), date_label(F.lit(run_date))).alias("label")
-        forecast = _fit_and_predict_points(matchups, season).select(label, "*")
-        write_snapshot(forecast, output, "forecast_snapshots", run_date)
+        _warn_if_empty(write_snapshot(forecast.select(label, "*"), output, "forecast_snapshots", run_date))
 
     def run_each_time(run_date: date) -> None:
         for _ in range(run_dates.count(run_date)):
@@ -168,7 +173,7 @@ def score_with_saved_model(spark: SparkSession, source: str, models: str, season
             known = model.levels.select("league_id", F.col("level").alias(side), F.lit(True).alias(f"{side}_known"))
             scores = scores.join(known, ["league_id", side], "left")
             unseen |= F.isnull(f"{side}_known")
-    return _warn_if_empty(scores.select(*FIXTURE, *PREDICTED_SCORE, unseen.alias("unseen_team")))
+    return _warn_if_empty(materialize(scores.select(*FIXTURE, *PREDICTED_SCORE, unseen.alias("unseen_team"))))
 
 
 def saved_model_scoring(
@@ -185,13 +190,7 @@ def _usable(matchups: DataFrame) -> DataFrame:
     return materialize(matchups.where(is_usable()))
 
 
-def _fit_and_predict_points(matchups: DataFrame, season: int) -> DataFrame:
-    matchups = _usable(matchups)
-    return _warn_if_empty(predict_points(fit_points_model(matchups), upcoming_games(matchups, season)))
-
-
 def _warn_if_empty(forecast: DataFrame) -> DataFrame:
-    forecast = materialize(forecast)
     if forecast.isEmpty():
         logger.warning("No game can be forecast: there is nothing to train on, or no upcoming game has recent form.")
     return forecast

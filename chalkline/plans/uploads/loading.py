@@ -116,7 +116,7 @@ def _read_records(
 def _spread_files(files: DataFrame) -> DataFrame:
     """Compressed text makes for few input splits and much parsing, so use every core where there are fewer."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "upload_id") if len(files.inputFiles()) < cores else files
+    return files.repartition(cores, "upload_id") if files.rdd.getNumPartitions() < cores else files
 
 
 def _good(records: DataFrame) -> DataFrame:

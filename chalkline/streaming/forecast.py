@@ -7,12 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.games import spread
 from chalkline.models import Model
 from chalkline.operators.keyed import lookup
-from chalkline.operators.series import condense
 from chalkline.plans import CURRENT_SEASON
-from chalkline.plans.forecast.features import GAME, SMOOTHED, build_matchups, build_panel, read_history, season_weeks
+from chalkline.plans.forecast.features import (
+    GAME,
+    build_matchups,
+    build_panel,
+    opening_form,
+    read_history,
+    season_matchups,
+)
 from chalkline.plans.forecast.predictions import (
     FIXTURE,
     PREDICTED_SCORE,
@@ -42,7 +47,7 @@ class LiveFeatures(ResultsFollower):
         super().__init__(spark, output)
         self.season = season
         past = build_panel(read_history(spark, source, season))
-        tables = {"past_games": build_matchups(past), "opening_form": condense(past, SMOOTHED)}
+        tables = {"past_games": build_matchups(past), "opening_form": opening_form(past)}
         self.past_games, self.opening_form = concurrently(
             spark, lambda name: write_once(tables[name], self.folder, name), tables
         )
@@ -59,9 +64,7 @@ class LiveFeatures(ResultsFollower):
             lookup(table, leagues, ["league_id"], "left_semi")
             for table in (without_nan(self.lines.read(version + 1)), self.opening_form)
         )
-        running = season_weeks(lines, self.season).withColumn("spread", spread())
-        games = build_matchups(opening.unionByName(running, allowMissingColumns=True))
-        return self.games.replace(leagues, games.where(F.col("season") == self.season), version)
+        return self.games.replace(leagues, season_matchups(opening, lines, self.season), version)
 
     def read(self) -> DataFrame:
         return self.past_games.unionByName(self.games.read())

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.sources.sinks import write_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 9
 
@@ -43,11 +47,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size Spark knows.
+
+    A checkpoint inherits the size estimate of its plan. That keeps a small table from being
+    broadcast, and in a loop of joins the estimates multiply until planning itself takes hours.
+    """
+    return write_table(df, shared_folder(df.sparkSession), f"table-{uuid.uuid4().hex}")
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``work`` to each item from its own thread, so that their Spark jobs share the cluster.
 
     The threads inherit the caller's job group, tags and scheduler pool. Results keep the items' order.
     """
+    tasks = [partial(inheritable_thread_target(spark)(work), item) for item in items]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        return list(pool.map(operator.call, tasks))

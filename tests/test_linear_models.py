@@ -113,6 +113,17 @@ def test_mistyped_scores_drag_ridge_but_not_the_robust_model(spark):
     assert worst_miss(Ridge(inputs)) > 100
 
 
+def test_logistic_regression_converges_around_an_absurd_input(spark):
+    dice = np.random.default_rng(6)
+    games = pd.DataFrame({"league_id": 1, "team": dice.choice(list("ABC"), 60), "form": dice.normal(size=60)})
+    # The first game's form is made up to look mistyped. It takes over a dozen steps to tame.
+    games.loc[0, "form"] = 1e7
+    games["win"] = games.form + dice.normal(size=60) > 0
+    inputs, rows = Inputs("win", ["form"], ["team"]), spark.createDataFrame(games).coalesce(1).cache()
+    expected = games.assign(chance=dense.logistic(inputs, games, games))
+    assert_same_rows(Logistic(inputs).fit(rows).predict(rows, "chance"), expected, 1e-7)
+
+
 @pytest.mark.parametrize("kind", [Logistic, NaiveBayes])
 @pytest.mark.parametrize("won", [True, False])
 def test_a_single_class_is_predicted_with_certainty(spark, tmp_path, kind, won):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chalkline.models import Inputs, Model, TreeModel, Untrained
 from chalkline.models.validation import cross_validate, season_holdout, with_folds
+from chalkline.operators.series import Series
 from chalkline.plans.study import holdout
 from chalkline.plans.study.backtest import backtest_odds_ranking, rank_by_odds, walk_forward_backtest
 from chalkline.plans.study.comparison import spread_model_study, win_model_study
@@ -66,7 +67,8 @@ def test_nothing_to_train_on_gives_no_rows(spark, dirty, empty):
 
 @pytest.mark.parametrize("rows, sizes", [(10, [4, 3, 3]), (9, [3, 3, 3]), (2, [1, 1])])
 def test_the_first_folds_take_the_spare_rows(spark, many_slices, rows, sizes):
-    folds = column(with_folds(spark.range(rows), {"fold": 3}, order=["id"]), "fold", "id")
+    games = spark.range(rows).selectExpr("id", "id div 4 AS team")
+    folds = column(with_folds(games, {"fold": 3}, Series(("team",), ("id",))), "fold", "id")
     assert folds == [fold for fold, size in enumerate(sizes, 1) for _ in range(size)]
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.cli import jobs
-from chalkline.operators.keyed import broadcast_if_small, with_group_stats
+from chalkline.operators.keyed import with_group_stats
+from chalkline.workspace import materialize_table
 from tests.support import final_plan, settings
 
 JOBS = jobs()
@@ -51,7 +52,10 @@ def test_a_hot_key_is_split_when_group_figures_are_joined_back(spark):
         assert "skew=true" in final_plan(with_group_stats(rows, ["league_id"], best=F.max("id")))
 
 
-@pytest.mark.parametrize("max_rows, join", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_broadcasts_stop_at_their_limit(spark, max_rows, join):
-    with settings(spark, NO_BROADCASTS):
-        assert join in final_plan(spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id"))
+@pytest.mark.parametrize("limit, join", [("1m", "BroadcastHashJoin"), ("10", "SortMergeJoin")])
+def test_a_table_from_a_loop_of_joins_is_broadcast_by_its_true_size(spark, limit, join):
+    table = spark.range(10, numPartitions=1)
+    for _ in range(4):
+        table = materialize_table(table.join(table, "id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit, "spark.sql.adaptive.enabled": "false"}):
+        assert join in final_plan(spark.range(200_000).join(table, "id"))

@@ -69,7 +69,7 @@ def test_late_and_replayed_entries_change_nothing(spark, dirty, tmp_path):
 
 def test_any_text_survives_a_csv_export(spark, tmp_path):
     texts = [" padded ", " ", "a,b", '"', 'say "hi"', "back\\", '\\"']
-    texts += ["two\nlines", "cr\r\nlf", "cr\r", "#x", "null", "Zoë\t"]
+    texts += ["two\nlines", "cr\r\nlf", "cr\r", "\n\0", "#x", "null", "Zoë\t"]
     rows = spark.createDataFrame(enumerate([*texts, "", None]), SCHEMA).select("text", "id").coalesce(1)
     assert column(write_csv(rows, str(tmp_path), "texts"), "text", "id") == [*texts, None, None]
 
