@@ -4,7 +4,8 @@ from chalkline.models.base import Estimator, Model, Untrained
 from chalkline.models.bayes import NaiveBayes
 from chalkline.models.catalog import classifiers, regressors
 from chalkline.models.inputs import Inputs
-from chalkline.models.linear import LinearModel, Logistic, Ridge, RidgeClassifier, Robust
+from chalkline.models.linear import Logistic, Ridge, RidgeClassifier, Robust
+from chalkline.models.linear_model import LinearModel
 from chalkline.models.trees import TreeModel, Trees
 
 __all__ = [

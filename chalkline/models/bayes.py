@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chalkline.models.base import Model
 from chalkline.models.inputs import Inputs
-from chalkline.models.linear import LinearModel, one_class_model
+from chalkline.models.linear_model import LinearModel, one_class_model
 from chalkline.workspace import materialize_table
 
 

@@ -1,118 +1,54 @@
-"""Exact linear models with one indicator per team.
-
-MLlib keeps a model's weights in one vector and sends it to every task, which stops working when the
-teams grow with the data. Here the indicators are eliminated by ``team_effects``. What is left is a
-system as large as the dozen other inputs, and the teams' weights follow from it as a table.
+"""Linear estimators with one indicator per team, each fitted as one or several least-squares problems.
 
 Inputs are not scaled, errors are summed rather than averaged, and the intercept is not penalised.
 """
 
-import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from typing import Any, ClassVar
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+from typing import ClassVar
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.numbers import dot, logistic
+from chalkline.functions.numbers import logistic
 from chalkline.models.base import Model, Untrained
-from chalkline.models.inputs import CategoryLevels, Inputs
-from chalkline.models.team_effects import MAX_PAIRS_PER_TASK, ROW_WEIGHT, TeamEffects
-from chalkline.operators.keyed import lookup
-from chalkline.sources.sinks import read_output, write_table
-from chalkline.workspace import materialize, materialize_table
-
-logger = logging.getLogger(__name__)
+from chalkline.models.inputs import Inputs
+from chalkline.models.least_squares import FITTED, LeastSquares
+from chalkline.models.linear_model import one_class_model
+from chalkline.models.team_effects import MAX_PAIRS_PER_TASK
 
-_TARGET = "_target"
-_FITTED = "_fitted"
-_MAX_REWEIGHTINGS = 50
+# How many standard deviations lie between the quartiles of a normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349
 
-# Without a penalty the intercept and the team weights can trade any amount. This much settles the
-# trade so that the average team weighs 0, as an unseen one does, and moves no prediction noticeably.
-_TIE_BREAKING_PENALTY = 1e-7
-
-# Directions in which the scaled inputs vary less than this are rounding noise and get no weight.
-_RANK_TOLERANCE = 1e-12
-
 
 @dataclass(frozen=True)
-class LinearModel(Model):
-    """The intercept and then the other ``weights``, with each team's ``weight`` in the table ``levels``.
-
-    With ``gives_probability`` the sum is taken as log-odds. With ``counts_only`` negative inputs are 0.
-    """
-
+class _LinearEstimator:
     inputs: Inputs
-    categories: CategoryLevels
-    weights: Sequence[float]
-    levels: DataFrame
-    gives_probability: bool = False
-    counts_only: bool = False
-
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        joined, team_weights = self.inputs.attach(rows, self.levels)
-        intercept, *slopes = self.weights
-        values = self.inputs.numeric(self.categories)
-        if self.counts_only:
-            values = [F.greatest(value, F.lit(0.0)) for value in values]
-        terms = [value * slope for value, slope in zip(values, slopes, strict=True)]
-        margin = sum((*terms, *team_weights), F.lit(intercept))
-        return joined.select(*rows.columns, (logistic(margin) if self.gives_probability else margin).alias(name))
+    penalty: float = 1.0
+    max_pairs_per_task: int = MAX_PAIRS_PER_TASK
+    threshold: ClassVar[float | None] = None
 
-    def write_parts(self, path: str) -> dict[str, Any]:
-        write_table(self.levels, path, "levels")
-        return {
-            "inputs": asdict(self.inputs),
-            "categories": self.categories,
-            "weights": self.weights,
-            "gives_probability": self.gives_probability,
-            "counts_only": self.counts_only,
-        }
+    def _target(self) -> Column:
+        return F.col(self.inputs.label).cast("double")
 
-    @classmethod
-    def read_parts(cls, spark: SparkSession, path: str, settings: dict[str, Any]) -> Model:
-        return cls(**{**settings, "inputs": Inputs(**settings["inputs"])}, levels=read_output(spark, path, "levels"))
+    def _problem(self, rows: DataFrame) -> LeastSquares:
+        return LeastSquares(rows, self.inputs, self.penalty, self.max_pairs_per_task)
 
 
 @dataclass(frozen=True)
-class Ridge:
+class Ridge(_LinearEstimator):
     """Minimises the squared errors plus ``penalty`` times the squared weights; 0 gives least squares."""
 
-    inputs: Inputs
-    penalty: float = 1.0
-    max_pairs_per_task: int = MAX_PAIRS_PER_TASK
-    threshold: ClassVar[float | None] = None
-
-    def target(self) -> Column:
-        """The number to predict."""
-        return F.col(self.inputs.label).cast("double")
-
     def fit(self, rows: DataFrame) -> Model:
-        return _LeastSquares(rows, self.inputs, self.penalty, self.max_pairs_per_task).fit(rows, self.target())
+        return self._problem(rows).fit(rows, self._target(), F.lit(1.0))
 
     def predict_per_scope(self, train: DataFrame, test: DataFrame, name: str) -> DataFrame:
         """Fit a separate model to each league of ``train`` and add its prediction to the league's ``test`` rows.
 
         All leagues are fitted by the same few aggregations, so neither their number nor size matters.
         """
-        problem = _LeastSquares(train, self.inputs, self.penalty, self.max_pairs_per_task)
-        scope, penalty = self.inputs.scope, self.penalty
-
-        @F.pandas_udf("array<double>")
-        def solve(systems: pd.Series) -> pd.Series:
-            return pd.Series([_solve_reduced(np.stack(system), penalty) for system in systems])
-
-        effects, systems = problem.reduce(train, self.target(), F.lit(1.0), scope)
-        weights = materialize_table(systems.select(*scope, solve("system").alias("_weights")))
-        levels = lookup(effects, weights, scope).select(*self.inputs.level_key, _team_weight(F.col("_weights")))
-        joined, team_weights = self.inputs.attach(lookup(test, weights, scope, "inner"), levels)
-        prediction = sum(team_weights, dot(F.array(*problem.values), "_weights"))
-        return joined.select(*test.columns, prediction.alias(name))
+        return self._problem(train).predict_per_scope(train, self._target(), test, name)
 
 
 @dataclass(frozen=True)
@@ -121,26 +57,23 @@ class RidgeClassifier(Ridge):
 
     threshold: ClassVar[float | None] = 0.0
 
-    def target(self) -> Column:
-        return 2 * super().target() - 1
+    def _target(self) -> Column:
+        return 2 * super()._target() - 1
 
 
 @dataclass(frozen=True)
-class Logistic:
+class Logistic(_LinearEstimator):
     """Minimises the logistic loss plus ``penalty`` times half the squared weights.
 
     Each Newton step is a weighted ridge regression. The error squares from step to step, so once no
     row's log-odds move by more than ``tolerance``, they are off by less than its square.
     """
 
-    inputs: Inputs
-    penalty: float = 1.0
     tolerance: float = 1e-3
-    max_pairs_per_task: int = MAX_PAIRS_PER_TASK
     threshold: ClassVar[float | None] = 0.5
 
     def fit(self, rows: DataFrame) -> Model:
-        won, margin = F.col(self.inputs.label).cast("double"), F.col(_FITTED)
+        won, margin = self._target(), F.col(FITTED)
         (win_rate,) = rows.agg(F.avg(won)).first()
         if win_rate is None or win_rate in (0, 1):
             return one_class_model(self.inputs, rows, win_rate)
@@ -150,119 +83,27 @@ class Logistic:
         sign = 2 * won - 1
         foreseen = F.greatest(sign * margin, F.lit(-40.0))
         target, curvature = margin + sign / logistic(foreseen), logistic(foreseen) * logistic(-foreseen)
-        problem = _LeastSquares(rows, self.inputs, self.penalty, self.max_pairs_per_task)
-        model = problem.reweight(rows, 0.0, target, curvature, self.tolerance)
+        model = self._problem(rows).reweight(rows, 0.0, target, curvature, self.tolerance)
         return replace(model, gives_probability=True)
 
 
 @dataclass(frozen=True)
-class Robust:
+class Robust(_LinearEstimator):
     """Ridge regression under Huber's loss, which is squared up to a bend and only linear beyond it.
 
     The bend lies ``bend`` robust standard deviations out, so no error pulls harder than one of that
     size. Fitting stops when no prediction moves by more than ``tolerance`` of those deviations.
     """
 
-    inputs: Inputs
-    penalty: float = 1.0
     bend: float = 1.345
     tolerance: float = 0.01
-    max_pairs_per_task: int = MAX_PAIRS_PER_TASK
-    threshold: ClassVar[float | None] = None
 
     def fit(self, rows: DataFrame) -> Model:
-        label = F.col(self.inputs.label).cast("double")
+        label = self._target()
         (quartiles,) = rows.agg(F.percentile_approx(label, [0.25, 0.5, 0.75])).first()
         if quartiles is None:
             return Untrained()
         low, median, high = quartiles
         deviation = (high - low) / _NORMAL_QUARTILE_RANGE or 1.0
-        pull = self.bend * deviation / F.greatest(F.abs(label - F.col(_FITTED)), F.lit(self.bend * deviation))
-        problem = _LeastSquares(rows, self.inputs, self.penalty, self.max_pairs_per_task)
-        return problem.reweight(rows, median, label, pull, self.tolerance * deviation)
-
-
-def one_class_model(inputs: Inputs, rows: DataFrame, win_rate: float | None) -> Model:
-    """The classifier for training rows that are all wins, all other results, or absent (``None``)."""
-    if win_rate is None:
-        return Untrained()
-    no_levels = inputs.per_level(rows.limit(0), F.lit(0.0).alias("weight"))
-    intercept = np.inf if win_rate else -np.inf
-    return LinearModel(replace(inputs, numbers=(), categories=()), {}, [intercept], no_levels, gives_probability=True)
-
-
-class _LeastSquares:
-    """Penalised least squares on fixed inputs, for any target and row weights."""
-
-    def __init__(self, rows: DataFrame, inputs: Inputs, penalty: float, max_pairs_per_task: int) -> None:
-        self.inputs, self.penalty = inputs, penalty
-        self.categories = inputs.category_levels(rows)
-        self.values = [F.lit(1.0), *inputs.numeric(self.categories)]
-        self.effects = TeamEffects(rows, inputs, max(penalty, _TIE_BREAKING_PENALTY), max_pairs_per_task)
-
-    def fit(self, rows: DataFrame, target: Column, row_weight: Column | None = None) -> Model:
-        effects, systems = self.reduce(rows, target, F.lit(1.0) if row_weight is None else row_weight, ())
-        (system,) = systems.first()
-        if not system:
-            return Untrained()
-        weights = _solve_reduced(np.array(system), self.penalty).tolist()
-        levels = effects.select(*self.inputs.level_key, _team_weight(F.lit(weights)))
-        return LinearModel(self.inputs, self.categories, weights, levels)
-
-    def reweight(self, rows: DataFrame, start: float, target: Column, row_weight: Column, tolerance: float) -> Model:
-        """Refit until the predictions settle, with a target and row weights that depend on the last ones."""
-        rows = rows.select(*self.inputs.columns, F.lit(start).alias(_FITTED))
-        for _ in range(_MAX_REWEIGHTINGS):
-            model = self.fit(rows, target, row_weight)
-            moved = materialize(model.predict(rows.withColumnRenamed(_FITTED, "_before"), _FITTED))
-            (change,) = moved.agg(F.max(F.abs(F.col(_FITTED) - F.col("_before")))).first()
-            logger.debug("The predictions moved by up to %.2g.", change)
-            if change < tolerance:
-                return model
-            rows = moved.drop("_before")
-        logger.warning("The predictions still moved by %.2g after %d fits.", change, _MAX_REWEIGHTINGS)
-        return model
-
-    def reduce(
-        self, rows: DataFrame, target: Column, row_weight: Column, by: Sequence[str]
-    ) -> tuple[DataFrame, DataFrame]:
-        """The team effects, and per group the normal equations that remain once the teams are eliminated.
-
-        ``system`` has a row per input: its cross products with all inputs and with the target, less the
-        teams' share of them, and last its plain sum of squares.
-        """
-        names = [*[f"_x{index}" for index in range(len(self.values))], _TARGET]
-        design = rows.select(
-            *self.inputs.scope,
-            *self.inputs.identities,
-            row_weight.alias(ROW_WEIGHT),
-            *[value.alias(name) for value, name in zip([*self.values, target], names)],
-        )
-        effects = materialize_table(self.effects.solve(design, names))
-        of_rows = design.selectExpr(*by, *names, ROW_WEIGHT, f"posexplode(array({', '.join(names[:-1])}))")
-        of_teams = effects.selectExpr(
-            *by,
-            *[f"solved[{index}] AS {name}" for index, name in enumerate(names)],
-            f"-1D AS {ROW_WEIGHT}",
-            f"posexplode(slice(totals, 1, {len(self.values)}))",
-        )
-        sums = [f"sum({ROW_WEIGHT} * col * {name})" for name in names]
-        sums.append(f"sum(greatest({ROW_WEIGHT}, 0D) * col * col)")
-        equations = of_rows.unionByName(of_teams).groupBy(*by, "pos").agg(F.expr(f"array({', '.join(sums)}) AS sums"))
-        in_order = F.sort_array(F.collect_list(F.struct("pos", "sums")))["sums"]
-        return effects, equations.groupBy(*by).agg(in_order.alias("system"))
-
-
-def _solve_reduced(system: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights that solve the equations of ``_LeastSquares.reduce``; the smallest, if several do."""
-    products, target, squares = system[:, :-2], system[:, -2], system[:, -1]
-    penalties = np.append(0.0, np.full(len(system) - 1, penalty))
-    unit = np.sqrt(np.where(squares > 0, squares + penalties, 1.0))
-    variances, directions = np.linalg.eigh((products + np.diag(penalties)) / np.outer(unit, unit))
-    solid = variances > _RANK_TOLERANCE
-    return directions[:, solid] @ (directions[:, solid].T @ (target / unit) / variances[solid]) / unit
-
-
-def _team_weight(weights: Column) -> Column:
-    """What is left of a team's share of the target once the other inputs have had theirs."""
-    return (F.element_at("solved", -1) - dot(F.slice("solved", 1, F.size(weights)), weights)).alias("weight")
+        pull = self.bend * deviation / F.greatest(F.abs(label - F.col(FITTED)), F.lit(self.bend * deviation))
+        return self._problem(rows).reweight(rows, median, label, pull, self.tolerance * deviation)

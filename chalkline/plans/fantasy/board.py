@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.scoring import DEFENSE
 from chalkline.functions.text import integer_text, padded
-from chalkline.operators.keyed import with_group_stats
+from chalkline.operators.keyed import lookup, with_group_stats
 from chalkline.operators.long_series import CHUNK_ROWS, ChunkedSeries
 from chalkline.operators.ranking import row_numbers, sort_keys, top_per_group
 from chalkline.operators.series import Series
 from chalkline.plans import CURRENT_SEASON
 from chalkline.plans.fantasy.rosters import RECONCILED, draftable_players, reconcile_roster
 from chalkline.sources.sinks import write_csv
-from chalkline.workspace import materialize, output_folder
+from chalkline.workspace import materialize, materialize_table, output_folder
 
 POSITION = ("league_id", "pos")
 POINTS = "fantasy_points"
@@ -63,10 +63,13 @@ def draft_board(
 
     The CSV export holds the returned columns, then the stats, tier points and roster details.
     """
-    board = materialize(build_board(materialize(draftable_players(spark, source, scheme, season))))
-    export = board.select(*BOARD, *board.drop(*BOARD).columns).orderBy(*sort_keys([*POSITION, *BOARD_ORDER], [POINTS]))
-    write_csv(export, output_folder(spark, output), "draft_board")
-    return board.select(*BOARD)
+    players = materialize_table(draftable_players(spark, source, scheme, season))
+    board = materialize(build_board(players.select(*RECONCILED)).select(*BOARD))
+    row = ["stat_id", "roster_id"]
+    export = lookup(board, players.select(*row, *players.drop(*RECONCILED).columns), row)
+    best_first = export.orderBy(*sort_keys([*POSITION, *BOARD_ORDER], descending=[POINTS]))
+    write_csv(best_first, output_folder(spark, output), "draft_board")
+    return board
 
 
 def position_leaders(spark: SparkSession, source: str, top: int = 15) -> DataFrame:

@@ -83,6 +83,12 @@ class KeyedTable:
         stored_order = F.struct(*[F.col(REPLACED)[name].alias(name) for name in order])
         return paired.where(F.struct(*order) > stored_order)
 
+    def totals_after(self, amounts: DataFrame, version: int | None = None) -> DataFrame:
+        """For a table of sums: the rows of the keys in ``amounts``, once those amounts are added to them."""
+        stored = self.read(version).join(amounts.select(*self.key).distinct(), self.key, "left_semi")
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
+        return stored.unionByName(amounts).groupBy(*self.key).agg(*sums)
+
     def replace(self, scope: DataFrame, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the table's content wherever it matches ``scope`` on all of the latter's columns.
 

@@ -35,18 +35,25 @@ class LivePickStatus(LiveTable):
         self.counts = KeyedTable(spark, f"{self.folder}/counts", POOL_GAME, ddl(schema))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """The lines that no earlier batch had.
+
+        ``dropDuplicates`` would send every copy of a line to the same task, whereas an aggregation
+        merges them first. In a stream the current time is that of the batch, also when it is repeated.
+        """
+        kind = F.coalesce(picked_side(), pick_status()).alias("kind")
         return (
-            arrivals.select("sheet_id", "game_id", F.coalesce(picked_side(), pick_status()).alias("kind"))
-            .dropDuplicates(["sheet_id", "game_id"])
-            .join(self.sheets, "sheet_id")
-            .groupBy(*POOL_GAME)
-            .agg(*[F.count_if(F.col("kind") == kind).alias(name) for kind, name in COUNTS.items()])
+            arrivals.withColumn("batch_time", F.current_timestamp())
+            .groupBy("sheet_id", "game_id", kind)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
         # Running the batch is what advances the stream's state, so it runs exactly once even when
         # its counts were already stored before a restart.
-        self.counts.commit(materialize(batch), version)
+        lines = materialize(batch).join(self.sheets, "sheet_id")
+        counts = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in COUNTS.items()]
+        self.counts.commit(self.counts.totals_after(lines.groupBy(*POOL_GAME).agg(*counts), version), version)
 
     def read(self) -> DataFrame:
         return self.counts.read()

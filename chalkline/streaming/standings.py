@@ -45,9 +45,7 @@ class LiveTeamStandings(ResultsFollower):
             "points_against": F.when(margin.isNotNull(), F.col("points_allowed")),
         }
         signed = [(F.col("sign") * amount.cast("bigint")).alias(name) for name, amount in amounts.items()]
-        differences = line_sides(changes, "sign").select(*TEAM, *signed).fillna(0)
-        before = self.standings.read(version).join(differences.select(*TEAM).distinct(), list(TEAM), "left_semi")
-        after = before.unionByName(differences).groupBy(*TEAM).agg(*[F.sum(name).alias(name) for name in amounts])
+        after = self.standings.totals_after(line_sides(changes, "sign").select(*TEAM, *signed).fillna(0), version)
         self.standings.commit(after.withColumn(REMOVED, F.col("fixtures") == 0), version)
 
     def read(self) -> DataFrame:
