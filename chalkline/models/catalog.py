@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 
@@ -15,27 +17,27 @@ TREE = {"maxDepth": 5}
 BOOSTING = {**TREE, "maxIter": 100, "stepSize": 0.1}
 
 
-def regressors(inputs: Inputs) -> dict[str, Estimator]:
-    """Estimators for a numeric label, by name."""
+def regressors(inputs: Inputs, concurrent_fits: int = 1) -> dict[str, Estimator]:
+    """Estimators for a numeric label, by name, the slowest first."""
+    trees = partial(Trees, inputs, concurrent_fits=concurrent_fits)
     return {
-        "gbm": Trees(inputs, GBTRegressor, BOOSTING),
-        "ols": Ridge(inputs, penalty=0.0),
-        "ridge": Ridge(inputs, penalty=1.0),
+        "gbm": trees(GBTRegressor, BOOSTING),
         "robust": Robust(inputs),
-        "tree": Trees(inputs, DecisionTreeRegressor, TREE),
-        "random_forest": Trees(inputs, RandomForestRegressor, {**TREE, "numTrees": 5, "featureSubsetStrategy": "all"}),
+        "random_forest": trees(RandomForestRegressor, {**TREE, "numTrees": 5, "featureSubsetStrategy": "all"}),
+        "tree": trees(DecisionTreeRegressor, TREE),
+        "ridge": Ridge(inputs, penalty=1.0),
+        "ols": Ridge(inputs, penalty=0.0),
     }
 
 
-def classifiers(inputs: Inputs) -> dict[str, Estimator]:
-    """Estimators for a boolean label, by name."""
+def classifiers(inputs: Inputs, concurrent_fits: int = 1) -> dict[str, Estimator]:
+    """Estimators for a boolean label, by name, the slowest first."""
+    trees = partial(Trees, inputs, concurrent_fits=concurrent_fits)
     return {
-        "gbc": Trees(inputs, GBTClassifier, BOOSTING),
+        "gbc": trees(GBTClassifier, BOOSTING),
         "logistic": Logistic(inputs),
+        "random_forest": trees(RandomForestClassifier, {**TREE, "numTrees": 10, "featureSubsetStrategy": "sqrt"}),
+        "tree": trees(DecisionTreeClassifier, TREE),
         "ridge": RidgeClassifier(inputs),
         "naive_bayes": NaiveBayes(inputs),
-        "tree": Trees(inputs, DecisionTreeClassifier, TREE),
-        "random_forest": Trees(
-            inputs, RandomForestClassifier, {**TREE, "numTrees": 10, "featureSubsetStrategy": "sqrt"}
-        ),
     }

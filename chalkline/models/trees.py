@@ -65,11 +65,15 @@ class TreeModel(Model):
 
 @dataclass(frozen=True)
 class Trees:
-    """Any of MLlib's tree estimators (``learner``) with its ``settings``. The rows need a ``season``."""
+    """Any of MLlib's tree estimators (``learner``) with its ``settings``. The rows need a ``season``.
+
+    ``concurrent_fits`` says how many such fits will run side by side, and have to share the cores.
+    """
 
     inputs: Inputs
     learner: type[Predictor]
     settings: Mapping[str, Any] = field(default_factory=dict)
+    concurrent_fits: int = 1
 
     @property
     def threshold(self) -> float | None:
@@ -98,20 +102,21 @@ class Trees:
         examples = materialize(
             _with_features(rows, inputs, categories, as_it_stood, ["season"])
             .select("features", inputs.label, F.xxhash64(*inputs.columns).alias("_position"))
-            .repartition(_task_count(rows.sparkSession, count), "_position")
+            .repartition(self._task_count(rows.sparkSession, count), "_position")
             .sortWithinPartitions("_position")
             .select("features", label.alias("label", metadata={} if self.threshold is None else _TWO_CLASSES))
         )
         return TreeModel(inputs, categories, levels, self.learner(**{"seed": SEED, **self.settings}).fit(examples))
 
+    def _task_count(self, spark: SparkSession, rows: int) -> int:
+        most, fewest = (math.ceil(rows / size) for size in _ROWS_PER_TASK)
+        # A fit spends about half its time between passes, so it can use twice its share of the cores.
+        cores = spark.sparkContext.defaultParallelism
+        return max(fewest, min(most, cores, math.ceil(2 * cores / self.concurrent_fits)))
+
 
 def _with_features(
     rows: DataFrame, inputs: Inputs, categories: CategoryLevels, levels: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     joined, teams = inputs.attach(rows, levels, by)
     return joined.withColumn("features", array_to_vector(F.array(*inputs.numeric(categories), *teams)))
-
-
-def _task_count(spark: SparkSession, rows: int) -> int:
-    most, fewest = (math.ceil(rows / size) for size in _ROWS_PER_TASK)
-    return max(fewest, min(most, spark.sparkContext.defaultParallelism))

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.sources.sinks import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 9
+
+# Enough to fit a model for every week of a season at once.
+CONCURRENT_JOBS = 18
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -1,7 +1,6 @@
 """Scoring worked by hand, and the draft board's export and chunking."""
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from chalkline.functions.scoring import SCHEMES, tier_score, weighted_score

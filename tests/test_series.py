@@ -1,7 +1,6 @@
 """Windows along series, against worked examples and pandas."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
