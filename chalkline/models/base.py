@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 from typing import Any, ClassVar, Protocol
 
@@ -35,8 +36,14 @@ class Model(ABC):
         """Put together what ``write_parts`` left."""
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model under ``path``. The manifest is written last and marks it as complete."""
-        manifest = json.dumps({"kind": type(self).__name__, "settings": self.write_parts(path)})
+        """Store the model under ``path``.
+
+        Its parts go to a new folder, and the manifest that names it is written last, so a save that
+        stops halfway never mixes this model with the one stored before.
+        """
+        parts = f"parts-{uuid.uuid4().hex}"
+        settings = self.write_parts(f"{path}/{parts}")
+        manifest = json.dumps({"kind": type(self).__name__, "parts": parts, "settings": settings})
         spark.range(1, numPartitions=1).select(F.lit(manifest)).write.mode("overwrite").text(f"{path}/manifest")
 
     @staticmethod
@@ -48,7 +55,7 @@ class Model(ABC):
     def load(spark: SparkSession, path: str) -> Model:
         """The model stored under ``path``, of whatever kind."""
         manifest = json.loads(spark.read.text(f"{literal_path(path)}/manifest").first().value)
-        return Model._kinds[manifest["kind"]].read_parts(spark, path, manifest["settings"])
+        return Model._kinds[manifest["kind"]].read_parts(spark, f"{path}/{manifest['parts']}", manifest["settings"])
 
 
 class Untrained(Model):

@@ -54,7 +54,7 @@ class TreeModel(Model):
 
     def write_parts(self, path: str) -> dict[str, Any]:
         write_table(self.levels, path, "levels")
-        PipelineModel([self.trees]).write().overwrite().save(f"{path}/trees")
+        PipelineModel([self.trees]).save(f"{path}/trees")
         return {"inputs": asdict(self.inputs), "categories": self.categories}
 
     @classmethod

@@ -18,7 +18,7 @@ from chalkline.workspace import concurrently, materialize
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """``errors`` per model and fold, and the ``models`` refitted on all rows."""
+    """``errors`` per model and fold (``rmse``, and for classifiers ``wrong``), and the refitted ``models``."""
 
     errors: DataFrame
     models: Mapping[str, Model]
@@ -87,7 +87,7 @@ def cross_validate(
             .agg(
                 (total - F.count("*")).alias("train_rows"),
                 F.count("*").alias("test_rows"),
-                F.count_if(actual != predicted).alias("wrong"),
+                F.when(F.lit(estimator.threshold is not None), F.count_if(actual != predicted)).alias("wrong"),
                 rmse(actual, predicted).alias("rmse"),
             )
         )

@@ -99,6 +99,7 @@ def _with_other_slices(
     df: DataFrame, sliced: DataFrame, group: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add each amount's sum over the group's earlier slices (``_before``) and all its others (``_elsewhere``)."""
+    # This window holds one row per slice, also where there is no group to partition it by.
     slices = Window.partitionBy(*group).orderBy(_SLICE)
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -80,6 +80,7 @@ class KeyedTable:
         candidates = latest(arrived, self.key, order)
         stored = self.read(version).join(candidates.select(*self.key), self.key, "left_semi")
         paired = candidates.join(stored.select(*self.key, F.struct(*stored.columns).alias(REPLACED)), self.key, "left")
+        # Inside a struct null sorts first, so any candidate beats a missing row.
         stored_order = F.struct(*[F.col(REPLACED)[name].alias(name) for name in order])
         return paired.where(F.struct(*order) > stored_order)
 

@@ -78,7 +78,7 @@ def read_snapshots(spark: SparkSession, output: str, name: str) -> DataFrame:
 
 
 def completed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that Spark finished writing, on any Hadoop file system."""
+    """The names of the folders in ``parent`` that have Spark's ``_SUCCESS`` marker, on any Hadoop file system."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
     markers = hadoop_path(f"{literal_path(parent)}/*/_SUCCESS")
     found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or ()

@@ -1,5 +1,7 @@
 """The distributed linear models reach the optimum of the same problem solved in one dense matrix."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -124,6 +126,16 @@ def test_logistic_regression_converges_around_an_absurd_input(spark):
     assert_same_rows(Logistic(inputs).fit(rows).predict(rows, "chance"), expected, 1e-7)
 
 
+def test_a_save_that_fails_leaves_the_earlier_model(spark, tmp_path):
+    rows = spark.sql("SELECT 1L AS league_id, 'Ants' AS team, 2.0 AS form, 7 AS spread")
+    model = Ridge(Inputs("spread", ["form"], ["team"])).fit(rows)
+    model.save(spark, str(tmp_path))
+    failing = replace(model, levels=model.levels.withColumn("weight", F.raise_error("disk full").cast("double")))
+    with pytest.raises(Exception, match="disk full"):
+        failing.save(spark, str(tmp_path))
+    assert Model.load(spark, str(tmp_path)).predict(rows, "fitted").first().fitted == pytest.approx(7)
+
+
 @pytest.mark.parametrize("kind", [Logistic, NaiveBayes])
 @pytest.mark.parametrize("won", [True, False])
 def test_a_single_class_is_predicted_with_certainty(spark, tmp_path, kind, won):

@@ -52,6 +52,16 @@ def test_one_group_of_equal_scores_is_ranked_by_many_tasks(spark):
     assert ranked.task.value_counts().max() < 1000
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark):
+    scattered = spark.range(50_000).repartition(7).selectExpr("id", "xxhash64(id) AS score")
+    numbered = row_numbers(scattered, [], ["score"], "n")
+    first = numbered.toArrow()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(numbered, first)
+    assert first.sort_by("score")["n"].to_pylist() == list(range(1, 50_001))
+
+
 def test_top_rows_are_chosen_before_the_shuffle(rows):
     best = top_per_group(rows, ["group"], ["amount", "id"], 2, descending=["amount"])
     assert "row_number(), 2, Partial" in final_plan(best)

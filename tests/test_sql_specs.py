@@ -1,9 +1,10 @@
 """Every job whose result SQL can state, against that SQL: on the sample, on dirty rows and on no rows."""
 
+import pyarrow as pa
 import pytest
 
 from chalkline.cli import jobs
-from chalkline.specs import spec_names
+from chalkline.specs import load_sql, spec_names
 from chalkline.workspace import concurrently
 from tests.support import assert_same_rows, run_spec
 
@@ -16,10 +17,21 @@ SPECS = {
 }
 
 
+def number_types(table):
+    return {f.name: f.type for f in table.schema if pa.types.is_integer(f.type) or pa.types.is_floating(f.type)}
+
+
+def test_every_statement_is_checked_or_part_of_one_that_is():
+    checked = "".join(map(load_sql, SPECS.values()))
+    assert [name for name in spec_names() if name not in SPECS.values() and f"{name} AS (" not in checked] == []
+
+
 @pytest.mark.parametrize("name", SPECS)
 def test_job_matches_its_sql(spark, sample, dirty, empty, name):
     sources = [sample, dirty, empty]
     results = concurrently(spark, lambda source: JOBS[name](spark, source).toArrow(), sources)
     for source, actual in zip(sources, results):
-        assert_same_rows(actual, run_spec(source, SPECS[name]))
+        expected = run_spec(source, SPECS[name])
+        assert_same_rows(actual, expected)
+        assert number_types(actual) == number_types(expected)
         assert source == empty or len(actual) > 0

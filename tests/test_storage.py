@@ -1,6 +1,7 @@
 """Sinks, the keyed table and the jobs that publish through them."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
@@ -110,6 +111,17 @@ def test_encoding_leaves_levels_and_model_rows(spark, dirty, tmp_path):
     assert {"at_home", *FEATURES, "team_slot"} <= set(spark.read.parquet(str(tmp_path / "model_rows")).columns)
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(conf={})
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        output_folder(cluster, None)
+    cluster.conf[CHECKPOINT_SETTING] = "hdfs:///shared"
+    output_folder(cluster, None)
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 def test_default_outputs_lie_in_the_shared_folder(spark):
     first, second = output_folder(spark, None), output_folder(spark, None)
     assert first != second

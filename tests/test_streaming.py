@@ -61,6 +61,11 @@ def test_forecast_keeps_its_models_over_a_restart(spark, dirty, tmp_path, short_
     assert live.confidence.tolist() == live.groupby(["league_id", "week"]).win_probability.rank().tolist()
 
 
+def test_a_forecast_without_past_seasons_stays_empty(spark, dirty, empty, tmp_path):
+    write_rows(tmp_path / "in" / "entries.parquet", "result_entries", read_rows(dirty, "result_entries"))
+    assert LiveForecast(spark, empty, str(tmp_path)).catch_up(str(tmp_path / "in")).isEmpty()
+
+
 def test_team_standings(spark, dirty, tmp_path):
     sides = run_spec(dirty, "games_to_teams").to_pandas()
     margin = sides.points - sides.points_allowed
