@@ -60,13 +60,16 @@ class SpanHasher:
         np.cumsum(np.multiply(symbols, self._powers[:size], out=sums[1:]), out=sums[1:])
         return mix((sums[ends] - sums[starts]) * self._inverses[starts])
 
-    def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def words(self, texts: pa.Array, stem_length: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all words in order, and how many each text has.
 
-        A word is a run of letters, marks and digits of the basic plane, in lower case.
+        A word is a run of letters, marks and digits of the basic plane, in lower case. With a
+        ``stem_length`` there is a second row of hashes, for so many letters from the start of each word.
         """
         codes, offsets = code_points(texts.to_pylist())
         symbols = _WORD_CHARACTERS.take(codes, mode="clip")
         edges = np.flatnonzero(np.diff(symbols != 0, prepend=False))
         starts, ends = edges[::2], edges[1::2]
+        if stem_length:
+            ends = np.stack([ends, np.minimum(ends, starts + stem_length)])
         return self.spans(symbols, starts, ends), np.diff(np.searchsorted(starts, offsets))
