@@ -25,7 +25,7 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """Each ``node`` that ``links`` (``left``, ``right``) joins to another, and as ``component_id`` the least it reaches.
+    """Each ``node`` that ``links`` (``left``, ``right``) joins to another, with the least it reaches as its id.
 
     The graph is contracted by joins: every node moves to the member of its neighbourhood that hashes
     lowest, which shrinks any shape of graph by a constant factor (Boegeholz, Brand and Todor, 2020).

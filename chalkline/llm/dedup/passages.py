@@ -56,7 +56,8 @@ def remove_repeated_passages(
     spans = _repeated_spans(
         rows.select("text_id", data.alias("data")), min_length, anchor_lengths, block_bytes, anchor_segments
     )
-    marked = lookup(rows, _maximal(spans), ["text_id"]).withColumns({"spans": F.coalesce("spans", F.array()), "data": data})
+    marked = lookup(rows, _maximal(spans), ["text_id"])
+    marked = marked.withColumns({"spans": F.coalesce("spans", F.array()), "data": data})
     kept = _between(F.col("data"), F.col("spans"))
     return marked.select("document", F.length("data").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
@@ -162,7 +163,7 @@ def _segments(batches: Iterator[pa.RecordBatch], min_length: int, anchor_length:
         starts = cuts[run] + ranges(0, shares) * min_length
         ends = np.minimum(starts + min_length, cuts[run + 1]) + min_length - 1
         view = memoryview(data)
-        digests = [sha256(view[start:end]).digest()[:_DIGEST_BYTES] for start, end in zip(starts.tolist(), ends.tolist())]
+        digests = [sha256(view[low:high]).digest()[:_DIGEST_BYTES] for low, high in zip(starts.tolist(), ends.tolist())]
         yield pa.record_batch(
             {
                 "text_id": part["text_id"].take(rows[run]),

@@ -60,12 +60,15 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
     return fingerprint_groups(materialize_table(fingerprints(docs, shingle_words)), max_distance)
 
 
-def fingerprint_groups(printed: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def fingerprint_groups(
+    printed: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
     """Add ``component_id`` to stored fingerprints. Equal ones are searched once, under their least ``doc_id``."""
     named = printed.where(F.col("doc_id").isNotNull())
     distinct = materialize_table(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = connected_components(_links(distinct, max_distance, bucket_rows))
-    labelled = lookup(printed.select("doc_id", "fingerprint"), distinct.join(components, "node", "left"), ["fingerprint"])
+    groups = distinct.join(components, "node", "left")
+    labelled = lookup(printed.select("doc_id", "fingerprint"), groups, ["fingerprint"])
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "node"))
     return labelled.select("doc_id", "fingerprint", component.alias("component_id"))
 

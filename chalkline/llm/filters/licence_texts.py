@@ -3,18 +3,49 @@
 # Per family, the names that notices call its licences by.
 NAMES = {
     "MIT": ["MIT License", "Expat License", "License: MIT", "License-Identifier: MIT"],
-    "Apache": ["Apache License, Version 2.0", "Apache License", "Apache Software License", "Apache-2.0 license", "License-Identifier: Apache-2.0"],
+    "Apache": [
+        "Apache License, Version 2.0",
+        "Apache License",
+        "Apache Software License",
+        "Apache-2.0 license",
+        "License-Identifier: Apache-2.0",
+    ],
     "BSD": ["BSD License", "BSD-style license", "BSD-3-Clause", "BSD-2-Clause"],
     "ISC": ["ISC License", "License-Identifier: ISC"],
     "MPL": ["Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"],
     "EPL": ["Eclipse Public License", "EPL-2.0", "EPL-1.0"],
-    "GPL": ["GNU General Public License", "GNU General Public License, version 3", "GNU General Public License, version 2", "GNU GPL", "GPL-3.0", "GPL-2.0"],
-    "LGPL": ["GNU Lesser General Public License", "GNU Lesser General Public License, version 3", "GNU Library General Public License", "GNU LGPL", "LGPL-3.0", "LGPL-2.1"],
-    "AGPL": ["GNU Affero General Public License", "GNU Affero General Public License, version 3", "GNU AGPL", "AGPL-3.0"],
+    "GPL": [
+        "GNU General Public License",
+        "GNU General Public License, version 3",
+        "GNU General Public License, version 2",
+        "GNU GPL",
+        "GPL-3.0",
+        "GPL-2.0",
+    ],
+    "LGPL": [
+        "GNU Lesser General Public License",
+        "GNU Lesser General Public License, version 3",
+        "GNU Library General Public License",
+        "GNU LGPL",
+        "LGPL-3.0",
+        "LGPL-2.1",
+    ],
+    "AGPL": [
+        "GNU Affero General Public License",
+        "GNU Affero General Public License, version 3",
+        "GNU AGPL",
+        "AGPL-3.0",
+    ],
     "CC-BY": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution License", "Creative Commons Attribution 4.0"],
     "CC-BY-SA": ["CC BY-SA", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"],
     "CC-BY-ND": ["CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"],
-    "CC-BY-NC": ["CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial"],
+    "CC-BY-NC": [
+        "CC BY-NC",
+        "CC BY-NC 4.0",
+        "CC BY-NC-SA 4.0",
+        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial",
+    ],
     "public-domain": ["CC0 1.0", "CC0 Public Domain Dedication", "Creative Commons Zero"],
 }
 

@@ -73,7 +73,8 @@ class LicenceModel:
         Returns ``doc_id``, the ``paragraph`` number from 0, the likeliest ``family``, its ``probability``,
         the ``similarity`` to that family's closest template and whether both suffice (``confirmed``).
         """
-        split = texts_of(docs).select("doc_id", F.posexplode(F.split("text", paragraph_break)).alias("paragraph", "text"))
+        each = F.posexplode(F.split("text", paragraph_break)).alias("paragraph", "text")
+        split = texts_of(docs).select("doc_id", each)
         words = split.withColumn("words", _words(F.col("text")))
         grams = words.select("doc_id", "paragraph", _known_grams(F.col("words"), list(self.weights)).alias("grams"))
         templates = _templates(docs.sparkSession).groupBy("family").agg(F.collect_list("grams").alias("templates"))
@@ -83,7 +84,7 @@ class LicenceModel:
         return judged.withColumn("confirmed", enough)
 
     def scan(self, docs: DataFrame, paragraph_break: str = "\n") -> DataFrame:
-        """Per input row ``doc_id``, its ``licence``, that notice's ``probability`` and ``similarity``, and all ``families``.
+        """Per row ``doc_id``, ``licence``, that notice's ``probability`` and ``similarity``, and all ``families``.
 
         ``licence`` is the family of the likeliest confirmed notice. A document without one, such as a null or
         empty text, is ``unknown`` with null figures. Rows with the same ``doc_id``, or none, are one document.
@@ -169,9 +170,11 @@ def _wordings(spark: SparkSession) -> DataFrame:
     names, sentences, labelled = {UNKNOWN: OTHER_NAMES} | NAMES, {UNKNOWN: LOOKALIKES} | CLAUSES, []
     for label, family in enumerate([UNKNOWN, *FAMILIES]):
         for frame in FRAMES:
-            labelled += [(label, text) for text in [*map(frame.format, names.get(family, ())), *sentences.get(family, ())]]
+            texts = [*map(frame.format, names.get(family, ())), *sentences.get(family, ())]
+            labelled += [(label, text) for text in texts]
     entries = [{"number": number, "label": label, "text": text} for number, (label, text) in enumerate(labelled)]
-    return _constant_table(spark, entries, "number int, label int, text string").withColumn("words", _words(F.col("text")))
+    wordings = _constant_table(spark, entries, "number int, label int, text string")
+    return wordings.withColumn("words", _words(F.col("text")))
 
 
 def _background(docs: DataFrame, vocabulary: Sequence[str], max_rows: int) -> DataFrame:
@@ -181,9 +184,11 @@ def _background(docs: DataFrame, vocabulary: Sequence[str], max_rows: int) -> Da
     sample = sample.withColumn("words", _words(F.get(paragraphs, F.pmod(lot, F.size(paragraphs)).cast("int"))))
     templates = _templates(docs.sparkSession).agg(F.collect_list("grams")).scalar()
     sample = sample.withColumns({"grams": _known_grams(F.col("words"), vocabulary), "templates": templates})
-    return sample.where(_similarity() < MIN_SIMILARITY).select(F.lit(0), F.pmod(F.hash("doc_id"), F.lit(_VARIANTS)), "grams")
+    variant = F.pmod(F.hash("doc_id"), F.lit(_VARIANTS))
+    return sample.where(_similarity() < MIN_SIMILARITY).select(F.lit(0), variant, "grams")
 
 
 def _constant_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
     """Rows as a literal of the plan; ``createDataFrame`` would have Python workers decode them."""
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")))
+    literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(literal))

@@ -19,7 +19,9 @@ from chalkline.workspace import materialize_table
 THRESHOLD = 0.93
 
 
-def embedding_groups(embeddings: DataFrame, threshold: float = THRESHOLD, index: PivotIndex = PivotIndex()) -> DataFrame:
+def embedding_groups(
+    embeddings: DataFrame, threshold: float = THRESHOLD, index: PivotIndex = PivotIndex()
+) -> DataFrame:
     """Link vectors of equal ``label`` whose cosine is at least ``threshold``.
 
     Returns per input row ``vec_id``, its ``n_links`` to other rows, the least id that links reach as
@@ -42,7 +44,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = THRESHOLD, index:
             lambda tile: _verify(tile, threshold, index), "node long, root long, links long"
         )
     )
-    components = connected_components(found.select(F.col("node").alias("left"), F.col("root").alias("right")).distinct())
+    components = connected_components(found.select("node", "root").toDF("left", "right").distinct())
     linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(components.toDF("node", "root"), "node")
     groups = distinct.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = with_group_stats(materialize_table(groups), ["root"], least_id=F.min("first_id"))
@@ -50,7 +52,10 @@ def embedding_groups(embeddings: DataFrame, threshold: float = THRESHOLD, index:
     component = F.coalesce("least_id", "vec_id")
     n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     return lookup(rows, groups, ["content"]).select(
-        "vec_id", n_links.alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
+        "vec_id",
+        n_links.alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
 
 
@@ -64,7 +69,8 @@ def _with_signatures(distinct: DataFrame, threshold: float, index: PivotIndex) -
         for batch in batches:
             units = unit_rows(matrix_of(batch["embedding"], pivots.value.shape[1]).astype(float))
             signatures = index.signatures(units, pivots.value)
-            yield batch.append_column("signature", list_column(signatures.ravel(), np.full(len(batch), index.signature)))
+            lengths = np.full(len(batch), index.signature)
+            yield batch.append_column("signature", list_column(signatures.ravel(), lengths))
 
     return materialize_table(vectors.mapInArrow(sign, f"{vectors.schema.toNullable().toDDL()}, signature array<int>"))
 

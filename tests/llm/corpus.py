@@ -10,10 +10,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "a",
     "It's THEY'RE we'll 'r 're' ''s !'s 'l'll 'v. don't'",
-    "ΟΔΟΣ İstanbul Straße é J̌ ﬁ Ⅻ ½ 123 4.5e-3",
-    "<|endoftext|> x<|startoftext|>'s <|ENDOFTEXT|> <|endoftext|≯ <|endoftext",
-    "日本語のテキスト、한국어 한 😀👍🏽 \U0010ffff",
-    "no break em\u0085next\x1cfile\x00nul​zero",
+    "ΟΔΟΣ İstanbul Straße e\N{COMBINING ACUTE ACCENT} J\N{COMBINING CARON} ﬁ Ⅻ ½ 123 4.5e-3",
+    "<|endoftext|> x<|startoftext|>'s <|ENDOFTEXT|> <|endoftext|>\N{COMBINING LONG SOLIDUS OVERLAY} <|endoftext",
+    "日本語のテキスト、한국어 \N{HANGUL CHOSEONG HIEUH}\N{HANGUL JUNGSEONG A} \N{GRINNING FACE} \U0010ffff",
+    "no\xa0break\N{EM SPACE}em\x85next\x1cfile\x00nul\N{ZERO WIDTH SPACE}zero",
     "a" * 3000 + " " + "ab" * 700 + "!" * 999,
     "back\\slash </w> word</w>",
 ]

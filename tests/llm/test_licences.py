@@ -63,7 +63,7 @@ def test_odd_rows_and_several_notices(spark, model):
 
 
 def test_the_job_on_the_sample(spark, larger_sample):
-    marks = {"Apache": "Apache", "CC-BY-NC": "CC BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "All rights"}
+    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "All rights"}
     found = by_id(licence_scan(spark, larger_sample))
     for doc in read_rows(larger_sample, "documents"):
         assert found[doc["doc_id"]].families == [family for family, mark in marks.items() if mark in doc["text"]]

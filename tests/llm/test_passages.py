@@ -40,7 +40,7 @@ def assert_matches_brute_force(spark, texts, length, ids=None, **sizes):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.binary(max_size=60) | st.lists(st.sampled_from(b"\x00aazzzzz\xff"), max_size=90).map(bytes), st.integers(1, 4))
+@given(st.binary(max_size=60) | st.lists(st.sampled_from(b"\0aazzzzz\xff"), max_size=90).map(bytes), st.integers(1, 4))
 def test_suffixes_are_sorted_and_their_common_prefixes_exact(text, repeats):
     text *= repeats
     data, expected = np.frombuffer(text, np.uint8), sorted(range(len(text)), key=lambda at: text[at:])
