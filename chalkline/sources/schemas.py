@@ -44,6 +44,31 @@ SHEET_LINE: Schema = {
     "away_penalty_yards": "int",
 }
 
+# A line of the results sheets that are handed out blank.
+RESULTS_TEMPLATE: Schema = {"game_id": "bigint", "league_id": "bigint", **SHEET_LINE}
+
+# A line of a pick sheet that is handed out as a form: the cells of a game, then those of the sheet's head.
+PICK_FORM: Schema = {
+    "league_id": "bigint",
+    "week": "int",
+    "line_no": "int",
+    "title": "string",
+    "game_id": "bigint",
+    "day_of_week": "string",
+    "home_team": "string",
+    "home_mark": "string",
+    "away_team": "string",
+    "away_mark": "string",
+    "confidence": "int",
+    "is_tiebreaker": "boolean",
+    "entrant_name": "string",
+    "tiebreaker": "string",
+    "entrant_id": "bigint",
+    "pool_id": "bigint",
+    "sheet_id": "bigint",
+    "submitted_at": "timestamp",
+}
+
 SUSPENSION_RECORD: Schema = dict.fromkeys(
     ("player", "pos", "reason", "footnote", "suspension_date", "suspension_duration", "team"), "string"
 )
@@ -151,6 +176,30 @@ TABLES: Mapping[str, Schema] = {
         "away_mark": "string",
         "confidence": "int",
     },
+    "past_pool_sheets": {
+        "sheet_id": "bigint",
+        "pool_id": "bigint",
+        "league_id": "bigint",
+        "season": "int",
+        "week": "int",
+        "entrant_id": "bigint",
+        "submitted_at": "timestamp",
+    },
+    "past_pool_picks": {
+        "sheet_id": "bigint",
+        "home_team": "string",
+        "away_team": "string",
+        "home_mark": "string",
+        "away_mark": "string",
+        "confidence": "int",
+    },
+    "league_files": {
+        "file_id": "bigint",
+        "league_id": "bigint",
+        "kind": "string",
+        "saved_at": "timestamp",
+        "content": "string",
+    },
     "csv_uploads": {
         "upload_id": "bigint",
         "league_id": "bigint",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,23 +54,40 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_lin
     return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=multi_line, mode="FAILFAST").csv(path)
 
 
-def write_csv(df: DataFrame, output: str, name: str) -> DataFrame:
-    """Replace the CSV export ``name`` with ``df`` and return it as read back.
+def export_csv(df: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> str:
+    """Replace the CSV export ``name`` with ``df`` and return its folder.
 
     A sorted ``df`` gives part files that follow each other in that order.
     """
     path = f"{output}/{name}"
-    df.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
-    return read_csv(df.sparkSession, literal_path(path), df.schema, multi_line=True)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.options(**CSV_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+    return path
+
+
+def write_csv(df: DataFrame, output: str, name: str) -> DataFrame:
+    """Like ``export_csv``, but return the export as read back."""
+    return read_csv(df.sparkSession, literal_path(export_csv(df, output, name)), df.schema, multi_line=True)
 
 
 def write_snapshot(df: DataFrame, output: str, name: str, run_date: date) -> DataFrame:
     """Store ``df`` as the ``run_date`` partition of the table ``name`` and return that snapshot.
 
-    Only this date's folder is replaced, also when ``df`` is empty; other dates are never touched.
+    Only this date's folder is replaced, also when ``df`` is empty; other dates are never touched. Spark
+    writes the new files to a staging folder and moves them in once they are complete, so a rerun that
+    fails leaves the earlier snapshot.
     """
-    stored = write_table(df, f"{output}/{name}", f"run_date={run_date.isoformat()}")
-    return stored.withColumn("run_date", F.lit(run_date))
+    rows, table, partition = df.persist(), f"{output}/{name}", f"run_date={run_date.isoformat()}"
+    try:
+        if rows.count():
+            dated = rows.withColumn("run_date", F.lit(run_date))
+            writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(table, partitionBy="run_date")
+        else:
+            write_table(rows.limit(0), table, partition)
+    finally:
+        rows.unpersist()
+    return read_output(df.sparkSession, table, partition, df.schema).withColumn("run_date", F.lit(run_date))
 
 
 def read_snapshots(spark: SparkSession, output: str, name: str) -> DataFrame:
@@ -77,9 +95,19 @@ def read_snapshots(spark: SparkSession, output: str, name: str) -> DataFrame:
     return read_output(spark, output, name).withColumn("run_date", F.col("run_date").cast("date"))
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The file system that Spark would use for ``path``, and the path in its terms."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
+def matching_paths(spark: SparkSession, parent: str, pattern: str) -> list[list[str]]:
+    """The paths below ``parent`` that match a glob ``pattern``, each as the list of its names."""
+    file_system, path = hadoop_path(spark, f"{literal_path(parent)}/{pattern}")
+    depth = pattern.count("/") + 1
+    return [status.getPath().toString().split("/")[-depth:] for status in file_system.globStatus(path) or ()]
+
+
 def completed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that have Spark's ``_SUCCESS`` marker, on any Hadoop file system."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    markers = hadoop_path(f"{literal_path(parent)}/*/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or ()
-    return [status.getPath().getParent().getName() for status in found]
+    """The names of the folders in ``parent`` that have Spark's ``_SUCCESS`` marker."""
+    return [folder for folder, _ in matching_paths(spark, parent, "*/_SUCCESS")]

@@ -5,24 +5,28 @@ from __future__ import annotations
 import operator
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.sources.sinks import write_table
+from chalkline.sources.sinks import hadoop_path, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Enough to fit a model for every week of a season at once.
-CONCURRENT_JOBS = 18
+# How many independent fits or writes run side by side. The default fits every week of a season at once.
+CONCURRENCY_SETTING, DEFAULT_CONCURRENCY = "spark.chalkline.concurrentJobs", 18
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_own_tables: ContextVar[list[str] | None] = ContextVar("own_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -32,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="chalkline-"))
     return context.getCheckpointDir()
@@ -55,14 +59,35 @@ def materialize_table(df: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. That keeps a small table from being
     broadcast, and in a loop of joins the estimates multiply until planning itself takes hours.
     """
-    return write_table(df, shared_folder(df.sparkSession), f"table-{uuid.uuid4().hex}")
+    folder, name = shared_folder(df.sparkSession), f"table-{uuid.uuid4().hex}"
+    if (tables := _own_tables.get()) is not None:
+        tables.append(f"{folder}/{name}")
+    return write_table(df, folder, name)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block at whose end the tables that ``materialize_table`` made inside it are deleted, and nothing else.
+
+    It gives a ``materialize_table`` for results that must outlive the block.
+    """
+    keep = partial(copy_context().run, materialize_table)
+    token = _own_tables.set(tables := [])
+    try:
+        yield keep
+    finally:
+        _own_tables.reset(token)
+        for table in tables:
+            file_system, path = hadoop_path(spark, table)
+            file_system.delete(path, True)
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``work`` to each item from its own thread, so that their Spark jobs share the cluster.
 
-    The threads inherit the caller's job group, tags and scheduler pool. Results keep the items' order.
+    The threads inherit the caller's job group, tags, scheduler pool and ``scratch`` block. Results keep
+    the items' order.
     """
-    tasks = [partial(inheritable_thread_target(spark)(work), item) for item in items]
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    tasks = [partial(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))) as pool:
         return list(pool.map(operator.call, tasks))

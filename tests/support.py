@@ -43,8 +43,8 @@ def read_rows(source, table):
 def run_sql(source, statement):
     """The result of ``statement`` over the tables in ``source``, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(f"{source}/{table}.parquet").create_view(table)
+        for table in Path(source).glob("*.parquet"):
+            connection.read_parquet(f"{table}/*.parquet" if table.is_dir() else str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -91,11 +91,14 @@ def final_plan(df):
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
