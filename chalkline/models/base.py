@@ -38,26 +38,33 @@ class Model(ABC):
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model under ``path``.
 
-        Its parts go to a new folder, and the manifest that names it is written last, so a save that
-        stops halfway never mixes this model with the one stored before.
+        Its parts go to a new folder, and a newly numbered manifest that names it is written last, so a
+        save that stops anywhere leaves the model stored before.
         """
         parts = f"parts-{uuid.uuid4().hex}"
         settings = self.write_parts(f"{path}/{parts}")
         manifest = json.dumps({"kind": type(self).__name__, "parts": parts, "settings": settings})
-        spark.range(1, numPartitions=1).select(F.lit(manifest)).write.mode("overwrite").text(f"{path}/manifest")
+        folder = f"{path}/manifests/{max(_manifests(spark, path), default=0) + 1}"
+        spark.range(1, numPartitions=1).select(F.lit(manifest)).write.mode("overwrite").text(folder)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether a complete model lies under ``path``."""
-        return "manifest" in completed_folders(spark, path)
+        return bool(_manifests(spark, path))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> Model:
         """The model stored under ``path``, of whatever kind."""
-        manifest = json.loads(spark.read.text(f"{literal_path(path)}/manifest").first().value)
+        if not (numbers := _manifests(spark, path)):
+            raise FileNotFoundError(f"No complete model is stored under {path}.")
+        manifest = json.loads(spark.read.text(f"{literal_path(path)}/manifests/{max(numbers)}").first().value)
         return Model._kinds[manifest["kind"]].read_parts(spark, f"{path}/{manifest['parts']}", manifest["settings"])
 
 
+def _manifests(spark: SparkSession, path: str) -> list[int]:
+    return [int(name) for name in completed_folders(spark, f"{path}/manifests")]
+
+
 class Untrained(Model):
     """What fitting gives when there are no rows to learn from. It predicts for no row."""
 

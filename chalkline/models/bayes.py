@@ -24,8 +24,7 @@ class NaiveBayes:
     threshold: ClassVar[float | None] = 0.5
 
     def fit(self, rows: DataFrame) -> Model:
-        inputs, won = self.inputs, F.col(self.inputs.label)
-        categories = inputs.category_levels(rows)
+        (inputs, categories), won = self.inputs.fitted_to(rows), F.col(self.inputs.label)
         counts = [F.sum(F.greatest(value, F.lit(0.0))) for value in inputs.numeric(categories)]
         per_class = rows.groupBy(won.alias("won")).agg(F.count("*").alias("n"), F.array(*counts).alias("sums"))
         classes = {row.won: row for row in per_class.collect()}
@@ -40,7 +39,7 @@ class NaiveBayes:
         width = len(counts) + appearances.count()
         wins, others = classes[True], classes[False]
         win_mass, other_mass = (
-            sum(side.sums) + side.n * len(inputs.identities) + self.smoothing * width for side in (wins, others)
+            sum(side.sums) + side.n * len(inputs.roles) + self.smoothing * width for side in (wins, others)
         )
         shift = float(np.log(other_mass / win_mass))
         slopes = np.log((np.array(wins.sums) + self.smoothing) / (np.array(others.sums) + self.smoothing)) + shift

@@ -17,9 +17,9 @@ TREE = {"maxDepth": 5}
 BOOSTING = {**TREE, "maxIter": 100, "stepSize": 0.1}
 
 
-def regressors(inputs: Inputs, concurrent_fits: int = 1) -> dict[str, Estimator]:
+def regressors(inputs: Inputs) -> dict[str, Estimator]:
     """Estimators for a numeric label, by name, the slowest first."""
-    trees = partial(Trees, inputs, concurrent_fits=concurrent_fits)
+    trees = partial(Trees, inputs)
     return {
         "gbm": trees(GBTRegressor, BOOSTING),
         "robust": Robust(inputs),
@@ -30,9 +30,9 @@ def regressors(inputs: Inputs, concurrent_fits: int = 1) -> dict[str, Estimator]
     }
 
 
-def classifiers(inputs: Inputs, concurrent_fits: int = 1) -> dict[str, Estimator]:
+def classifiers(inputs: Inputs) -> dict[str, Estimator]:
     """Estimators for a boolean label, by name, the slowest first."""
-    trees = partial(Trees, inputs, concurrent_fits=concurrent_fits)
+    trees = partial(Trees, inputs)
     return {
         "gbc": trees(GBTClassifier, BOOSTING),
         "logistic": Logistic(inputs),

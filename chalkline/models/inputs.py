@@ -3,73 +3,83 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORY_LEVELS = 100
+from chalkline.operators.keyed import lookup
+
+# A category with at most so many values is cheapest as that many more numbers.
+FEW_LEVELS = 16
 
 CategoryLevels = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A prediction task.
+    """A prediction task on columns without nulls.
 
-    ``numbers`` are numeric or boolean columns without nulls. ``categories`` are text columns with a
-    few possible values. ``identities`` are one or two columns of team names, which mean something
-    only within ``scope`` and of which there can be any number.
+    ``numbers`` are numeric or boolean. ``identities`` hold team names, which mean something only within
+    ``scope``; ``categories`` hold text that means the same everywhere. Both may have any number of
+    values. What a model learns about each value of a *role*, an identity or one of the
+    ``large_categories``, is a row of a table.
     """
 
     label: str
     numbers: Sequence[str]
-    identities: Sequence[str]
+    identities: Sequence[str] = ()
     categories: Sequence[str] = ()
     scope: Sequence[str] = ("league_id",)
+    large_categories: Sequence[str] = ()
 
-    def __post_init__(self) -> None:
-        if len(self.identities) not in (1, 2):
-            raise ValueError("A model takes the identity of a team, and optionally that of its opponent.")
+    @property
+    def roles(self) -> list[str]:
+        """The columns whose values have their weights in a table."""
+        return [*self.identities, *self.large_categories]
 
     @property
     def columns(self) -> list[str]:
         """Every column that the task reads."""
-        return [*self.scope, *self.identities, *self.categories, *self.numbers, self.label]
+        return [*self.scope, *self.roles, *self.categories, *self.numbers, self.label]
 
     @property
     def level_key(self) -> list[str]:
-        """The key of a table with one row per team and identity column (``role``)."""
+        """The key of a table with one row per ``role`` and value. A category's scope is null."""
         return [*self.scope, "role", "level"]
 
-    def category_levels(self, rows: DataFrame) -> CategoryLevels:
-        """The sorted values that each category takes in ``rows``."""
-        levels = {}
-        for name in self.categories:
-            found = rows.select(name).dropna().distinct().take(MAX_CATEGORY_LEVELS + 1)
-            if len(found) > MAX_CATEGORY_LEVELS:
-                raise ValueError(f"{name} has over {MAX_CATEGORY_LEVELS} values; declare it as an identity.")
-            levels[name] = sorted(level for (level,) in found)
-        return levels
+    def fitted_to(self, rows: DataFrame) -> tuple[Inputs, CategoryLevels]:
+        """This task with each category that has many values in ``rows`` as a large one, and the others' values."""
+        found = {name: rows.select(name).dropna().distinct().take(FEW_LEVELS + 1) for name in self.categories}
+        few = {name: sorted(level for (level,) in some) for name, some in found.items() if len(some) <= FEW_LEVELS}
+        large = (*self.large_categories, *[name for name in self.categories if name not in few])
+        return replace(self, categories=tuple(few), large_categories=large), few
 
     def numeric(self, categories: CategoryLevels) -> list[Column]:
         """The numbers as doubles, followed by a 0/1 indicator for each of the category levels."""
         indicators = [F.col(name).eqNullSafe(level) for name in self.categories for level in categories[name]]
         return [column.cast("double") for column in (*map(F.col, self.numbers), *indicators)]
 
+    def level(self, role: str) -> Column:
+        """The ``level_key`` of a row's value in ``role``, as a struct."""
+        scope = [F.when(F.lit(role in self.identities), F.col(name)).alias(name) for name in self.scope]
+        return F.struct(*scope, F.lit(role).alias("role"), F.col(role).cast("string").alias("level"))
+
     def per_level(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        """Repeat ``columns`` of each row for each of its identities, under ``level_key``."""
-        roles = [F.struct(F.lit(role).alias("role"), F.col(role).alias("level")) for role in self.identities]
-        return rows.select(*self.scope, F.inline(F.array(*roles)), *columns)
+        """Repeat ``columns`` of each row for each of its roles, under ``level_key``."""
+        if not self.roles:
+            return rows.limit(0).select(*self.scope, F.lit("").alias("role"), F.lit("").alias("level"), *columns)
+        return rows.select(F.inline(F.array(*map(self.level, self.roles))), *columns)
 
     def attach(self, rows: DataFrame, levels: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, list[Column]]:
-        """Join ``levels`` to ``rows`` once per identity, and give each one's ``weight``, 0 for an unknown team.
+        """Join ``levels`` to ``rows`` once per role, and give each one's ``weight``, 0 for an unknown value.
 
-        The calendar bounds the rows of a team, so these keys cannot be skewed.
+        The calendar bounds the rows of a team, so only a category's key can be skewed.
         """
-        for role in self.identities:
+        for role in self.roles:
+            key = [*self.scope, *by] if role in self.identities else list(by)
             own = levels.where(F.col("role") == role).select(
-                *self.scope, *by, F.col("level").alias(role), F.col("weight").alias(f"_{role}_weight")
+                *key, F.col("level").alias(role), F.col("weight").alias(f"_{role}_weight")
             )
-            rows = rows.join(own, [*self.scope, *by, role], "left")
-        return rows, [F.coalesce(f"_{role}_weight", F.lit(0.0)) for role in self.identities]
+            rows = rows.join(own, [*key, role], "left") if role in self.identities else lookup(rows, own, [*key, role])
+        return rows, [F.coalesce(f"_{role}_weight", F.lit(0.0)) for role in self.roles]

@@ -1,4 +1,4 @@
-"""Exact penalised least squares with one indicator per team.
+"""Exact penalised least squares with one indicator per team and category.
 
 MLlib keeps a model's weights in one vector and sends it to every task, which stops working when the
 teams grow with the data. Here the indicators are eliminated by ``team_effects``. What is left is a
@@ -7,6 +7,7 @@ system as large as the dozen other inputs, and the teams' weights follow from it
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from chalkline.models.inputs import Inputs
 from chalkline.models.linear_model import LinearModel
 from chalkline.models.team_effects import ROW_WEIGHT, TeamEffects
 from chalkline.operators.keyed import lookup
-from chalkline.workspace import materialize, materialize_table
+from chalkline.workspace import materialize_table
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +28,10 @@ logger = logging.getLogger(__name__)
 FITTED = "_fitted"
 
 _TARGET = "_target"
-_MAX_REWEIGHTINGS = 50
+MAX_REWEIGHTINGS = 100
+
+# Sums over many rows cannot tell objectives apart that differ by less than this share.
+_OBJECTIVE_NOISE = 1e-12
 
 # Without a penalty the intercept and the team weights can trade any amount. This much settles the
 # trade so that the average team weighs 0, as an unseen one does, and moves no prediction noticeably.
@@ -40,9 +44,13 @@ _RANK_TOLERANCE = 1e-12
 class LeastSquares:
     """Penalised least squares on fixed inputs, for any target and row weights."""
 
-    def __init__(self, rows: DataFrame, inputs: Inputs, penalty: float, max_pairs_per_task: int) -> None:
+    def __init__(
+        self, rows: DataFrame, inputs: Inputs, penalty: float, max_pairs_per_task: int, per_scope: bool = False
+    ) -> None:
+        inputs, self.categories = inputs.fitted_to(rows)
+        if per_scope:
+            inputs = replace(inputs, identities=inputs.roles, large_categories=())
         self.inputs, self.penalty = inputs, penalty
-        self.categories = inputs.category_levels(rows)
         self.values = [F.lit(1.0), *inputs.numeric(self.categories)]
         self.effects = TeamEffects(rows, inputs, max(penalty, _TIE_BREAKING_PENALTY), max_pairs_per_task)
 
@@ -56,19 +64,41 @@ class LeastSquares:
         levels = effects.select(*self.inputs.level_key, _team_weight(F.lit(weights)))
         return LinearModel(self.inputs, self.categories, weights, levels)
 
-    def reweight(self, rows: DataFrame, start: float, target: Column, row_weight: Column, tolerance: float) -> Model:
-        """Refit until the predictions settle, with a target and row weights that depend on the last ones."""
-        rows = rows.select(*self.inputs.columns, F.lit(start).alias(FITTED))
-        for _ in range(_MAX_REWEIGHTINGS):
-            model = self.fit(rows, target, row_weight)
-            moved = materialize(model.predict(rows.withColumnRenamed(FITTED, "_before"), FITTED))
-            (change,) = moved.agg(F.max(F.abs(F.col(FITTED) - F.col("_before")))).first()
+    def reweight(
+        self, rows: DataFrame, start: float, loss: Column, target: Column, row_weight: Column, tolerance: float
+    ) -> LinearModel:
+        """Minimise the summed ``loss`` plus half the penalty, from the constant prediction ``start``.
+
+        Each step refits with a target and row weights that depend on the last predictions. One that
+        raises the objective is halved for as long as that helps. Only the weights are kept between steps.
+        Raises ``ArithmeticError`` unless the predictions settle within ``tolerance``.
+        """
+        rows = rows.select(*self.inputs.columns)
+        no_levels = self.inputs.per_level(rows.limit(0), F.lit(0.0).alias("weight"))
+        model = LinearModel(self.inputs, self.categories, [start, *[0.0] * (len(self.values) - 1)], no_levels)
+        objective, _ = self._judge(rows, loss, model, model)
+        for _ in range(MAX_REWEIGHTINGS):
+            proposed = self.fit(model.predict(rows, FITTED), target, row_weight)
+            reached, change = self._judge(rows, loss, proposed, model)
             logger.debug("The predictions moved by up to %.2g.", change)
             if change < tolerance:
-                return model
-            rows = moved.drop("_before")
-        logger.warning("The predictions still moved by %.2g after %d fits.", change, _MAX_REWEIGHTINGS)
-        return model
+                return proposed
+            overshot = reached > objective * (1 + _OBJECTIVE_NOISE)
+            while overshot:
+                shorter = model.halfway_to(proposed)
+                lower, _ = self._judge(rows, loss, shorter, model)
+                if overshot := lower < reached:
+                    proposed, reached = shorter, lower
+            model, objective = proposed, reached
+        raise ArithmeticError(f"The predictions still moved by {change:.2g} after {MAX_REWEIGHTINGS} fits.")
+
+    def _judge(self, rows: DataFrame, loss: Column, model: LinearModel, before: LinearModel) -> tuple[float, float]:
+        """The objective of ``model``, and how far its predictions are from those ``before``."""
+        both = model.predict(before.predict(rows, "_before"), FITTED)
+        terms = both.select(loss.alias("term"), F.abs(F.col(FITTED) - F.col("_before")).alias("change"))
+        penalties = model.levels.select(self.penalty / 2 * F.col("weight") ** 2, F.lit(0.0))
+        objective, change = terms.union(penalties).agg(F.sum("term"), F.max("change")).first()
+        return objective + self.penalty / 2 * sum(weight**2 for weight in model.weights[1:]), change
 
     def predict_per_scope(self, train: DataFrame, target: Column, test: DataFrame, name: str) -> DataFrame:
         """Solve for each league of ``train`` alone, and add its prediction to that league's ``test`` rows."""
@@ -96,7 +126,7 @@ class LeastSquares:
         names = [*[f"_x{index}" for index in range(len(self.values))], _TARGET]
         design = rows.select(
             *self.inputs.scope,
-            *self.inputs.identities,
+            *self.inputs.roles,
             row_weight.alias(ROW_WEIGHT),
             *[value.alias(name) for value, name in zip([*self.values, target], names)],
         )

@@ -32,8 +32,8 @@ class _LinearEstimator:
     def _target(self) -> Column:
         return F.col(self.inputs.label).cast("double")
 
-    def _problem(self, rows: DataFrame) -> LeastSquares:
-        return LeastSquares(rows, self.inputs, self.penalty, self.max_pairs_per_task)
+    def _problem(self, rows: DataFrame, per_scope: bool = False) -> LeastSquares:
+        return LeastSquares(rows, self.inputs, self.penalty, self.max_pairs_per_task, per_scope)
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Ridge(_LinearEstimator):
 
         All leagues are fitted by the same few aggregations, so neither their number nor size matters.
         """
-        return self._problem(train).predict_per_scope(train, self._target(), test, name)
+        return self._problem(train, per_scope=True).predict_per_scope(train, self._target(), test, name)
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,8 @@ class Logistic(_LinearEstimator):
         sign = 2 * won - 1
         foreseen = F.greatest(sign * margin, F.lit(-40.0))
         target, curvature = margin + sign / logistic(foreseen), logistic(foreseen) * logistic(-foreseen)
-        model = self._problem(rows).reweight(rows, 0.0, target, curvature, self.tolerance)
+        loss = F.greatest(-sign * margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+        model = self._problem(rows).reweight(rows, 0.0, loss, target, curvature, self.tolerance)
         return replace(model, gives_probability=True)
 
 
@@ -105,5 +106,6 @@ class Robust(_LinearEstimator):
             return Untrained()
         low, median, high = quartiles
         deviation = (high - low) / _NORMAL_QUARTILE_RANGE or 1.0
-        pull = self.bend * deviation / F.greatest(F.abs(label - F.col(FITTED)), F.lit(self.bend * deviation))
-        return self._problem(rows).reweight(rows, median, label, pull, self.tolerance * deviation)
+        error, bend = F.abs(label - F.col(FITTED)), F.lit(self.bend * deviation)
+        loss, pull = F.least(error, bend) * (error - F.least(error, bend) / 2), bend / F.greatest(error, bend)
+        return self._problem(rows).reweight(rows, median, loss, label, pull, self.tolerance * deviation)

@@ -14,6 +14,7 @@ from chalkline.functions.numbers import logistic
 from chalkline.models.base import Model, Untrained
 from chalkline.models.inputs import CategoryLevels, Inputs
 from chalkline.sources.sinks import read_output, write_table
+from chalkline.workspace import materialize_table
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,12 @@ class LinearModel(Model):
         margin = sum((*terms, *team_weights), F.lit(intercept))
         return joined.select(*rows.columns, (logistic(margin) if self.gives_probability else margin).alias(name))
 
+    def halfway_to(self, other: LinearModel) -> LinearModel:
+        """The model whose every weight is the mean of this one's and that of ``other``."""
+        both = self.levels.unionByName(other.levels).groupBy(*self.inputs.level_key)
+        levels = materialize_table(both.agg((F.sum("weight") / 2).alias("weight")))
+        return replace(self, weights=[(a + b) / 2 for a, b in zip(self.weights, other.weights)], levels=levels)
+
     def write_parts(self, path: str) -> dict[str, Any]:
         write_table(self.levels, path, "levels")
         return {

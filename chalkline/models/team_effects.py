@@ -1,16 +1,17 @@
-"""Solving for the team indicators of a linear model without gathering them anywhere.
+"""Solving for the indicators of teams and large categories in a linear model without gathering them anywhere.
 
 With ``Z`` for the indicators, ``X`` for the few other inputs and the target, and ``W`` for the row
-weights, this module computes two tables with a row per team: ``totals = Z'WX`` and
+weights, this module computes two tables with a row per level: ``totals = Z'WX`` and
 ``solved = (Z'WZ + penalty * I)^-1 totals``. They reduce the normal equations to the size of ``X``
-(the Schur complement), and afterwards give every team's weight.
+(the Schur complement), and afterwards give every level's weight.
 
-With one identity ``Z'WZ`` is diagonal and this is one aggregation. With a team and an opponent it
-is a graph of who met whom, which falls apart by league. A league of checked size is solved inside
-one task; all larger ones are solved together by joins. Both use conjugate gradients.
+With one role ``Z'WZ`` is diagonal and this is one aggregation. With more it is a graph of the *cells*, the
+combinations of levels that occur. The graph falls apart by league unless a category ties the leagues
+together. Small parts are solved inside tasks, all larger ones together by joins, both by conjugate gradients.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -19,137 +20,166 @@ from pyspark.sql import functions as F
 
 from chalkline.models.inputs import Inputs
 from chalkline.operators.keyed import lookup
-from chalkline.workspace import materialize_table
+from chalkline.workspace import materialize_table, scratch
 
 ROW_WEIGHT = "_row_weight"
 
-# The most pairs of team and opponent that one task solves for; they take about 500 MB in Python.
-MAX_PAIRS_PER_TASK = 500_000
-
-# Small leagues are solved in bundles of about this many pairs, which pays for the call into Python.
-_PAIRS_PER_BUNDLE = 2_000
+# The most cells of one part that a task solves for. They take about 20 MB in Python.
+MAX_PAIRS_PER_TASK = 20_000
 
+_PART = "_part"
 _TOLERANCE = 1e-10
 _MAX_STEPS = 1000
 
 
 class TeamEffects:
-    """Solves for the teams in ``rows``, under as many different row weights as a fit needs."""
+    """Solves for the levels in ``rows``, under as many different row weights as a fit needs."""
 
     def __init__(self, rows: DataFrame, inputs: Inputs, penalty: float, max_pairs_per_task: int) -> None:
         self.inputs, self.penalty = inputs, penalty
-        self.large_leagues, self.bundles = None, 1
-        if len(inputs.identities) == 2:
-            sizes = rows.groupBy(*inputs.scope).agg(F.count_distinct(*inputs.identities).alias("_pairs"))
-            total, largest = sizes.agg(F.sum("_pairs"), F.max("_pairs")).first()
-            self.bundles += (total or 0) // _PAIRS_PER_BUNDLE
-            if (largest or 0) > max_pairs_per_task:
-                self.large_leagues = materialize_table(sizes.where(F.col("_pairs") > max_pairs_per_task))
+        self.part = (F.lit(0) if inputs.large_categories else F.xxhash64(*inputs.scope)).alias(_PART)
+        self.large_parts = self.last_solution = None
+        if len(inputs.roles) > 1:
+            sizes = rows.select(self.part, *inputs.scope, *inputs.roles).distinct().groupBy(_PART).count()
+            large = sizes.where(F.col("count") > max_pairs_per_task).select(_PART, F.lit(True).alias("_large"))
+            self.large_parts = None if large.isEmpty() else materialize_table(large)
 
     def solve(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The arrays ``totals`` and ``solved`` over ``columns``, under the task's ``level_key``."""
         inputs = self.inputs
-        cells = rows.groupBy(*inputs.scope, *inputs.identities).agg(
+        cells = rows.groupBy(*inputs.scope, *inputs.roles).agg(
             F.sum(ROW_WEIGHT).alias(ROW_WEIGHT),
             *[F.sum(F.col(ROW_WEIGHT) * F.col(name)).alias(name) for name in columns],
         )
-        if len(inputs.identities) == 1:
+        if len(inputs.roles) <= 1:
             shrunk = [F.col(name) / (F.col(ROW_WEIGHT) + self.penalty) for name in columns]
             return inputs.per_level(cells, F.array(*columns).alias("totals"), F.array(*shrunk).alias("solved"))
-        if self.large_leagues is None:
+        cells = cells.select("*", self.part)
+        if self.large_parts is None:
             return self._solve_in_tasks(cells, columns)
-        sized = materialize_table(lookup(cells, self.large_leagues, inputs.scope))
-        small = self._solve_in_tasks(sized.where(F.isnull("_pairs")), columns)
-        return small.unionByName(self._solve_by_joins(sized.where(F.isnotnull("_pairs")), columns))
-
-    def _solve_in_tasks(self, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
-        scope, roles, penalty = list(self.inputs.scope), list(self.inputs.identities), self.penalty
-
-        def solve_bundle(bundle: pd.DataFrame) -> pd.DataFrame:
-            ends = pd.concat([bundle[scope].assign(role=role, level=bundle[role]) for role in roles])
-            numbers = ends.groupby([*scope, "role", "level"], sort=False).ngroup().to_numpy()
-            totals, solved = _solve_graph(numbers, bundle[ROW_WEIGHT].to_numpy(), bundle[columns].to_numpy(), penalty)
-            return ends.drop_duplicates().assign(totals=list(totals), solved=list(solved))
+        cells = materialize_table(lookup(cells, self.large_parts, [_PART]))
+        self.last_solution = self._solve_by_joins(cells.where("_large"), columns)
+        return self._solve_in_tasks(cells.where(F.isnull("_large")), columns).unionByName(self.last_solution)
+
+    def _solve_in_tasks(self, cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """A task holds one Arrow batch and the unfinished part before it, however many parts it gets."""
+        inputs, scope, roles, penalty = self.inputs, list(self.inputs.scope), self.inputs.roles, self.penalty
+        scoped = [role in inputs.identities for role in roles]
+
+        def solve_parts(parts: pd.DataFrame) -> pd.DataFrame:
+            levels, numbers = [], []
+            for role, has_scope in zip(roles, scoped):
+                key = [*scope, role] if has_scope else [role]
+                numbers.append(parts.groupby(key, sort=False).ngroup().to_numpy() + sum(map(len, levels)))
+                firsts = parts.drop_duplicates(key)
+                levels.append(firsts[scope].assign(role=role, level=firsts[role].astype(str)))
+            weights, sums = parts[ROW_WEIGHT].to_numpy(), parts[columns].to_numpy()
+            totals, solved = _solve_graph(np.array(numbers), weights, sums, penalty)
+            return pd.concat(levels).assign(totals=list(totals), solved=list(solved))
+
+        def solve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            waiting = None
+            for batch in batches:
+                if waiting is not None:
+                    goes_on = waiting[_PART] == batch[_PART].iloc[0]
+                    if not goes_on.all():
+                        yield solve_parts(waiting[~goes_on])
+                    batch = pd.concat([waiting[goes_on], batch], ignore_index=True)
+                waiting = batch
+            if waiting is not None:
+                yield solve_parts(waiting)
 
         values = F.array(*columns)
-        schema = self.inputs.per_level(pairs, values.alias("totals"), values.alias("solved")).schema
-        bundled = pairs.withColumn("_bundle", F.pmod(F.xxhash64(*scope), F.lit(self.bundles)))
-        return bundled.groupBy("_bundle").applyInPandas(solve_bundle, schema)
-
-    def _solve_by_joins(self, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """One join and one aggregation per step; only a few sums per column are collected."""
-        inputs, key, width = self.inputs, self.inputs.level_key, range(len(columns))
-        team, opponent = inputs.identities
-        ends = inputs.per_level(pairs, team, opponent, ROW_WEIGHT, *columns)
-        is_team = F.col("role") == team
-        far_role = F.when(is_team, opponent).otherwise(team).alias("role")
-        far_level = F.when(is_team, F.col(opponent)).otherwise(F.col(team)).alias("level")
-
-        def each(template: str, **scalars: np.ndarray) -> Column:
-            """An array of the SQL ``template`` for every column ``i``."""
-            terms = [template.format(i=i, **{k: f"{float(v[i])!r}D" for k, v in scalars.items()}) for i in width]
-            return F.expr(f"array({', '.join(terms)})")
-
-        state = materialize_table(
-            ends.groupBy(*key)
+        schema = inputs.per_level(cells, values.alias("totals"), values.alias("solved")).schema
+        solved = cells.repartition(_PART).sortWithinPartitions(_PART).mapInPandas(solve_batches, schema)
+        is_identity = F.col("role").isin(list(inputs.identities))
+        return solved.withColumns({name: F.when(is_identity, F.col(name)) for name in scope})
+
+    def _solve_by_joins(self, cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The edges are partitioned and sorted once, and the search starts from the solution before."""
+        inputs, node = self.inputs, F.struct(*self.inputs.level_key).alias("node")
+        pairs = permutations(map(inputs.level, inputs.roles), 2)
+        ends = [F.struct(near.alias("node"), far.alias("far")) for near, far in pairs]
+        edges = cells.select(F.inline(F.array(*ends)), ROW_WEIGHT).repartition("node").sortWithinPartitions("node")
+        nodes = (
+            inputs.per_level(cells, ROW_WEIGHT, *columns)
+            .groupBy(node)
             .agg((F.sum(ROW_WEIGHT) + self.penalty).alias("diagonal"), F.array(*map(F.sum, columns)).alias("totals"))
-            .withColumns({"solved": each("0D"), "residual": F.col("totals"), "heading": each("totals[{i}] / diagonal")})
         )
-        goal = None
-        for _ in range(_MAX_STEPS):
-            from_neighbours = (
-                ends.join(state.select(*key, "heading"), key)
-                .groupBy(*inputs.scope, far_role, far_level)
-                .agg(each(f"sum({ROW_WEIGHT} * heading[{{i}}])").alias("image"))
-            )
-            state = materialize_table(
-                state.drop("image")
-                .join(from_neighbours, key)
-                .withColumn("image", each("image[{i}] + diagonal * heading[{i}]"))
-            )
-            error, curvature, overlap, image_size = np.array(
-                state.agg(
-                    each("sum(residual[{i}] * residual[{i}] / diagonal)"),
-                    each("sum(heading[{i}] * image[{i}])"),
-                    each("sum(residual[{i}] * image[{i}] / diagonal)"),
-                    each("sum(image[{i}] * image[{i}] / diagonal)"),
-                ).first()
-            )
-            goal = _TOLERANCE**2 * error if goal is None else goal
-            step = _ratio(error, curvature)
-            next_error = np.maximum(error - 2 * step * overlap + step**2 * image_size, 0)
-            state = state.withColumns(
-                {
-                    "solved": each("solved[{i}] + {step} * heading[{i}]", step=step),
-                    "residual": each("residual[{i}] - {step} * image[{i}]", step=step),
-                }
-            )
-            if np.all(next_error <= goal):
-                return state.select(*key, "totals", "solved")
-            turned = each("residual[{i}] / diagonal + {keep} * heading[{i}]", keep=_ratio(next_error, error))
-            state = state.withColumn("heading", turned)
-        raise ArithmeticError(f"The team effects did not converge in {_MAX_STEPS} steps.")
+        if self.last_solution is None:
+            nodes = nodes.withColumn("solved", F.array_repeat(F.lit(0.0), len(columns)))
+        else:
+            nodes = nodes.join(self.last_solution.select(node, "solved"), "node")
+        try:
+            with scratch(cells.sparkSession) as keep:
+                return keep(_descend(nodes, edges.cache(), len(columns)).select("node.*", "totals", "solved"))
+        finally:
+            edges.unpersist()
+
+
+def _descend(nodes: DataFrame, edges: DataFrame, width: int) -> DataFrame:
+    """Conjugate gradients with one join and one aggregation per step; only a few sums per column are collected."""
+
+    def each(template: str, **scalars: np.ndarray) -> Column:
+        """An array of the SQL ``template`` for every column ``i``."""
+        terms = [template.format(i=i, **{k: f"{float(v[i])!r}D" for k, v in scalars.items()}) for i in range(width)]
+        return F.expr(f"array({', '.join(terms)})")
+
+    def with_image(state: DataFrame, vector: str) -> DataFrame:
+        from_neighbours = (
+            edges.join(state.select("node", vector), "node")
+            .groupBy(F.col("far").alias("node"))
+            .agg(each(f"sum({ROW_WEIGHT} * {vector}[{{i}}])").alias("image"))
+        )
+        joined = state.drop("image").join(from_neighbours, "node")
+        return materialize_table(joined.withColumn("image", each(f"image[{{i}}] + diagonal * {vector}[{{i}}]")))
+
+    state = with_image(nodes, "solved").withColumn("residual", each("totals[{i}] - image[{i}]"))
+    state = state.withColumn("heading", each("residual[{i}] / diagonal"))
+    for _ in range(_MAX_STEPS):
+        state = with_image(state, "heading")
+        scale, error, curvature, overlap, image_size = np.array(
+            state.agg(
+                each("sum(totals[{i}] * totals[{i}] / diagonal)"),
+                each("sum(residual[{i}] * residual[{i}] / diagonal)"),
+                each("sum(heading[{i}] * image[{i}])"),
+                each("sum(residual[{i}] * image[{i}] / diagonal)"),
+                each("sum(image[{i}] * image[{i}] / diagonal)"),
+            ).first()
+        )
+        step = _ratio(error, curvature)
+        next_error = np.maximum(error - 2 * step * overlap + step**2 * image_size, 0)
+        state = state.withColumns(
+            {
+                "solved": each("solved[{i}] + {step} * heading[{i}]", step=step),
+                "residual": each("residual[{i}] - {step} * image[{i}]", step=step),
+            }
+        )
+        if np.all(next_error <= _TOLERANCE**2 * scale):
+            return state
+        turned = each("residual[{i}] / diagonal + {keep} * heading[{i}]", keep=_ratio(next_error, error))
+        state = state.withColumn("heading", turned)
+    raise ArithmeticError(f"The team effects did not converge in {_MAX_STEPS} steps.")
 
 
 def _solve_graph(
-    near: np.ndarray, weights: np.ndarray, sums: np.ndarray, penalty: float
+    levels: np.ndarray, weights: np.ndarray, sums: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``totals`` and ``solved`` by level number. ``near`` lists each pair's team, and then each pair's opponent."""
-    far = np.roll(near, len(weights))
-    by_level = np.argsort(near, kind="stable")
-    starts = np.flatnonzero(np.diff(near[by_level], prepend=-1))
-    far, pair = far[by_level], by_level % len(weights)
-    weights = weights[pair]
-    totals = np.add.reduceat(sums[pair].T, starts, axis=1)
-    diagonal = np.add.reduceat(weights, starts) + penalty
+    """``totals`` and ``solved`` by level number. ``levels`` has a row per role with each cell's level."""
+    by_level = np.argsort(levels, axis=None, kind="stable")
+    starts, cell = np.flatnonzero(np.diff(levels.ravel()[by_level], prepend=-1)), by_level % len(weights)
+
+    def per_level(of_cells: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(of_cells.take(cell, axis=-1), starts, axis=-1)
 
+    totals, diagonal = per_level(sums.T), per_level(weights) + penalty
     solved, residual, heading = np.zeros_like(totals), totals.copy(), totals / diagonal
     error = np.sum(residual * heading, axis=1, keepdims=True)
     goal = _TOLERANCE**2 * error
     for _ in range(_MAX_STEPS):
         if np.all(error <= goal):
             return totals.T, solved.T
-        image = diagonal * heading + np.add.reduceat(weights * heading.take(far, axis=1), starts, axis=1)
+        image = per_level(weights * heading.take(levels, axis=1).sum(axis=1)) + penalty * heading
         step = _ratio(error, np.sum(heading * image, axis=1, keepdims=True))
         solved += step * heading
         residual -= step * image

@@ -1,8 +1,9 @@
 """Single trees, forests and boosting, trained by MLlib.
 
 A tree of depth 5 can single out only a few of thousands of teams, so indicators are of no use to
-it. A team enters as one number instead: how far its labels lie above the average. A training row
-sees that number as it stood before its season, so that it cannot give away the row's own label.
+it. A team, like a value of a large category, enters as one number instead: how far its labels lie
+above the average. A training row sees that number as it stood before its season, so that it cannot
+give away the row's own label.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ PRIOR_GAMES = 20
 
 # Boosting makes a pass for every level of every tree. Below the lower figure a task costs more to
 # schedule than to run; above the upper one its rows no longer stay cached.
-_ROWS_PER_TASK = (15_000, 2_000_000)
+ROWS_PER_TASK = (40_000, 500_000)
 
 # Declares both classes, so that MLlib need not look for them and copes when one is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -65,26 +66,22 @@ class TreeModel(Model):
 
 @dataclass(frozen=True)
 class Trees:
-    """Any of MLlib's tree estimators (``learner``) with its ``settings``. The rows need a ``season``.
-
-    ``concurrent_fits`` says how many such fits will run side by side, and have to share the cores.
-    """
+    """Any of MLlib's tree estimators (``learner``) with its ``settings``. The rows need a ``season``."""
 
     inputs: Inputs
     learner: type[Predictor]
     settings: Mapping[str, Any] = field(default_factory=dict)
-    concurrent_fits: int = 1
 
     @property
     def threshold(self) -> float | None:
         return 0.5 if issubclass(self.learner, Classifier) else None
 
     def fit(self, rows: DataFrame) -> Model:
-        inputs, label = self.inputs, F.col(self.inputs.label).cast("double")
+        label = F.col(self.inputs.label).cast("double")
         count, mean = rows.agg(F.count("*"), F.avg(label)).first()
         if not count:
             return Untrained()
-        categories = inputs.category_levels(rows)
+        inputs, categories = self.inputs.fitted_to(rows)
         seasons = materialize_table(
             inputs.per_level(rows, "season", inputs.label)
             .groupBy(*inputs.level_key, "season")
@@ -97,22 +94,25 @@ class Trees:
         before = Series(tuple(inputs.level_key), ("season",)).so_far(lag=1)
         as_it_stood = seasons.select("*", edge(F.sum("total").over(before), F.sum("games").over(before)))
         levels = seasons.groupBy(*inputs.level_key).agg(edge(F.sum("total"), F.sum("games")))
-        # MLlib draws its samples by position, so a fixed order makes a fit repeatable. It also ships the
+        # MLlib draws its samples by position, so a fixed layout makes a fit repeatable. It also ships the
         # lineage of its input with each of its passes, which the checkpoint keeps short.
         examples = materialize(
             _with_features(rows, inputs, categories, as_it_stood, ["season"])
             .select("features", inputs.label, F.xxhash64(*inputs.columns).alias("_position"))
-            .repartition(self._task_count(rows.sparkSession, count), "_position")
+            .repartition(task_count(count), "_position")
             .sortWithinPartitions("_position")
             .select("features", label.alias("label", metadata={} if self.threshold is None else _TWO_CLASSES))
         )
         return TreeModel(inputs, categories, levels, self.learner(**{"seed": SEED, **self.settings}).fit(examples))
 
-    def _task_count(self, spark: SparkSession, rows: int) -> int:
-        most, fewest = (math.ceil(rows / size) for size in _ROWS_PER_TASK)
-        # A fit spends about half its time between passes, so it can use twice its share of the cores.
-        cores = spark.sparkContext.defaultParallelism
-        return max(fewest, min(most, cores, math.ceil(2 * cores / self.concurrent_fits)))
+
+def task_count(rows: int) -> int:
+    """How many tasks a fit of so many rows runs in. Both their number and their size grow with the rows.
+
+    It must not depend on the cluster, because MLlib samples each partition on its own.
+    """
+    most, fewest = (math.ceil(rows / size) for size in ROWS_PER_TASK)
+    return max(fewest, min(most, math.isqrt(4 * most)))
 
 
 def _with_features(

@@ -1,6 +1,8 @@
 """The distributed linear models reach the optimum of the same problem solved in one dense matrix."""
 
 from dataclasses import replace
+from itertools import product
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -8,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.models import Inputs, Logistic, Model, NaiveBayes, Ridge, RidgeClassifier, Robust
+from chalkline.models.least_squares import FITTED, LeastSquares
 from chalkline.plans.study import holdout
 from chalkline.plans.study.comparison import ridge_cross_validation
 from chalkline.plans.study.features import SPREAD_INPUTS, WIN_INPUTS
 from chalkline.sources.tables import TEAM_WEEK
 from tests import dense_models as dense
-from tests.support import assert_same_rows, run_spec
+from tests.support import assert_same_rows, read_rows, run_spec, settings, write_source
 
 KEY = list(TEAM_WEEK)
 
@@ -23,11 +26,24 @@ def source(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def many_categories(sample, tmp_path_factory):
+    """The sample's archive with its games dealt over 300 made-up categories."""
+
+    def category(game):
+        teams = sorted([game["team"], game["opponent"] or ""])
+        return crc32(repr((game["season"], game["week"], teams)).encode()) % 300
+
+    games = [{**game, "category": f"cup {category(game)}"} for game in read_rows(sample, "team_games")]
+    return write_source(tmp_path_factory.mktemp("categories"), team_games=games)
+
+
 def split(source):
     study = run_spec(source, "study_features").to_pandas()
     return study[study.season < 2014], study[study.season == 2014]
 
 
+@pytest.mark.parametrize("source", ["sample", "dirty", "many_categories"], indirect=True)
 def test_ridge(spark, source):
     train, test = split(source)
     expected = test[[*KEY, "spread"]].assign(predicted_spread=dense.ridge(SPREAD_INPUTS, train, test))
@@ -69,6 +85,7 @@ def test_a_league_too_large_for_one_task_is_solved_by_joins(spark, dirty):
     assert_same_rows(model.predict(spark.createDataFrame(test), "margin"), expected, 1e-7)
 
 
+@pytest.mark.parametrize("source", ["sample", "dirty", "many_categories"], indirect=True)
 def test_a_model_per_league(spark, source):
     train, test = split(source)
     expected = [
@@ -85,6 +102,52 @@ def test_a_model_per_league(spark, source):
     assert_same_rows(holdout.league_spread_models(spark, source), pd.DataFrame(expected), 1e-7)
 
 
+def test_trees_take_any_number_of_categories(spark, many_categories):
+    train, test = split(many_categories)
+    assert train.category.nunique() > 250
+    assert holdout.spread_forest(spark, many_categories).dropna().count() == len(test)
+
+
+def round_robin():
+    games = pd.DataFrame(product([1], "AB", "CD", range(17)), columns=["league_id", "team", "opponent", "round"])
+    dice = np.random.default_rng(3)
+    games = games.assign(category=games["round"].astype(str), form=dice.normal(size=len(games)))
+    return games.assign(win=0.3 * games.form + dice.normal(size=len(games)) > 0)
+
+
+def test_logistic_regression_by_joins_reaches_the_optimum(spark):
+    games, inputs = round_robin(), Inputs("win", ["form"], ["team", "opponent"])
+    rows = spark.createDataFrame(games).coalesce(1).cache()
+    model = Logistic(inputs, max_pairs_per_task=1).fit(rows)
+    assert_same_rows(model.predict(rows, "chance"), games.assign(chance=dense.logistic(inputs, games, games)), 1e-7)
+
+
+def test_a_large_category_is_solved_by_joins(spark):
+    games, inputs = round_robin(), Inputs("form", ["win"], ["team"], ["category"])
+    rows = spark.createDataFrame(games).coalesce(1).cache()
+    model = Ridge(inputs, max_pairs_per_task=1).fit(rows)
+    assert_same_rows(model.predict(rows, "fitted"), games.assign(fitted=dense.ridge(inputs, games, games)), 1e-7)
+
+
+def test_leagues_that_straddle_arrow_batches_are_solved_whole(spark, dirty):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        test_ridge_classifier(spark, dirty)
+
+
+def test_a_fit_that_does_not_settle_raises(spark, monkeypatch):
+    monkeypatch.setattr("chalkline.models.least_squares.MAX_REWEIGHTINGS", 1)
+    with pytest.raises(ArithmeticError, match="still moved"):
+        Logistic(Inputs("win", ["form"])).fit(spark.createDataFrame(round_robin()))
+
+
+def test_steps_that_overshoot_are_halved(spark):
+    games, inputs = round_robin(), Inputs("form", ["win"])
+    rows, error = spark.createDataFrame(games).coalesce(1).cache(), F.col("form") - F.col(FITTED)
+    four_times_too_far = F.col(FITTED) + 4 * error
+    model = LeastSquares(rows, inputs, 0.0, 1).reweight(rows, 0.0, error**2 / 2, four_times_too_far, F.lit(1.0), 1e-6)
+    assert_same_rows(model.predict(rows, "fitted"), games.assign(fitted=dense.ridge(inputs, games, games, 0.0)), 1e-6)
+
+
 def test_cross_validation_and_its_refit(spark, dirty, tmp_path):
     study = run_spec(dirty, "study_features").to_pandas().merge(run_spec(dirty, "kfold_assignment").to_pandas())
     expected = []
