@@ -1,18 +1,31 @@
 """Hooks for users' own pandas rules, fed in Arrow batches.
 
 A rule over a group sees the whole group at once, so the grouping has to be one that fits a task,
-such as a team's season. Only the columns that a rule needs are sent to Python.
+such as a team's season. Only the columns that a rule needs are sent to Python. Integers and
+booleans always arrive in pandas' nullable types, so what a rule sees never depends on another group.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from chalkline.operators.series import Series
 
+_NULLABLE_TYPES = {
+    pa.bool_(): pd.BooleanDtype(),
+    pa.int8(): pd.Int8Dtype(),
+    pa.int16(): pd.Int16Dtype(),
+    pa.int32(): pd.Int32Dtype(),
+    pa.int64(): pd.Int64Dtype(),
+}
+
 
 def group_transform(
     df: DataFrame, series: Series, column: str, rule: Callable[[pd.Series], Sequence[Any]], name: str, result_type: str
@@ -22,16 +35,15 @@ def group_transform(
     Each series travels as one array, so a batch carries thousands of short series to Python at once.
     """
 
-    @F.pandas_udf(f"array<{result_type}>")
-    def transform(groups: pd.Series) -> pd.Series:
-        results = [list(rule(pd.Series(values))) for values in groups]
-        if any(len(result) != len(values) for result, values in zip(results, groups)):
+    def transform(values: pd.Series) -> list[Any]:
+        results = list(rule(values))
+        if len(results) != len(values):
             raise ValueError(f"The rule for {name} must give one value per row.")
-        return pd.Series(results)
+        return results
 
     ordered_first = [*series.order, *[other for other in df.columns if other not in (*series.keys, *series.order)]]
     grouped = df.groupBy(*series.keys).agg(F.sort_array(F.collect_list(F.struct(*ordered_first))).alias("_row"))
-    paired = grouped.withColumn(name, transform(F.col("_row")[column]))
+    paired = grouped.withColumn(name, _per_group(F.col("_row")[column], transform, f"array<{result_type}>"))
     rows = paired.select(*series.keys, F.inline(F.arrays_zip("_row", name)))
     return rows.select(*series.keys, "_row.*", name).select(*df.columns, name)
 
@@ -41,14 +53,23 @@ def group_reduce(column: str, rule: Callable[[pd.Series], Any], result_type: str
 
     It can stand beside Spark's own aggregates.
     """
-
-    @F.pandas_udf(result_type)
-    def reduce(groups: pd.Series) -> pd.Series:
-        return pd.Series([rule(pd.Series(values)) for values in groups])
-
-    return reduce(F.collect_list(F.struct(column))[column])
+    return _per_group(F.collect_list(F.struct(column))[column], rule, result_type)
 
 
 def row_apply(columns: Sequence[str], rule: Callable[..., Any], result_type: str) -> Column:
     """A column from ``rule``, which gets one row's ``columns`` as plain Python values, null as ``None``."""
     return F.udf(rule, result_type, useArrow=True)(*columns)
+
+
+def _per_group(lists: Column, rule: Callable[[pd.Series], Any], result_type: str) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def apply(groups: pa.Array) -> pa.Array:
+        return pa.array([rule(values) for values in _as_series(groups)], arrow_type, from_pandas=True)
+
+    return F.arrow_udf(apply, result_type)(lists)
+
+
+def _as_series(groups: pa.ListArray) -> Iterator[pd.Series]:
+    values = groups.values.to_pandas(types_mapper=_NULLABLE_TYPES.get).array
+    return (pd.Series(values[start:end], copy=True) for start, end in pairwise(groups.offsets.to_pylist()))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.operators.ranking import row_numbers
-from chalkline.operators.series import Series, ewma_horizon, with_ewma, with_rolling_mean
+from chalkline.operators.series import Series, aged, ewma_terms, vanishing_age, with_ewma, with_rolling_mean
 from chalkline.workspace import materialize, materialize_table
 
 CHUNK_ROWS = 20_000
@@ -61,6 +61,33 @@ class ChunkedSeries:
             .select(*df.columns, F.coalesce("_inside", "_outside").alias(name))
         )
 
+    def with_ewma(self, df: DataFrame, column: str, center: float) -> DataFrame:
+        """Add ``ewma``, the exponentially weighted mean of all values so far, and the ``prior_ewma`` a row back.
+
+        Each chunk is reduced to its weighted sum and its weights. The first row of every later chunk takes
+        those on, for as long as a double can hold anything of them.
+        """
+        position, chunk_key, terms = F.col(self.position), [*self.keys, _CHUNK], ewma_terms(df, [column])
+        chunked = df.withColumn(_CHUNK, self._chunk(position))
+        opening = F.col(_CHUNK) * self.chunk_rows + 1
+        to_next_chunk, between = opening + self.chunk_rows - position, F.col("_between")
+        inherited = (
+            chunked.groupBy(*chunk_key)
+            .agg(*[F.sum(aged(term, to_next_chunk, center)).alias(total) for total, term in terms.items()])
+            .withColumn("_between", F.explode(F.sequence(F.lit(0), F.lit(vanishing_age(center) // self.chunk_rows))))
+            .groupBy(*self.keys, (F.col(_CHUNK) + between + 1).alias(_CHUNK))
+            .agg(*[F.sum(aged(F.col(total), between * self.chunk_rows, center)).alias(total) for total in terms])
+        )
+        with_own = {
+            total: F.when(position == opening, F.col(total) + F.coalesce(term, F.lit(0.0)))
+            for total, term in terms.items()
+        }
+        opened = chunked.join(inherited, chunk_key, "left").withColumns(with_own)
+        smoothed = with_ewma(opened, [column], Series(tuple(chunk_key), (self.position,)), "_ewma_", center)
+        # The mean is repeated over a run of nulls, also one so long that no weight is left.
+        known = smoothed.select(*df.columns, F.when(F.isnotnull(column), F.col(f"_ewma_{column}")).alias("ewma"))
+        return self.with_nearest(known, "ewma", "prior_ewma").withColumn("ewma", F.coalesce("ewma", "prior_ewma"))
+
     def _chunk(self, position: Column) -> Column:
         return F.floor((position - 1) / self.chunk_rows)
 
@@ -80,25 +107,22 @@ def smooth_any_length(
     and chunked across the cluster. The keys must not be null.
     """
 
-    def smooth(rows: DataFrame, along: Series) -> DataFrame:
-        rows = with_rolling_mean(rows, [value], along, "_mean_", window, min_values)
-        rows = with_ewma(rows, [value], along, "_ewma_", center)
-        return rows.withColumnsRenamed({f"_mean_{value}": "rolling_mean", f"_ewma_{value}": "ewma"})
+    def roll(rows: DataFrame, along: Series) -> DataFrame:
+        rolled = with_rolling_mean(rows, [value], along, "_mean_", window, min_values)
+        return rolled.withColumnRenamed(f"_mean_{value}", "rolling_mean")
 
     df, keys = materialize(df), list(series.keys)
     long_keys = materialize_table(df.groupBy(*keys).count().where(F.col("count") > chunk_rows).select(*keys))
     any_long = not long_keys.isEmpty()
 
     short = df.join(long_keys, keys, "left_anti") if any_long else df
-    short = smooth(short.withColumn("row_no", F.row_number().over(series.window()).cast("bigint")), series)
+    short = roll(short.withColumn("row_no", F.row_number().over(series.window()).cast("bigint")), series)
+    short = with_ewma(short, [value], series, "_ewma_", center).withColumnRenamed(f"_ewma_{value}", "ewma")
     short = short.withColumn("prior_ewma", F.lag("ewma").over(series.window()))
     if not any_long:
         return short
 
     chunks = ChunkedSeries(series.keys, "row_no", chunk_rows)
     long = row_numbers(df.join(long_keys, keys, "left_semi"), keys, series.order, "row_no")
-    long = chunks.apply(long, smooth, behind=max(window - 1, ewma_horizon(center)))
-    # A run of nulls can outlast the borrowed rows, so the mean is repeated over it across chunks.
-    long = long.withColumn("ewma", F.when(F.isnotnull(value), F.col("ewma")))
-    long = chunks.with_nearest(long, "ewma", "prior_ewma").withColumn("ewma", F.coalesce("ewma", "prior_ewma"))
-    return short.unionByName(long)
+    long = materialize(chunks.apply(long, roll, behind=window - 1))
+    return short.unionByName(chunks.with_ewma(long, value, center))

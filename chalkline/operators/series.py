@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A weight this far below the newest value's cannot show in a double-precision mean.
-_NEGLIGIBLE_WEIGHT = 1e-100
+# The weights within one block of an exponentially weighted mean span this factor.
+_BLOCK_WEIGHT_RANGE = 1e-100
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,15 @@ def with_shift(
     return df.withColumns({prefix + name: F.lag(name, lag).over(window) for name in columns})
 
 
-def ewma_horizon(center: float) -> int:
-    """How many rows it takes for a value to stop mattering beside a newer one."""
-    return math.ceil(math.log(_NEGLIGIBLE_WEIGHT) / math.log(_decay(center)))
+def aged(value: Column, rows: Column, center: float) -> Column:
+    """What ``value`` weighs so many rows later. The factor is applied in halves, as it may underflow on its own."""
+    half = F.pow(F.lit(_decay(center)), rows / 2)
+    return value * half * half
+
+
+def vanishing_age(center: float) -> int:
+    """The number of rows after which even the largest double has aged to exactly 0."""
+    return math.ceil(2 * math.log(math.ulp(0.0)) / math.log(_decay(center)))
 
 
 def with_ewma(
@@ -96,10 +102,11 @@ def with_ewma(
 
     Only ratios of weights matter, so every row gets one fixed weight that grows along the series and
     the mean is a quotient of two running sums, in linear time. The weights start afresh with each
-    block of ``ewma_horizon`` rows so that they never overflow, and a block inherits the closing sums
-    of the one before it.
+    block of a few hundred rows so that they never overflow, and the closing sums of every block are
+    carried through all later ones.
     """
-    decay, block_rows = _decay(center), ewma_horizon(center)
+    decay = _decay(center)
+    block_rows = math.ceil(math.log(_BLOCK_WEIGHT_RANGE) / math.log(decay))
     index = F.row_number().over(series.window()) - 1
     placed = df.withColumn("_index", index).withColumns(
         {"_block": F.floor(F.col("_index") / block_rows), "_step": F.col("_index") % block_rows}
@@ -107,20 +114,27 @@ def with_ewma(
     placed = placed.withColumn("_weight", (1 - decay) * F.pow(F.lit(decay), block_rows - 1 - F.col("_step")))
 
     in_block = Series((*series.keys, "_block"), ("_step",)).so_far()
-    sums = {total: F.col("_weight") * term for total, term in _ewma_terms(df, columns).items()}
+    sums = {total: F.col("_weight") * term for total, term in ewma_terms(df, columns).items()}
     summed = placed.withColumns({name: F.sum(term).over(in_block) for name, term in sums.items()})
 
     blocks = Window.partitionBy(*series.keys).orderBy("_block", F.asc_nulls_last("_step"))
     earlier, upto_lag = (blocks.rowsBetween(Window.unboundedPreceding, -back) for back in (1, lag))
-    closes_block = F.col("_step") == block_rows - 1
+    closing = F.when(F.col("_step") == block_rows - 1, F.struct(*sums))
+    summed = summed.withColumn("_closings", F.collect_list(closing).over(earlier))
 
     def with_inherited(total: str) -> Column:
-        closing = F.last(F.when(closes_block, F.coalesce(total, F.lit(0.0))), ignorenulls=True).over(earlier)
-        return F.col(total) + decay**block_rows * F.coalesce(closing, F.lit(0.0))
+        def carry(so_far: Column, block: Column) -> Column:
+            return (so_far + F.coalesce(block[total], F.lit(0.0))) * decay**block_rows
 
-    means = {prefix + name: with_inherited(f"_sum_{name}") / with_inherited(f"_weights_{name}") for name in columns}
+        return F.col(total) + F.aggregate("_closings", F.lit(0.0), carry)
+
+    means = {
+        prefix + name: F.try_divide(with_inherited(f"_sum_{name}"), with_inherited(f"_weights_{name}"))
+        for name in columns
+    }
     repeated = {name: F.last(name, ignorenulls=True).over(upto_lag) for name in means}
-    return summed.withColumns(means).withColumns(repeated).drop("_index", "_block", "_step", "_weight", *sums)
+    helpers = ("_index", "_block", "_step", "_weight", "_closings", *sums)
+    return summed.withColumns(means).withColumns(repeated).drop(*helpers)
 
 
 def condense(
@@ -136,14 +150,14 @@ def condense(
     age = F.col("_age")
     weight = F.nullif(F.when(age >= 0, F.pow(F.lit(_decay(center)), age)), F.lit(0.0))
     carried = {
-        total: F.when(age == 0, F.sum(weight * term).over(whole)) for total, term in _ewma_terms(df, columns).items()
+        total: F.when(age == 0, F.sum(weight * term).over(whole)) for total, term in ewma_terms(df, columns).items()
     }
-    aged = df.withColumn("_age", F.row_number().over(newest_first) - window)
-    return aged.withColumns(carried).where(age <= 0).drop("_age")
+    numbered = df.withColumn("_age", F.row_number().over(newest_first) - window)
+    return numbered.withColumns(carried).where(age <= 0).drop("_age")
 
 
-def _ewma_terms(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """What each row adds to a mean's sum and to its weights: its own share, unless ``condense`` left more."""
+def ewma_terms(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """What each row adds to a mean's sum and to its weights: its own share, unless it stands for earlier rows too."""
     terms = {f"_sum_{name}": F.col(name) for name in columns}
     terms |= {f"_weights_{name}": F.when(F.isnotnull(name), 1.0) for name in columns}
     return {total: F.coalesce(total, term) if total in df.columns else term for total, term in terms.items()}

@@ -20,7 +20,7 @@ _YEARS = re.compile("[0-9]{1,2}")
 def streaks(spreads: pd.Series) -> list[int]:
     """The run of wins (positive) or losses (negative) after each week. A tie ends it; a bye does not."""
     streak, after_each = 0, []
-    for margin in spreads.tolist():
+    for margin in spreads.to_numpy(float, na_value=float("nan")).tolist():
         if margin > 0:
             streak = max(streak, 0) + 1
         elif margin < 0:

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chalkline.operators.callbacks import group_reduce, group_transform
 from chalkline.operators.long_series import ChunkedSeries, smooth_any_length
 from chalkline.operators.series import Series, condense, with_ewma, with_rolling_mean, with_rolling_sum, with_shift
 from chalkline.plans.archive.form import long_series_form
@@ -105,3 +106,20 @@ def test_impossible_settings_are_refused(spark):
         with_ewma(frame(spark, GAPPED), ["x"], SERIES, center=0)
     with pytest.raises(ValueError, match="window"):
         with_rolling_mean(frame(spark, GAPPED), ["x"], SERIES, window=1)
+
+
+@pytest.mark.parametrize("chunk_rows", [50, 1000, 20_000])
+def test_a_huge_value_is_felt_for_as_long_as_pandas_feels_it(spark, chunk_rows):
+    df = frame(spark, [1e300] + [1.0] * 2500, [1.0] * 19_399 + [1e120] + [1.0] * 1000)
+    expected, x = by_key(df)
+    expected["ewma"] = x.transform(lambda s: s.ewm(com=2).mean())
+    assert_same_rows(smooth_any_length(df, SERIES, "x", chunk_rows=chunk_rows).select(*expected.columns), expected)
+
+
+def test_what_a_rule_sees_does_not_depend_on_other_groups(spark):
+    large = 2**53 + 1
+    df = spark.createDataFrame([(0, 1, large), (1, 1, None), (1, 2, 5)], "key int, n int, x bigint")
+    greatest = df.groupBy("key").agg(group_reduce("x", lambda values: values.max(), "bigint").alias("x"))
+    assert column(greatest, "x", "key") == [large, 5]
+    copied = group_transform(df, SERIES, "x", lambda values: values, "copy", "bigint")
+    assert column(copied, "copy", ["key", "n"]) == [large, None, 5]
