@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def spread(points: str = "points", allowed: str = "points_allowed") -> Column:
-    """The margin by which a team won, negative for a loss."""
-    return F.col(points) - F.col(allowed)
+    """The margin by which a team won, negative for a loss. Null for scores so absurd that it is no integer."""
+    return F.when(F.try_subtract(allowed, points).isNotNull(), F.try_subtract(points, allowed))
 
 
 def combined_points(points: str = "points", allowed: str = "points_allowed") -> Column:

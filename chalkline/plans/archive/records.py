@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.games import outcome, outcome_counts, points_share, spread, win_percentage
-from chalkline.functions.logic import explode_applicable
+from chalkline.functions.logic import all_filled, explode_applicable
 from chalkline.operators.reshape import fold_teams, with_mirror
 from chalkline.operators.series import TEAM_HISTORY, TEAM_SEASON, Series
 from chalkline.sources.sinks import write_table
@@ -82,3 +82,13 @@ def history_mirror_audit(spark: SparkSession, source: str, output: str | None =
         *TEAM_WEEK, explode_applicable(problems).alias("problem"), "opponent"
     )
     return write_table(findings, output_folder(spark, output), "history_findings")
+
+
+def implausible_scores(spark: SparkSession, source: str, most_points: int = 70) -> DataFrame:
+    """List archive rows with a score below 0 or above ``most_points``, for someone to check against the record.
+
+    ``spread_lost`` marks scores so far apart that no spread is computed, so that other jobs see no result.
+    """
+    suspect = ~F.col("points").between(0, most_points) | ~F.col("points_allowed").between(0, most_points)
+    rows = read_archive(spark, source, "opponent", *SCORE).where(suspect)
+    return rows.withColumn("spread_lost", all_filled(SCORE) & spread().isNull())
