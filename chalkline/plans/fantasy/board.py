@@ -13,7 +13,7 @@ from chalkline.operators.ranking import row_numbers, sort_keys, top_per_group
 from chalkline.operators.series import Series
 from chalkline.plans import CURRENT_SEASON
 from chalkline.plans.fantasy.rosters import RECONCILED, draftable_players, reconcile_roster
-from chalkline.sources.sinks import write_csv
+from chalkline.sources.sinks import export_csv
 from chalkline.workspace import materialize, materialize_table, output_folder
 
 POSITION = ("league_id", "pos")
@@ -25,17 +25,17 @@ GAPS = {"delta": 1, "delta10": 10}
 BOARD = (*RECONCILED, "place", *GAPS, "below_best")
 
 
-def with_places(players: DataFrame) -> DataFrame:
+def with_places(players: DataFrame, by: tuple[str, ...] = POSITION) -> DataFrame:
     """The scored ``players``, numbered from the best within each league and position."""
-    placed = row_numbers(players.where(F.isnotnull(POINTS)), POSITION, BOARD_ORDER, "place", descending=[POINTS])
+    placed = row_numbers(players.where(F.isnotnull(POINTS)), by, BOARD_ORDER, "place", descending=[POINTS])
     return placed.withColumn("place", F.col("place").cast("int"))
 
 
-def build_board(players: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def build_board(players: DataFrame, chunk_rows: int = CHUNK_ROWS, by: tuple[str, ...] = POSITION) -> DataFrame:
     """Add ``place``, the ``GAPS`` and the distance ``below_best``. They are null for players without points."""
-    scored = with_group_stats(players.where(F.isnotnull(POINTS)), POSITION, best=F.max(POINTS))
-    placed = with_places(scored.withColumn("below_best", F.col("best") - F.col(POINTS)).drop("best"))
-    gapped = ChunkedSeries(POSITION, "place", chunk_rows).apply(placed, _with_gaps, ahead=max(GAPS.values()))
+    scored = with_group_stats(players.where(F.isnotnull(POINTS)), by, best=F.max(POINTS))
+    placed = with_places(scored.withColumn("below_best", F.col("best") - F.col(POINTS)).drop("best"), by)
+    gapped = ChunkedSeries(by, "place", chunk_rows).apply(placed, _with_gaps, ahead=max(GAPS.values()))
     return gapped.unionByName(players.where(F.isnull(POINTS)), allowMissingColumns=True)
 
 
@@ -56,56 +56,61 @@ def with_backups(placed: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     return board.with_nearest(marked, "starter", "backup", ahead=True).drop("starter")
 
 
+def cheat_sheet(board: DataFrame, top: int, by: tuple[str, ...] = POSITION) -> DataFrame:
+    """The first ``top`` places of a board, each with a tab-separated ``line`` for printing."""
+    line = F.concat_ws(
+        "\t",
+        *[integer_text(F.col(name)) for name in (POINTS, *GAPS)],
+        padded(F.col("team"), 20),
+        *[integer_text(F.col(name)) for name in ("bye_week", "list_rank")],
+        "player",
+    )
+    return board.where(F.col("place") <= top).select(*by, "place", "player", "team", POINTS, line.alias("line"))
+
+
 def draft_board(
     spark: SparkSession, source: str, output: str | None = None, scheme: str = "standard", season: int = CURRENT_SEASON
 ) -> DataFrame:
     """The whole fantasy job: score last season, move players to their new teams and rank each position.
 
-    The CSV export holds the returned columns, then the stats, tier points and roster details.
+    ``scheme`` is ``standard``, ``remainder`` or a rule set in ``scoring_rules``. The CSV export holds the
+    returned columns, then the stats, tier points and roster details.
     """
     players = materialize_table(draftable_players(spark, source, scheme, season))
     board = materialize(build_board(players.select(*RECONCILED)).select(*BOARD))
     row = ["stat_id", "roster_id"]
     export = lookup(board, players.select(*row, *players.drop(*RECONCILED).columns), row)
     best_first = export.orderBy(*sort_keys([*POSITION, *BOARD_ORDER], descending=[POINTS]))
-    write_csv(best_first, output_folder(spark, output), "draft_board")
+    export_csv(best_first, output_folder(spark, output), "draft_board")
     return board
 
 
-def position_leaders(spark: SparkSession, source: str, top: int = 15) -> DataFrame:
+def position_leaders(spark: SparkSession, source: str, top: int = 15, scheme: str = "standard") -> DataFrame:
     """Each league's best players per position, as tab-separated lines for a printed cheat sheet."""
-    scored = reconcile_roster(spark, source).where(F.isnotnull(POINTS))
+    scored = reconcile_roster(spark, source, scheme).where(F.isnotnull(POINTS))
     within_reach = top_per_group(scored, POSITION, BOARD_ORDER, top + max(GAPS.values()), descending=[POINTS])
-    leaders = _with_gaps(within_reach, Series(POSITION, ("place",))).where(F.col("place") <= top)
-    line = F.concat_ws(
-        "\t",
-        *[integer_text(F.col(name)) for name in (POINTS, *GAPS)],
-        padded(F.col("team"), 20),
-        *[integer_text(F.col(name)) for name in ("bye_week", "list_rank")],
-        "player",
-    )
-    return leaders.select(*POSITION, "place", "player", "team", POINTS, line.alias("line"))
+    return cheat_sheet(_with_gaps(within_reach, Series(POSITION, ("place",))), top)
 
 
-def position_dropoff(spark: SparkSession, source: str, top: int = 20) -> DataFrame:
+def position_dropoff(spark: SparkSession, source: str, top: int = 20, scheme: str = "standard") -> DataFrame:
     """How far each position's leading players lie below its best, which shows where waiting in a draft costs most."""
-    scored = reconcile_roster(spark, source).where(F.isnotnull(POINTS))
+    scored = reconcile_roster(spark, source, scheme).where(F.isnotnull(POINTS))
     leaders = top_per_group(scored, POSITION, BOARD_ORDER, top, descending=[POINTS])
     label = F.when(F.col("pos") == DEFENSE, F.col("team")).otherwise(F.col("player"))
     below_best = F.max(POINTS).over(Window.partitionBy(*POSITION)) - F.col(POINTS)
     return leaders.select(*POSITION, "place", label.alias("label"), POINTS, below_best.alias("below_best"))
 
 
-def top_listed_players(spark: SparkSession, source: str, top: int = 5) -> DataFrame:
+def top_listed_players(spark: SparkSession, source: str, top: int = 5, scheme: str = "standard") -> DataFrame:
     """Each league's best-voted draftable players with their points, to compare reputation with output."""
-    scored = reconcile_roster(spark, source).where(F.isnotnull(POINTS))
+    scored = reconcile_roster(spark, source, scheme).where(F.isnotnull(POINTS))
     best = top_per_group(scored, ["league_id"], ["list_rank", "stat_id", "roster_id"], top)
     return best.select("league_id", "place", "stat_id", "player", "pos", "team", POINTS, "list_rank")
 
 
-def bye_safe_backups(spark: SparkSession, source: str) -> DataFrame:
+def bye_safe_backups(spark: SparkSession, source: str, scheme: str = "standard") -> DataFrame:
     """For each player on the board, the next best at the position who is available in that player's bye week."""
-    players = reconcile_roster(spark, source).where(F.isnotnull(POINTS))
+    players = reconcile_roster(spark, source, scheme).where(F.isnotnull(POINTS))
     players = materialize(players.select(*POSITION, *BOARD_ORDER, "player", "bye_week"))
     backup = F.col("backup")
     return with_backups(with_places(players)).select(

@@ -14,6 +14,7 @@ from chalkline.plans import CURRENT_SEASON
 from chalkline.plans.fantasy.scores import OPPONENT_TOTAL, TEAM_TOTAL, is_eligible_player, is_team_total, scored_lines
 from chalkline.plans.season.schedule import bye_weeks
 from chalkline.sources.tables import TEAM, read_table
+from chalkline.workspace import materialize_table
 
 NAME = ("league_id", "player")
 DEFENSE_NAME = "Defense"
@@ -35,30 +36,26 @@ RECONCILED = (
 _SKETCH_BITS = 14
 
 
-def draftable_players(
-    spark: SparkSession, source: str, scheme: str = "standard", season: int = CURRENT_SEASON
-) -> DataFrame:
-    """The ``RECONCILED`` columns together with last season's stats and this season's roster details.
+def onto_rosters(lines: DataFrame, source: str, season: int) -> DataFrame:
+    """Last season's stat ``lines`` with this season's team, position, roster details, list rank and bye week.
 
     Namesakes within a league give a row for every pairing, since nothing tells which is right.
-    Newcomers stay without points. Players who left the league or the draftable positions drop out.
+    Newcomers stay without stats. Players who left the league or the draftable positions drop out.
     """
-    scored = (
-        scored_lines(spark, source, scheme, season - 1)
-        .withColumn("player", _draft_name())
-        .withColumnsRenamed({"team": "prior_team", "pos": "prior_pos"})
-    )
+    spark = lines.sparkSession
+    named = lines.withColumn("player", _draft_name()).withColumnsRenamed({"team": "prior_team", "pos": "prior_pos"})
+    scored = materialize_table(named)
     is_defense = F.col("player") == DEFENSE_NAME
     current = {
         "team": F.when(is_defense, F.col("prior_team")).otherwise(F.col("team")),
         "pos": fantasy_position(F.coalesce("pos", "prior_pos")),
     }
     # Spark cannot split a hot name in a full outer join, but it can in each of that join's three parts.
-    rosters, name = read_table(spark, source, "rosters"), list(NAME)
-    newcomers = rosters.join(_scored_names(spark, source).select(*name).distinct(), name, "left_anti")
-    defenses = scored.where(is_defense).join(rosters.select(*name).distinct(), name, "left_anti")
+    rosters = read_table(spark, source, "rosters")
+    newcomers = lookup(rosters, scored.select(*NAME).distinct(), NAME, "left_anti")
+    defenses = lookup(scored.where(is_defense), rosters.where(is_defense).select(*NAME).distinct(), NAME, "left_anti")
     players = (
-        scored.join(rosters, name)
+        scored.join(rosters, list(NAME))
         .unionByName(newcomers, allowMissingColumns=True)
         .unionByName(defenses, allowMissingColumns=True)
         .withColumns(current)
@@ -71,6 +68,13 @@ def draftable_players(
     return lookup(lookup(players, best_ranks, [*NAME, "team"]), first_byes, TEAM)
 
 
+def draftable_players(
+    spark: SparkSession, source: str, scheme: str = "standard", season: int = CURRENT_SEASON
+) -> DataFrame:
+    """The ``RECONCILED`` columns together with last season's stats and this season's roster details."""
+    return onto_rosters(scored_lines(spark, source, scheme, season - 1), source, season)
+
+
 def reconcile_roster(
     spark: SparkSession, source: str, scheme: str = "standard", season: int = CURRENT_SEASON
 ) -> DataFrame:

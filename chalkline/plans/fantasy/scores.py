@@ -46,11 +46,51 @@ def team_recoveries(stats: DataFrame) -> DataFrame:
     return stats.groupBy(*TEAM).agg(F.sum(_RECOVERIES).alias("recovered"))
 
 
-def defense_lines(stats: DataFrame) -> DataFrame:
-    """The team totals. They mostly lack fumble-recovery touchdowns, which are then taken from the players."""
-    totals = lookup(stats.where(is_team_total()), team_recoveries(stats), TEAM)
-    filled = {"pos": F.lit(DEFENSE), _RECOVERIES: F.coalesce(_RECOVERIES, "recovered")}
-    return totals.withColumns(filled).drop("recovered")
+def draftable_lines(stats: DataFrame) -> DataFrame:
+    """The lines of players at draftable positions, and the team totals as defenses.
+
+    The totals mostly lack fumble-recovery touchdowns, which are then taken from the players.
+    """
+    lines = lookup(stats.where(is_team_total() | is_eligible_player()), team_recoveries(stats), TEAM)
+    as_defense = {
+        "pos": F.when(is_team_total(), DEFENSE).otherwise(F.col("pos")),
+        _RECOVERIES: F.coalesce(_RECOVERIES, F.when(is_team_total(), F.col("recovered"))),
+    }
+    return lines.withColumns(as_defense).drop("recovered")
+
+
+def read_rules(spark: SparkSession, source: str, rule_sets: Sequence[str] = ()) -> DataFrame:
+    """The ``scoring_rules`` of the named sets, or all of them. A name without rules is refused."""
+    rules = read_table(spark, source, "scoring_rules")
+    if not rule_sets:
+        return rules
+    rules = rules.where(F.col("rule_set").isin(*rule_sets))
+    found = {name for (name,) in rules.select("rule_set").distinct().collect()}
+    if unknown := [name for name in rule_sets if name not in found]:
+        raise ValueError(f"Unknown rule set: {', '.join(unknown)}. It is not in the scoring_rules of {source}.")
+    return rules
+
+
+def with_house_points(lines: DataFrame, rules: DataFrame, pos: str = "pos") -> DataFrame:
+    """Each of ``lines`` once per ``rule_set``, with the ``fantasy_points`` that its stats earn at position ``pos``.
+
+    The rules, which do not grow with the leagues, are packed into one value, so a line is scored in
+    place, without a join, a row per stat or a shuffle to add those up.
+    """
+    slot = F.array_position(F.lit(list(PLAYER_STATS)), F.col("stat")).cast("int")
+    counts = (slot > 0) & (F.col("per_units") >= 1)
+    rule = F.when(counts, F.struct(slot.alias("slot"), "per_units", "points", "applies_to"))
+    schemes = rules.groupBy("rule_set").agg(F.sort_array(F.collect_list(rule)).alias("_rules"))
+    all_schemes = schemes.agg(F.collect_list(F.struct("rule_set", "_rules"))).scalar()
+
+    def add_rule(total: Column, rule: Column) -> Column:
+        units = truncate(F.get("_stats", rule.slot - 1) / rule.per_units)
+        applies = rule.applies_to.isin(scoring_side(F.col(pos)), "all")
+        return total + F.coalesce(F.when(applies, rule.points * units), F.lit(0.0))
+
+    packed = lines.withColumns({"_stats": F.array(*PLAYER_STATS), "_schemes": all_schemes})
+    points = F.aggregate("_rules", F.lit(0.0), add_rule).alias("fantasy_points")
+    return packed.select("*", F.inline("_schemes")).select("rule_set", *lines.columns, points)
 
 
 def scored_lines(
@@ -58,20 +98,22 @@ def scored_lines(
 ) -> DataFrame:
     """All draftable stat lines with ``tier_points`` and ``fantasy_points``.
 
-    ``scheme`` is a name in ``SCHEMES`` or a list of rules. Only the defenses, one line per team, are
-    joined to anything; the players are scored where they are read.
+    ``scheme`` is a name in ``SCHEMES``, a rule set in ``scoring_rules`` or a list of rules.
     """
+    tiers = defense_tier_points(spark, source, season).drop("games")
+    lines = lookup(draftable_lines(read_table(spark, source, "player_stats")), tiers, TEAM)
+    lines = lines.withColumn("tier_points", F.coalesce(F.when(is_team_total(), F.col("tier_points")), F.lit(0)))
+    if isinstance(scheme, str) and scheme not in SCHEMES:
+        return with_house_points(lines, read_rules(spark, source, [scheme])).drop("rule_set")
     rules = SCHEMES[scheme] if isinstance(scheme, str) else scheme
-    stats = read_table(spark, source, "player_stats")
-    defenses = lookup(defense_lines(stats), defense_tier_points(spark, source, season).drop("games"), TEAM)
-    lines = stats.where(is_eligible_player()).unionByName(defenses, allowMissingColumns=True).fillna({"tier_points": 0})
     return lines.withColumn("fantasy_points", weighted_score(rules, F.col("pos")))
 
 
 def defense_touchdowns(spark: SparkSession, source: str) -> DataFrame:
     """Every kind of touchdown on each team's total line, with the players' fumble recoveries rolled up."""
     touchdowns = [name for name in PLAYER_STATS if name.endswith("_td")]
-    return defense_lines(read_table(spark, source, "player_stats")).select("stat_id", *TEAM, *touchdowns)
+    lines = draftable_lines(read_table(spark, source, "player_stats"))
+    return lines.where(is_team_total()).select("stat_id", *TEAM, *touchdowns)
 
 
 def recovery_touchdown_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -107,29 +149,8 @@ def top_scorers(spark: SparkSession, source: str, top: int = 10, scheme: str = "
     return best.select("league_id", "pos", "place", "stat_id", "player", "team", "fantasy_points")
 
 
-def house_rule_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score every draftable line under each home-made scheme in the ``scoring_rules`` table.
-
-    A scheme's rules for players and for defenses are packed into one array each, so a line meets a
-    scheme once and is scored in place, without a row per stat or a shuffle to add those up.
-    """
-    stats = read_table(spark, source, "player_stats")
-    lines = stats.where(is_eligible_player()).unionByName(defense_lines(stats))
-
-    slot = F.array_position(F.lit(list(PLAYER_STATS)), F.col("stat")).cast("int")
-    counts = (slot > 0) & (F.col("per_units") >= 1) & F.col("applies_to").isin(F.col("side"), "all")
-    schemes = (
-        read_table(spark, source, "scoring_rules")
-        .withColumn("side", F.explode(F.lit(["player", "defense"])))
-        .groupBy("rule_set", "side")
-        .agg(F.collect_list(F.when(counts, F.struct(slot.alias("slot"), "per_units", "points"))).alias("rules"))
-        .withColumn("rules", F.sort_array("rules"))
-    )
-
-    def add_rule(total: Column, rule: Column) -> Column:
-        return total + F.coalesce(rule.points * truncate(F.get("stats", rule.slot - 1) / rule.per_units), F.lit(0.0))
-
-    identity = ("stat_id", "league_id", "player", "pos")
-    packed = lines.select(*identity, scoring_side(F.col("pos")).alias("side"), F.array(*PLAYER_STATS).alias("stats"))
-    points = F.aggregate("rules", F.lit(0.0), add_rule)
-    return packed.join(schemes, "side").select("rule_set", *identity, points.alias("fantasy_points"))
+def house_rule_scores(spark: SparkSession, source: str, rule_sets: Sequence[str] = ()) -> DataFrame:
+    """Score every draftable line under the named home-made schemes, by default all in ``scoring_rules``."""
+    lines = draftable_lines(read_table(spark, source, "player_stats"))
+    scored = with_house_points(lines, read_rules(spark, source, rule_sets))
+    return scored.select("rule_set", "stat_id", "league_id", "player", "pos", "fantasy_points")

@@ -1,10 +1,15 @@
 """Scoring worked by hand, and the draft board's export and chunking."""
 
+from itertools import groupby, product
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from chalkline.functions.scoring import SCHEMES, tier_score, weighted_score
-from chalkline.plans.fantasy.board import BOARD, build_board, draft_board, with_backups
+from chalkline.plans.fantasy.board import BOARD, build_board, draft_board, position_leaders, with_backups
+from chalkline.plans.fantasy.draft import mock_draft
+from chalkline.plans.fantasy.house_boards import house_rule_draft_board
 from chalkline.sources.schemas import PLAYER_STATS
 from tests.support import assert_same_rows, column, run_spec
 
@@ -59,3 +64,52 @@ def test_export_is_ordered_complete_and_replaced(spark, sample, dirty, tmp_path)
     assert_same_rows(export[list(BOARD)], run_spec(dirty, "draft_board"))
     ordered = export.sort_values(["league_id", "pos", "fantasy_points"], ascending=[True, True, False])
     assert ordered.index.is_monotonic_increasing
+
+
+def test_each_rule_set_gets_its_export_and_cheat_sheet_and_a_rerun_replaces_them(spark, sample, tmp_path):
+    boards = run_spec(sample, "house_rule_draft_board").to_pandas()
+    first, name = sorted(set(boards.rule_set))[:2]
+    for rule_sets in ([first, name], [name]):
+        house_rule_draft_board(spark, sample, str(tmp_path), rule_sets)
+    expected = boards[boards.rule_set == name].drop(columns="rule_set")
+    export = pd.concat(pd.read_csv(part) for part in sorted(tmp_path.glob("house_draft_boards/*/*.csv")))
+    assert_same_rows(export, expected)
+    assert export.dropna(subset="place").set_index(["league_id", "pos", "place"]).index.is_monotonic_increasing
+    sheets = pd.read_parquet(tmp_path / "house_cheat_sheets" / f"rule_set={name}")
+    assert_same_rows(position_leaders(spark, sample, scheme=name), sheets)
+
+
+def test_an_unknown_scheme_is_refused_by_name(spark, sample):
+    with pytest.raises(ValueError, match="no_such_set"):
+        house_rule_draft_board(spark, sample, rule_sets=["no_such_set"])
+    with pytest.raises(ValueError, match="no_such_set"):
+        draft_board(spark, sample, scheme="no_such_set")
+
+
+def plain_draft(board, managers):
+    """One league's draft, searching the whole board at every turn."""
+    slots = {manager: ["QB", "RB", "RB", "WR", "WR", "TE", "K", "DEFENSE", "FLEX"] for manager in managers}
+    starters = {manager: [] for manager in managers}
+    for round_no, manager in product(range(1, 16), managers):
+        for row in board:
+            pos, bye = row["pos"], row["bye_week"]
+            fitting = [slot for slot in slots[manager] if slot == pos or slot == "FLEX" and pos in ("RB", "WR")]
+            if round_no > 9:
+                fitting = ["BENCH"] if bye is None or (pos, bye) not in starters[manager] else []
+            elif fitting:
+                slots[manager].remove(fitting[0])
+                starters[manager].append((pos, bye))
+            if fitting:
+                board = [other for other in board if (other["player"], other["team"]) != (row["player"], row["team"])]
+                yield row["league_id"], round_no, manager, fitting[0], row["stat_id"], row["roster_id"]
+                break
+
+
+@pytest.mark.parametrize("tables, managers", [("sample", 10), ("dirty", 1), ("dirty", 3), ("empty", 10)])
+def test_the_mock_draft_equals_a_search_of_the_whole_board(spark, request, tables, managers):
+    source = request.getfixturevalue(tables)
+    scored = [row for row in run_spec(source, "draft_board").to_pylist() if row["place"]]
+    scored.sort(key=lambda row: (row["league_id"], -row["fantasy_points"], row["stat_id"], row["roster_id"]))
+    leagues = groupby(scored, lambda row: row["league_id"])
+    expected = [pick for _, board in leagues for pick in plain_draft(list(board), range(1, managers + 1))]
+    assert sorted(row[:6] for row in mock_draft(spark, source, managers).collect()) == expected

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from chalkline.cli import jobs
 from chalkline.operators.keyed import with_group_stats
+from chalkline.plans.fantasy.scores import scored_lines
 from chalkline.workspace import materialize_table
-from tests.support import final_plan, settings
+from tests.support import final_plan, read_rows, settings, write_rows
 
 JOBS = jobs()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+}
 
 
 @pytest.mark.parametrize(
@@ -44,11 +49,7 @@ def test_a_season_filter_reaches_the_scan(spark, sample):
 
 def test_a_hot_key_is_split_when_group_figures_are_joined_back(spark):
     rows = spark.range(0, 60_000, numPartitions=12).withColumn("league_id", F.greatest(F.col("id") % 90, F.lit(60)))
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    with settings(spark, NO_BROADCASTS | small_partitions):
+    with settings(spark, NO_BROADCASTS | SMALL_PARTITIONS):
         assert "skew=true" in final_plan(with_group_stats(rows, ["league_id"], best=F.max("id")))
 
 
@@ -59,3 +60,17 @@ def test_a_table_from_a_loop_of_joins_is_broadcast_by_its_true_size(spark, limit
         table = materialize_table(table.join(table, "id"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit, "spark.sql.adaptive.enabled": "false"}):
         assert join in final_plan(spark.range(200_000).join(table, "id"))
+
+
+def test_a_hot_name_is_split_when_rosters_are_reconciled_and_stats_are_scanned_twice(spark, sample, tmp_path):
+    for table in ("player_stats", "team_games", "top_lists", "season_schedule"):
+        write_rows(tmp_path / f"{table}.parquet", table, read_rows(sample, table))
+    rosters = read_rows(sample, "rosters")
+    namesake = {**rosters[0], "player": "A Made-Up Namesake", "pos": "QB", "team": "Ants"}
+    rosters += [{**namesake, "roster_id": -number} for number in range(1, 60_000)]
+    for part in range(6):
+        write_rows(tmp_path / "rosters.parquet" / f"{part}.parquet", "rosters", rosters[part::6])
+    with settings(spark, NO_BROADCASTS | SMALL_PARTITIONS | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(JOBS["reconcile_roster"](spark, str(tmp_path)))
+        assert re.search(r"SortMergeJoin\(skew=true\).*LeftAnti", plan)
+        assert (plan + final_plan(scored_lines(spark, sample))).count("player_stats.parquet") == 2
