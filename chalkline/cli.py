@@ -11,10 +11,10 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from chalkline.plans.archive import custom_rules, form, records
 from chalkline.plans.exploration import report
-from chalkline.plans.fantasy import board, rosters, scores
-from chalkline.plans.forecast import features, predictions
-from chalkline.plans.pools import standings
-from chalkline.plans.season import results, schedule
+from chalkline.plans.fantasy import board, draft, house_boards, rosters, scores
+from chalkline.plans.forecast import features, from_files, predictions
+from chalkline.plans.pools import forms, model_entry, standings
+from chalkline.plans.season import results, schedule, templates
 from chalkline.plans.study import backtest, betting_line, comparison, holdout
 from chalkline.plans.study import features as study_features
 from chalkline.plans.uploads import league_files, loading
@@ -24,14 +24,21 @@ from chalkline.streaming.base import LiveTable
 from chalkline.streaming.forecast import LiveFeatures, LiveForecast
 from chalkline.streaming.picks import LivePickStatus
 from chalkline.streaming.standings import LivePoolStandings, LiveTeamStandings
+from chalkline.workspace import scratch
 
 JOB_MODULES = (
     predictions,
+    from_files,
     features,
     results,
     schedule,
+    templates,
     standings,
+    forms,
+    model_entry,
     board,
+    house_boards,
+    draft,
     rosters,
     scores,
     comparison,
@@ -94,18 +101,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     name, target = options.pop("name"), options.pop("target")
     arguments = {key: options.pop(key) for key in inspect.signature(target).parameters if key in options}
-    result = target(build_session(), **arguments)
-    if isinstance(result, LiveTable):
-        result.start(**options).awaitTermination()
-        result = result.read()
-    elif options.get("output"):
-        result = write_table(result, options["output"], name)
-    if result is not None:
-        result.show(truncate=40)
+    spark = build_session()
+    with scratch(spark):
+        result = target(spark, **arguments)
+        if isinstance(result, LiveTable):
+            result.start(**options).awaitTermination()
+            result = result.read()
+        elif options.get("output"):
+            result = write_table(result, options["output"], name)
+        if result is not None:
+            result.show(truncate=40)
 
 
 def _add_parameters(command: argparse.ArgumentParser, target: Callable[..., Any]) -> None:
-    """Add an option for each parameter that can be written as text."""
+    """Add an option for each parameter that can be written as text. A job that publishes must be told where."""
     hints = get_type_hints(target.__init__ if inspect.isclass(target) else target)
     for name, parameter in inspect.signature(target).parameters.items():
         hint = hints[name]
@@ -117,7 +126,7 @@ def _add_parameters(command: argparse.ArgumentParser, target: Callable[..., Any]
             kind = {"type": _CONVERTERS[get_args(hint)[0]], "nargs": "+"}
         else:
             continue
-        required = parameter.default is parameter.empty
+        required = parameter.default is parameter.empty or name == "output"
         usual = f"default: {parameter.default}" if not required and parameter.default else None
         command.add_argument(
             f"--{name.replace('_', '-')}", required=required, default=argparse.SUPPRESS, help=usual, **kind

@@ -77,13 +77,16 @@ def with_mirror(team_weeks: DataFrame, columns: Sequence[str], period: Sequence[
     return games.withColumn("mirror", other.otherwise(own))
 
 
-def missing_weeks(team_weeks: DataFrame, scope: Sequence[str] = ("league_id",)) -> DataFrame:
+def missing_weeks(
+    team_weeks: DataFrame, scope: Sequence[str] = ("league_id",), calendar: DataFrame | None = None
+) -> DataFrame:
     """The weeks in which a team has no row though another in its ``scope`` has, numbered by ``bye_no``.
 
     The weeks are compared as sets, which the calendar keeps small, so no team-by-week grid is built.
+    Where ``team_weeks`` holds only some teams, ``calendar`` lists the weeks of each scope.
     """
     own = team_weeks.groupBy(*scope, "team").agg(F.collect_set("week").alias("own_weeks"))
-    every = team_weeks.groupBy(*scope).agg(F.collect_set("week").alias("all_weeks"))
+    every = (calendar or team_weeks).groupBy(*scope).agg(F.collect_set("week").alias("all_weeks"))
     missing = F.sort_array(F.array_except("all_weeks", "own_weeks"))
     return (
         lookup(own, every, scope)
@@ -92,7 +95,9 @@ def missing_weeks(team_weeks: DataFrame, scope: Sequence[str] = ("league_id",))
     )
 
 
-def fill_byes(team_weeks: DataFrame, scope: Sequence[str] = ("league_id",)) -> DataFrame:
+def fill_byes(
+    team_weeks: DataFrame, scope: Sequence[str] = ("league_id",), calendar: DataFrame | None = None
+) -> DataFrame:
     """Add a row for each of a team's missing weeks: at home, with no opponent and no stats."""
-    byes = missing_weeks(team_weeks, scope).drop("bye_no").withColumn("at_home", F.lit(True))
+    byes = missing_weeks(team_weeks, scope, calendar).drop("bye_no").withColumn("at_home", F.lit(True))
     return team_weeks.unionByName(byes, allowMissingColumns=True)

@@ -38,12 +38,17 @@ def read_history(spark: SparkSession, source: str, season: int = CURRENT_SEASON)
 
 
 def season_weeks(lines: DataFrame, season: int = CURRENT_SEASON) -> DataFrame:
-    """The current lines with one row per team and week, byes included.
+    """The current lines with one row per team and week, byes included."""
+    return weeks_of_sides(line_sides(lines), season)
+
+
+def weeks_of_sides(sides: DataFrame, season: int, calendar: DataFrame | None = None) -> DataFrame:
+    """One row per team in ``sides`` and week of its league; see ``fill_byes`` for ``calendar``.
 
     Where a team is booked twice in a week, the game listed last counts, and there the home side.
     """
-    sides = latest(line_sides(lines), ["league_id", "team", "week"], ["game_id", "at_home"])
-    return fill_byes(sides.drop("game_id")).withColumn("season", F.lit(season))
+    weeks = latest(sides, ["league_id", "team", "week"], ["game_id", "at_home"]).drop("game_id")
+    return fill_byes(weeks, calendar=calendar).withColumn("season", F.lit(season))
 
 
 def build_panel(history: DataFrame, running: DataFrame | None = None) -> DataFrame:
@@ -73,9 +78,9 @@ def opening_form(past: DataFrame) -> DataFrame:
     return condense(past, SMOOTHED)
 
 
-def season_matchups(opening: DataFrame, lines: DataFrame, season: int) -> DataFrame:
+def season_matchups(opening: DataFrame, weeks: DataFrame, season: int) -> DataFrame:
     """The running season's rows of ``build_matchups``, from the ``opening_form`` instead of the whole archive."""
-    running = season_weeks(lines, season).withColumn("spread", spread())
+    running = weeks.withColumn("spread", spread())
     return build_matchups(opening.unionByName(running, allowMissingColumns=True)).where(F.col("season") == season)
 
 

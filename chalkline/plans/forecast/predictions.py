@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.games import is_win
 from chalkline.functions.text import date_label
-from chalkline.models import Inputs, LinearModel, Model, classifiers, regressors
+from chalkline.models import LinearModel, Model
 from chalkline.operators.keyed import latest
 from chalkline.operators.ranking import ranks, sort_keys
 from chalkline.operators.reshape import fold_teams
@@ -19,7 +19,6 @@ from chalkline.plans import CURRENT_SEASON, RUN_DATE
 from chalkline.plans.forecast.features import (
     BOTH_SIDES_FORM,
     GAME,
-    MODEL_FORM,
     build_matchups,
     build_panel,
     is_usable,
@@ -30,6 +29,17 @@ from chalkline.plans.forecast.features import (
     season_matchups,
     season_weeks,
 )
+from chalkline.plans.forecast.recipes import (
+    DEFAULT_POINTS_INPUTS,
+    DEFAULT_POINTS_MODEL,
+    DEFAULT_WIN_INPUTS,
+    DEFAULT_WIN_MODEL,
+    POINTS,
+    WINS,
+    Recipe,
+    points_recipe,
+    win_recipe,
+)
 from chalkline.plans.season.results import current_lines, read_current_lines
 from chalkline.sources.sinks import read_snapshots, write_snapshot
 from chalkline.sources.tables import LEAGUE_WEEK, read_table
@@ -37,9 +47,6 @@ from chalkline.workspace import concurrently, materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
-WIN_INPUTS = Inputs("win", BOTH_SIDES_FORM, identities=["home_team"])
-POINTS_INPUTS = Inputs("points", ("at_home", *MODEL_FORM, *[f"o_{name}" for name in MODEL_FORM]), identities=["team"])
-
 FIXTURE = (*GAME, "away_team")
 PREDICTED_SCORE = ("predicted_points", "predicted_points_allowed")
 
@@ -47,33 +54,32 @@ PREDICTED_SCORE = ("predicted_points", "predicted_points_allowed")
 SNAPSHOT_RUNS = tuple(RUN_DATE - timedelta(weeks=back) for back in (2, 1, 0, 1))
 
 
-def fit_win_model(matchups: DataFrame) -> Model:
-    """Boosted trees for a home win, from all usable games with a result."""
-    played = matchups.where(is_usable() & F.isnotnull("spread"))
-    return classifiers(WIN_INPUTS)["gbc"].fit(played.withColumn("win", is_win(F.col("spread"))))
+def fit_win_model(matchups: DataFrame, recipe: Recipe = WINS) -> Model:
+    """A classifier for a home win, by default boosted trees, from all usable games with a result."""
+    return recipe.fit(matchups.withColumn("win", is_win(F.col("spread"))))
 
 
-def fit_points_model(matchups: DataFrame) -> Model:
-    """Ridge regression for a side's points, from both sides of all usable games."""
-    sides = perspectives(matchups.where(is_usable()))
-    return regressors(POINTS_INPUTS)["ridge"].fit(sides.where(F.isnotnull("points")))
+def fit_points_model(matchups: DataFrame, recipe: Recipe = POINTS) -> Model:
+    """A regression for a side's points, by default ridge, from all usable sides that have points."""
+    return recipe.fit(perspectives(matchups))
 
 
 def upcoming_games(matchups: DataFrame, season: int) -> DataFrame:
-    """The usable games of ``season`` that have no result yet."""
-    return matchups.where((F.col("season") == season) & F.isnull("spread") & is_usable())
+    """The games of ``season`` that have no result yet."""
+    return matchups.where((F.col("season") == season) & F.isnull("spread") & F.isnotnull("away_team"))
 
 
-def predict_wins(model: Model, games: DataFrame) -> DataFrame:
-    """The home side's ``win_probability`` in each of ``games``."""
-    return model.predict(games, "win_probability").select(*FIXTURE, "win_probability")
+def predict_wins(model: Model, games: DataFrame, recipe: Recipe = WINS) -> DataFrame:
+    """The home side's ``win_probability`` in each of the usable ``games``."""
+    return recipe.predict(model, games, "win_probability").select(*FIXTURE, "win_probability")
 
 
-def predict_points(model: Model, games: DataFrame) -> DataFrame:
-    """The ``PREDICTED_SCORE`` of those ``games`` for which neither side's points have been entered."""
-    sides = model.predict(perspectives(games.where(F.isnull("points") & F.isnull("points_allowed"))), "expected")
+def predict_points(model: Model, games: DataFrame, recipe: Recipe = POINTS) -> DataFrame:
+    """The ``PREDICTED_SCORE`` of the ``games`` whose sides are both usable and both without points."""
+    unplayed = games.where(F.isnull("points") & F.isnull("points_allowed"))
+    sides = recipe.predict(model, perspectives(unplayed), "expected")
     paired = fold_teams(sides.select(*LEAGUE_WEEK, "team", "opponent", "at_home", "expected"))
-    return paired.withColumnsRenamed(dict(zip(("h_expected", "a_expected"), PREDICTED_SCORE)))
+    return paired.withColumnsRenamed(dict(zip(("h_expected", "a_expected"), PREDICTED_SCORE))).dropna()
 
 
 def with_confidence(forecast: DataFrame) -> DataFrame:
@@ -81,9 +87,11 @@ def with_confidence(forecast: DataFrame) -> DataFrame:
     return ranks(forecast, LEAGUE_WEEK, ["win_probability"], "confidence", ties="mean")
 
 
-def predict_games(win_model: Model, points_model: Model, games: DataFrame) -> DataFrame:
+def predict_games(
+    win_model: Model, points_model: Model, games: DataFrame, wins: Recipe = WINS, points: Recipe = POINTS
+) -> DataFrame:
     """Winner, confidence rank and score of the ``games`` that both models can forecast."""
-    both = predict_wins(win_model, games).join(predict_points(points_model, games), list(FIXTURE))
+    both = predict_wins(win_model, games, wins).join(predict_points(points_model, games, points), list(FIXTURE))
     return with_confidence(materialize(both)).select(*FIXTURE, "win_probability", "confidence", *PREDICTED_SCORE)
 
 
@@ -94,31 +102,67 @@ def forecast_wins(spark: SparkSession, source: str, season: int = CURRENT_SEASON
     return with_confidence(_warn_if_empty(materialize(forecast)))
 
 
-def forecast_points(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Both sides' expected points in each upcoming game."""
-    matchups = _usable(matchup_features(spark, source, season))
+def forecast_points(
+    spark: SparkSession, source: str, season: int = CURRENT_SEASON, results: str | None = None
+) -> DataFrame:
+    """Both sides' expected points in each upcoming game. ``results`` may name another source of the entries."""
+    running = season_weeks(read_current_lines(spark, results or source), season)
+    matchups = _usable(build_matchups(build_panel(read_history(spark, source, season), running)))
     return _warn_if_empty(materialize(predict_points(fit_points_model(matchups), upcoming_games(matchups, season))))
 
 
 def weekly_forecast(
-    spark: SparkSession, source: str, output: str | None = None, run_date: date = RUN_DATE, season: int = CURRENT_SEASON
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_date: date = RUN_DATE,
+    season: int = CURRENT_SEASON,
+    win_model: str = DEFAULT_WIN_MODEL,
+    win_inputs: Sequence[str] = DEFAULT_WIN_INPUTS,
+    points_model: str = DEFAULT_POINTS_MODEL,
+    points_inputs: Sequence[str] = DEFAULT_POINTS_INPUTS,
+    table: str = "weekly_forecast",
 ) -> DataFrame:
     """The main job: forecast winners, confidence ranks and scores, and store them as the snapshot of ``run_date``.
 
-    Earlier snapshots stay, and a rerun replaces only its own.
+    Earlier snapshots in ``table`` stay, and a rerun replaces only its own. Either model can be any of those
+    that the studies compare, on any inputs that ``recipes`` lists.
     """
+    wins, points = win_recipe(win_model, win_inputs), points_recipe(points_model, points_inputs)
     lines = materialize(read_current_lines(spark, source))
-    matchups = _usable(build_matchups(build_panel(read_history(spark, source, season), season_weeks(lines, season))))
-    models = concurrently(spark, lambda fit: fit(matchups), [fit_win_model, fit_points_model])
+    panel = build_panel(read_history(spark, source, season), season_weeks(lines, season))
+    matchups = materialize(build_matchups(panel))
+    fits = {fit_win_model: wins, fit_points_model: points}
+    models = concurrently(spark, lambda fit: fit(matchups, fits[fit]), fits)
     pairing = ["league_id", "week", "home_team", "away_team"]
     dates = latest(lines.select(*pairing, "game_id", "game_date", "day_of_week"), pairing, ["game_id"])
     forecast = (
-        predict_games(*models, upcoming_games(matchups, season))
+        predict_games(*models, upcoming_games(matchups, season), wins, points)
         .join(dates, pairing)
         .select(*FIXTURE, "game_date", "day_of_week", "win_probability", "confidence", *PREDICTED_SCORE)
         .orderBy(*sort_keys(["game_date", *GAME]))
     )
-    return _warn_if_empty(write_snapshot(forecast, output_folder(spark, output), "weekly_forecast", run_date))
+    return _warn_if_empty(write_snapshot(forecast, output_folder(spark, output), table, run_date))
+
+
+def custom_forecast(
+    spark: SparkSession, source: str, output: str | None = None, run_date: date = RUN_DATE, season: int = CURRENT_SEASON
+) -> DataFrame:
+    """A weekly forecast that also reads the betting line, as a pattern for choosing one's own models and inputs.
+
+    Wins come from logistic regression without team identities, points from ridge regression with both teams'.
+    """
+    return weekly_forecast(
+        spark,
+        source,
+        output,
+        run_date,
+        season,
+        win_model="logistic",
+        win_inputs=["vegas_spread", *BOTH_SIDES_FORM],
+        points_inputs=["vegas_spread", *DEFAULT_POINTS_INPUTS, "opponent"],
+        table="custom_forecast",
+    )
 
 
 def forecast_snapshots(
@@ -140,17 +184,19 @@ def forecast_snapshots(
 
     def run(run_date: date) -> None:
         known = entries.where(F.col("received_at") < datetime.combine(run_date, time(), UTC))
-        games = _usable(season_matchups(opening, current_lines(known), season))
+        games = _usable(season_matchups(opening, season_weeks(current_lines(known), season), season))
         forecast = predict_points(fit_points_model(past_games.unionByName(games)), upcoming_games(games, season))
         label = F.concat(F.lit("prediction on "), date_label(F.lit(run_date))).alias("label")
         _warn_if_empty(write_snapshot(forecast.select(label, "*"), output, "forecast_snapshots", run_date))
 
-    def run_each_time(run_date: date) -> None:
-        for _ in range(run_dates.count(run_date)):
-            run(run_date)
-
-    # Dates do not depend on each other; only the runs of one date have to take turns.
-    concurrently(spark, run_each_time, dict.fromkeys(run_dates))
+    # Different dates run side by side. A repeat waits for all the runs before it.
+    together: list[date] = []
+    for run_date in run_dates:
+        if run_date in together:
+            concurrently(spark, run, together)
+            together = []
+        together.append(run_date)
+    concurrently(spark, run, together)
     return read_snapshots(spark, output, "forecast_snapshots").select("run_date", "label", *FIXTURE, *PREDICTED_SCORE)
 
 

@@ -9,7 +9,7 @@ from chalkline.operators.keyed import lookup
 from chalkline.operators.ranking import row_numbers
 from chalkline.operators.reshape import missing_weeks, unfold_games
 from chalkline.operators.series import Series
-from chalkline.sources.schemas import SHEET_LINE
+from chalkline.sources.schemas import RESULTS_TEMPLATE
 from chalkline.sources.sinks import write_csv, write_table
 from chalkline.sources.tables import read_table
 from chalkline.workspace import output_folder
@@ -48,19 +48,24 @@ def week_markers(spark: SparkSession, source: str) -> DataFrame:
 def results_template(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the schedule as CSV results sheets whose scores and stats are still blank."""
     schedule = read_table(spark, source, "season_schedule")
-    blanks = {name: F.lit(None).cast(kind) for name, kind in SHEET_LINE.items() if name not in schedule.columns}
-    sheets = schedule.orderBy("league_id", "game_id").withColumns(blanks).select("game_id", "league_id", *SHEET_LINE)
+    blanks = {name: F.lit(None).cast(kind) for name, kind in RESULTS_TEMPLATE.items() if name not in schedule.columns}
+    sheets = schedule.orderBy("league_id", "game_id").withColumns(blanks).select(*RESULTS_TEMPLATE)
     return write_csv(sheets, output_folder(spark, output), "results_template")
 
 
 def pick_sheets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write each league's blank pick sheets, one folder per week. The last listed game is the tiebreaker."""
-    schedule = read_table(spark, source, "season_schedule")
+    ordered = sheet_lines(read_table(spark, source, "season_schedule")).orderBy("week", "league_id", "line_no")
+    return write_table(ordered, output_folder(spark, output), "pick_sheets", partition_by=["week"])
+
+
+def sheet_lines(schedule: DataFrame) -> DataFrame:
+    """The numbered, unmarked game lines of every league's weekly pick sheet, with its title."""
     heads = schedule.groupBy(*SHEET).agg(_sunday_date(), F.max("game_id").alias("last_game_id"))
     lines = lookup(row_numbers(schedule.drop("game_date"), SHEET, ["game_id"], "line_no"), heads, SHEET)
     sunday = F.concat(F.lit("(Sunday is "), F.col("sunday_date").cast("string"), F.lit(")"))
     unmarked = F.lit(None).cast("string")
-    sheets = lines.select(
+    return lines.select(
         *SHEET,
         F.col("line_no").cast("int"),
         "game_id",
@@ -73,8 +78,6 @@ def pick_sheets(spark: SparkSession, source: str, output: str | None = None) ->
         "sunday_date",
         F.concat_ws(" ", F.lit("Week"), "week", sunday).alias("title"),
     )
-    ordered = sheets.orderBy("week", "league_id", "line_no")
-    return write_table(ordered, output_folder(spark, output), "pick_sheets", partition_by=["week"])
 
 
 def _sunday_date() -> Column:

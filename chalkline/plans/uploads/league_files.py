@@ -1,17 +1,24 @@
-"""Setting up the input tables from the CSV files that leagues keep themselves."""
+"""Setting up the input tables from the CSV files that leagues keep themselves.
+
+A file holds its table's columns in order, except ids and timestamps, and a table may come in several
+files. Ids are made from the file and the record number. The tables are written under ``output``, which
+can then be the ``source`` of any job, and the records that do not fit go to ``quarantine``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.operators.keyed import latest, lookup, with_group_stats
+from chalkline.plans.uploads.loading import spread_files
 from chalkline.sources.csv_text import parse_files
 from chalkline.sources.schemas import TABLES
 from chalkline.sources.sinks import write_table
-from chalkline.workspace import concurrently, materialize, output_folder
+from chalkline.sources.tables import TEAM_WEEK, read_table
+from chalkline.workspace import concurrently, materialize_table, output_folder
 
 # The tables that a league keeps as files, and the fields that none of their records may leave blank.
 REQUIRED_FIELDS = {
@@ -23,34 +30,65 @@ REQUIRED_FIELDS = {
     "top_lists": ("list_year", "list_rank", "player"),
 }
 
+_IDS = ("game_id", "entry_id", "stat_id", "roster_id")
+_NOT_IN_FILES = ("league_id", "saved_at", "received_at", *_IDS)
+_PAIRING = ("league_id", "week", "home_team", "away_team")
+
+
+def load_league_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Turn the files in ``league_files`` into input tables, and count per league and table what became of them.
+
+    ``stored`` rows are in the table, ``quarantined`` records did not fit. Files of other kinds are ignored.
+    """
+    tables, rejected = _import(spread_files(read_table(spark, source, "league_files"), "file_id"), output)
+    outcomes = [rows.select("league_id", F.lit(name), F.lit(True)) for name, rows in tables.items()]
+    return (
+        reduce(DataFrame.union, outcomes, rejected.select("league_id", "table", F.lit(False)))
+        .toDF("league_id", "kind", "fits")
+        .groupBy("league_id", "kind")
+        .agg(F.count_if("fits").alias("stored"), F.count_if(~F.col("fits")).alias("quarantined"))
+    )
+
 
-def import_league_files(
-    spark: SparkSession, source: str, output: str | None = None, tables: Sequence[str] = tuple(REQUIRED_FIELDS)
-) -> DataFrame:
-    """Turn files named ``league_id=<id>/<table>.csv`` into input tables, and list the records that did not fit.
+def import_league_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Turn files named ``league_id=<id>/<table>.csv`` into input tables, and list the records that did not fit."""
+    texts = spark.read.schema("value string, league_id bigint").text(source, wholetext=True, pathGlobFilter="*.csv")
+    files = texts.select(
+        F.col("league_id").alias("file_id"),
+        "league_id",
+        F.substring_index("_metadata.file_name", ".", 1).alias("kind"),
+        F.col("_metadata.file_modification_time").alias("saved_at"),
+        F.col("value").alias("content"),
+    )
+    return _import(files, output)[1]
 
-    A file holds its table's columns in order, except ids and timestamps. Ids are made from the league
-    and the record number, so a results sheet must list its games in the order of the schedule.
+
+def _import(files: DataFrame, output: str | None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The stored tables by name, and the quarantine.
+
+    Of two records for one team-week, pairing or list rank the later counts. A results line gets the id
+    of the scheduled game with its week and teams, or else a negative one.
     """
+    spark, line_id = files.sparkSession, F.col("file_id") * 2**32 + F.col("record_no")
     output = output_folder(spark, output)
-    line_id = F.col("league_id") * 2**32 + F.col("record_no")
-    added = {
-        "league_id": F.col("league_id"),
-        **dict.fromkeys(("game_id", "entry_id", "stat_id", "roster_id"), line_id),
-        **dict.fromkeys(("saved_at", "received_at"), F.col("modified_at")),
-    }
-
-    def import_table(table: str) -> DataFrame:
-        files = (
-            spark.read.schema("value string, league_id bigint")
-            .text(source, wholetext=True, pathGlobFilter=f"{table}.csv")
-            .selectExpr("league_id", "_metadata.file_modification_time AS modified_at", "value AS content")
-        )
-        fields = {name: kind for name, kind in TABLES[table].items() if name not in added}
-        records = materialize(parse_files(files, fields, REQUIRED_FIELDS[table]))
-        columns = [added[name].alias(name) if name in added else F.col(name) for name in TABLES[table]]
-        write_table(records.where(F.isnull("problem")).select(*columns), output, f"{table}.parquet")
-        rejected = records.where(F.isnotnull("problem"))
-        return rejected.select(F.lit(table).alias("table"), "league_id", "record_no", "problem")
-
-    return write_table(reduce(DataFrame.unionByName, concurrently(spark, import_table, tables)), output, "quarantine")
+
+    def parse(table: str) -> DataFrame:
+        fields = {name: kind for name, kind in TABLES[table].items() if name not in _NOT_IN_FILES}
+        return materialize_table(parse_files(files.where(F.col("kind") == table), fields, REQUIRED_FIELDS[table]))
+
+    records = dict(zip(REQUIRED_FIELDS, concurrently(spark, parse, REQUIRED_FIELDS)))
+    added = {**dict.fromkeys(("line_id", *_IDS), line_id), "received_at": F.col("saved_at")}
+    rows = {table: parsed.where(F.isnull("problem")).withColumns(added) for table, parsed in records.items()}
+    keys = {"team_games": TEAM_WEEK, "season_schedule": _PAIRING, "top_lists": ("league_id", "list_year", "list_rank")}
+    rows |= {table: latest(rows[table], key, ["line_id"]) for table, key in keys.items()}
+    entries = with_group_stats(rows["result_entries"].drop("game_id"), _PAIRING, unlisted=-F.min("line_id"))
+    entries = lookup(entries, rows["season_schedule"].select(*_PAIRING, "game_id"), _PAIRING)
+    rows["result_entries"] = entries.withColumn("game_id", F.coalesce("game_id", "unlisted"))
+
+    def store(table: str) -> DataFrame:
+        return write_table(rows[table].select(*TABLES[table]), output, f"{table}.parquet")
+
+    stored, why = concurrently(spark, store, rows), (F.col("kind").alias("table"), "league_id", "record_no", "problem")
+    rejected = [parsed.select(*why) for parsed in records.values()]
+    quarantine = write_table(reduce(DataFrame.union, rejected).where(F.isnotnull("problem")), output, "quarantine")
+    return dict(zip(rows, stored)), quarantine

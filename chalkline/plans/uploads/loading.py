@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.games import game_state
 from chalkline.functions.text import is_exactly
+from chalkline.operators.keyed import latest
+from chalkline.operators.ranking import row_numbers
 from chalkline.sources.csv_text import FORMATS, parse_files, split_fields, split_records
 from chalkline.sources.keyed_table import REPLACED, KeyedTable
 from chalkline.sources.schemas import HISTORY_RECORD, SHEET_LINE, SUSPENSION_RECORD, TABLES, Schema, ddl
 from chalkline.sources.sinks import write_table
 from chalkline.sources.tables import TEAM_WEEK, read_raw, read_table
-from chalkline.workspace import materialize, output_folder
+from chalkline.workspace import concurrently, materialize, output_folder
 
 # Of several records for one team-week, the last in this order counts.
 RECORD_ORDER: Schema = {"uploaded_at": "timestamp", "upload_id": "bigint", "record_no": "int"}
@@ -24,6 +26,7 @@ MERGED_ARCHIVE: Schema = {**TABLES["team_games"], "origin": "string", **RECORD_O
 INFERRED_TYPES = {"boolean": FORMATS["boolean"], "integer": "-?[0-9]+", "double": FORMATS["double"]}
 
 _RECORD = ("upload_id", "record_no", "league_id")
+_RESULT_KEY = ("week", "home_team", "away_team")
 
 
 def load_history_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -38,7 +41,7 @@ def load_history_files(spark: SparkSession, source: str, output: str | None = No
 def load_results_sheets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load exported results sheets into ``results_records`` as played or upcoming, and quarantine mistyped lines."""
     output = output_folder(spark, output)
-    records = _read_records(spark, source, output, "results", SHEET_LINE, ["week", "home_team", "away_team"])
+    records = _read_results(spark, source, output)
     records = records.withColumn("state", F.coalesce("problem", game_state()))
     write_table(_good(records), output, "results_records")
     return records.select(*_RECORD, "state", *SHEET_LINE)
@@ -57,7 +60,7 @@ def infer_file_schemas(spark: SparkSession, source: str) -> DataFrame:
 
     Records with more fields than the header are ignored, as their fields cannot be told apart.
     """
-    files = _spread_files(read_table(spark, source, "csv_uploads")).withColumn("records", split_records("content"))
+    files = spread_files(read_table(spark, source, "csv_uploads")).withColumn("records", split_records("content"))
     records = (
         files.select("upload_id", "records", split_fields(F.get("records", 0)).alias("header"))
         .select("upload_id", "header", F.posexplode("records").alias("record_no", "record"))
@@ -98,6 +101,31 @@ def merge_history_uploads(spark: SparkSession, source: str, output: str | None =
     return table.read().select(*TABLES["team_games"], "origin", "upload_id")
 
 
+def publish_uploads(spark: SparkSession, source: str, output: str) -> None:
+    """Store the merged archive and the uploaded results as input tables, so that ``output`` can be a ``source``.
+
+    Of the records for one league, week and pairing the last counts, whole. Games are numbered in the
+    order of their records, so the later one also wins where a team is booked twice.
+    """
+
+    def publish_archive() -> None:
+        merged = merge_history_uploads(spark, source, output).select(*TABLES["team_games"])
+        write_table(merged, output, "team_games.parquet")
+
+    def publish_results() -> None:
+        order, number, uploaded_at = list(RECORD_ORDER), F.col("game_id"), F.col("uploaded_at")
+        lines = latest(_good(_read_results(spark, source, output)), ["league_id", *_RESULT_KEY], order)
+        entries = row_numbers(lines, (), order, "game_id")
+        entries = entries.withColumns({"entry_id": number, "saved_at": uploaded_at, "received_at": uploaded_at})
+        write_table(entries.select(*TABLES["result_entries"]), output, "result_entries.parquet")
+
+    concurrently(spark, lambda publish: publish(), [publish_archive, publish_results])
+
+
+def _read_results(spark: SparkSession, source: str, output: str) -> DataFrame:
+    return _read_records(spark, source, output, "results", SHEET_LINE, _RESULT_KEY)
+
+
 def _read_history(spark: SparkSession, source: str, output: str) -> DataFrame:
     required = ["season", "category", "week", "team", "at_home"]
     return _read_records(spark, source, output, "history", HISTORY_RECORD, required)
@@ -108,15 +136,15 @@ def _read_records(
 ) -> DataFrame:
     """Parse the uploads of one ``kind`` once, and write the records with a problem to ``<kind>_quarantine``."""
     files = read_table(spark, source, "csv_uploads").where(F.col("kind") == kind).drop("kind")
-    records = materialize(parse_files(_spread_files(files), schema, required))
+    records = materialize(parse_files(spread_files(files), schema, required))
     write_table(records.where(F.isnotnull("problem")).select(*_RECORD, "problem"), output, f"{kind}_quarantine")
     return records
 
 
-def _spread_files(files: DataFrame) -> DataFrame:
+def spread_files(files: DataFrame, file_id: str = "upload_id") -> DataFrame:
     """Compressed text makes for few input splits and much parsing, so use every core where there are fewer."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "upload_id") if files.rdd.getNumPartitions() < cores else files
+    return files.repartition(cores, file_id) if files.rdd.getNumPartitions() < cores else files
 
 
 def _good(records: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from chalkline.plans.forecast.predictions import POINTS_INPUTS
+from chalkline.plans.forecast.recipes import POINTS
 from tests.support import run_spec
 
 
@@ -13,7 +13,8 @@ def matrices(inputs, train, test):
     def encode(rows):
         levels = {name: rows[name] for name in inputs.categories}
         levels |= {name: rows.league_id.astype(str) + "|" + rows[name] for name in inputs.identities}
-        return pd.concat([rows[list(inputs.numbers)], pd.get_dummies(pd.DataFrame(levels))], axis=1).astype(float)
+        indicators = [pd.get_dummies(values, name) for name, values in levels.items()]
+        return pd.concat([rows[list(inputs.numbers)], *indicators], axis=1).astype(float)
 
     known = encode(train)
     return known.to_numpy(), encode(test).reindex(columns=known.columns, fill_value=0.0).to_numpy()
@@ -52,15 +53,15 @@ def root_mean_square(errors):
     return float(np.sqrt(np.mean(np.square(errors))))
 
 
-def points_forecast(source, trained_before=2016):
+def points_forecast(source, trained_before=2016, inputs=POINTS.inputs):
     """Both sides' expected points in the upcoming games, and whether either side is new to the model."""
     game = ["league_id", "season", "week", "home_team"]
-    sides = run_spec(source, "games_to_perspectives").to_pandas().dropna(subset=POINTS_INPUTS.numbers)
+    sides = run_spec(source, "games_to_perspectives").to_pandas().dropna(subset=inputs.numbers)
     train = sides[sides.points.notna() & (sides.season < trained_before)]
     upcoming = sides[sides.points.isna() & (sides.season == 2015)]
     known = set(zip(train.league_id, train.team))
     upcoming = upcoming.assign(
-        predicted=ridge(POINTS_INPUTS, train, upcoming),
+        predicted=ridge(inputs, train, upcoming),
         unseen=[team not in known for team in zip(upcoming.league_id, upcoming.team)],
     )
     games = upcoming[upcoming.at_home].merge(upcoming[~upcoming.at_home], on=game, suffixes=("", "_away"))

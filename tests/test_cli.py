@@ -11,13 +11,18 @@ from tests.support import assert_same_rows, read_rows, run_spec, write_rows
 
 def test_options_are_the_typed_parameters_of_a_job():
     parser = build_parser()
-    options = parser.parse_args(["weekly_forecast", "--source", "in", "--run-date", "2015-10-01", "--season", "2016"])
+    options = parser.parse_args("weekly_forecast --source in --output out --run-date 2015-10-01 --season 2016".split())
     assert (options.source, options.run_date, options.season) == ("in", date(2015, 10, 1), 2016)
     assert parser.parse_args(["kfold_assignment", "--source", "in", "--folds", "2", "4"]).folds == [2, 4]
     with pytest.raises(SystemExit):
         parser.parse_args(["draft_board"])
 
 
+def test_a_job_that_publishes_needs_an_output():
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["draft_board", "--source", "in"])
+
+
 def test_help_lists_every_job():
     text = build_parser().format_help()
     assert all(name in text for name in (*jobs(), "live_forecast"))

@@ -6,10 +6,12 @@ import pandas as pd
 import pytest
 
 from chalkline.plans.forecast import predictions
-from chalkline.plans.forecast.features import FORM, matchup_features
+from chalkline.plans.forecast.features import BOTH_SIDES_FORM, FORM, matchup_features
+from chalkline.plans.forecast.from_files import forecast_from_uploads
 from chalkline.plans.forecast.predictions import FIXTURE, PREDICTED_SCORE
+from chalkline.plans.forecast.recipes import DEFAULT_POINTS_INPUTS, points_recipe, win_recipe
 from chalkline.sources.sinks import read_snapshots
-from tests.dense_models import points_forecast
+from tests.dense_models import logistic, points_forecast
 from tests.support import assert_same_rows, read_rows, run_spec, write_source
 
 SCORES = [*FIXTURE, *PREDICTED_SCORE]
@@ -46,7 +48,7 @@ def test_snapshots_know_only_what_had_arrived(spark, sample, tmp_path):
 def test_win_forecast_covers_every_usable_game_and_follows_form(spark, larger_sample):
     forecast = predictions.forecast_wins(spark, larger_sample).toPandas()
     games = run_spec(larger_sample, "matchup_features").to_pandas()
-    games = games[(games.season == 2015) & games.spread.isna()].dropna(subset=predictions.WIN_INPUTS.numbers)
+    games = games[(games.season == 2015) & games.spread.isna()].dropna(subset=predictions.WINS.inputs.numbers)
     assert_same_rows(forecast[list(FIXTURE)], games[list(FIXTURE)])
     assert_ranked_within_weeks(forecast)
     games = games.merge(forecast)
@@ -80,3 +82,58 @@ def test_a_score_changes_only_later_form(spark, dirty, tmp_path):
     form = [*FIXTURE, *[f"{side}_{name}" for side in "ha" for name in FORM]]
     before, after = (set(matchup_features(spark, source).select(*form).collect()) for source in (dirty, edited))
     assert min((row.season, row.week) for row in before ^ after) == (2015, 4)
+
+
+def test_a_repeated_run_comes_after_all_the_runs_before_it(spark, empty, monkeypatch):
+    written, write = [], predictions.write_snapshot
+    monkeypatch.setattr(predictions, "write_snapshot", lambda *given: written.append(given[-1]) or write(*given))
+    predictions.forecast_snapshots(spark, empty)
+    assert (*sorted(written[:3]), written[3]) == predictions.SNAPSHOT_RUNS
+
+
+def test_chosen_models_and_inputs_reach_their_optima(spark, sample):
+    wins = win_recipe("logistic", ["vegas_spread", *BOTH_SIDES_FORM]).inputs
+    points = points_recipe("ridge", ["vegas_spread", "opponent", *DEFAULT_POINTS_INPUTS]).inputs
+    games = run_spec(sample, "matchup_features").to_pandas().dropna(subset=wins.numbers)
+    played = games.dropna(subset="spread").assign(win=lambda rows: rows.spread > 0)
+    games["win_probability"] = logistic(wins, played, games)
+    expected = points_forecast(sample, inputs=points).merge(games)[[*SCORES, "win_probability"]]
+    forecast = predictions.custom_forecast(spark, sample).toPandas()
+    assert len(forecast) > 0
+    assert_same_rows(forecast[expected.columns], expected, 1e-6)
+    assert_ranked_within_weeks(forecast)
+
+
+@pytest.mark.parametrize("win_model, points_model", [("ridge", "tree"), ("naive_bayes", "robust")])
+def test_any_model_works_without_team_identities(spark, dirty, win_model, points_model):
+    inputs = {"win_inputs": ["h_ewma_points"], "points_inputs": ["at_home", "vegas_spread"]}
+    models = {"win_model": win_model, "points_model": points_model}
+    forecast = predictions.weekly_forecast(spark, dirty, **models, **inputs).toPandas()
+    assert len(forecast) > 0 and forecast[SCORES].notna().all(axis=None)
+    assert_ranked_within_weeks(forecast)
+
+
+@pytest.mark.parametrize("choice", [{"win_model": "crystal_ball"}, {"points_inputs": ["at_home", "crystal_ball"]}])
+def test_an_unknown_model_or_input_is_refused_by_name(spark, sample, choice):
+    with pytest.raises(ValueError, match="crystal_ball"):
+        predictions.weekly_forecast(spark, sample, **choice)
+
+
+def test_an_uploaded_correction_changes_the_next_forecast(spark, sample, tmp_path, short_boosting):
+    uploads, output = read_rows(sample, "csv_uploads"), str(tmp_path / "out")
+    before = forecast_from_uploads(spark, sample, output).toPandas()
+    assert_same_rows(before[SCORES], points_forecast(output)[SCORES], 1e-8)
+
+    game = before.sort_values("week").iloc[0]
+    sent = {"league_id": int(game.league_id), "uploaded_at": datetime(2016, 1, 1, tzinfo=UTC)}
+    played = f'{game.week},,,"{game.home_team}",9,"{game.away_team}",3'
+    uploads += [
+        {**sent, "upload_id": -1, "kind": "results", "content": f"h\n{played}"},
+        {**sent, "upload_id": -2, "kind": "history", "content": f'h\n2014,regular,14,"{game.home_team}",X,True,99,0'},
+    ]
+    source = write_source(tmp_path / "in", team_games=read_rows(sample, "team_games"), csv_uploads=uploads)
+    after = forecast_from_uploads(spark, source, output).toPandas()
+    assert_same_rows(after[SCORES], points_forecast(output)[SCORES], 1e-8)
+    assert 99 in {row["points"] for row in read_rows(output, "team_games")}
+    both = before.merge(after, on=list(FIXTURE))
+    assert len(both) == len(before) - 1 and (both.predicted_points_x != both.predicted_points_y).all()

@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chalkline.plans.forecast.features import team_week_panel
+from chalkline.plans.season.results import read_current_lines, validate_results
 from chalkline.plans.uploads import loading
-from chalkline.plans.uploads.league_files import import_league_files
+from chalkline.plans.uploads.league_files import import_league_files, load_league_files
 from chalkline.sources.csv_text import explode_records
 from chalkline.sources.schemas import HISTORY_RECORD, SHEET_LINE, SUSPENSION_RECORD
 from tests.support import column, read_rows, write_source
@@ -215,3 +216,31 @@ def test_league_files_become_tables_that_the_jobs_read(spark, tmp_path):
     assert sorted(map(tuple, rejected.collect())) == [("result_entries", league, 2, "bad_value") for league in (1, 2)]
     panel = team_week_panel(spark, str(tmp_path / "tables"))
     assert column(panel, "spread", ["league_id", "season", "team"]) == [1, 3, -3, 2, 3, -3]
+
+
+def test_a_joining_leagues_files_become_tables_in_which_later_records_count(spark, tmp_path):
+    contents = [
+        ("team_games", "h\n2014,regular,1,Ants,Bees,True,3,0\n2014,regular,,Ants,Bees,True"),
+        ("team_games", "h\n2014,regular,1,Ants,Bees,True,30,0"),
+        ("season_schedule", "h\n1,,,Ants,Bees\n2,,,Bees,Ants"),
+        ("result_entries", "h\n2,,,Bees,,Ants\n9,,,Cats,1,Ants,0"),
+        ("result_entries", "h\n2,,,Bees,21,Ants,7\n9,,,Cats,2,Ants,0"),
+        ("top_lists", "h\n2015,1,Ada Vale\n2015,1,Cy Dunn"),
+        ("rosters", "h"),
+        ("notes", "Made-up notes, not a table.\nSecond line."),
+    ]
+    files = [
+        {"file_id": n, "league_id": 7, "kind": kind, "saved_at": datetime(2015, 9, n, tzinfo=UTC), "content": content}
+        for n, (kind, content) in enumerate(contents, 1)
+    ]
+    tables = str(tmp_path / "tables")
+    assert sorted(load_league_files(spark, write_source(tmp_path, league_files=files), tables).collect()) == [
+        (7, "result_entries", 4, 0),
+        (7, "season_schedule", 2, 0),
+        (7, "team_games", 1, 1),
+        (7, "top_lists", 1, 0),
+    ]
+    assert read_rows(tables, "team_games")[0]["points"] == 30
+    assert read_rows(tables, "top_lists")[0]["player"] == "Cy Dunn"
+    assert column(read_current_lines(spark, tables), "home_points", "week") == [21, 2]
+    assert column(validate_results(spark, tables), "problem", "week") == ["not_in_sheet", "not_scheduled"]
