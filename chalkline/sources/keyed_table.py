@@ -1,30 +1,39 @@
 """A Parquet table with one row per key that is changed batch by batch.
 
 Each batch writes only the rows it changes, to a numbered folder of its own, and readers lay those
-changes over the last full snapshot. No batch touches an earlier folder, and a folder counts only
-once it is complete, so a job can stop at any point and repeat its batch. A table has one writer.
+changes over the last snapshot. No batch touches an earlier folder, and a folder counts only once it is
+complete, so a job can stop at any point and repeat its batch. A table has one writer.
+
+All folders are partitioned by a hash *bucket*. A batch reads only the buckets of its own rows, and
+each bucket gets a new snapshot when it has gathered enough changes itself.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chalkline.operators.keyed import latest, lookup
-from chalkline.sources.sinks import completed_folders, read_output, write_once
+from chalkline.sources.sinks import completed_folders, literal_path, matching_paths, read_output, write_table
 
 REMOVED = "_removed"
 REPLACED = "replaced"
 CHANGES_PER_SNAPSHOT = 16
 
+# How many buckets a new table gets. An existing one keeps the number that its folders are named by.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.chalkline.tableBuckets", 8
+
+# Batches count from 0, so this version holds what is there before the first of them.
+OPENING_VERSION = -1
+
 
 class KeyedTable:
-    """The table stored under ``path``.
+    """The table stored under ``path``, in buckets of ``bucket_by``, a part of the key or by default all of it.
 
     Methods that take a ``version`` work on the table as it was before that version, which makes a
     repeated batch reach the same result. Without one they start from the latest.
@@ -36,29 +45,40 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         schema: StructType | str,
+        bucket_by: Sequence[str] | None = None,
         changes_per_snapshot: int = CHANGES_PER_SNAPSHOT,
     ) -> None:
-        self.spark, self.path, self.key = spark, path, list(key)
+        self.spark, self.path, self.key, self.bucket_by = spark, path, list(key), list(bucket_by or key)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.changes_per_snapshot = changes_per_snapshot
+        stored = (name.split("=")[0].removeprefix("bucket_of_") for *_, name in self._partitions())
+        self.buckets = int(next(stored, spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
 
     def last_version(self) -> int | None:
         """The number of the last complete batch; ``None`` for a new table."""
         return max(self._versions("changes"), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those before version ``before``."""
-        layers = [self._read_layer(folder) for folder in self._layers(before)]
-        if not layers:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows, *later = layers
-        if later:
-            numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(later)]
-            logged = reduce(DataFrame.unionByName, numbered)
-            changes = latest(logged, self.key, ["_layer"]) if len(later) > 1 else logged
-            rows = rows.join(logged, self.key, "left_anti").unionByName(changes.drop("_layer"))
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those before version ``before``, of all or some ``buckets``."""
+        stacks = [layers for bucket, layers in self._layers(before).items() if buckets is None or bucket in buckets]
+        if not stacks:
+            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(blanks).limit(0)
+        rows = self._read_layers([layers[0] for layers in stacks])
+        if later := [layer for layers in stacks for layer in layers[1:]]:
+            version = F.regexp_extract("_metadata.file_path", r"=(-?\d+)/[^/]+/[^/]+$", 1).cast("bigint")
+            logged = self._read_layers(later).withColumn("_version", version)
+            changes = latest(logged, self.key, ["_version"]) if max(map(len, stacks)) > 2 else logged
+            rows = rows.join(logged, self.key, "left_anti").unionByName(changes.drop("_version"))
         return rows.where(~F.col(REMOVED)).select(*self.schema.names)
 
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that equal one of ``wanted`` in all its columns, which include ``bucket_by``."""
+        buckets = ()
+        if self._layers(before):
+            buckets = {bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()}
+        return lookup(self.read(before, buckets), wanted.distinct(), wanted.columns, "left_semi")
+
     def commit(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace the rows of ``changes``, or delete those flagged in an optional ``REMOVED`` column.
 
@@ -67,53 +87,81 @@ class KeyedTable:
         """
         if version is None:
             version = max(self._versions("changes"), default=-1) + 1
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
-        stored = write_once(changes, f"{self.path}/changes", f"version={version}")
-        if len(self._layers(version + 1)) > self.changes_per_snapshot:
-            whole = self.read(version + 1).withColumn(REMOVED, F.lit(False))
-            write_once(whole, f"{self.path}/snapshot", f"version={version}")
+        stored = self._write_once(changes, "changes", version)
+        due = {bucket for bucket, stack in self._layers(version + 1).items() if len(stack) > self.changes_per_snapshot}
+        if due:
+            self._write_once(self.read(version + 1, due), "snapshot", version)
         return stored
 
     def newer_rows(self, arrived: DataFrame, order: Sequence[str], version: int | None = None) -> DataFrame:
         """Each key's last arrived row by ``order``, if it beats the stored one, which it carries as ``REPLACED``."""
-        candidates = latest(arrived, self.key, order)
-        stored = self.read(version).join(candidates.select(*self.key), self.key, "left_semi")
-        paired = candidates.join(stored.select(*self.key, F.struct(*stored.columns).alias(REPLACED)), self.key, "left")
+        stored = self.matching(arrived.select(*self.key), version)
+        replaced = stored.select(*self.key, F.struct(*stored.columns).alias(REPLACED))
+        paired = latest(arrived, self.key, order).join(replaced, self.key, "left")
         # Inside a struct null sorts first, so any candidate beats a missing row.
         stored_order = F.struct(*[F.col(REPLACED)[name].alias(name) for name in order])
         return paired.where(F.struct(*order) > stored_order)
 
     def totals_after(self, amounts: DataFrame, version: int | None = None) -> DataFrame:
         """For a table of sums: the rows of the keys in ``amounts``, once those amounts are added to them."""
-        stored = self.read(version).join(amounts.select(*self.key).distinct(), self.key, "left_semi")
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-        return stored.unionByName(amounts).groupBy(*self.key).agg(*sums)
+        return self.matching(amounts.select(*self.key), version).unionByName(amounts).groupBy(*self.key).agg(*sums)
 
     def replace(self, scope: DataFrame, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Make ``rows`` the table's content wherever it matches ``scope`` on all of the latter's columns.
+        """Make ``rows`` the table's content wherever it is ``matching`` the ``scope``; see ``exchange``."""
+        return self.exchange(self.matching(scope, version), rows, version)
 
-        Only the differences are written, and their keys are returned.
-        """
+    def exchange(self, old: DataFrame, new: DataFrame, version: int | None = None) -> DataFrame:
+        """Put ``new`` in place of the stored rows ``old``. Only differences are written, and their keys returned."""
         values = F.struct(*[name for name in self.schema.names if name not in self.key])
-        old = lookup(self.read(version), scope, scope.columns, "left_semi").select(*self.key, values.alias("_old"))
-        compared = rows.select(*self.key, values.alias("_new")).join(old, self.key, "full")
+        compared = new.select(*self.key, values.alias("_new")).join(
+            old.select(*self.key, values.alias("_old")), self.key, "full"
+        )
         differences = compared.where(~F.col("_new").eqNullSafe(F.col("_old")))
         changes = differences.select(*self.key, "_new.*", F.isnull("_new").alias(REMOVED))
         return self.commit(changes, version).select(*self.key)
 
-    def _layers(self, before: int | None) -> list[str]:
-        """The folders of the last snapshot before the given version, if any, and of the changes since."""
-        end = math.inf if before is None else before
-        snapshots = [version for version in self._versions("snapshot") if version < end][-1:]
-        start = max(snapshots, default=-math.inf)
-        changes = [version for version in self._versions("changes") if start < version < end]
-        return [f"snapshot/version={n}" for n in snapshots] + [f"changes/version={n}" for n in changes]
+    def _bucket(self) -> Column:
+        columns = [F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*columns), F.lit(self.buckets))
+
+    def _write_once(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
+        parent, name, bucket = f"{self.path}/{kind}", f"version={version}", f"bucket_of_{self.buckets}"
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
+        if version not in self._versions(kind):
+            write_table(rows.withColumn(bucket, self._bucket()).hint("rebalance", bucket), parent, name, [bucket])
+        return read_output(self.spark, parent, name, rows.schema).select(*rows.columns)
 
-    def _read_layer(self, folder: str) -> DataFrame:
+    def _layers(self, before: int | None) -> dict[int, list[str]]:
+        """Per bucket, the folders of its last snapshot before the given version, if any, and of its changes since."""
+        end = math.inf if before is None else before
+        complete = {kind: set(self._versions(kind)) for kind in ("changes", "snapshot")}
+        layers = defaultdict(list)
+        for kind, folder, partition in sorted(self._partitions(), key=lambda names: (_number(names[1]), names[0])):
+            if _number(folder) < end and _number(folder) in complete[kind]:
+                if kind == "snapshot":
+                    layers[_number(partition)].clear()
+                layers[_number(partition)].append(f"{self.path}/{kind}/{folder}/{partition}")
+        return layers
+
+    def _read_layers(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(REMOVED, BooleanType())])
-        return read_output(self.spark, self.path, folder, schema)
+        return self.spark.read.schema(schema).parquet(*map(literal_path, folders))
+
+    def _partitions(self) -> list[list[str]]:
+        return matching_paths(self.spark, self.path, "*/version=*/bucket_of_*")
 
     def _versions(self, kind: str) -> list[int]:
-        folders = completed_folders(self.spark, f"{self.path}/{kind}")
-        return sorted(int(name.removeprefix("version=")) for name in folders)
+        return [_number(name) for name in completed_folders(self.spark, f"{self.path}/{kind}")]
+
+
+def opened_with(rows: DataFrame, path: str, key: Sequence[str], bucket_by: Sequence[str] | None = None) -> KeyedTable:
+    """The table under ``path``, which starts out as ``rows`` unless an earlier run has set it up."""
+    table = KeyedTable(rows.sparkSession, path, key, rows.schema, bucket_by)
+    table.commit(rows, OPENING_VERSION)
+    return table
+
+
+def _number(partition: str) -> int:
+    return int(partition.split("=")[1])

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chalkline.plans.season.results import CURRENT_LINE, CurrentLines
 from chalkline.sources.keyed_table import REPLACED
 from chalkline.sources.schemas import TABLES, ddl
+from chalkline.workspace import scratch
 
 
 class LiveTable(ABC):
@@ -32,12 +33,8 @@ class LiveTable(ABC):
         reader = self.spark.readStream.schema(ddl(TABLES[self.feed]))
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = (
-            self.prepare(reader.parquet(landing))
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.apply)
-        )
+        writer = reader.parquet(landing).writeStream.option("checkpointLocation", f"{self.folder}/progress")
+        writer = writer.foreachBatch(self._apply_and_clean_up)
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -45,10 +42,6 @@ class LiveTable(ABC):
         self.start(landing, files_per_batch).awaitTermination()
         return self.read()
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming part of the work, whose micro-batches ``apply`` gets."""
-        return arrivals
-
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Bring the stored tables to ``version``. Repeating a call changes nothing."""
@@ -57,6 +50,10 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as it is stored now."""
 
+    def _apply_and_clean_up(self, batch: DataFrame, version: int) -> None:
+        with scratch(self.spark):
+            self.apply(batch, version)
+
 
 class ResultsFollower(LiveTable):
     """A live table that depends on each game's current line, which it keeps in a table of its own."""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.models import Model
-from chalkline.operators.keyed import lookup
+from chalkline.operators.keyed import latest, lookup
 from chalkline.plans import CURRENT_SEASON
 from chalkline.plans.forecast.features import (
     GAME,
@@ -17,28 +18,36 @@ from chalkline.plans.forecast.features import (
     opening_form,
     read_history,
     season_matchups,
+    weeks_of_sides,
 )
 from chalkline.plans.forecast.predictions import (
     FIXTURE,
     PREDICTED_SCORE,
     fit_points_model,
     fit_win_model,
-    predict_games,
+    predict_points,
+    predict_wins,
     upcoming_games,
+    with_confidence,
 )
-from chalkline.sources.keyed_table import KeyedTable
+from chalkline.plans.season.results import line_sides
+from chalkline.sources.keyed_table import REMOVED, KeyedTable, opened_with
 from chalkline.sources.sinks import write_once
-from chalkline.sources.tables import LEAGUE_WEEK, without_nan
+from chalkline.sources.tables import LEAGUE_WEEK, TEAM, TEAM_WEEK, without_nan
 from chalkline.streaming.base import ResultsFollower
-from chalkline.workspace import concurrently, materialize
+from chalkline.workspace import concurrently, materialize_table
+
+HOST = ("league_id", "home_team")
+CALENDAR = ("league_id", "week")
 
 
 class LiveFeatures(ResultsFollower):
     """The table of ``matchup_features``, kept equal to what a full run would give.
 
     Past seasons cannot change, so they are computed once from the archive in ``source``, and each
-    team's history is condensed to a few rows. A batch never reads the archive again: it recomputes
-    this season for the leagues it touched and writes the rows that differ.
+    team's history is condensed to a few rows. A batch recomputes this season's games of the teams on
+    its lines, from their buckets and their opponents', and writes the rows that differ. Only a line
+    that opens or closes a week touches its whole league, since that moves everyone's byes.
     """
 
     name = "live_features"
@@ -47,24 +56,50 @@ class LiveFeatures(ResultsFollower):
         super().__init__(spark, output)
         self.season = season
         past = build_panel(read_history(spark, source, season))
-        tables = {"past_games": build_matchups(past), "opening_form": opening_form(past)}
-        self.past_games, self.opening_form = concurrently(
-            spark, lambda name: write_once(tables[name], self.folder, name), tables
-        )
-        self.games = KeyedTable(spark, f"{self.folder}/season_games", GAME, self.past_games.schema)
+        set_up = [
+            partial(write_once, build_matchups(past), self.folder, "past_games"),
+            partial(opened_with, opening_form(past), f"{self.folder}/opening_form", TEAM_WEEK, TEAM),
+        ]
+        self.past_games, self.opening_form = concurrently(spark, lambda step: step(), set_up)
+        side = line_sides(self.lines.read(buckets=())).schema
+        self.sides = KeyedTable(spark, f"{self.folder}/sides", [*TEAM, "game_id", "at_home"], side, TEAM)
+        week = "league_id bigint, week int, lines bigint"
+        self.calendar = KeyedTable(spark, f"{self.folder}/calendar", CALENDAR, week, ["league_id"])
+        self.games = KeyedTable(spark, f"{self.folder}/season_games", GAME, self.past_games.schema, HOST)
 
     def refresh(self, changes: DataFrame, version: int) -> None:
         self.refresh_games(changes, version)
 
     def refresh_games(self, changes: DataFrame, version: int) -> DataFrame:
         """Bring this season's feature rows up to date, and return the keys of those that changed."""
-        # One moved game can open or close a week, and with it a bye for every team of its league.
-        leagues = changes.select("league_id").distinct()
-        lines, opening = (
-            lookup(table, leagues, ["league_id"], "left_semi")
-            for table in (without_nan(self.lines.read(version + 1)), self.opening_form)
-        )
-        return self.games.replace(leagues, season_matchups(opening, lines, self.season), version)
+        teams = self.touched_teams(changes, version)
+        opponents = self.sides.matching(teams, version + 1).select("league_id", F.col("opponent").alias("team"))
+        involved = materialize_table(teams.unionByName(opponents).distinct())
+        reads = [
+            (self.sides, involved, version + 1),
+            (self.calendar, teams.select("league_id"), version + 1),
+            (self.opening_form, involved, version),
+            (self.games, involved.toDF(*HOST), version),
+        ]
+        sides, calendar, opening, old = concurrently(self.spark, lambda read: KeyedTable.matching(*read), reads)
+        new = season_matchups(opening, weeks_of_sides(materialize_table(sides), self.season, calendar), self.season)
+        return self.games.exchange(_played_by(old, teams), _played_by(new, teams), version)
+
+    def touched_teams(self, changes: DataFrame, version: int) -> DataFrame:
+        """Store the changed lines by team and count them by week. Returns the teams whose weeks now differ."""
+        sides = line_sides(without_nan(changes), "sign")
+        moves = changes.groupBy(*CALENDAR).agg(F.sum("sign").alias("lines"))
+        updates = {
+            self.sides: latest(sides, self.sides.key, ["sign"]).withColumn(REMOVED, F.col("sign") < 0),
+            self.calendar: self.calendar.totals_after(moves, version).withColumn(REMOVED, F.col("lines") == 0),
+        }
+        _, weeks = concurrently(self.spark, lambda table: table.commit(updates[table], version), updates)
+        weeks = weeks.join(moves.withColumnRenamed("lines", "added"), list(CALENDAR))
+        leagues = weeks.where(F.col(REMOVED) | (F.col("lines") == F.col("added"))).select("league_id").distinct()
+        teams = sides.select(*TEAM)
+        if not leagues.isEmpty():
+            teams = teams.union(lookup(self.sides.read(version), leagues, ["league_id"], "left_semi").select(*TEAM))
+        return materialize_table(teams.distinct())
 
     def read(self) -> DataFrame:
         return self.past_games.unionByName(self.games.read())
@@ -85,13 +120,17 @@ class LiveForecast(LiveFeatures):
         self.models = concurrently(spark, lambda name: self._stored_model(name, fits[name]), fits)
         figures = dict.fromkeys(("win_probability", "confidence", *PREDICTED_SCORE), F.lit(None).cast("double"))
         schema = self.past_games.select(*FIXTURE).withColumns(figures).schema
-        self.forecast = KeyedTable(spark, f"{self.folder}/forecast", GAME, schema)
+        self.forecast = KeyedTable(spark, f"{self.folder}/forecast", GAME, schema, LEAGUE_WEEK)
 
     def refresh(self, changes: DataFrame, version: int) -> None:
-        # Confidence ranks a whole week, so the week is what gets scored again.
-        weeks = self.refresh_games(changes, version).select(*LEAGUE_WEEK).distinct()
-        games = lookup(upcoming_games(self.games.read(version + 1), self.season), weeks, LEAGUE_WEEK, "left_semi")
-        self.forecast.replace(weeks, predict_games(*self.models, materialize(games)), version)
+        changed = self.refresh_games(changes, version)
+        games = materialize_table(upcoming_games(self.games.matching(changed, version + 1), self.season))
+        win_model, points_model = self.models
+        rescored = predict_wins(win_model, games).join(predict_points(points_model, games), list(FIXTURE))
+        # Only changed games are scored again, but confidence ranks their whole week.
+        old = self.forecast.matching(changed.select(*LEAGUE_WEEK), version)
+        weeks = old.join(changed, list(GAME), "left_anti").drop("confidence").unionByName(rescored)
+        self.forecast.exchange(old, with_confidence(materialize_table(weeks)), version)
 
     def read(self) -> DataFrame:
         return self.forecast.read()
@@ -101,3 +140,10 @@ class LiveForecast(LiveFeatures):
         if not Model.is_saved(self.spark, path):
             fit(self.past_games).save(self.spark, path)
         return Model.load(self.spark, path)
+
+
+def _played_by(games: DataFrame, teams: DataFrame) -> DataFrame:
+    for side in ("home_team", "away_team"):
+        listed = teams.select("league_id", F.col("team").alias(side), F.lit(True).alias(f"_{side}"))
+        games = games.join(listed, ["league_id", side], "left")
+    return games.where(F.col("_home_team") | F.col("_away_team")).drop("_home_team", "_away_team")

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.picks import pick_status, picked_side
-from chalkline.sources.keyed_table import KeyedTable
+from chalkline.operators.keyed import lookup
+from chalkline.sources.keyed_table import KeyedTable, opened_with
 from chalkline.sources.schemas import ddl
 from chalkline.sources.tables import read_table
 from chalkline.streaming.base import LiveTable
-from chalkline.workspace import materialize
+from chalkline.workspace import materialize_table
 
+LINE = ("sheet_id", "game_id")
 POOL_GAME = ("pool_id", "game_id")
 
 # The count that each kind of line adds to: a valid line by its side, a faulty one by its status.
@@ -21,8 +23,8 @@ COUNTS = {"home": "home_picks", "away": "away_picks", "unfilled": "unfilled", "b
 class LivePickStatus(LiveTable):
     """Per pool and game, the picks for either side and the faulty lines, as pick lines come in.
 
-    A line's repeat may come any time later, so the stream's state remembers every line it has seen.
-    ``build_session`` keeps that state in RocksDB, off the heap.
+    A line's repeat may come any time later, so every line seen is kept in a stored table, of which a
+    batch reads only its own sheets' buckets. The sheets in ``source`` are read when the table is first set up.
     """
 
     name = "live_pick_status"
@@ -30,30 +32,20 @@ class LivePickStatus(LiveTable):
 
     def __init__(self, spark: SparkSession, source: str, output: str) -> None:
         super().__init__(spark, output)
-        self.sheets = read_table(spark, source, "pool_sheets").select("sheet_id", "pool_id")
+        sheets = read_table(spark, source, "pool_sheets").select("sheet_id", "pool_id")
+        self.sheets = opened_with(sheets, f"{self.folder}/sheets", ["sheet_id"])
+        self.seen = KeyedTable(spark, f"{self.folder}/seen", LINE, ddl(dict.fromkeys(LINE, "bigint")), ["sheet_id"])
         schema = dict.fromkeys((*POOL_GAME, *COUNTS.values()), "bigint")
         self.counts = KeyedTable(spark, f"{self.folder}/counts", POOL_GAME, ddl(schema))
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The lines that no earlier batch had.
-
-        ``dropDuplicates`` would send every copy of a line to the same task, whereas an aggregation
-        merges them first. In a stream the current time is that of the batch, also when it is repeated.
-        """
-        kind = F.coalesce(picked_side(), pick_status()).alias("kind")
-        return (
-            arrivals.withColumn("batch_time", F.current_timestamp())
-            .groupBy("sheet_id", "game_id", kind)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
-
     def apply(self, batch: DataFrame, version: int) -> None:
-        # Running the batch is what advances the stream's state, so it runs exactly once even when
-        # its counts were already stored before a restart.
-        lines = materialize(batch).join(self.sheets, "sheet_id")
+        lines = batch.select(*LINE, F.coalesce(picked_side(), pick_status()).alias("kind")).distinct()
+        unseen = lines.join(self.seen.matching(batch.select(*LINE), version), list(LINE), "left_anti")
+        new = self.seen.commit(unseen, version)
+        pooled = lookup(new, self.sheets.matching(new.select("sheet_id")), ["sheet_id"], "inner")
         counts = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in COUNTS.items()]
-        self.counts.commit(self.counts.totals_after(lines.groupBy(*POOL_GAME).agg(*counts), version), version)
+        amounts = materialize_table(pooled.groupBy(*POOL_GAME).agg(*counts))
+        self.counts.commit(self.counts.totals_after(amounts, version), version)
 
     def read(self) -> DataFrame:
         return self.counts.read()

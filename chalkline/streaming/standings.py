@@ -10,18 +10,15 @@ from chalkline.operators.keyed import lookup
 from chalkline.operators.ranking import ranks
 from chalkline.plans.pools.standings import checked_picks, counted_sheets
 from chalkline.plans.season.results import line_sides
-from chalkline.sources.keyed_table import REMOVED, KeyedTable
+from chalkline.sources.keyed_table import REMOVED, KeyedTable, opened_with
 from chalkline.sources.schemas import ddl
-from chalkline.sources.sinks import write_once
 from chalkline.sources.tables import TEAM, read_table
 from chalkline.streaming.base import ResultsFollower
-from chalkline.workspace import materialize
+from chalkline.workspace import materialize_table
 
 RECORD = ("wins", "losses", "ties", "points_for", "points_against")
 ENTRANT = ("pool_id", "entrant_id")
-
-# Micro-batches count from 0, so this version holds what is there before the first of them.
-_OPENING_VERSION = -1
+PICK = ("game_id", "picked_side")
 
 
 class LiveTeamStandings(ResultsFollower):
@@ -65,13 +62,12 @@ class LivePoolStandings(ResultsFollower):
         super().__init__(spark, output)
         sheets = counted_sheets(read_table(spark, source, "pool_sheets"))
         valid = checked_picks(read_table(spark, source, "pool_picks")).where(F.isnotnull("picked_side"))
-        counted = lookup(valid, sheets, ["sheet_id"], "inner").select("game_id", "picked_side", *ENTRANT)
-        self.picks = write_once(counted, self.folder, "picks")
+        counted = lookup(valid, sheets, ["sheet_id"], "inner").select("sheet_id", *PICK, *ENTRANT)
+        self.picks = opened_with(counted, f"{self.folder}/picks", ["game_id", "sheet_id"], ["game_id"])
         all_level = sheets.groupBy(*ENTRANT).agg(
             F.count("*").alias("sheets"), F.lit(0).cast("bigint").alias("correct"), F.lit(1).alias("place")
         )
-        self.leaderboard = KeyedTable(spark, f"{self.folder}/leaderboard", ENTRANT, all_level.schema)
-        self.leaderboard.commit(all_level, _OPENING_VERSION)
+        self.leaderboard = opened_with(all_level, f"{self.folder}/leaderboard", ENTRANT, ["pool_id"])
 
     def refresh(self, changes: DataFrame, version: int) -> None:
         swings = (
@@ -79,12 +75,11 @@ class LivePoolStandings(ResultsFollower):
             .agg(F.sum("sign").alias("gain"))
             .where(F.isnotnull("picked_side") & (F.col("gain") != 0))
         )
-        regraded = lookup(self.picks, swings, ["game_id", "picked_side"], "inner")
-        gains = materialize(regraded.groupBy(*ENTRANT).agg(F.sum("gain").alias("gain")))
+        regraded = lookup(self.picks.matching(swings.select(*PICK)), swings, PICK, "inner")
+        gains = materialize_table(regraded.groupBy(*ENTRANT).agg(F.sum("gain").alias("gain")))
         if gains.isEmpty():
             return
-        pools = gains.select("pool_id").distinct()
-        entrants = lookup(self.leaderboard.read(version), pools, ["pool_id"], "left_semi")
+        entrants = self.leaderboard.matching(gains.select("pool_id"), version)
         totals = entrants.join(gains, list(ENTRANT), "left").select(
             *ENTRANT, "sheets", (F.col("correct") + F.coalesce("gain", F.lit(0))).alias("correct"), "gain", "place"
         )

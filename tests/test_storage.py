@@ -1,6 +1,7 @@
 """Sinks, the keyed table and the jobs that publish through them."""
 
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pandas as pd
@@ -11,19 +12,20 @@ from chalkline.plans.pools.standings import pool_standings, validate_picks
 from chalkline.plans.season.results import CurrentLines, current_results
 from chalkline.plans.season.schedule import pick_sheets, results_template
 from chalkline.plans.study.features import FEATURES, one_hot_features
-from chalkline.sources.keyed_table import REMOVED, KeyedTable
+from chalkline.sources.keyed_table import BUCKETS_SETTING, REMOVED, KeyedTable
 from chalkline.sources.schemas import SHEET_LINE
 from chalkline.sources.sinks import read_snapshots, write_csv, write_snapshot
 from chalkline.sources.tables import read_raw
-from chalkline.workspace import CHECKPOINT_SETTING, output_folder
-from tests.support import assert_same_rows, column, run_spec
+from chalkline.workspace import CHECKPOINT_SETTING, concurrently, materialize_table, output_folder, scratch
+from tests.support import assert_same_rows, column, run_spec, settings
 
 SCHEMA = "id int, text string"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table [1]"), ["id"], SCHEMA, changes_per_snapshot=3)
+    with settings(spark, {BUCKETS_SETTING: "1"}):
+        return KeyedTable(spark, str(tmp_path / "table [1]"), ["id"], SCHEMA, changes_per_snapshot=3)
 
 
 def content(df):
@@ -42,6 +44,21 @@ def test_changes_are_laid_over_snapshots(spark, table, tmp_path):
     assert sorted(path.name for path in (tmp_path / "table [1]" / "snapshot").iterdir()) == ["version=3", "version=6"]
 
 
+def test_a_change_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    def reopened():
+        return KeyedTable(spark, str(tmp_path), ["id"], SCHEMA, changes_per_snapshot=2)
+
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        reopened().commit(spark.range(100).selectExpr("int(id) AS id", "'old' AS text"))
+    for text in ("new", "newer", "newest"):
+        reopened().commit(spark.sql(f"SELECT 7 AS id, '{text}' AS text"))
+    found = reopened().matching(spark.sql("SELECT 7L AS id"))
+    assert content(found) == {7: "newest"}
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert len(list(tmp_path.glob("snapshot/*/bucket_of_5=*"))) == 1
+    assert content(reopened().read()) == dict.fromkeys(range(100), "old") | {7: "newest"}
+
+
 def test_an_interrupted_batch_is_invisible_and_a_finished_one_final(spark, table):
     table.commit(spark.createDataFrame([(1, "first")], SCHEMA), 0)
     failing = spark.range(1).select(F.lit(1).alias("id"), F.raise_error("lost").cast("string").alias("text"))
@@ -84,6 +101,23 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, tmp_path):
     assert content(read_snapshots(spark, str(tmp_path), "runs").groupBy("run_date").count()) == {first: 1}
 
 
+def test_a_rerun_that_fails_leaves_the_earlier_snapshot(spark, tmp_path):
+    day = date(2015, 10, 1)
+    write_snapshot(spark.range(3), str(tmp_path), "runs", day)
+    with pytest.raises(Exception, match="lost"):
+        failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id")
+        write_snapshot(failing, str(tmp_path), "runs", day)
+    assert column(read_snapshots(spark, str(tmp_path), "runs"), "id", "id") == [0, 1, 2]
+
+
+def test_a_scratch_block_removes_its_own_tables_and_no_others(spark):
+    earlier = materialize_table(spark.range(1))
+    with scratch(spark) as keep:
+        (own,) = concurrently(spark, materialize_table, [earlier])
+        tables = [earlier, own, keep(own)]
+    assert [Path(table.inputFiles()[0].removeprefix("file://")).exists() for table in tables] == [True, False, True]
+
+
 def test_sheets_are_in_listing_order_and_replaced(spark, sample, dirty, tmp_path, many_slices):
     for source in (sample, dirty):
         results_template(spark, source, str(tmp_path))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chalkline.plans.forecast.predictions import FIXTURE, PREDICTED_SCORE
+from chalkline.sources.tables import read_raw
 from chalkline.streaming import forecast
 from chalkline.streaming.forecast import LiveFeatures, LiveForecast
 from chalkline.streaming.picks import COUNTS, LivePickStatus
@@ -48,6 +49,28 @@ def test_a_game_moved_to_another_league_and_week_leaves_nothing_behind(spark, em
     assert_same_rows(games, run_spec(write_source(tmp_path / "all", result_entries=entries), "matchup_features"))
 
 
+def test_one_entry_recomputes_only_its_own_teams_unless_it_opens_a_week(spark, dirty, tmp_path):
+    entries, live = read_rows(dirty, "result_entries"), LiveFeatures(spark, dirty, str(tmp_path))
+    line = next(line for line in run_spec(dirty, "current_results").to_pylist() if line["league_id"] == 1)
+    late = {**line, "saved_at": START.replace(year=2016)}
+    edits = [{**late, "entry_id": 10**6, "home_points": 77}, {**late, "entry_id": 10**6 + 1, "week": 30}]
+    find_teams, touched = live.touched_teams, []
+
+    def record_teams(changes, version):
+        teams = find_teams(changes, version)
+        touched.append({row.team for row in teams.collect()})
+        return teams
+
+    live.touched_teams = record_teams
+    live.apply(read_raw(spark, dirty, live.feed), 0)
+    for version, edit in enumerate(edits, 1):
+        arrived = write_source(tmp_path / f"edit {version}", result_entries=[edit])
+        live.apply(read_raw(spark, arrived, live.feed), version)
+        so_far = {"team_games": read_rows(dirty, "team_games"), "result_entries": entries + edits[:version]}
+        assert_same_rows(live.read(), run_spec(write_source(tmp_path / f"all {version}", **so_far), "matchup_features"))
+    assert touched[1] == {line["home_team"], line["away_team"]} < touched[2]
+
+
 def test_forecast_keeps_its_models_over_a_restart(spark, dirty, tmp_path, short_boosting, monkeypatch):
     def set_up():
         live = LiveForecast(spark, dirty, str(tmp_path))
