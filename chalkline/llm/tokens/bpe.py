@@ -7,7 +7,7 @@ no ids. Special strings inside a text become their own id; none is added, and no
 from __future__ import annotations
 
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import list_column, unpack_column
+from chalkline.llm.arrays import list_column, offsets_of, packed_column, unpack_column
 from chalkline.llm.tasks import PerWorker, map_texts
 from chalkline.llm.tokens.vocabulary import Vocabulary, read_tokenizer
 
@@ -57,26 +57,20 @@ def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int
 
 
 class Codec:
-    """Encodes and decodes Arrow columns. No piece crosses white space, so each distinct word is encoded once."""
+    """Encodes and decodes Arrow columns. No piece crosses white space, so each distinct word is split once."""
 
     def __init__(self, file_text: str):
         self.vocabulary = vocabulary = Vocabulary(file_text)
-        self._inner_ids = [vocabulary.ids[spelling] for spelling in vocabulary.spellings]
-        self._last_ids = [vocabulary.ids[spelling + vocabulary.word_end] for spelling in vocabulary.spellings]
+        self.inner_ids = [vocabulary.ids[spelling] for spelling in vocabulary.spellings]
+        self.last_ids = [vocabulary.ids[spelling + vocabulary.word_end] for spelling in vocabulary.spellings]
         self._strings = pa.array(vocabulary.strings(), pa.string())
-        self._remembered: dict[str, bytes] = {}
+        specials = {string: array("i", [token]).tobytes() for string, token in vocabulary.special_ids.items()}
+        self._remembered = {"": b"", **specials}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        # Frequent pieces are met early, so the latest ones make room.
-        for _ in range(len(self._remembered) - REMEMBERED_PIECES):
-            self._remembered.popitem()
-        known, distinct = self._remembered.get, coded.dictionary.to_numpy(zero_copy_only=False)
-        word_ids = pa.array([known(word) or self._encode_word(word) for word in distinct], pa.binary())
-        joined = pc.binary_join(list_column(word_ids.take(coded.indices), words.value_lengths().to_numpy()), b"")
-        return list_column(*unpack_column(joined, np.int32))
+        packed = _by_distinct_word(texts, lambda words: _by_distinct_word(self.vocabulary.spaced(words), self._recall))
+        return list_column(*unpack_column(packed, np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The vocabulary strings of each list, joined by spaces. Null ids and ids without a string are skipped."""
@@ -88,20 +82,31 @@ class Codec:
             strings, lengths = strings.drop_null(), lengths - np.bincount(skipped, minlength=len(lengths))
         return pc.binary_join(list_column(strings, lengths), " ")
 
-    def merge_piece(self, piece: str) -> list[int]:
-        """The ids of one piece."""
-        *inner, last = piece.encode()
-        return merge_symbols([*map(self._inner_ids.__getitem__, inner), self._last_ids[last]], self.vocabulary.merges)
-
-    def _encode_word(self, word: str) -> bytes:
-        return b"".join([self._remembered.get(piece) or self._learn(piece) for piece in self.vocabulary.pieces(word)])
-
-    def _learn(self, piece: str) -> bytes:
-        special = self.vocabulary.special_ids.get(piece)
-        packed = array("i", self.merge_piece(piece) if special is None else [special]).tobytes()
-        if len(piece) <= REMEMBERED_LENGTH:
-            self._remembered[piece] = packed
-        return packed
+    def merge_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, as 32-bit integers."""
+        merges, inner_id, last_ids = self.vocabulary.merges, self.inner_ids.__getitem__, self.last_ids
+        return [
+            array("i", merge_symbols([*map(inner_id, inner), last_ids[last]], merges)).tobytes()
+            for *inner, last in map(str.encode, pieces)
+        ]
+
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        strings = pieces.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._remembered.get, strings)), pa.binary())
+        new = strings[known.is_null().to_numpy(zero_copy_only=False)].tolist()
+        merged = self.merge_pieces(new)
+        # Frequent pieces are met early, so those that come once the memory is full are not worth a place.
+        if len(self._remembered) < REMEMBERED_PIECES:
+            self._remembered.update((piece, ids) for piece, ids in zip(new, merged) if len(piece) <= REMEMBERED_LENGTH)
+        return pc.replace_with_mask(known, known.is_null(), pa.array(merged, pa.binary()))
+
+
+def _by_distinct_word(texts: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """For each text, the bytes that ``convert`` gives for its words, joined. It sees each distinct word once."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    data, sizes = unpack_column(convert(coded.dictionary).take(coded.indices), np.uint8)
+    return packed_column(data, np.diff(offsets_of(sizes)[words.offsets.to_numpy()]))
 
 
 def _shared_codec(spark: SparkSession, tokenizer: str | None) -> PerWorker[Codec]:

@@ -13,12 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from chalkline.llm.arrays import offsets_of, packed_column, sorted_distinct, unpack_column
+from chalkline.llm.arrays import offsets_of, packed_column, sorted_distinct
 from chalkline.llm.hashing import SpanHasher
 from chalkline.llm.tasks import PerWorker, slices, texts_of
-from chalkline.llm.tokens.bpe import Codec
+from chalkline.llm.tokens.bulk import BulkCodec
 from chalkline.llm.tokens.retrieval import CorpusStatistics, InvertedIndex, corpus_statistics, term_counts, topics_of
 from chalkline.llm.tokens.vocabulary import read_tokenizer
 
@@ -29,18 +28,6 @@ DOCUMENT_BYTES = 256
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-class LibraryCodec(Codec):
-    """Leaves the merging of new pieces to the ``tokenizers`` library."""
-
-    def __init__(self, file_text: str):
-        super().__init__(file_text)
-        self._model = Tokenizer.from_str(file_text).model
-
-    def merge_piece(self, piece: str) -> list[int]:
-        spelled = piece.encode().decode("latin-1").translate(self.vocabulary.spellings)
-        return [token.id for token in self._model.tokenize(spelled)]
-
-
 def pack_documents(
     docs: DataFrame, window: int, separator_id: int, tokenizer: str | None = None, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -53,7 +40,7 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError(f"A sequence must hold at least one id, not {window}.")
-    codec = PerWorker(docs.sparkSession, LibraryCodec, read_tokenizer(tokenizer))
+    codec = PerWorker(docs.sparkSession, BulkCodec, read_tokenizer(tokenizer))
     statistics = corpus_statistics(docs)
     shared = PerWorker(docs.sparkSession, lambda fields: CorpusStatistics(**fields), vars(statistics))
 

@@ -7,6 +7,8 @@ import re
 import unicodedata
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from chalkline.llm.tables import tokenizer_path
@@ -72,30 +74,35 @@ class Vocabulary:
         self.spellings = _byte_spellings()
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.merges = {
-            (self.ids[left], self.ids[right]): (rank, self.ids[left + right]) for rank, (left, right) in enumerate(pairs)
+            (self.ids[left], self.ids[right]): (rank, self.ids[left + right])
+            for rank, (left, right) in enumerate(pairs)
         }
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._unusual = re.compile(rf"[^\x00-\xff]|{self._specials.pattern}")
         self._composer = normalizers.NFC()
         self._normalizer = normalizers.Sequence([self._composer, normalizers.Lowercase()])
         self._splitter = pre_tokenizers.Split(Regex(PIECE_PATTERN), "removed", invert=True)
         latin = dict.fromkeys((LETTER, DIGIT, SYMBOL, SPACE), "")
-        for character in map(chr, range(256)):
-            latin[self.kind(character)] += re.escape(character)
-        runs = [f"[{latin[LETTER]}]+", f"[{latin[DIGIT]}]", f"[{latin[SYMBOL]}]+"]
-        self._latin_pattern = re.compile("|".join([*CONTRACTIONS, *runs]))
+        for code in range(256):
+            latin[self.kind(chr(code))] += rf"\x{code:02x}"
+        self._latin_non_letters = "|".join([*CONTRACTIONS, f"[{latin[DIGIT]}]", f"[{latin[SYMBOL]}]+"])
+        self._unusual = "|".join([f"[^{latin[LETTER]}{latin[DIGIT]}{latin[SYMBOL]}]", *map(re.escape, longest_first)])
 
     def strings(self) -> list[str | None]:
         """The string of each id."""
         by_id = {token: string for string, token in (self.ids | self.special_ids).items()}
         return [by_id.get(token) for token in range(max(by_id) + 1)]
 
+    def spaced(self, words: pa.Array) -> pa.Array:
+        """The ``pieces`` of each word with spaces between them. Latin-1 is always composed, so Arrow can split it."""
+        latin = pc.replace_substring_regex(pc.utf8_lower(words), self._latin_non_letters, r" \0 ")
+        unusual = pc.match_substring_regex(words, self._unusual)
+        others = [" ".join(self.pieces(word)) for word in words.filter(unusual).to_pylist()]
+        return pc.replace_with_mask(latin, unusual, pa.array(others, words.type))
+
     def pieces(self, text: str) -> list[str]:
-        """The special strings and normalized pieces of a text. Latin-1, which is always composed, is split here."""
-        if not self._unusual.search(text):
-            return self._latin_pattern.findall(text.lower())
+        """The special strings and normalized pieces of a text."""
         pieces = []
         for part in self._specials.split(text):
             if part in self.special_ids:

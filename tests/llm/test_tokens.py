@@ -10,19 +10,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chalkline.llm.tokens import bpe, jobs
+from chalkline.llm.tokens.bulk import BulkCodec
 from chalkline.llm.tokens.counting import count_texts, count_tokens, state_maps
 from chalkline.llm.tokens.transducer import CountingTransducer
 from chalkline.llm.tokens.vocabulary import read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import read_rows
 
-FRAGMENTS = st.sampled_from([*"'''srevlldtm aaeE!.1½\ńİΣé", "<|endoftext|>", "ing", "the"])
+FRAGMENTS = st.sampled_from([*"'''srevlldtm aaeE!.1½\n\N{COMBINING ACUTE ACCENT}İΣé", "<|endoftext|>", "ing"])
 TEXTS = st.lists(st.text(max_size=30) | st.lists(FRAGMENTS, max_size=40).map("".join), min_size=1, max_size=6)
 
 
-@pytest.fixture(scope="module")
-def codec():
-    return bpe.Codec(read_tokenizer())
+@pytest.fixture(scope="module", params=[bpe.Codec, BulkCodec])
+def codec(request):
+    return request.param(read_tokenizer())
 
 
 @pytest.fixture(scope="module")
