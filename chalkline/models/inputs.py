@@ -71,15 +71,20 @@ class Inputs:
             return rows.limit(0).select(*self.scope, F.lit("").alias("role"), F.lit("").alias("level"), *columns)
         return rows.select(F.inline(F.array(*map(self.level, self.roles))), *columns)
 
-    def attach(self, rows: DataFrame, levels: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, list[Column]]:
-        """Join ``levels`` to ``rows`` once per role, and give each one's ``weight``, 0 for an unknown value.
+    def attach(self, rows: DataFrame, levels: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """Join ``levels`` to ``rows`` once per role, and give each one's ``weight``, 0 for an unknown value."""
+        joined, weights = self.join_levels(rows, levels, F.col("weight"))
+        return joined, [F.coalesce(weight, F.lit(0.0)) for weight in weights]
+
+    def join_levels(
+        self, rows: DataFrame, levels: DataFrame, value: Column, by: Sequence[str] = ()
+    ) -> tuple[DataFrame, list[Column]]:
+        """Join ``levels`` to ``rows`` once per role, also on ``by``, and give each one's ``value``.
 
         The calendar bounds the rows of a team, so only a category's key can be skewed.
         """
         for role in self.roles:
             key = [*self.scope, *by] if role in self.identities else list(by)
-            own = levels.where(F.col("role") == role).select(
-                *key, F.col("level").alias(role), F.col("weight").alias(f"_{role}_weight")
-            )
+            own = levels.where(F.col("role") == role).select(*key, F.col("level").alias(role), value.alias(f"_{role}"))
             rows = rows.join(own, [*key, role], "left") if role in self.identities else lookup(rows, own, [*key, role])
-        return rows, [F.coalesce(f"_{role}_weight", F.lit(0.0)) for role in self.roles]
+        return rows, [F.col(f"_{role}") for role in self.roles]

@@ -32,7 +32,9 @@ PRIOR_GAMES = 20
 
 # Boosting makes a pass for every level of every tree. Below the lower figure a task costs more to
 # schedule than to run; above the upper one its rows no longer stay cached.
-ROWS_PER_TASK = (40_000, 500_000)
+ROWS_PER_TASK = (24_000, 500_000)
+
+_EARLIER, _SUMS = "_earlier_seasons", ("total", "games")
 
 # Declares both classes, so that MLlib need not look for them and copes when one is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -48,7 +50,8 @@ class TreeModel(Model):
     trees: PredictionModel
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        scored = self.trees.transform(_with_features(rows, self.inputs, self.categories, self.levels))
+        joined, teams = self.inputs.attach(rows, self.levels)
+        scored = self.trees.transform(joined.select("*", _features(self.inputs, self.categories, teams)))
         classifies = isinstance(self.trees, ClassificationModel)
         score = vector_to_array(F.col("probability"))[1] if classifies else F.col("prediction")
         return scored.select(*rows.columns, score.alias(name))
@@ -76,33 +79,43 @@ class Trees:
     def threshold(self) -> float | None:
         return 0.5 if issubclass(self.learner, Classifier) else None
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their teams' label sums over earlier seasons, stored in a layout fixed by their content.
+
+        This is all the joining and shuffling that a fit needs. Any tree estimator of the same task can be
+        fitted to the result, or to those of its rows that come before some moment.
+        """
+        inputs, _ = self.inputs.fitted_to(rows)
+        before = Series(tuple(inputs.level_key), ("season",)).so_far(lag=1)
+        as_it_stood = materialize_table(
+            _label_sums(rows, inputs, "season").withColumns({name: F.sum(name).over(before) for name in _SUMS})
+        )
+        joined, sums = inputs.join_levels(rows, as_it_stood, F.struct(*_SUMS), ["season"])
+        by_role = F.struct(*[own.alias(role) for role, own in zip(inputs.roles, sums)])
+        # MLlib draws its samples by position, so the fixed layout makes a fit repeatable.
+        position = F.xxhash64(*inputs.columns)
+        return materialize(
+            joined.select(*rows.columns, by_role.alias(_EARLIER))
+            .repartition(task_count(rows.count()), position)
+            .sortWithinPartitions(position)
+        )
+
     def fit(self, rows: DataFrame) -> Model:
         label = F.col(self.inputs.label).cast("double")
-        count, mean = rows.agg(F.count("*"), F.avg(label)).first()
-        if not count:
+        (mean,) = rows.agg(F.avg(label)).first()
+        if mean is None:
             return Untrained()
+        rows = rows if _EARLIER in rows.columns else self.prepare(rows.select(*self.inputs.columns, "season"))
         inputs, categories = self.inputs.fitted_to(rows)
-        seasons = materialize_table(
-            inputs.per_level(rows, "season", inputs.label)
-            .groupBy(*inputs.level_key, "season")
-            .agg(F.sum(label).alias("total"), F.count("*").alias("games"))
-        )
 
-        def edge(total: Column, games: Column) -> Column:
-            return ((total - games * mean) / (games + PRIOR_GAMES)).alias("weight")
+        def edge(sums: Column) -> Column:
+            return F.coalesce((sums.total - sums.games * mean) / (sums.games + PRIOR_GAMES), F.lit(0.0))
 
-        before = Series(tuple(inputs.level_key), ("season",)).so_far(lag=1)
-        as_it_stood = seasons.select("*", edge(F.sum("total").over(before), F.sum("games").over(before)))
-        levels = seasons.groupBy(*inputs.level_key).agg(edge(F.sum("total"), F.sum("games")))
-        # MLlib draws its samples by position, so a fixed layout makes a fit repeatable. It also ships the
-        # lineage of its input with each of its passes, which the checkpoint keeps short.
-        examples = materialize(
-            _with_features(rows, inputs, categories, as_it_stood, ["season"])
-            .select("features", inputs.label, F.xxhash64(*inputs.columns).alias("_position"))
-            .repartition(task_count(count), "_position")
-            .sortWithinPartitions("_position")
-            .select("features", label.alias("label", metadata={} if self.threshold is None else _TWO_CLASSES))
-        )
+        levels = _label_sums(rows, inputs).select(*inputs.level_key, edge(F.struct(*_SUMS)).alias("weight"))
+        features = _features(inputs, categories, [edge(F.col(_EARLIER)[role]) for role in inputs.roles])
+        # MLlib ships the lineage of its input with each of its passes, which the checkpoint keeps short.
+        target = label.alias("label", metadata={} if self.threshold is None else _TWO_CLASSES)
+        examples = materialize(rows.select(features, target))
         return TreeModel(inputs, categories, levels, self.learner(**{"seed": SEED, **self.settings}).fit(examples))
 
 
@@ -111,12 +124,15 @@ def task_count(rows: int) -> int:
 
     It must not depend on the cluster, because MLlib samples each partition on its own.
     """
-    most, fewest = (math.ceil(rows / size) for size in ROWS_PER_TASK)
-    return max(fewest, min(most, math.isqrt(4 * most)))
+    smallest, largest = ROWS_PER_TASK
+    most = max(rows // smallest, 1)
+    return max(math.ceil(rows / largest), min(most, math.isqrt(8 * most)))
+
+
+def _label_sums(rows: DataFrame, inputs: Inputs, *by: str) -> DataFrame:
+    sums = F.sum(F.col(inputs.label).cast("double")).alias("total"), F.count("*").alias("games")
+    return inputs.per_level(rows, *by, inputs.label).groupBy(*inputs.level_key, *by).agg(*sums)
 
 
-def _with_features(
-    rows: DataFrame, inputs: Inputs, categories: CategoryLevels, levels: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    joined, teams = inputs.attach(rows, levels, by)
-    return joined.withColumn("features", array_to_vector(F.array(*inputs.numeric(categories), *teams)))
+def _features(inputs: Inputs, categories: CategoryLevels, teams: Sequence[Column]) -> Column:
+    return array_to_vector(F.array(*inputs.numeric(categories), *teams)).alias("features")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.models.base import Estimator, Model, Untrained
+from chalkline.models.trees import Trees
 from chalkline.operators.metrics import rmse
 from chalkline.operators.ranking import running_totals
 from chalkline.operators.series import TEAM_HISTORY, Series
@@ -51,14 +53,25 @@ def score(estimator: Estimator, model: Model, rows: DataFrame) -> DataFrame:
     )
 
 
+def fit_all(estimators: Mapping[str, Estimator], rows: DataFrame) -> dict[str, Model]:
+    """Fit every estimator to ``rows``. Tree estimators of one task share its preparation."""
+    prepared: dict[str, DataFrame] = {}
+    for estimator in estimators.values():
+        if isinstance(estimator, Trees) and repr(estimator.inputs) not in prepared:
+            prepared[repr(estimator.inputs)] = estimator.prepare(rows)
+
+    def fit(estimator: Estimator) -> Model:
+        return estimator.fit(prepared[repr(estimator.inputs)] if isinstance(estimator, Trees) else rows)
+
+    return dict(zip(estimators, concurrently(rows.sparkSession, fit, estimators.values())))
+
+
 def season_holdout(estimators: Mapping[str, Estimator], rows: DataFrame, season: int) -> DataFrame:
     """The rows of ``season``, scored once by each ``model`` after it was fitted to the seasons before."""
     train, test = rows.where(F.col("season") < season), rows.where(F.col("season") == season)
-
-    def held_out(name: str) -> DataFrame:
-        return score(estimators[name], estimators[name].fit(train), test).withColumn("model", F.lit(name))
-
-    return reduce(DataFrame.unionByName, concurrently(rows.sparkSession, held_out, estimators))
+    models = fit_all(estimators, train)
+    scored = [score(estimators[name], models[name], test).withColumn("model", F.lit(name)) for name in estimators]
+    return reduce(DataFrame.unionByName, scored)
 
 
 def cross_validate(
@@ -74,12 +87,14 @@ def cross_validate(
     rows = materialize(with_folds(rows, {"fold": k}) if fold is None else rows.withColumn("fold", fold))
     total = rows.count()
 
-    def run(task: tuple[str, int | None]) -> DataFrame | Model:
+    def fit_without(number: int) -> dict[str, Model]:
+        if number and total < k:
+            return dict.fromkeys(estimators, Untrained())
+        return fit_all(estimators, rows.where(F.col("fold") != number))
+
+    def measure(task: tuple[str, int]) -> DataFrame:
         name, number = task
-        estimator = estimators[name]
-        if number is None:
-            return estimator.fit(rows)
-        model = estimator.fit(rows.where(F.col("fold") != number)) if total >= k else Untrained()
+        estimator, model = estimators[name], models[number][name]
         actual, predicted = F.col(estimator.inputs.label), F.col("predicted")
         return materialize(
             score(estimator, model, rows.where(F.col("fold") == number))
@@ -92,18 +107,19 @@ def cross_validate(
             )
         )
 
-    tasks = [(name, number) for name in estimators for number in (None, *range(1, k + 1))]
-    results = dict(zip(tasks, concurrently(rows.sparkSession, run, tasks)))
-    models = {name: results.pop((name, None)) for name in estimators}
-    return CrossValidation(reduce(DataFrame.unionByName, results.values()), models)
+    # No row is in fold 0, so leaving that out is the refit.
+    models = concurrently(rows.sparkSession, fit_without, range(k + 1))
+    errors = concurrently(rows.sparkSession, measure, product(estimators, range(1, k + 1)))
+    return CrossValidation(reduce(DataFrame.unionByName, errors), models[0])
 
 
 def walk_forward(estimator: Estimator, rows: DataFrame, season: int, weeks: Iterable[int]) -> DataFrame:
     """Score each of the season's ``weeks`` by a model fitted to all earlier rows, ``train_rows`` in number."""
     in_season = F.col("season") == season
+    known = estimator.prepare(rows.where(F.col("season") <= season)) if isinstance(estimator, Trees) else rows
 
     def replay(week: int) -> DataFrame:
-        train = rows.where((F.col("season") < season) | (in_season & (F.col("week") < week)))
+        train = known.where((F.col("season") < season) | (in_season & (F.col("week") < week)))
         test = rows.where(in_season & (F.col("week") == week))
         model = Untrained() if test.isEmpty() else estimator.fit(train)
         return materialize(score(estimator, model, test).withColumn("train_rows", F.lit(train.count()).cast("bigint")))

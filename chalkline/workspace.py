@@ -19,7 +19,7 @@ from chalkline.sources.sinks import hadoop_path, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# How many independent fits or writes run side by side. The default fits every week of a season at once.
+# How many weeks, folds or models are worked on side by side. The default takes every week of a season at once.
 CONCURRENCY_SETTING, DEFAULT_CONCURRENCY = "spark.chalkline.concurrentJobs", 18
 
 Item = TypeVar("Item")

@@ -53,6 +53,11 @@ def root_mean_square(errors):
     return float(np.sqrt(np.mean(np.square(errors))))
 
 
+def area_under_roc(won, scores):
+    wins = won.sum()
+    return (scores.rank()[won].sum() - wins * (wins + 1) / 2) / (wins * (len(won) - wins))
+
+
 def points_forecast(source, trained_before=2016, inputs=POINTS.inputs):
     """Both sides' expected points in the upcoming games, and whether either side is new to the model."""
     game = ["league_id", "season", "week", "home_team"]

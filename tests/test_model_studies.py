@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.models import Inputs, Model, TreeModel, Untrained
+from chalkline.models import Inputs, Model, TreeModel, Untrained, trees
 from chalkline.models.validation import cross_validate, season_holdout, with_folds
 from chalkline.operators.series import Series
 from chalkline.plans.study import holdout
@@ -15,8 +15,8 @@ from chalkline.plans.study.comparison import spread_model_study, win_model_study
 from chalkline.plans.study.features import WIN_INPUTS, study_table
 from chalkline.plans.study.holdout import SPREAD_MODELS, WIN_MODELS
 from chalkline.workspace import concurrently
-from tests.dense_models import root_mean_square
-from tests.support import column, run_spec
+from tests.dense_models import area_under_roc, root_mean_square
+from tests.support import column, run_spec, settings
 
 TREES = {
     **{f"spread {name}": SPREAD_MODELS[name] for name in ("gbm", "tree", "random_forest")},
@@ -37,9 +37,7 @@ def test_trees_beat_guessing_on_a_held_out_season(spark, larger_sample):
         if name.startswith("spread"):
             assert root_mean_square(games.spread - games.score) < 0.97 * root_mean_square(games.spread - mean), name
         else:
-            wins = games.win.sum()
-            area = (games.score.rank()[games.win].sum() - wins * (wins + 1) / 2) / (wins * (len(games) - wins))
-            assert area > 0.63 and games.score.between(0, 1).all(), name
+            assert area_under_roc(games.win, games.score) > 0.63 and games.score.between(0, 1).all(), name
 
 
 def test_a_forest_does_not_depend_on_how_its_rows_are_stored(spark, dirty, tmp_path):
@@ -50,6 +48,21 @@ def test_a_forest_does_not_depend_on_how_its_rows_are_stored(spark, dirty, tmp_p
     assert scores[0] == scores[1]
 
 
+def test_a_forest_in_several_tasks_is_the_same_on_any_cluster(spark, larger_sample, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", (5_000, 10_000))
+    study = study_table(spark, larger_sample)
+    assert trees.task_count(study.count()) >= 4
+
+    def scores(partitions):
+        model = WIN_MODELS["random_forest"].fit(study.repartition(partitions))
+        return sorted(model.predict(study, "p").select("p").toPandas().p)
+
+    alone = scores(1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert concurrently(spark, scores, [2, 5, 7]) == [alone] * 3
+
+
 def test_a_tree_copes_with_one_class_and_unseen_teams(spark, dirty):
     study = study_table(spark, dirty)
     model = WIN_MODELS["tree"].fit(study.where("NOT win AND league_id = 2"))
