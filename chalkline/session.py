@@ -11,9 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a dominant league or pool even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative fits and micro-batches repeat more generated classes than the default cache holds.
