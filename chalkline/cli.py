@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from chalkline.plans.archive import custom_rules, form, records
@@ -64,29 +65,34 @@ _CONVERTERS: dict[Any, Callable[[str], Any]] = {
 }
 
 
-def jobs() -> dict[str, Callable[..., Any]]:
-    """The batch jobs by name: every public function of a session and a source in the job modules."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., Any]]:
+    """The batch jobs by name: the modules' public functions of a session and a source that make tables."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith(("_", "read_"))
         and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+        and function.__annotations__["return"] in ("DataFrame", "None")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all batch jobs and live tables."""
-    parser = argparse.ArgumentParser(prog="chalkline", description="Run a job, or keep a live table current.")
+def build_parser(
+    program: str = "chalkline",
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    live_tables: Sequence[type[LiveTable]] = LIVE_TABLES,
+) -> argparse.ArgumentParser:
+    """The parser for the batch jobs in ``modules`` and for ``live_tables``."""
+    parser = argparse.ArgumentParser(prog=program, description="Run a job and show the first rows of its result.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
-    for name, target in {**jobs(), **{live.name: live for live in LIVE_TABLES}}.items():
+    for name, target in {**jobs(modules), **{live.name: live for live in live_tables}}.items():
         description = inspect.getdoc(target)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(target=target)
         _add_parameters(command, target)
-        if target in LIVE_TABLES:
+        if target in live_tables:
             command.add_argument("--landing", required=True, help=f"the folder where {target.feed} files arrive")
             command.add_argument("--files-per-batch", type=int, help="the most files to apply at a time")
             command.add_argument("--interval", help="keep running and look for files this often, e.g. '1 minute'")
@@ -95,9 +101,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that ``argv`` names, and print the first rows of its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     name, target = options.pop("name"), options.pop("target")
     arguments = {key: options.pop(key) for key in inspect.signature(target).parameters if key in options}
