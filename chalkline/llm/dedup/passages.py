@@ -112,8 +112,7 @@ def _repeated_spans(
 ) -> DataFrame:
     """``text_id``, ``start`` and ``end`` of spans that together cover exactly the repeated windows of ``texts``."""
     anchor_length, *longer = anchor_lengths
-    segments = texts.mapInArrow(lambda batches: _segments(batches, min_length, anchor_length), _SEGMENTS)
-    segments = store(segments)
+    segments = store(texts.mapInArrow(lambda batches: _segments(batches, min_length, anchor_length), _SEGMENTS))
     shared = segments.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("shared"))
     places = store(lookup(segments.drop("recurs"), shared.where("shared").select("anchor"), ["anchor"], "left_semi"))
 
@@ -123,9 +122,7 @@ def _repeated_spans(
     request = F.struct("first.start", "first.length", "anchor", "digest", "copies", "crowded")
     requests = variants.groupBy("first.text_id").agg(F.collect_list(request).alias("requests"))
     fetched = F.transform("requests", lambda at: at.withField("data", F.substring("data", at.start + 1, at.length)))
-    variants = store(
-        lookup(texts, requests, ["text_id"], "inner").select(F.inline(fetched)).drop("start").distinct()
-    )
+    variants = store(lookup(texts, requests, ["text_id"], "inner").select(F.inline(fetched)).drop("start").distinct())
 
     n_bytes, any_crowded = variants.agg(F.sum("length"), F.bool_or("crowded")).first()
     block = F.pmod(F.xxhash64("anchor"), F.lit((n_bytes or 0) // block_bytes + 1)).alias("block")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from chalkline.llm.dedup.hamming import GrayIndex
 from chalkline.llm.components import connected_components, merge_roots
+from chalkline.llm.dedup.hamming import GrayIndex
 from chalkline.llm.tasks import map_texts
 from chalkline.operators.keyed import lookup
 from chalkline.workspace import materialize_table
@@ -57,6 +57,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
     Null, empty and blank texts all have fingerprint 0 and so form one group. Repeated rows are copies
     like any other. A row without a ``doc_id`` is returned but links nothing and has no component.
     """
+    if shingle_words < 1 or not 0 <= max_distance < 64:
+        raise ValueError(f"Shingles of {shingle_words} words cannot be compared at {max_distance} bits.")
     return fingerprint_groups(materialize_table(fingerprints(docs, shingle_words)), max_distance)
 
 
