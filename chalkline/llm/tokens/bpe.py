@@ -82,18 +82,16 @@ class Codec:
             strings, lengths = strings.drop_null(), lengths - np.bincount(skipped, minlength=len(lengths))
         return pc.binary_join(list_column(strings, lengths), " ")
 
-    def merge_pieces(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece, as 32-bit integers."""
+    def merge_pieces(self, pieces: np.ndarray) -> np.ndarray:
+        """The ids of each piece, as the bytes of 32-bit integers."""
         merges, inner_id, last_ids = self.vocabulary.merges, self.inner_ids.__getitem__, self.last_ids
-        return [
-            array("i", merge_symbols([*map(inner_id, inner), last_ids[last]], merges)).tobytes()
-            for *inner, last in map(str.encode, pieces)
-        ]
+        unmerged = ([*map(inner_id, inner), last_ids[last]] for *inner, last in map(str.encode, pieces))
+        return np.array([array("i", merge_symbols(symbols, merges)).tobytes() for symbols in unmerged], object)
 
     def _recall(self, pieces: pa.Array) -> pa.Array:
         strings = pieces.to_numpy(zero_copy_only=False)
         known = pa.array(list(map(self._remembered.get, strings)), pa.binary())
-        new = strings[known.is_null().to_numpy(zero_copy_only=False)].tolist()
+        new = strings[known.is_null().to_numpy(zero_copy_only=False)]
         merged = self.merge_pieces(new)
         # Frequent pieces are met early, so those that come once the memory is full are not worth a place.
         if len(self._remembered) < REMEMBERED_PIECES:

@@ -22,12 +22,12 @@ class BulkCodec(Codec):
         _, self._results, lefts, rights = np.array(by_rank).T
         self._pairs = pd.Index(lefts << 32 | rights)
 
-    def merge_pieces(self, pieces: list[str]) -> list[bytes]:
-        short = iter(self._merge_together([piece for piece in pieces if len(piece) <= SHORT_PIECE]))
-        long = iter(super().merge_pieces([piece for piece in pieces if len(piece) > SHORT_PIECE]))
-        return [next(short if len(piece) <= SHORT_PIECE else long) for piece in pieces]
+    def merge_pieces(self, pieces: np.ndarray) -> np.ndarray:
+        merged, short = np.empty(len(pieces), object), np.fromiter(map(len, pieces), int) <= SHORT_PIECE
+        merged[short], merged[~short] = self._merge_together(pieces[short]), super().merge_pieces(pieces[~short])
+        return merged
 
-    def _merge_together(self, pieces: list[str]) -> np.ndarray:
+    def _merge_together(self, pieces: np.ndarray) -> np.ndarray:
         data, lengths = unpack_column(pa.array(pieces, pa.string()), np.uint8)
         piece, lasts = owners(lengths), np.cumsum(lengths) - 1
         symbols = np.take(self.inner_ids, data)
@@ -44,8 +44,9 @@ class BulkCodec(Codec):
             symbols[live[hits + 1]], going[hits + 1] = -1, False
             ranks[hits - 1] = self._ranks(symbols[live[hits - 1]], merged)
             ranks[hits] = self._ranks(merged, symbols[live.take(hits + 2, mode="wrap")])
-            live, ranks = live[going], ranks[going]
-        kept = symbols >= 0
+            still = np.flatnonzero(going)
+            live, ranks = live[still], ranks[still]
+        kept = np.flatnonzero(symbols >= 0)
         return packed_column(symbols[kept].astype(np.int32), np.bincount(piece[kept])).to_numpy(zero_copy_only=False)
 
     def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:

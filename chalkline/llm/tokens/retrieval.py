@@ -20,6 +20,11 @@ TERM_BITS, TOPIC_BITS = 20, 16
 # The usual BM25 constants: how soon repeats of a term stop counting, and how much a document's length counts.
 K1, B = 1.2, 0.75
 
+# All counts share one array: documents per term, bytes per topic, documents per topic, and last the words.
+_SECTIONS = np.cumsum([1 << TERM_BITS, 1 << TOPIC_BITS, 1 << TOPIC_BITS])
+_SUMS = _SECTIONS[-1] + 1
+_COMMON_SHARE = 1 / 12
+
 
 def term_counts(words: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each document's distinct terms, how often it holds them, and how many it has."""
@@ -81,24 +86,29 @@ def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     return CorpusStatistics(idf, max(total_words, 1) / max(n_documents, 1), topic_bytes, topic_documents)
 
 
-_SECTIONS = np.cumsum([1 << TERM_BITS, 1 << TOPIC_BITS, 1 << TOPIC_BITS])
-_SUMS = _SECTIONS[-1] + 1
-
-
 class InvertedIndex:
-    """For each term, the documents of a shard that hold it and what it adds to their score."""
+    """For each term, the documents of a shard that hold it and what it adds to their score.
+
+    The list of a common term is kept as a row with a weight for every document, which is quicker to add.
+    """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, n_terms: np.ndarray):
         keys = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
-        order = keys & 0xFFFFFFFF
-        self._documents, self._weights = owners(n_terms)[order], weights[order].astype(np.float64)
-        starts, sizes = runs(keys >> 32)
+        order, self._offsets = keys & 0xFFFFFFFF, offsets_of(n_terms)
+        self._documents, self._weights = owners(n_terms)[order], weights[order]
+        self._starts, self._sizes = runs(keys >> 32)
         self._list_of = np.empty(len(terms), np.int32)
-        self._list_of[order] = owners(sizes)
-        self._starts, self._sizes, self._offsets = starts, sizes, offsets_of(n_terms)
+        self._list_of[order] = owners(self._sizes)
+
+        common = np.flatnonzero(self._sizes > len(n_terms) * _COMMON_SHARE)
+        postings = ranges(self._starts[common], self._sizes[common])
+        self._rows = np.zeros((len(common), len(n_terms)), np.float32)
+        self._rows[owners(self._sizes[common]), self._documents[postings]] = self._weights[postings]
+        self._starts[common], self._sizes[common] = np.arange(len(common)), 0
 
     def scores(self, document: int) -> np.ndarray:
         """The BM25 score of every document for a query made of all terms of ``document``."""
         lists = self._list_of[self._offsets[document] : self._offsets[document + 1]]
-        postings = ranges(self._starts[lists], self._sizes[lists])
-        return np.bincount(self._documents[postings], self._weights[postings], len(self._offsets) - 1)
+        starts, sizes = self._starts[lists], self._sizes[lists]
+        postings, of_common = ranges(starts, sizes), self._rows[starts[sizes == 0]].sum(axis=0)
+        return of_common + np.bincount(self._documents[postings], self._weights[postings], len(of_common))
