@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from chalkline.llm.arrays import offsets_of, owners, ranges, run_heads, runs, sorted_distinct, unpack_column
 from chalkline.llm.dedup.suffix_array import common_prefixes, suffix_array
 from chalkline.llm.hashing import SpanHasher
-from chalkline.llm.tasks import slices, store
+from chalkline.llm.tasks import SLICE_BYTES, slices, store
 from chalkline.operators.keyed import lookup, with_group_stats
 
 MIN_LENGTH = 400
@@ -112,7 +112,8 @@ def _repeated_spans(
 ) -> DataFrame:
     """``text_id``, ``start`` and ``end`` of spans that together cover exactly the repeated windows of ``texts``."""
     anchor_length, *longer = anchor_lengths
-    segments = store(texts.mapInArrow(lambda batches: _segments(batches, min_length, anchor_length), _SEGMENTS))
+    parts = _in_parts(texts, min_length)
+    segments = store(parts.mapInArrow(lambda batches: _segments(batches, min_length, anchor_length), _SEGMENTS))
     shared = segments.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("shared"))
     places = store(lookup(segments.drop("recurs"), shared.where("shared").select("anchor"), ["anchor"], "left_semi"))
 
@@ -142,13 +143,18 @@ def _repeated_spans(
     )
 
 
+def _in_parts(texts: DataFrame, min_length: int) -> DataFrame:
+    """Overlapping parts of bounded size, each from its ``origin`` on, that hold every window once."""
+    origins = F.sequence(F.lit(0), F.length("data") - min_length, F.lit(SLICE_BYTES))
+    parts = texts.withColumn("origin", F.explode(F.when(F.length("data") >= min_length, origins)))
+    return parts.withColumn("data", F.substring("data", F.col("origin") + 1, SLICE_BYTES + min_length - 1))
+
+
 def _segments(batches: Iterator[pa.RecordBatch], min_length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
     """Cut texts into segments of at most ``min_length`` windows. Each window lies in exactly one."""
     hasher = SpanHasher()
     for part in slices(batches, "data"):
         data, sizes = unpack_column(part["data"], np.uint8)
-        if sizes.max() < min_length:
-            continue
         offsets = offsets_of(sizes)
         stops = offsets[:-1] + np.maximum(sizes - min_length + 1, 0)
         hashes = hasher.spans(data, slice(len(data) - anchor_length + 1), slice(anchor_length, None))
@@ -164,7 +170,7 @@ def _segments(batches: Iterator[pa.RecordBatch], min_length: int, anchor_length:
         yield pa.record_batch(
             {
                 "text_id": part["text_id"].take(rows[run]),
-                "start": (starts - offsets[rows[run]]).astype(np.int32),
+                "start": (starts + (part["origin"].to_numpy() - offsets[:-1])[rows[run]]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
                 "anchor": anchors[starts].view(np.int64),
                 "digest": pa.array(digests, pa.binary()),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chalkline.llm.dedup.jobs import repeated_passages
 from chalkline.llm.dedup.passages import remove_repeated_passages, without_repeated_passages
 from chalkline.llm.dedup.suffix_array import common_prefixes, suffix_array
+from chalkline.llm.tasks import SLICE_BYTES
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import read_rows
 
@@ -64,7 +65,7 @@ def test_repeats_at_the_exact_length_within_a_text_and_never_across_texts(spark)
         "x" * 400,
         "y" * 401,
         f"{prose(4, 100)} | {prose(5, 100)} | {prose(4, 100)}",
-        f"{prose(6, 40_000)} {prose(7, 300)} {prose(8, 9000)}",
+        f"{prose(6, 60_000, 'abcdefgh')[: SLICE_BYTES - 700]} {prose(7, 300)} {prose(8, 30_000)} {prose(4, 100)}",
         prose(7, 300),
     ]
     assert_matches_brute_force(spark, texts, 400, block_bytes=3000)
