@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chalkline.llm.tables import read_embeddings
 from chalkline.llm.vectors.near_duplicates import embedding_groups
 from chalkline.llm.vectors.search import quantize, top_inner_products
+from chalkline.workspace import materialize_table
 
 SCALE, QUERY_STEP, MATCHES = 256, 50, 5
 
@@ -35,5 +36,5 @@ def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 def top_matches(spark: SparkSession, source: str) -> DataFrame:
     """For every vector whose id is divisible by 50, the five others with the highest quantized inner product."""
-    vectors = quantize(read_embeddings(spark, source), SCALE)
+    vectors = materialize_table(quantize(read_embeddings(spark, source), SCALE))
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), MATCHES)

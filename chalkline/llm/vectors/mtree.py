@@ -2,7 +2,7 @@
 
 One more coordinate gives all indexed vectors the same length, after which a higher inner product with a
 query is a shorter Euclidean distance (Bachrach et al., 2014). Distances only decide what may be skipped,
-with a margin for rounding; the scores themselves are integers throughout.
+with a margin for rounding; the scores themselves are exact throughout.
 """
 
 from __future__ import annotations
@@ -38,13 +38,19 @@ class MTree:
 
         ``excluded`` holds for each query a row that it must not return, or -1.
         """
+        # No partial sum of a score exceeds the larger squared length, so a type that holds that is exact.
+        largest = max(self._square, np.einsum("ij,ij->i", queries, queries).max())
+        vectors = self._vectors.astype(np.float32 if largest < 2**24 else np.int64)
         parts = [slice(at, at + QUERIES_AT_ONCE) for at in range(0, len(queries), QUERIES_AT_ONCE)]
-        rows, scores = zip(*[self._best_first(queries[part], k, excluded[part]) for part in parts])
+        rows, scores = zip(*[self._best_first(vectors, queries[part], k, excluded[part]) for part in parts])
         return np.concatenate(rows), np.concatenate(scores)
 
-    def _best_first(self, queries: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _best_first(
+        self, vectors: np.ndarray, queries: np.ndarray, k: int, excluded: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each query opens its page of least lower bound, until that bound is beyond its k-th best distance."""
         squares = np.einsum("ij,ij->i", queries, queries) + self._square
+        narrow = queries.astype(vectors.dtype)
 
         def distance(query: np.ndarray, scores: np.ndarray) -> np.ndarray:
             return np.sqrt(np.maximum(squares[query] - 2.0 * scores, 0))
@@ -66,7 +72,7 @@ class MTree:
             which, slots = np.nonzero((self._rows[pages] != _NONE) & (at_least <= limits[active, None]))
             query, entry = active[which], (pages[which], slots)
             rows, children = self._rows[entry], self._children[entry]
-            scores = np.einsum("ij,ij->i", queries.take(query, axis=0), self._vectors.take(rows, axis=0))
+            scores = np.einsum("ij,ij->i", narrow.take(query, axis=0), vectors.take(rows, axis=0)).astype(np.int64)
             self.computations += len(scores)
 
             routing = children != _NONE
