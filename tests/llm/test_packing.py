@@ -52,11 +52,15 @@ def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
     assert index.scores(3) == pytest.approx([sum(weight(term, bag) for term in bags[3]) for bag in bags[:8]], 1e-5)
 
 
-def test_a_seed_is_followed_by_documents_on_its_subject(spark):
+def test_a_seed_is_followed_by_its_own_subject_until_that_is_used_up(spark):
     subjects = [("ka", "lo"), ("mi", "ne"), ("ru", "ti")]
     texts = [prose(seed, 40, subjects[seed % 3]) for seed in range(45)]
     pieces = pack_documents(documents(spark, texts), 256, 2).orderBy("sequence_id", "offset").collect()
-    assert sum(a.doc_id % 3 != b.doc_id % 3 for a, b in zip(pieces, pieces[1:])) == 2
+    seeds = {piece.sequence_id: piece.doc_id % 3 for piece in pieces if piece.offset == 0}
+    last_of_subject = {piece.doc_id % 3: at for at, piece in enumerate(pieces)}
+    for at, piece in enumerate(pieces):
+        subject = seeds[piece.sequence_id]
+        assert piece.doc_id % 3 == subject or at > last_of_subject[subject]
 
 
 def test_a_large_group_of_copies_is_spread_and_partitions_change_nothing(spark):
