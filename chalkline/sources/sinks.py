@@ -77,16 +77,12 @@ def write_snapshot(df: DataFrame, output: str, name: str, run_date: date) -> Dat
     writes the new files to a staging folder and moves them in once they are complete, so a rerun that
     fails leaves the earlier snapshot.
     """
-    rows, table, partition = df.persist(), f"{output}/{name}", f"run_date={run_date.isoformat()}"
-    try:
-        if rows.count():
-            dated = rows.withColumn("run_date", F.lit(run_date))
-            writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(table, partitionBy="run_date")
-        else:
-            write_table(rows.limit(0), table, partition)
-    finally:
-        rows.unpersist()
+    table, partition = f"{output}/{name}", f"run_date={run_date.isoformat()}"
+    if df.isEmpty():
+        write_table(df.limit(0), table, partition)
+    else:
+        writer = df.withColumn("run_date", F.lit(run_date)).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(table, partitionBy="run_date")
     return read_output(df.sparkSession, table, partition, df.schema).withColumn("run_date", F.lit(run_date))
 
 
