@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm.filters.licence_texts import CLAUSES, FILLERS, FRAMES, LOOKALIKES, NAMES, OTHER_NAMES
+from chalkline.llm.sampling import hash_sample
 from chalkline.llm.tasks import texts_of
 from chalkline.operators.keyed import lookup
 from chalkline.workspace import materialize_table
@@ -51,8 +52,9 @@ class LicenceModel:
         entries = [{"gram": gram, "weights": weights} for gram, weights in self.weights.items()]
         weights = _constant_table(paragraphs.sparkSession, entries, "gram string, weights array<double>")
         unknown, *known = [F.sum(F.col("weights")[at]) + intercept for at, intercept in enumerate(self.intercepts)]
+        # A plain explode would make Spark compute the n-grams once more, to filter out empty lists.
         logits = (
-            paragraphs.withColumn("gram", F.explode("grams"))
+            paragraphs.withColumn("gram", F.explode_outer("grams"))
             .distinct()
             .join(F.broadcast(weights), "gram")
             .groupBy(*paragraphs.columns)
@@ -73,10 +75,9 @@ class LicenceModel:
         Returns ``doc_id``, the ``paragraph`` number from 0, the likeliest ``family``, its ``probability``,
         the ``similarity`` to that family's closest template and whether both suffice (``confirmed``).
         """
-        each = F.posexplode(F.split("text", paragraph_break)).alias("paragraph", "text")
-        split = texts_of(docs).select("doc_id", each)
-        words = split.withColumn("words", _words(F.col("text")))
-        grams = words.select("doc_id", "paragraph", _known_grams(F.col("words"), list(self.weights)).alias("grams"))
+        each = F.posexplode(F.transform(F.split("text", paragraph_break), _words)).alias("paragraph", "words")
+        words = texts_of(docs).select("doc_id", each)
+        grams = words.select("doc_id", "paragraph", _known_grams(list(self.weights)).alias("grams"))
         templates = _templates(docs.sparkSession).groupBy("family").agg(F.collect_list("grams").alias("templates"))
         judged = self.classify(grams).join(F.broadcast(templates), "family", "left")
         judged = judged.select("doc_id", "paragraph", "family", "probability", _similarity().alias("similarity"))
@@ -111,7 +112,7 @@ def train_licence_model(docs: DataFrame, max_background: int = MAX_BACKGROUND) -
 
     variants = wordings.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
     variants = variants.withColumn("words", F.filter("words", kept))
-    variants = variants.select("label", "variant", _known_grams(F.col("words"), vocabulary).alias("grams"))
+    variants = variants.select("label", "variant", _known_grams(vocabulary).alias("grams"))
     examples = variants.union(_background(docs, vocabulary, max_background))
     examples = materialize_table(examples.withColumn("number", F.monotonically_increasing_id())).coalesce(1)
 
@@ -145,10 +146,16 @@ def _grams(words: Column) -> Column:
     return F.array_union(F.filter(words, lambda word: ~word.isin(FILLERS)), pairs)
 
 
-def _known_grams(words: Column, vocabulary: Sequence[str]) -> Column:
-    """Every known pair holds a known word, so pairs are only made where there is one."""
-    has_known = F.exists(words, lambda word: word.isin([gram for gram in vocabulary if " " not in gram]))
-    return F.when(has_known, F.filter(_grams(words), lambda gram: gram.isin(vocabulary))).otherwise(F.array())
+def _known_grams(vocabulary: Sequence[str]) -> Column:
+    """Those n-grams of the column ``words`` that are in ``vocabulary``.
+
+    Every known pair holds a known word, so pairs are made only around those.
+    """
+    known_words = ", ".join(f"'{gram}'" for gram in vocabulary if " " not in gram)
+    known_grams = ", ".join(f"'{gram}'" for gram in vocabulary)
+    around = "array(word, get(words, at - 1) || ' ' || word, word || ' ' || get(words, at + 1))"
+    candidates = f"flatten(array_compact(transform(words, (word, at) -> if(word IN ({known_words}), {around}, NULL))))"
+    return F.expr(f"array_distinct(filter({candidates}, gram -> gram IN ({known_grams})))")
 
 
 def _similarity() -> Column:
@@ -179,11 +186,11 @@ def _wordings(spark: SparkSession) -> DataFrame:
 
 def _background(docs: DataFrame, vocabulary: Sequence[str], max_rows: int) -> DataFrame:
     """Paragraphs of the corpus that resemble no template, as examples of the unknown class."""
-    lot, paragraphs = F.xxhash64("doc_id"), F.split("text", "\n")
-    sample = texts_of(docs).orderBy(lot).limit(max_rows)
+    lot, paragraphs = F.col("lot"), F.split("text", "\n")
+    sample = hash_sample(texts_of(docs), "doc_id", max_rows)
     sample = sample.withColumn("words", _words(F.get(paragraphs, F.pmod(lot, F.size(paragraphs)).cast("int"))))
     templates = _templates(docs.sparkSession).agg(F.collect_list("grams")).scalar()
-    sample = sample.withColumns({"grams": _known_grams(F.col("words"), vocabulary), "templates": templates})
+    sample = sample.withColumns({"grams": _known_grams(vocabulary), "templates": templates})
     variant = F.pmod(F.hash("doc_id"), F.lit(_VARIANTS))
     return sample.where(_similarity() < MIN_SIMILARITY).select(F.lit(0), variant, "grams")
 

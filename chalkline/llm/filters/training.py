@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.llm.sampling import hash_sample
 from chalkline.llm.tasks import clean_text, slices, texts_of
 
 Arrays = dict[str, np.ndarray]
@@ -28,18 +29,12 @@ def fit_on_sample(
 
     ``labels`` holds ``doc_id`` and a ``label`` of 0 or 1; other values are ignored, and of two labels for one
     document 1 wins. Documents are taken whole, in the order of a hash of ``doc_id``, up to ``max_rows`` and
-    as far as they fit in ``max_bytes``. The sample is thus the same on any cluster and after any retry.
+    as far as they fit in ``max_bytes``.
     """
     texts = texts_of(docs)
-    chosen = (
-        labels.where(F.col("label").cast("int").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("label").cast("int").alias("label"))
-        .join(texts, "doc_id", "left_semi")
-        .withColumn("lot", F.xxhash64("doc_id"))
-        .orderBy("lot")
-        .limit(max_rows)
-    )
+    label = F.col("label").cast("int")
+    labelled = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+    chosen = hash_sample(labelled.join(texts, "doc_id", "left_semi"), "doc_id", max_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.savez(stored := io.BytesIO(), **fit(_within(slices(batches, "text"), max_rows, max_bytes)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import list_column, matrix_of
 from chalkline.llm.components import connected_components, merge_roots
+from chalkline.llm.sampling import hash_sample
 from chalkline.llm.vectors.columns import all_finite, as_doubles
 from chalkline.llm.vectors.pivots import PivotIndex, choose_pivots, unit_rows
 from chalkline.operators.keyed import lookup, with_group_stats
@@ -62,7 +63,7 @@ def embedding_groups(
 def _with_signatures(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     vectors = distinct.select("node", "copies", "content.*")
     count = index.n_pivots(distinct.count())
-    sample = vectors.select(as_doubles("embedding")).orderBy(F.xxhash64("embedding")).limit(count).toArrow()
+    sample = hash_sample(vectors, "embedding", count).select(as_doubles("embedding")).toArrow()
     pivots = distinct.sparkSession.sparkContext.broadcast(choose_pivots(matrix_of(sample[0]), count, threshold))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
