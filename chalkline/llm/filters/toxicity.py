@@ -1,6 +1,6 @@
 """A toxicity classifier: logistic regression by FTRL-proximal (McMahan et al., 2013).
 
-A document is the set of its hashed words, word pairs and skip-grams. Every weight has its own learning
+A document is the bag of its hashed words, word pairs and skip-grams. Every weight has its own learning
 rate, and the L1 penalty holds all but a few at exactly zero, so the model is a short list.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chalkline.llm.arrays import offsets_of, owners, sorted_distinct
+from chalkline.llm.arrays import offsets_of, owners, runs
 from chalkline.llm.filters.training import Arrays, fit_on_sample, score_column, sigmoid
 from chalkline.llm.hashing import SpanHasher, buckets, combine, mix
 from chalkline.llm.tasks import PerWorker
@@ -24,6 +24,8 @@ TABLE_BITS = 22
 PAIR_DISTANCES = (1, 2, 3)
 # A word also counts as its stem, so that an inflection need not have been seen.
 STEM_LENGTH = 5
+# A feature's value grows by one each time its count doubles, up to this, so that long texts stay comparable.
+MAX_VALUE = 4
 MAX_ROWS, MAX_BYTES = 20_000, 64 << 20
 
 _BIAS = 1 << TABLE_BITS
@@ -31,13 +33,17 @@ _BIAS = 1 << TABLE_BITS
 
 @dataclass(frozen=True)
 class Ftrl:
-    """A weight's rate is ``alpha / (beta + the root of its summed squared gradients)``."""
+    """A weight's rate is ``alpha / (beta + the root of its summed squared gradients)``.
 
-    alpha: float = 1.5
+    Toxic examples are rare, so each counts as ``toxic_weight`` others; a word seen in a few can then overcome ``l1``.
+    """
+
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 16.0
     l2: float = 0.1
-    epochs: int = 2
+    epochs: int = 4
+    toxic_weight: float = 3.0
 
 
 def gram_features(words_and_stems: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +57,13 @@ def gram_features(words_and_stems: np.ndarray, documents: np.ndarray) -> tuple[n
     return buckets(np.concatenate(hashes), TABLE_BITS), np.concatenate(owned_by)
 
 
+def feature_values(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features among ``occurrences``, and the value that each has by its count."""
+    ordered = np.sort(occurrences)
+    starts, counts = runs(ordered)
+    return ordered[starts], np.minimum(1 + np.log2(counts.astype(np.float32)), MAX_VALUE)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The table ``rows`` whose ``weights`` are not zero. The row after the table's last is the bias."""
@@ -59,9 +72,9 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
-        """Set ``column`` to the chance that the whole ``text`` is toxic. Without words, only the bias counts.
+        """Set ``column`` to how likely the whole ``text`` is toxic, from 0 to 1. Without words, only the bias counts.
 
-        A feature counts once however often it occurs, and a long text does not water it down.
+        Repeats of a feature count on a log scale, and a long text does not water it down.
         """
         shared, hasher = PerWorker(docs.sparkSession, _as_table, (self.rows, self.weights)), SpanHasher()
 
@@ -69,8 +82,8 @@ class ToxicityModel:
             table, (words, n_words) = shared.get(), _words(hasher, texts)
             rows, documents = gram_features(words, owners(n_words))
             weighted = np.flatnonzero(table[rows])
-            present = sorted_distinct(documents[weighted] << TABLE_BITS | rows[weighted])
-            return np.bincount(present >> TABLE_BITS, table[present & (_BIAS - 1)], len(texts)) + table[_BIAS]
+            present, values = feature_values(documents[weighted] << TABLE_BITS | rows[weighted])
+            return np.bincount(present >> TABLE_BITS, table[present & (_BIAS - 1)] * values, len(texts)) + table[_BIAS]
 
         return docs.withColumn(column, score_column(margins, "text"))
 
@@ -91,17 +104,19 @@ def follow_the_leader(settings: Ftrl, sample: Iterator[pa.RecordBatch]) -> Array
 
     def solve(pulls: np.ndarray, roots: np.ndarray) -> np.ndarray:
         beyond_penalty = np.clip(pulls, -settings.l1, settings.l1) - pulls
+        # The bias comes last and goes free: held at zero by a small sample, it would flag every text.
+        beyond_penalty[-1] = -pulls[-1]
         return beyond_penalty / ((settings.beta + roots) / settings.alpha + settings.l2)
 
     all_pulls, all_roots = np.zeros((2, _BIAS + 1), np.float32)
     for words, label in documents * settings.epochs:
-        rows = np.append(sorted_distinct(gram_features(words, np.zeros(words.shape[1], np.int8))[0]), _BIAS)
+        rows, values = feature_values(np.append(gram_features(words, np.zeros(words.shape[1], np.int8))[0], _BIAS))
         pulls, roots = all_pulls[rows], all_roots[rows]
         weights = solve(pulls, roots)
-        gradient = sigmoid(weights.sum()) - label
+        gradient = (sigmoid((weights * values).sum()) - label) * (settings.toxic_weight if label else 1) * values
         all_roots[rows] = grown = np.sqrt(roots * roots + gradient * gradient)
         all_pulls[rows] = pulls + gradient - (grown - roots) / settings.alpha * weights
-    rows = np.flatnonzero(np.abs(all_pulls) > settings.l1)
+    rows = np.append(np.flatnonzero(np.abs(all_pulls[:_BIAS]) > settings.l1), _BIAS)
     return {"rows": rows, "weights": solve(all_pulls[rows], all_roots[rows])}
 
 

@@ -86,6 +86,22 @@ def test_skip_grams_find_a_pair_of_harmless_words_and_few_weights_remain(spark):
     assert all((row.score > 0.5) == (gaps[id_] < 3) for id_, row in scored.items())
 
 
+def test_a_handful_of_clean_labels_lets_texts_pass(spark):
+    model = train_toxicity_model(documents(spark, [prose(seed, 20) for seed in range(3)]), labelled(spark, [0] * 3))
+    assert all(row.score < 0.5 for row in model.score(documents(spark, ["never seen", "", None])).collect())
+
+
+def test_a_word_that_is_harmless_once_can_be_toxic_when_hammered_on(spark):
+    # Made up for the test: every text holds "grumph", the toxic ones six times.
+    def text(seed):
+        return " grumph ".join(prose(seed * 10 + part, 4 if seed % 2 else 14) for part in range(7 if seed % 2 else 2))
+
+    docs = documents(spark, [text(seed) for seed in range(400)])
+    model = train_toxicity_model(docs, labelled(spark, [seed % 2 for seed in range(300)]))
+    scored = by_id(model.score(docs.where(F.col("doc_id") >= 300)))
+    assert np.mean([(row.score > 0.5) == id_ % 2 for id_, row in scored.items()]) > 0.95
+
+
 @pytest.mark.parametrize(("max_rows", "max_bytes", "taken"), [(7, 10**6, 7), (100, 45, 4), (100, 10**6, 30)])
 def test_the_sample_keeps_its_bounds(spark, max_rows, max_bytes, taken):
     def count(parts):
