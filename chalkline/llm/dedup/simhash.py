@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from chalkline.llm.components import connected_components, merge_roots
 from chalkline.llm.dedup.hamming import GrayIndex
 from chalkline.llm.tasks import map_texts
-from chalkline.operators.keyed import lookup
+from chalkline.operators.keyed import latest, lookup
 from chalkline.workspace import materialize_table
 
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 3, 3, 42
@@ -20,6 +20,7 @@ SHINGLE_WORDS, MAX_DISTANCE, SEED = 3, 3, 42
 BUCKET_ROWS = 32_768
 
 _SHINGLES_AT_ONCE = 1 << 15
+_FIRST_STAND_IN = 1 << 62
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -78,10 +79,18 @@ def fingerprint_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of ``docs`` per group: that with the least ``doc_id``. Rows without a ``doc_id`` go."""
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One row of ``docs`` per group: that with the least ``doc_id``.
+
+    A row without a ``doc_id`` takes part under a hash of its text from 2**62 up, so it stays unless it is
+    a copy. Rows with one ``doc_id`` are one document, and the same text stands for them in every run.
+    """
+    lot = F.xxhash64("text")
+    identity = F.coalesce(F.col("doc_id").cast("long"), _FIRST_STAND_IN + F.shiftrightunsigned(lot, 2))
+    rows = docs.select(identity.alias("doc_id"), lot.alias("lot"), F.struct("*").alias("document"))
+    groups = simhash_groups(rows.select("doc_id", "document.text"), shingle_words, max_distance)
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    # Repeats collapse on the map side of both inputs, and the join reuses their partitions.
+    return latest(rows, ["doc_id"], ["lot"]).join(firsts, "doc_id", "left_semi").select("document.*")
 
 
 def _links(distinct: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:

@@ -82,10 +82,21 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, texts, [4, 4, 9, 5, 7, 6, None])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [4, 5, 6]
+    assert set(by_id(kept)) == {4, 5, 6, None}
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_rows_without_an_id_go_only_as_copies_and_order_decides_nothing(spark):
+    known, twice, alone, draft, revision = (prose(seed, 50) for seed in range(5))
+    texts, ids = [known, known, twice, twice, alone, draft, revision], [None, 8, None, None, None, 3, 3]
+    forwards, backwards = (
+        sorted((row.text, row.doc_id) for row in drop_near_duplicates(docs).collect())
+        for docs in (documents(spark, texts, ids, 1), documents(spark, texts[::-1], ids[::-1], 1))
+    )
+    assert forwards == backwards and len(forwards) == 4
+    assert {(known, 8), (twice, None), (alone, None)} < set(forwards)
+
+
 def test_the_job_on_the_sample(spark, larger_sample):
     prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in read_rows(larger_sample, "documents")}
     groups = plain_groups(prints)
