@@ -24,7 +24,7 @@ from chalkline.session import build_session
 from chalkline.sources.sinks import write_table
 from chalkline.workspace import output_folder
 
-# Any passage of over 50 words is at least this long, and a line of boilerplate is shorter.
+# Over 50 words of three letters or more on average are at least this long, and a line of boilerplate is shorter.
 PASSAGE_BYTES = 200
 
 
