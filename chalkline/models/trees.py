@@ -1,4 +1,4 @@
-"""Single trees, forests and boosting, trained by MLlib.
+"""Single trees and forests, trained by MLlib, and boosted trees, trained by ``boosting``.
 
 A tree of depth 5 can single out only a few of thousands of teams, so indicators are of no use to
 it. A team, like a value of a large category, enters as one number instead: how far its labels lie
@@ -14,12 +14,14 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.ml import PipelineModel, PredictionModel, Predictor
-from pyspark.ml.classification import ClassificationModel, Classifier
+from pyspark.ml.classification import ClassificationModel, Classifier, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.models.base import Model, Untrained
+from chalkline.models.boosting import MAX_DEPTH, Ensemble, boost
 from chalkline.models.inputs import CategoryLevels, Inputs
 from chalkline.operators.series import Series
 from chalkline.sources.sinks import literal_path, read_output, write_table
@@ -30,10 +32,13 @@ SEED = 2015
 # A team's average is taken as if it had played this many more average games.
 PRIOR_GAMES = 20
 
-# Boosting makes a pass for every level of every tree. Below the lower figure a task costs more to
+# MLlib makes a pass for every level of its trees. Below the lower figure a task costs more to
 # schedule than to run; above the upper one its rows no longer stay cached.
 ROWS_PER_TASK = (24_000, 500_000)
 
+# Boosting with any other setting is left to MLlib.
+_PLAIN_BOOSTING = ("maxIter", "maxDepth", "stepSize", "seed")
+
 _EARLIER, _SUMS = "_earlier_seasons", ("total", "games")
 
 # Declares both classes, so that MLlib need not look for them and copes when one is absent.
@@ -42,28 +47,37 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """MLlib's ``trees``, with the number (``weight``) that stands for each team in the table ``levels``."""
+    """The ``trees``, with the number (``weight``) that stands for each team in the table ``levels``."""
 
     inputs: Inputs
     categories: CategoryLevels
     levels: DataFrame
-    trees: PredictionModel
+    trees: PredictionModel | Ensemble
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         joined, teams = self.inputs.attach(rows, self.levels)
-        scored = self.trees.transform(joined.select("*", _features(self.inputs, self.categories, teams)))
+        features = _features(self.inputs, self.categories, teams)
+        if isinstance(self.trees, Ensemble):
+            return joined.select(*rows.columns, self.trees.score(features).alias(name))
+        scored = self.trees.transform(joined.select("*", _vector(features)))
         classifies = isinstance(self.trees, ClassificationModel)
         score = vector_to_array(F.col("probability"))[1] if classifies else F.col("prediction")
         return scored.select(*rows.columns, score.alias(name))
 
     def write_parts(self, path: str) -> dict[str, Any]:
         write_table(self.levels, path, "levels")
+        settings = {"inputs": asdict(self.inputs), "categories": self.categories}
+        if isinstance(self.trees, Ensemble):
+            return settings | {"ensemble": asdict(self.trees)}
         PipelineModel([self.trees]).save(f"{path}/trees")
-        return {"inputs": asdict(self.inputs), "categories": self.categories}
+        return settings
 
     @classmethod
     def read_parts(cls, spark: SparkSession, path: str, settings: dict[str, Any]) -> Model:
-        (trees,) = PipelineModel.load(f"{literal_path(path)}/trees").stages
+        if "ensemble" in settings:
+            trees = Ensemble(**settings["ensemble"])
+        else:
+            (trees,) = PipelineModel.load(f"{literal_path(path)}/trees").stages
         return cls(Inputs(**settings["inputs"]), settings["categories"], read_output(spark, path, "levels"), trees)
 
 
@@ -102,7 +116,7 @@ class Trees:
 
     def fit(self, rows: DataFrame) -> Model:
         label = F.col(self.inputs.label).cast("double")
-        (mean,) = rows.agg(F.avg(label)).first()
+        mean, count, squares = rows.agg(F.avg(label), F.count("*"), F.sum(label * label)).first()
         if mean is None:
             return Untrained()
         rows = rows if _EARLIER in rows.columns else self.prepare(rows.select(*self.inputs.columns, "season"))
@@ -113,10 +127,19 @@ class Trees:
 
         levels = _label_sums(rows, inputs).select(*inputs.level_key, edge(F.struct(*_SUMS)).alias("weight"))
         features = _features(inputs, categories, [edge(F.col(_EARLIER)[role]) for role in inputs.roles])
-        # MLlib ships the lineage of its input with each of its passes, which the checkpoint keeps short.
-        target = label.alias("label", metadata={} if self.threshold is None else _TWO_CLASSES)
-        examples = materialize(rows.select(features, target))
-        return TreeModel(inputs, categories, levels, self.learner(**{"seed": SEED, **self.settings}).fit(examples))
+        return TreeModel(inputs, categories, levels, self._learn(rows, features, label, count, squares))
+
+    def _learn(
+        self, rows: DataFrame, features: Sequence[Column], label: Column, count: int, squares: float
+    ) -> PredictionModel | Ensemble:
+        learner, classifies = self.learner(**{"seed": SEED, **self.settings}), self.threshold is not None
+        if self.learner in (GBTClassifier, GBTRegressor) and set(self.settings) <= set(_PLAIN_BOOSTING):
+            trees, depth, step, seed = map(learner.getOrDefault, _PLAIN_BOOSTING)
+            if trees > 0 and 0 <= depth <= MAX_DEPTH and 0 < step <= 1:
+                examples = rows.select([column.alias(f"_{index}") for index, column in enumerate([*features, label])])
+                return boost(examples, count, squares, classifies, trees, depth, step, seed)
+        target = label.alias("label", metadata=_TWO_CLASSES if classifies else {})
+        return learner.fit(materialize(rows.select(_vector(features), target)))
 
 
 def task_count(rows: int) -> int:
@@ -134,5 +157,9 @@ def _label_sums(rows: DataFrame, inputs: Inputs, *by: str) -> DataFrame:
     return inputs.per_level(rows, *by, inputs.label).groupBy(*inputs.level_key, *by).agg(*sums)
 
 
-def _features(inputs: Inputs, categories: CategoryLevels, teams: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*inputs.numeric(categories), *teams)).alias("features")
+def _features(inputs: Inputs, categories: CategoryLevels, teams: Sequence[Column]) -> list[Column]:
+    return [F.coalesce(column, F.lit(0.0)) for column in (*inputs.numeric(categories), *teams)]
+
+
+def _vector(features: Sequence[Column]) -> Column:
+    return array_to_vector(F.array(*features)).alias("features")
