@@ -7,14 +7,17 @@ weights, this module computes two tables with a row per level: ``totals = Z'WX``
 
 With one role ``Z'WZ`` is diagonal and this is one aggregation. With more it is a graph of the *cells*, the
 combinations of levels that occur. The graph falls apart by league unless a category ties the leagues
-together. Small parts are solved inside tasks, all larger ones together by joins, both by conjugate gradients.
+together. Small parts are solved inside tasks, larger ones with a task for each column of ``X``, and those too
+large for that together by joins, all by conjugate gradients.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import permutations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +27,12 @@ from chalkline.workspace import materialize_table, scratch
 
 ROW_WEIGHT = "_row_weight"
 
-# The most cells of one part that a task solves for. They take about 20 MB in Python.
-MAX_PAIRS_PER_TASK = 20_000
+# The most cells of one part that a task solves for all columns at once. They take about 20 MB in Python.
+SMALL_PART_PAIRS = 20_000
+# The most cells of one part that a task solves for a single column.
+MAX_PAIRS_PER_TASK = 3_000_000
 
-_PART = "_part"
+_PART, _PAIRS = "_part", "_pairs"
 _TOLERANCE = 1e-10
 _MAX_STEPS = 1000
 
@@ -39,10 +44,12 @@ class TeamEffects:
         self.inputs, self.penalty = inputs, penalty
         self.part = (F.lit(0) if inputs.large_categories else F.xxhash64(*inputs.scope)).alias(_PART)
         self.large_parts = self.last_solution = None
+        self.needs_joins = F.col(_PAIRS) > max_pairs_per_task
         if len(inputs.roles) > 1:
             sizes = rows.select(self.part, *inputs.scope, *inputs.roles).distinct().groupBy(_PART).count()
-            large = sizes.where(F.col("count") > max_pairs_per_task).select(_PART, F.lit(True).alias("_large"))
-            self.large_parts = None if large.isEmpty() else materialize_table(large)
+            large = sizes.where(F.col("count") > min(SMALL_PART_PAIRS, max_pairs_per_task)).toDF(_PART, _PAIRS)
+            self.any_joins, self.only_joins = large.agg(F.max(self.needs_joins), F.min(self.needs_joins)).first()
+            self.large_parts = None if self.any_joins is None else materialize_table(large)
 
     def solve(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The arrays ``totals`` and ``solved`` over ``columns``, under the task's ``level_key``."""
@@ -58,8 +65,13 @@ class TeamEffects:
         if self.large_parts is None:
             return self._solve_in_tasks(cells, columns)
         cells = materialize_table(lookup(cells, self.large_parts, [_PART]))
-        self.last_solution = self._solve_by_joins(cells.where("_large"), columns)
-        return self._solve_in_tasks(cells.where(F.isnull("_large")), columns).unionByName(self.last_solution)
+        solved = [self._solve_in_tasks(cells.where(F.isnull(_PAIRS)), columns)]
+        if not self.only_joins:
+            solved.append(self._solve_by_column(cells.where(~self.needs_joins), columns))
+        if self.any_joins:
+            self.last_solution = self._solve_by_joins(cells.where(self.needs_joins), columns)
+            solved.append(self.last_solution)
+        return reduce(DataFrame.unionByName, solved)
 
     def _solve_in_tasks(self, cells: DataFrame, columns: Sequence[str]) -> DataFrame:
         """A task holds one Arrow batch and the unfinished part before it, however many parts it gets."""
@@ -91,9 +103,39 @@ class TeamEffects:
 
         values = F.array(*columns)
         schema = inputs.per_level(cells, values.alias("totals"), values.alias("solved")).schema
-        solved = cells.repartition(_PART).sortWithinPartitions(_PART).mapInPandas(solve_batches, schema)
-        is_identity = F.col("role").isin(list(inputs.identities))
-        return solved.withColumns({name: F.when(is_identity, F.col(name)) for name in scope})
+        return self._keyed(cells.repartition(_PART).sortWithinPartitions(_PART).mapInPandas(solve_batches, schema))
+
+    def _solve_by_column(self, cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The columns are separate systems on the same graph, so a task needs only two numbers per cell."""
+        inputs, scope, roles, penalty = self.inputs, list(self.inputs.scope), self.inputs.roles, self.penalty
+        keys = [[*scope, role] if role in inputs.identities else [role] for role in roles]
+
+        def solve_column(part: pa.Table) -> pa.Table:
+            levels, numbers = [], []
+            for role, key in zip(roles, keys):
+                number = _numbered(part.select(key))
+                numbers.append(number + sum(map(len, levels)))
+                firsts = part.select([*scope, "_column", role]).take(np.unique(number, return_index=True)[1])
+                named = firsts.rename_columns([*scope, "_column", "level"])
+                levels.append(named.append_column("role", pa.repeat(role, len(named))))
+            weights, sums = part[ROW_WEIGHT].to_numpy(), part["_sum"].to_numpy()
+            totals, solved = _solve_graph(np.array(numbers), weights, sums[:, None], penalty)
+            found = pa.concat_tables(levels).append_column("totals", [totals[:, 0]])
+            return found.append_column("solved", [solved[:, 0]])
+
+        names = [F.col(role).cast("string") for role in roles]
+        each_sum = F.posexplode(F.array(*columns)).alias("_column", "_sum")
+        narrow = cells.select(_PART, *scope, *names, ROW_WEIGHT, each_sum)
+        blanks = "'' AS level", "'' AS role", "0D AS totals", "0D AS solved"
+        fields = ", ".join(f"{name} {kind}" for name, kind in narrow.selectExpr(*scope, "_column", *blanks).dtypes)
+        solved = self._keyed(narrow.groupBy(_PART, "_column").applyInArrow(solve_column, fields))
+        in_order = F.sort_array(F.collect_list(F.struct("_column", "totals", "solved")))
+        return solved.groupBy(*inputs.level_key).agg(*[in_order[name].alias(name) for name in ("totals", "solved")])
+
+    def _keyed(self, solved: DataFrame) -> DataFrame:
+        """``solved`` with a null scope for the categories."""
+        is_identity = F.col("role").isin(list(self.inputs.identities))
+        return solved.withColumns({name: F.when(is_identity, F.col(name)) for name in self.inputs.scope})
 
     def _solve_by_joins(self, cells: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The edges are partitioned and sorted once, and the search starts from the solution before."""
@@ -117,6 +159,15 @@ class TeamEffects:
             edges.unpersist()
 
 
+def _numbered(keys: pa.Table) -> np.ndarray:
+    """For each row, the number of its combination of values, counted from 0."""
+    numbers = np.zeros(len(keys), np.int64)
+    for column in keys.columns:
+        coded = column.combine_chunks().dictionary_encode(null_encoding="encode")
+        numbers, _ = pd.factorize(numbers * len(coded.dictionary) + coded.indices.to_numpy())
+    return numbers
+
+
 def _descend(nodes: DataFrame, edges: DataFrame, width: int) -> DataFrame:
     """Conjugate gradients with one join and one aggregation per step; only a few sums per column are collected."""
 

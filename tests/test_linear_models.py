@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.models import Inputs, Logistic, Model, NaiveBayes, Ridge, RidgeClassifier, Robust
+from chalkline.models import Inputs, Logistic, Model, NaiveBayes, Ridge, RidgeClassifier, Robust, team_effects
 from chalkline.models.least_squares import FITTED, LeastSquares
 from chalkline.plans.study import holdout
 from chalkline.plans.study.comparison import ridge_cross_validation
@@ -129,6 +129,16 @@ def test_a_large_category_is_solved_by_joins(spark):
     assert_same_rows(model.predict(rows, "fitted"), games.assign(fitted=dense.ridge(inputs, games, games)), 1e-7)
 
 
+@pytest.mark.parametrize("roles", [(["team", "opponent"], []), (["team"], ["category"])])
+def test_a_large_league_is_solved_without_a_job_per_step(spark, monkeypatch, roles):
+    monkeypatch.setattr(team_effects, "SMALL_PART_PAIRS", 3)
+    monkeypatch.delattr(team_effects, "_descend")
+    games = pd.concat([round_robin(), round_robin()[:20].assign(league_id=2), round_robin()[5:].assign(league_id=3)])
+    inputs, rows = Inputs("form", ["win"], *roles), spark.createDataFrame(games).coalesce(1).cache()
+    model = Ridge(inputs).fit(rows)
+    assert_same_rows(model.predict(rows, "fitted"), games.assign(fitted=dense.ridge(inputs, games, games)), 1e-7)
+
+
 def test_leagues_that_straddle_arrow_batches_are_solved_whole(spark, dirty):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         test_ridge_classifier(spark, dirty)
