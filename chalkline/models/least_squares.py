@@ -18,7 +18,8 @@ from chalkline.functions.numbers import dot
 from chalkline.models.base import Model, Untrained
 from chalkline.models.inputs import Inputs
 from chalkline.models.linear_model import LinearModel
-from chalkline.models.team_effects import ROW_WEIGHT, TeamEffects
+from chalkline.models.placement import PlacedRows
+from chalkline.models.team_effects import ROW_WEIGHT, TeamEffects, placement_of
 from chalkline.operators.keyed import lookup
 from chalkline.workspace import materialize_table
 
@@ -73,12 +74,17 @@ class LeastSquares:
         raises the objective is halved for as long as that helps. Only the weights are kept between steps.
         Raises ``ArithmeticError`` unless the predictions settle within ``tolerance``.
         """
-        rows = rows.select(*self.inputs.columns)
         no_levels = self.inputs.per_level(rows.limit(0), F.lit(0.0).alias("weight"))
         model = LinearModel(self.inputs, self.categories, [start, *[0.0] * (len(self.values) - 1)], no_levels)
+        with self.effects.place(rows.select(*self.inputs.columns)) as placed:
+            return self._settle(placed, model, loss, target, row_weight, tolerance)
+
+    def _settle(
+        self, rows: PlacedRows, model: LinearModel, loss: Column, target: Column, row_weight: Column, tolerance: float
+    ) -> LinearModel:
         objective, _ = self._judge(rows, loss, model, model)
         for _ in range(MAX_REWEIGHTINGS):
-            proposed = self.fit(model.predict(rows, FITTED), target, row_weight)
+            proposed = self.fit(rows.scored({FITTED: model}), target, row_weight)
             reached, change = self._judge(rows, loss, proposed, model)
             logger.debug("The predictions moved by up to %.2g.", change)
             if change < tolerance:
@@ -92,9 +98,9 @@ class LeastSquares:
             model, objective = proposed, reached
         raise ArithmeticError(f"The predictions still moved by {change:.2g} after {MAX_REWEIGHTINGS} fits.")
 
-    def _judge(self, rows: DataFrame, loss: Column, model: LinearModel, before: LinearModel) -> tuple[float, float]:
+    def _judge(self, rows: PlacedRows, loss: Column, model: LinearModel, before: LinearModel) -> tuple[float, float]:
         """The objective of ``model``, and how far its predictions are from those ``before``."""
-        both = model.predict(before.predict(rows, "_before"), FITTED)
+        both = rows.scored({"_before": before, FITTED: model})
         terms = both.select(loss.alias("term"), F.abs(F.col(FITTED) - F.col("_before")).alias("change"))
         penalties = model.levels.select(self.penalty / 2 * F.col("weight") ** 2, F.lit(0.0))
         objective, change = terms.union(penalties).agg(F.sum("term"), F.max("change")).first()
@@ -125,6 +131,7 @@ class LeastSquares:
         """
         names = [*[f"_x{index}" for index in range(len(self.values))], _TARGET]
         design = rows.select(
+            *placement_of(rows),
             *self.inputs.scope,
             *self.inputs.roles,
             row_weight.alias(ROW_WEIGHT),

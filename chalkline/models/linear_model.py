@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import logistic
@@ -33,13 +33,17 @@ class LinearModel(Model):
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         joined, team_weights = self.inputs.attach(rows, self.levels)
+        return joined.select(*rows.columns, self.score(team_weights).alias(name))
+
+    def score(self, team_weights: Sequence[Column]) -> Column:
+        """The prediction for a row whose teams have these weights."""
         intercept, *slopes = self.weights
         values = self.inputs.numeric(self.categories)
         if self.counts_only:
             values = [F.greatest(value, F.lit(0.0)) for value in values]
         terms = [value * slope for value, slope in zip(values, slopes, strict=True)]
         margin = sum((*terms, *team_weights), F.lit(intercept))
-        return joined.select(*rows.columns, (logistic(margin) if self.gives_probability else margin).alias(name))
+        return logistic(margin) if self.gives_probability else margin
 
     def halfway_to(self, other: LinearModel) -> LinearModel:
         """The model whose every weight is the mean of this one's and that of ``other``."""

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.models.inputs import Inputs
+from chalkline.models.placement import BLOCK, PlacedRows
 from chalkline.operators.keyed import lookup
 from chalkline.workspace import materialize_table, scratch
 
@@ -37,6 +38,11 @@ _TOLERANCE = 1e-10
 _MAX_STEPS = 1000
 
 
+def placement_of(rows: DataFrame) -> list[str]:
+    """The columns that ``TeamEffects.place`` has added to ``rows``, if any."""
+    return [name for name in (BLOCK, _PAIRS) if name in rows.columns]
+
+
 class TeamEffects:
     """Solves for the levels in ``rows``, under as many different row weights as a fit needs."""
 
@@ -51,10 +57,19 @@ class TeamEffects:
             self.any_joins, self.only_joins = large.agg(F.max(self.needs_joins), F.min(self.needs_joins)).first()
             self.large_parts = None if self.any_joins is None else materialize_table(large)
 
+    def place(self, rows: DataFrame) -> PlacedRows:
+        """``rows`` laid out for many solves: a small part lies in one block, and a large one is spread by team."""
+        inputs = self.inputs
+        spread = F.xxhash64(*inputs.scope, *(inputs.identities[:1] or inputs.columns))
+        if self.large_parts is None:
+            return PlacedRows(rows, inputs, self.part if len(inputs.roles) > 1 else spread)
+        sized = lookup(rows.select("*", self.part), F.broadcast(self.large_parts), [_PART]).drop(_PART)
+        return PlacedRows(sized, inputs, F.when(F.isnull(_PAIRS), self.part).otherwise(spread))
+
     def solve(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The arrays ``totals`` and ``solved`` over ``columns``, under the task's ``level_key``."""
-        inputs = self.inputs
-        cells = rows.groupBy(*inputs.scope, *inputs.roles).agg(
+        inputs, placed = self.inputs, placement_of(rows)
+        cells = rows.groupBy(*placed, *inputs.scope, *inputs.roles).agg(
             F.sum(ROW_WEIGHT).alias(ROW_WEIGHT),
             *[F.sum(F.col(ROW_WEIGHT) * F.col(name)).alias(name) for name in columns],
         )
@@ -64,12 +79,14 @@ class TeamEffects:
         cells = cells.select("*", self.part)
         if self.large_parts is None:
             return self._solve_in_tasks(cells, columns)
-        cells = materialize_table(lookup(cells, self.large_parts, [_PART]))
+        if not placed:
+            cells = materialize_table(lookup(cells, self.large_parts, [_PART]))
         solved = [self._solve_in_tasks(cells.where(F.isnull(_PAIRS)), columns)]
         if not self.only_joins:
             solved.append(self._solve_by_column(cells.where(~self.needs_joins), columns))
         if self.any_joins:
-            self.last_solution = self._solve_by_joins(cells.where(self.needs_joins), columns)
+            largest = cells.where(self.needs_joins)
+            self.last_solution = self._solve_by_joins(materialize_table(largest) if placed else largest, columns)
             solved.append(self.last_solution)
         return reduce(DataFrame.unionByName, solved)
 
@@ -103,6 +120,8 @@ class TeamEffects:
 
         values = F.array(*columns)
         schema = inputs.per_level(cells, values.alias("totals"), values.alias("solved")).schema
+        if BLOCK in cells.columns:
+            return self._keyed(cells.groupBy(BLOCK).applyInPandas(solve_parts, schema))
         return self._keyed(cells.repartition(_PART).sortWithinPartitions(_PART).mapInPandas(solve_batches, schema))
 
     def _solve_by_column(self, cells: DataFrame, columns: Sequence[str]) -> DataFrame:

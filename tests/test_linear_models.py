@@ -1,5 +1,6 @@
 """The distributed linear models reach the optimum of the same problem solved in one dense matrix."""
 
+import re
 from dataclasses import replace
 from itertools import product
 from zlib import crc32
@@ -9,14 +10,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.models import Inputs, Logistic, Model, NaiveBayes, Ridge, RidgeClassifier, Robust, team_effects
+from chalkline.models import Inputs, Logistic, Model, NaiveBayes, Ridge, RidgeClassifier, Robust, placement, team_effects
 from chalkline.models.least_squares import FITTED, LeastSquares
 from chalkline.plans.study import holdout
 from chalkline.plans.study.comparison import ridge_cross_validation
 from chalkline.plans.study.features import SPREAD_INPUTS, WIN_INPUTS
 from chalkline.sources.tables import TEAM_WEEK
 from tests import dense_models as dense
-from tests.support import assert_same_rows, read_rows, run_spec, settings, write_source
+from tests.support import assert_same_rows, final_plan, read_rows, run_spec, settings, write_source
 
 KEY = list(TEAM_WEEK)
 
@@ -139,6 +140,20 @@ def test_a_large_league_is_solved_without_a_job_per_step(spark, monkeypatch, rol
     assert_same_rows(model.predict(rows, "fitted"), games.assign(fitted=dense.ridge(inputs, games, games)), 1e-7)
 
 
+def test_the_steps_of_a_fit_send_weights_to_rows_that_stay_in_their_blocks(spark, monkeypatch):
+    monkeypatch.setattr(team_effects, "SMALL_PART_PAIRS", 3)
+    monkeypatch.setattr(placement, "ROWS_PER_BLOCK", 5)
+    games = pd.concat([round_robin(), round_robin()[:30].assign(league_id=2), round_robin()[40:].assign(league_id=3)])
+    inputs, rows = Inputs("win", ["form"], ["team", "opponent"]), spark.createDataFrame(games).coalesce(1).cache()
+    model = Logistic(inputs).fit(rows)
+    with team_effects.TeamEffects(rows, inputs, 1.0, 100).place(rows) as placed:
+        scored = placed.scored({"chance": model}).select(*games.columns, "chance")
+        assert_same_rows(scored, games.assign(chance=dense.logistic(inputs, games, games)), 1e-7)
+        above_the_rows, _ = re.split("TableCacheQueryStage|InMemoryTableScan", final_plan(scored), maxsplit=1)
+        assert "Exchange" not in above_the_rows
+    assert not placed.rows.is_cached
+
+
 def test_leagues_that_straddle_arrow_batches_are_solved_whole(spark, dirty):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         test_ridge_classifier(spark, dirty)
