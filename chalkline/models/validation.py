@@ -15,7 +15,7 @@ from chalkline.models.trees import Trees
 from chalkline.operators.metrics import rmse
 from chalkline.operators.ranking import running_totals
 from chalkline.operators.series import TEAM_HISTORY, Series
-from chalkline.workspace import concurrently, materialize
+from chalkline.workspace import concurrently, materialize, materialize_table
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def cross_validate(
     """
     if k < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    rows = materialize(with_folds(rows, {"fold": k}) if fold is None else rows.withColumn("fold", fold))
+    rows = materialize_table(with_folds(rows, {"fold": k}) if fold is None else rows.withColumn("fold", fold))
     total = rows.count()
 
     def fit_without(number: int) -> dict[str, Model]:

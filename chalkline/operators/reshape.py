@@ -7,6 +7,7 @@ itself, so whatever produced the rows is computed once and shuffled once.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,30 @@ from pyspark.sql import functions as F
 from chalkline.operators.keyed import lookup
 from chalkline.sources.tables import LEAGUE_WEEK
 
+# Which share of its league a row is in. Both rows of a game are in the same one.
+SHARE = "_share"
+# A league with more rows is shared out. Beyond so many of them, none holds even a thousandth of the rows.
+CROWDED_ROWS, MOST_CROWDED = 100_000, 1000
+
+
+def crowded_leagues(*tables: DataFrame) -> list[int]:
+    """The leagues that have too many rows in ``tables`` to be left to one task."""
+    sizes = reduce(DataFrame.union, [table.select("league_id") for table in tables]).groupBy("league_id").count()
+    largest = sizes.where(F.col("count") > CROWDED_ROWS).orderBy(F.desc("count"), "league_id")
+    return [row.league_id for row in largest.take(MOST_CROWDED)]
+
+
+def by_league(team_weeks: DataFrame, crowded: Collection[int]) -> DataFrame:
+    """Partition by league and ``SHARE``, so that the sides of a game meet without a further shuffle.
+
+    A team's rows stay together, which compresses well and lets later sums by team collapse on the map side.
+    The ``crowded`` leagues have a share per team, for the games in which its name comes first.
+    """
+    if not crowded:
+        return team_weeks.repartition("league_id").withColumn(SHARE, F.lit(0))
+    share = F.when(F.col("league_id").isin(list(crowded)), F.hash(F.least("team", "opponent"))).otherwise(0)
+    return team_weeks.withColumn(SHARE, share).repartition("league_id", SHARE)
+
 
 def unfold_games(
     games: DataFrame, keep: Sequence[str], sides: Mapping[str, tuple[str, str]], negate: Sequence[str] = ()

@@ -13,12 +13,12 @@ from chalkline.models import Inputs
 from chalkline.models.validation import with_folds
 from chalkline.operators.distributions import approximate_quartiles, joint_counts, stack_columns
 from chalkline.operators.encoding import Blocks, fit_levels, one_hot
-from chalkline.operators.reshape import with_mirror
+from chalkline.operators.reshape import SHARE, by_league, crowded_leagues, with_mirror
 from chalkline.operators.series import with_ewma, with_rolling_mean, with_rolling_sum
 from chalkline.plans.archive.records import SCORE, last_week_bye
 from chalkline.sources.sinks import write_table
-from chalkline.sources.tables import LEAGUE_WEEK, TEAM_WEEK, read_archive, read_archive_by_team
-from chalkline.workspace import materialize, output_folder
+from chalkline.sources.tables import LEAGUE_WEEK, TEAM_WEEK, read_archive, read_archive_by_team, read_raw
+from chalkline.workspace import materialize, materialize_table, output_folder
 
 CONTINUOUS_FORM = ("avg_points", "avg_fumbles", "sum_interceptions", "ewma_penalty_yards")
 FORM = ("last_week_bye", *CONTINUOUS_FORM)
@@ -42,7 +42,8 @@ def study_features(spark: SparkSession, source: str) -> DataFrame:
         .transform(with_ewma, ["penalty_yards"], lag=1)
         .where(all_filled(FORM))
     )
-    paired = with_mirror(form, FORM, (*LEAGUE_WEEK, "category"))
+    crowded = crowded_leagues(read_raw(spark, source, "team_games"))
+    paired = with_mirror(by_league(form, crowded), FORM, (*LEAGUE_WEEK, "category", SHARE))
     return paired.where(all_filled(["spread", "mirror"])).select(
         *TEAM_WEEK,
         *game,
@@ -55,7 +56,7 @@ def study_features(spark: SparkSession, source: str) -> DataFrame:
 
 def study_table(spark: SparkSession, source: str) -> DataFrame:
     """``study_features``, computed once for work that reads it many times."""
-    return materialize(study_features(spark, source))
+    return materialize_table(study_features(spark, source))
 
 
 def study_coverage(spark: SparkSession, source: str) -> DataFrame:

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.cli import jobs
+from chalkline.operators import reshape
 from chalkline.operators.keyed import with_group_stats
 from chalkline.plans.fantasy.scores import scored_lines
+from chalkline.plans.study.features import study_table
 from chalkline.workspace import materialize_table
-from tests.support import final_plan, read_rows, settings, write_rows
+from tests.support import assert_same_rows, final_plan, read_rows, run_spec, settings, write_rows
 
 JOBS = jobs()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -42,6 +44,19 @@ def test_no_cross_joins_and_no_python(spark, sample, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", final_plan(JOBS[name](spark, sample)))
 
 
+def test_the_study_table_keeps_each_small_league_in_one_file(spark, dirty, many_slices):
+    places = study_table(spark, dirty).select("league_id", F.input_file_name().alias("file")).distinct().toPandas()
+    assert places.league_id.is_unique and places.file.str.endswith(".parquet").all()
+
+
+@pytest.mark.parametrize("name", ["study_features"])
+def test_a_crowded_league_is_shared_out_without_parting_a_game(spark, dirty, many_slices, monkeypatch, name):
+    monkeypatch.setattr(reshape, "CROWDED_ROWS", 1)
+    rows = JOBS[name](spark, dirty).withColumn("task", F.spark_partition_id()).toPandas()
+    assert rows.groupby("league_id").task.nunique().max() > 1
+    assert_same_rows(JOBS[name](spark, dirty), run_spec(dirty, name))
+
+
 def test_a_season_filter_reaches_the_scan(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "EqualTo(season,2014)" in final_plan(JOBS["defense_tier_points"](spark, sample))
