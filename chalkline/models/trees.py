@@ -114,12 +114,18 @@ class Trees:
             .sortWithinPartitions(position)
         )
 
-    def fit(self, rows: DataFrame) -> Model:
+    def narrow(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """The columns of ``rows`` that a fit reads, and those to ``keep``."""
+        return rows.select(*dict.fromkeys([*self.inputs.columns, "season", *keep]))
+
+    def fit(self, rows: DataFrame, prepared: DataFrame | None = None) -> Model:
+        """Learn from ``rows``. Where the same rows are given as ``prepared``, only the trees read that copy."""
         label = F.col(self.inputs.label).cast("double")
         mean, count, squares = rows.agg(F.avg(label), F.count("*"), F.sum(label * label)).first()
         if mean is None:
             return Untrained()
-        rows = rows if _EARLIER in rows.columns else self.prepare(rows.select(*self.inputs.columns, "season"))
+        if prepared is None:
+            prepared = rows if _EARLIER in rows.columns else self.prepare(self.narrow(rows))
         inputs, categories = self.inputs.fitted_to(rows)
 
         def edge(sums: Column) -> Column:
@@ -127,7 +133,8 @@ class Trees:
 
         levels = _label_sums(rows, inputs).select(*inputs.level_key, edge(F.struct(*_SUMS)).alias("weight"))
         features = _features(inputs, categories, [edge(F.col(_EARLIER)[role]) for role in inputs.roles])
-        return TreeModel(inputs, categories, levels, self._learn(rows, features, label, count, squares))
+        trees = self._learn(prepared, features, label, count, squares)
+        return TreeModel(inputs, categories, materialize_table(levels), trees)
 
     def _learn(
         self, rows: DataFrame, features: Sequence[Column], label: Column, count: int, squares: float
@@ -139,7 +146,7 @@ class Trees:
                 examples = rows.select([column.alias(f"_{index}") for index, column in enumerate([*features, label])])
                 return boost(examples, count, squares, classifies, trees, depth, step, seed)
         target = label.alias("label", metadata=_TWO_CLASSES if classifies else {})
-        return learner.fit(materialize(rows.select(_vector(features), target)))
+        return learner.fit(rows.select(_vector(features), target))
 
 
 def task_count(rows: int) -> int:

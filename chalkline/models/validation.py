@@ -58,10 +58,12 @@ def fit_all(estimators: Mapping[str, Estimator], rows: DataFrame) -> dict[str, M
     prepared: dict[str, DataFrame] = {}
     for estimator in estimators.values():
         if isinstance(estimator, Trees) and repr(estimator.inputs) not in prepared:
-            prepared[repr(estimator.inputs)] = estimator.prepare(rows)
+            prepared[repr(estimator.inputs)] = estimator.prepare(estimator.narrow(rows))
 
     def fit(estimator: Estimator) -> Model:
-        return estimator.fit(prepared[repr(estimator.inputs)] if isinstance(estimator, Trees) else rows)
+        if isinstance(estimator, Trees):
+            return estimator.fit(rows, prepared[repr(estimator.inputs)])
+        return estimator.fit(rows)
 
     return dict(zip(estimators, concurrently(rows.sparkSession, fit, estimators.values())))
 
@@ -116,12 +118,14 @@ def cross_validate(
 def walk_forward(estimator: Estimator, rows: DataFrame, season: int, weeks: Iterable[int]) -> DataFrame:
     """Score each of the season's ``weeks`` by a model fitted to all earlier rows, ``train_rows`` in number."""
     in_season = F.col("season") == season
-    known = estimator.prepare(rows.where(F.col("season") <= season)) if isinstance(estimator, Trees) else rows
+    known = rows.where(F.col("season") <= season)
+    copies = [known, estimator.prepare(estimator.narrow(known, "week"))] if isinstance(estimator, Trees) else [known]
 
     def replay(week: int) -> DataFrame:
-        train = known.where((F.col("season") < season) | (in_season & (F.col("week") < week)))
+        earlier = (F.col("season") < season) | (in_season & (F.col("week") < week))
+        train, *prepared = [copy.where(earlier) for copy in copies]
         test = rows.where(in_season & (F.col("week") == week))
-        model = Untrained() if test.isEmpty() else estimator.fit(train)
+        model = Untrained() if test.isEmpty() else estimator.fit(train, *prepared)
         return materialize(score(estimator, model, test).withColumn("train_rows", F.lit(train.count()).cast("bigint")))
 
     return reduce(DataFrame.unionByName, concurrently(rows.sparkSession, replay, weeks))

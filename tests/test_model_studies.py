@@ -63,6 +63,13 @@ def test_a_forest_in_several_tasks_is_the_same_on_any_cluster(spark, larger_samp
         assert concurrently(spark, scores, [2, 5, 7]) == [alone] * 3
 
 
+def test_a_tree_stores_one_copy_of_just_the_columns_that_it_reads(spark, dirty, monkeypatch):
+    stored, store = [], trees.materialize
+    monkeypatch.setattr(trees, "materialize", lambda rows: stored.append(rows.columns) or store(rows))
+    assert not season_holdout({"tree": WIN_MODELS["tree"]}, study_table(spark, dirty), 2014).isEmpty()
+    assert stored == [[*WIN_INPUTS.columns, "season", "_earlier_seasons"]]
+
+
 def test_a_tree_copes_with_one_class_and_unseen_teams(spark, dirty):
     study = study_table(spark, dirty)
     model = WIN_MODELS["tree"].fit(study.where("NOT win AND league_id = 2"))
