@@ -1,18 +1,20 @@
 """The form that both teams carry into each game.
 
-The panel is shuffled by team, where all windows run, and then by game, where the two sides meet.
-Neither key can be hot: the calendar bounds a team's rows, however large its league is.
+The panel is shuffled by team, where all windows run, and then by league, where the two sides meet.
+Neither key can be hot: the calendar bounds a team's rows, and a large league is shared out by team.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.games import spread
 from chalkline.functions.logic import all_filled
 from chalkline.operators.keyed import latest
-from chalkline.operators.reshape import fill_byes, fold_teams, unfold_games
+from chalkline.operators.reshape import SHARE, by_league, crowded_leagues, fill_byes, fold_teams, unfold_games
 from chalkline.operators.series import condense, with_ewma, with_rolling_mean
 from chalkline.plans import CURRENT_SEASON
 from chalkline.plans.archive.records import GAME_STATS, SCORE, last_week_bye
@@ -67,10 +69,15 @@ def with_pregame_form(panel: DataFrame) -> DataFrame:
     )
 
 
-def build_matchups(panel: DataFrame) -> DataFrame:
-    """One row per game or bye: the home side's ``RESULT``, and both sides' form as ``h_`` and ``a_`` columns."""
+def build_matchups(panel: DataFrame, crowded: Collection[int] | None = None) -> DataFrame:
+    """One row per game or bye: the home side's ``RESULT``, and both sides' form as ``h_`` and ``a_`` columns.
+
+    The rows are partitioned ``by_league`` if the ``crowded`` leagues are known, and else by game.
+    """
     form = with_pregame_form(panel).select(*TEAM_WEEK, "opponent", "at_home", *RESULT, *FORM)
-    return fold_teams(form, unmirrored=RESULT)
+    if crowded is None:
+        return fold_teams(form, unmirrored=RESULT)
+    return fold_teams(by_league(form, crowded), unmirrored=RESULT, period=(*LEAGUE_WEEK, SHARE)).drop(SHARE)
 
 
 def opening_form(past: DataFrame) -> DataFrame:
@@ -111,7 +118,8 @@ def pregame_form(spark: SparkSession, source: str, season: int = CURRENT_SEASON)
 
 def matchup_features(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:
     """The models' feature table: every game of every season with both sides' pregame form."""
-    return build_matchups(team_week_panel(spark, source, season))
+    crowded = crowded_leagues(*[read_table(spark, source, name) for name in ("team_games", "result_entries")])
+    return build_matchups(team_week_panel(spark, source, season), crowded)
 
 
 def games_to_perspectives(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:

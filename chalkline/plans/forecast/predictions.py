@@ -14,7 +14,7 @@ from chalkline.functions.text import date_label
 from chalkline.models import LinearModel, Model
 from chalkline.operators.keyed import latest
 from chalkline.operators.ranking import ranks, sort_keys
-from chalkline.operators.reshape import fold_teams
+from chalkline.operators.reshape import crowded_leagues, fold_teams
 from chalkline.plans import CURRENT_SEASON, RUN_DATE
 from chalkline.plans.forecast.features import (
     BOTH_SIDES_FORM,
@@ -43,7 +43,7 @@ from chalkline.plans.forecast.recipes import (
 from chalkline.plans.season.results import current_lines, read_current_lines
 from chalkline.sources.sinks import read_snapshots, write_snapshot
 from chalkline.sources.tables import LEAGUE_WEEK, read_table
-from chalkline.workspace import concurrently, materialize, output_folder
+from chalkline.workspace import concurrently, materialize, materialize_table, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -107,7 +107,9 @@ def forecast_points(
 ) -> DataFrame:
     """Both sides' expected points in each upcoming game. ``results`` may name another source of the entries."""
     running = season_weeks(read_current_lines(spark, results or source), season)
-    matchups = _usable(build_matchups(build_panel(read_history(spark, source, season), running)))
+    history = read_history(spark, source, season)
+    crowded = crowded_leagues(history, read_table(spark, results or source, "result_entries"))
+    matchups = _usable(build_matchups(build_panel(history, running), crowded))
     return _warn_if_empty(materialize(predict_points(fit_points_model(matchups), upcoming_games(matchups, season))))
 
 
@@ -129,9 +131,9 @@ def weekly_forecast(
     that the studies compare, on any inputs that ``recipes`` lists.
     """
     wins, points = win_recipe(win_model, win_inputs), points_recipe(points_model, points_inputs)
-    lines = materialize(read_current_lines(spark, source))
-    panel = build_panel(read_history(spark, source, season), season_weeks(lines, season))
-    matchups = materialize(build_matchups(panel))
+    history, lines = read_history(spark, source, season), materialize_table(read_current_lines(spark, source))
+    panel = build_panel(history, season_weeks(lines, season))
+    matchups = materialize_table(build_matchups(panel, crowded_leagues(history, lines)))
     fits = {fit_win_model: wins, fit_points_model: points}
     models = concurrently(spark, lambda fit: fit(matchups, fits[fit]), fits)
     pairing = ["league_id", "week", "home_team", "away_team"]
@@ -178,8 +180,10 @@ def forecast_snapshots(
     repeated at any later time with the same result. The past seasons are prepared once for all runs.
     """
     output = output_folder(spark, output)
-    past = build_panel(read_history(spark, source, season))
-    past_games, opening = concurrently(spark, materialize, [build_matchups(past), opening_form(past)])
+    history = read_history(spark, source, season)
+    past = build_panel(history)
+    tables = [build_matchups(past, crowded_leagues(history)), opening_form(past)]
+    past_games, opening = concurrently(spark, materialize_table, tables)
     entries = read_table(spark, source, "result_entries")
 
     def run(run_date: date) -> None:
@@ -202,7 +206,8 @@ def forecast_snapshots(
 
 def train_points_model(spark: SparkSession, source: str, output: str, season: int = CURRENT_SEASON) -> None:
     """Fit the points model to the seasons before ``season`` and store it, with its teams, under ``output``."""
-    matchups = _usable(build_matchups(build_panel(read_history(spark, source, season))))
+    history = read_history(spark, source, season)
+    matchups = _usable(build_matchups(build_panel(history), crowded_leagues(history)))
     fit_points_model(matchups).save(spark, f"{output}/points_model")
 
 
@@ -233,7 +238,7 @@ def saved_model_scoring(
 
 def _usable(matchups: DataFrame) -> DataFrame:
     """The rows that the models read, computed once for all their passes."""
-    return materialize(matchups.where(is_usable()))
+    return materialize_table(matchups.where(is_usable()))
 
 
 def _warn_if_empty(forecast: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chalkline.models import Model
 from chalkline.operators.keyed import latest, lookup
+from chalkline.operators.reshape import crowded_leagues
 from chalkline.plans import CURRENT_SEASON
 from chalkline.plans.forecast.features import (
     GAME,
@@ -55,9 +56,10 @@ class LiveFeatures(ResultsFollower):
     def __init__(self, spark: SparkSession, source: str, output: str, season: int = CURRENT_SEASON) -> None:
         super().__init__(spark, output)
         self.season = season
-        past = build_panel(read_history(spark, source, season))
+        history = read_history(spark, source, season)
+        past = build_panel(history)
         set_up = [
-            partial(write_once, build_matchups(past), self.folder, "past_games"),
+            partial(write_once, build_matchups(past, crowded_leagues(history)), self.folder, "past_games"),
             partial(opened_with, opening_form(past), f"{self.folder}/opening_form", TEAM_WEEK, TEAM),
         ]
         self.past_games, self.opening_form = concurrently(spark, lambda step: step(), set_up)

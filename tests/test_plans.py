@@ -49,7 +49,7 @@ def test_the_study_table_keeps_each_small_league_in_one_file(spark, dirty, many_
     assert places.league_id.is_unique and places.file.str.endswith(".parquet").all()
 
 
-@pytest.mark.parametrize("name", ["study_features"])
+@pytest.mark.parametrize("name", ["study_features", "matchup_features"])
 def test_a_crowded_league_is_shared_out_without_parting_a_game(spark, dirty, many_slices, monkeypatch, name):
     monkeypatch.setattr(reshape, "CROWDED_ROWS", 1)
     rows = JOBS[name](spark, dirty).withColumn("task", F.spark_partition_id()).toPandas()
@@ -57,6 +57,11 @@ def test_a_crowded_league_is_shared_out_without_parting_a_game(spark, dirty, man
     assert_same_rows(JOBS[name](spark, dirty), run_spec(dirty, name))
 
 
+def test_the_matchups_of_a_small_league_stay_in_one_task(spark, dirty, many_slices):
+    places = JOBS["matchup_features"](spark, dirty).select("league_id", F.spark_partition_id()).toPandas()
+    assert places.drop_duplicates().league_id.is_unique
+
+
 def test_a_season_filter_reaches_the_scan(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "EqualTo(season,2014)" in final_plan(JOBS["defense_tier_points"](spark, sample))
