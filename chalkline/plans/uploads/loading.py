@@ -93,7 +93,7 @@ def merge_history_uploads(spark: SparkSession, source: str, output: str | None =
     if table.last_version() is None:
         from_no_record = {name: F.lit(None).cast(kind) for name, kind in RECORD_ORDER.items()}
         archive = read_raw(spark, source, "team_games").distinct()
-        table.commit(archive.withColumns({"origin": F.lit("kept"), **from_no_record}))
+        table.commit(archive.withColumns({"origin": F.lit("kept"), **from_no_record}), rebalance=False)
 
     winners = table.newer_rows(_good(_read_history(spark, source, output)), list(RECORD_ORDER))
     was_archived = F.col(REPLACED).origin != "added"

@@ -17,7 +17,7 @@ from chalkline.sources.schemas import SHEET_LINE
 from chalkline.sources.sinks import read_snapshots, write_csv, write_snapshot
 from chalkline.sources.tables import read_raw
 from chalkline.workspace import CHECKPOINT_SETTING, concurrently, materialize_table, output_folder, scratch
-from tests.support import assert_same_rows, column, run_spec, settings
+from tests.support import assert_same_rows, column, final_plan, run_spec, settings
 
 SCHEMA = "id int, text string"
 
@@ -59,6 +59,18 @@ def test_a_change_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
     assert content(reopened().read()) == dict.fromkeys(range(100), "old") | {7: "newest"}
 
 
+@pytest.mark.parametrize("words", [1, 1 << 19])
+def test_few_changes_sift_a_large_table_before_they_are_joined_to_it(spark, table, monkeypatch, words):
+    monkeypatch.setattr("chalkline.sources.keyed_table.SIFTED_BYTES", 0)
+    monkeypatch.setattr("chalkline.operators.keyed._FILTER_WORDS", words)
+    table.commit(spark.range(20_000).selectExpr("int(id) AS id", "'old' AS text"), rebalance=False)
+    table.commit(spark.range(-5, 35, 1, 1).selectExpr("int(id) AS id", "'new' AS text", f"id >= 30 AS {REMOVED}"))
+    assert content(table.read()) == dict.fromkeys(range(35, 20_000), "old") | dict.fromkeys(range(-5, 30), "new")
+    found = table.matching(spark.range(29, 37))
+    assert content(found) == {29: "new", 35: "old", 36: "old"}
+    assert "bit_or" in final_plan(table.read())
+
+
 def test_an_interrupted_batch_is_invisible_and_a_finished_one_final(spark, table):
     table.commit(spark.createDataFrame([(1, "first")], SCHEMA), 0)
     failing = spark.range(1).select(F.lit(1).alias("id"), F.raise_error("lost").cast("string").alias("text"))
