@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.keyed import latest, lookup, with_group_stats
+from chalkline.operators.ranking import row_numbers
 from chalkline.plans.uploads.loading import spread_files
 from chalkline.sources.csv_text import parse_files
 from chalkline.sources.schemas import TABLES
 from chalkline.sources.sinks import write_table
-from chalkline.sources.tables import TEAM_WEEK, read_table
+from chalkline.sources.tables import TEAM_WEEK, read_table, reading_whole_files
 from chalkline.workspace import concurrently, materialize_table, output_folder
 
 # The tables that a league keeps as files, and the fields that none of their records may leave blank.
@@ -69,20 +70,24 @@ def _import(files: DataFrame, output: str | None) -> tuple[dict[str, DataFrame],
     Of two records for one team-week, pairing or list rank the later counts. A results line gets the id
     of the scheduled game with its week and teams, or else a negative one.
     """
-    spark, line_id = files.sparkSession, F.col("file_id") * 2**32 + F.col("record_no")
+    spark, line_id = files.sparkSession, F.col("file_no") * 2**32 + F.col("record_no")
     output = output_folder(spark, output)
 
     def parse(table: str) -> DataFrame:
         fields = {name: kind for name, kind in TABLES[table].items() if name not in _NOT_IN_FILES}
         return materialize_table(parse_files(files.where(F.col("kind") == table), fields, REQUIRED_FIELDS[table]))
 
-    records = dict(zip(REQUIRED_FIELDS, concurrently(spark, parse, REQUIRED_FIELDS)))
+    with reading_whole_files(spark):
+        by_kind = concurrently(spark, parse, REQUIRED_FIELDS)
+    records = dict(zip(REQUIRED_FIELDS, _with_file_numbers(by_kind)))
     added = {**dict.fromkeys(("line_id", *_IDS), line_id), "received_at": F.col("saved_at")}
     rows = {table: parsed.where(F.isnull("problem")).withColumns(added) for table, parsed in records.items()}
     keys = {"team_games": TEAM_WEEK, "season_schedule": _PAIRING, "top_lists": ("league_id", "list_year", "list_rank")}
     rows |= {table: latest(rows[table], key, ["line_id"]) for table, key in keys.items()}
-    entries = with_group_stats(rows["result_entries"].drop("game_id"), _PAIRING, unlisted=-F.min("line_id"))
-    entries = lookup(entries, rows["season_schedule"].select(*_PAIRING, "game_id"), _PAIRING)
+    # The pairings compress so well that Spark would broadcast millions of them.
+    entries = rows["result_entries"].drop("game_id").hint("merge")
+    entries = with_group_stats(entries, _PAIRING, unlisted=-F.min("line_id"))
+    entries = lookup(entries, rows["season_schedule"].select(*_PAIRING, "game_id").hint("merge"), _PAIRING)
     rows["result_entries"] = entries.withColumn("game_id", F.coalesce("game_id", "unlisted"))
 
     def store(table: str) -> DataFrame:
@@ -92,3 +97,12 @@ def _import(files: DataFrame, output: str | None) -> tuple[dict[str, DataFrame],
     rejected = [parsed.select(*why) for parsed in records.values()]
     quarantine = write_table(reduce(DataFrame.union, rejected).where(F.isnotnull("problem")), output, "quarantine")
     return dict(zip(rows, stored)), quarantine
+
+
+def _with_file_numbers(tables: list[DataFrame]) -> list[DataFrame]:
+    """Add ``file_no``, the upper half of a line's id: the ``file_id`` if all fit 32 bits, and else its rank."""
+    ids = reduce(DataFrame.union, [records.select("file_id") for records in tables]).distinct()
+    if ids.where(~F.col("file_id").between(-(2**31), 2**31 - 1)).isEmpty():
+        return [records.withColumn("file_no", F.col("file_id")) for records in tables]
+    numbers = materialize_table(row_numbers(ids, (), ["file_id"], "file_no"))
+    return [lookup(records, numbers, ["file_id"]) for records in tables]

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from chalkline.plans.forecast.features import team_week_panel
 from chalkline.plans.season.results import read_current_lines, validate_results
-from chalkline.plans.uploads import loading
+from chalkline.plans.uploads import league_files, loading
 from chalkline.plans.uploads.league_files import import_league_files, load_league_files
 from chalkline.sources.csv_text import explode_records
 from chalkline.sources.schemas import HISTORY_RECORD, SHEET_LINE, SUSPENSION_RECORD
@@ -244,3 +244,15 @@ def test_a_joining_leagues_files_become_tables_in_which_later_records_count(spar
     assert read_rows(tables, "top_lists")[0]["player"] == "Cy Dunn"
     assert column(read_current_lines(spark, tables), "home_points", "week") == [21, 2]
     assert column(validate_results(spark, tables), "problem", "week") == ["not_in_sheet", "not_scheduled"]
+
+
+def test_league_files_may_have_any_id_and_are_decoded_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    batch_size, sizes, parse = "spark.sql.parquet.columnarReaderBatchSize", [], league_files.parse_files
+    monkeypatch.setattr(league_files, "parse_files", lambda *a: sizes.append(spark.conf.get(batch_size)) or parse(*a))
+    file = {"league_id": 7, "kind": "result_entries", "saved_at": datetime(2015, 9, 1, tzinfo=UTC)}
+    files = [{**file, "file_id": 3 << bits, "content": f"h\n2,,,Bees,{bits},Ants,7"} for bits in (0, 60, 32)]
+    tables = str(tmp_path / "tables")
+    load_league_files(spark, write_source(tmp_path, league_files=files), tables)
+    assert len({row["entry_id"] for row in read_rows(tables, "result_entries")}) == 3
+    assert column(read_current_lines(spark, tables), "home_points", "week") == [60]
+    assert (set(sizes), spark.conf.get(batch_size)) == ({"16"}, "4096")
