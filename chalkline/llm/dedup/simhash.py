@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from chalkline.llm.arrays import offsets_of, ranges
 from chalkline.llm.components import connected_components, merge_roots
 from chalkline.llm.dedup.hamming import GrayIndex
+from chalkline.llm.hashing import xxh64_spans
 from chalkline.llm.tasks import map_texts
 from chalkline.operators.keyed import latest, lookup
 from chalkline.workspace import materialize_table
@@ -21,6 +23,8 @@ BUCKET_ROWS = 32_768
 
 _SHINGLES_AT_ONCE = 1 << 15
 _FIRST_STAND_IN = 1 << 62
+# The votes of a text of at most this many bytes can be counted in 16 bits, four to a word.
+_SHORT_TEXT, _FOUR_COUNTERS = 128_000, 0x0001_0001_0001_0001
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -42,14 +46,39 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(starts)), "little")
 
 
+def fingerprint_all(texts: list[bytes], shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """The ``fingerprint`` of each text. The short ones are split, hashed and counted together."""
+    short = [text if len(text) <= _SHORT_TEXT else b"" for text in texts]
+    data = np.frombuffer(b" ".join([*short, b""]), np.uint8)
+    inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    after_word = np.roll(inside, 1) & ~inside
+    joined = (data * inside + np.uint8(ord(" ")) * after_word)[inside | after_word]
+    word_starts = np.append(0, np.flatnonzero(joined == ord(" ")) + 1)
+    first_words = np.searchsorted(np.flatnonzero(after_word), offsets_of([len(text) + 1 for text in short]))
+    filled = np.flatnonzero(n_words := np.diff(first_words))
+    widths = np.minimum(n_words[filled], shingle_words)
+    counts = n_words[filled] - widths + 1
+    firsts, offsets = ranges(first_words[filled], counts), offsets_of(counts)[:-1]
+    hashes = xxh64_spans(joined, word_starts[firsts], word_starts[firsts + np.repeat(widths, counts)] - 1, SEED)
+
+    counters = np.stack([np.add.reduceat(hashes >> bit & _FOUR_COUNTERS, offsets) for bit in range(16)], axis=1)
+    votes = counters.astype("<u8").view("<u2").reshape(-1, 16, 4).swapaxes(1, 2).reshape(-1, 64)
+    printed = np.zeros(len(texts), np.uint64)
+    printed[filled] = np.packbits(votes > counts[:, None] // 2, bitorder="little").view("<u8")
+    for index, text in enumerate(texts):
+        if len(text) > _SHORT_TEXT:
+            printed[index] = fingerprint(text, shingle_words)
+    return printed
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and the ``fingerprint`` of its whole text, as a signed long. Only A to Z are lower-cased."""
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
         lowered = pc.ascii_lower(texts).cast(pa.binary()).to_pylist()
-        return [np.array([fingerprint(text, shingle_words) for text in lowered], np.uint64).view(np.int64)]
+        return [fingerprint_all(lowered, shingle_words).view(np.int64)]
 
-    return map_texts(docs, compute, "fingerprint long", slice_bytes=4 << 20)
+    return map_texts(docs, compute, "fingerprint long", slice_bytes=1 << 19)
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from chalkline.llm.components import connected_components
+from chalkline.llm.dedup import simhash
 from chalkline.llm.dedup.hamming import GrayIndex, gray_ranks
 from chalkline.llm.dedup.jobs import simhash_duplicates
 from chalkline.llm.dedup.simhash import drop_near_duplicates, fingerprint_groups, simhash_groups
@@ -101,3 +102,14 @@ def test_the_job_on_the_sample(spark, larger_sample):
     prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in read_rows(larger_sample, "documents")}
     groups = plain_groups(prints)
     assert by_id(simhash_duplicates(spark, larger_sample)) == {i: (i, f"{prints[i]:016x}", groups[i]) for i in prints}
+
+
+@pytest.mark.parametrize("shingle_words", [1, 3, 7])
+def test_texts_fingerprinted_together_get_the_fingerprints_they_get_alone(shingle_words):
+    dice = np.random.default_rng(11)
+    # Made-up texts: one word of each length, random bytes, and texts on both sides of the longest short one.
+    texts = [b"", b" \t\n", *[bytes(range(40, 40 + n)) for n in range(70)], *map(dice.bytes, range(0, 900, 7))]
+    texts += [b"\x0ba\x0c\rbc  d \x1c e\x85f\n", b"a " * 64_000, b"a " * 70_000, b""]
+    for some in (texts, texts[:2], []):
+        together = simhash.fingerprint_all(some, shingle_words).tolist()
+        assert together == [simhash.fingerprint(text, shingle_words) for text in some]
