@@ -1,5 +1,6 @@
 """Writing small inputs and comparing results."""
 
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -102,3 +103,15 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def started_jobs(spark):
+    """A list that at the end of the block holds the ids of the Spark jobs started in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted jobs")
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)

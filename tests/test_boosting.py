@@ -9,6 +9,8 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 
 from chalkline.models import Inputs, Model, Trees, boosting, classifiers
+from chalkline.models.validation import walk_forward
+from tests.support import column, started_jobs
 
 NUMBERS = ["form", "rest", "at_home"]
 
@@ -65,3 +67,20 @@ def test_one_row_or_one_class_gives_one_probability(games, rows):
     model = Trees(Inputs("win", NUMBERS), GBTClassifier, {"maxIter": 3}).fit(games.where(rows))
     (chance,) = set(scores(model, games))
     assert (chance > 0.5) == games.where(rows).first().win
+
+
+def test_the_weeks_of_a_backtest_share_their_jobs_and_keep_their_own_models(spark, games, monkeypatch):
+    rows, weeks = games.withColumn("week", games.game % 4), range(4)
+
+    def estimator(trees):
+        return Trees(Inputs("win", NUMBERS), GBTClassifier, {"maxIter": trees, "maxDepth": 3})
+
+    alone = {week: estimator(6).fit(rows.where(rows.week < week)) for week in weeks}
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", (2_500, 20_000))
+    jobs = {}
+    for trees in (1, 6):
+        with started_jobs(spark) as jobs[trees]:
+            replay = walk_forward(estimator(trees), rows, 2014, weeks)
+    assert len(jobs[6]) - len(jobs[1]) < 2 * 5 * 3
+    for week, model in alone.items():
+        assert column(replay.where(f"week = {week}"), "score", "game") == scores(model, rows.where(rows.week == week))
