@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 
 from chalkline.models import Inputs, Model, Trees, boosting, classifiers
-from chalkline.models.validation import walk_forward
+from chalkline.models.validation import cross_validate, walk_forward
 from tests.support import column, started_jobs
 
 NUMBERS = ["form", "rest", "at_home"]
@@ -84,3 +84,17 @@ def test_the_weeks_of_a_backtest_share_their_jobs_and_keep_their_own_models(spar
     assert len(jobs[6]) - len(jobs[1]) < 2 * 5 * 3
     for week, model in alone.items():
         assert column(replay.where(f"week = {week}"), "score", "game") == scores(model, rows.where(rows.week == week))
+
+
+def test_the_folds_of_a_cross_validation_share_their_jobs(spark, games, monkeypatch):
+    def estimator(trees):
+        return Trees(Inputs("spread", NUMBERS), GBTRegressor, {"maxIter": trees, "maxDepth": 3})
+
+    alone = estimator(6).fit(games)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", (5_000, 20_000))
+    jobs = {}
+    for trees in (1, 6):
+        with started_jobs(spark) as jobs[trees]:
+            result = cross_validate({"gbm": estimator(trees)}, games, k=2, fold=games.game % 2 + 1)
+    assert len(jobs[6]) - len(jobs[1]) < 2 * 5 * 3
+    assert result.models["gbm"].trees == alone.trees
