@@ -230,3 +230,13 @@ def test_a_single_class_is_predicted_with_certainty(spark, tmp_path, kind, won):
     rows = spark.sql(f"SELECT 1L AS league_id, 'Ants' AS team, 2.0 AS form, {won} AS win")
     kind(Inputs("win", ["form"], ["team"])).fit(rows).save(spark, str(tmp_path))
     assert Model.load(spark, str(tmp_path)).predict(rows, "chance").first().chance == won
+
+
+def test_a_fit_does_not_repeat_every_row_for_every_input(spark):
+    games, inputs = round_robin(), Inputs("form", ["win", "round"], ["team"])
+    rows = spark.createDataFrame(games).coalesce(2)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        _, systems = LeastSquares(rows, inputs, 1.0, 100)._reduce(rows, F.col("form"), F.lit(1.0), ())
+        assert "posexplode(array(" not in final_plan(systems)
+        fitted = Ridge(inputs).fit(rows).predict(rows, "fitted")
+    assert_same_rows(fitted, games.assign(fitted=dense.ridge(inputs, games, games)), 1e-8)
