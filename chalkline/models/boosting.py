@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import logistic
+from chalkline.operators.bundles import gathered
 from chalkline.workspace import concurrently
 
 # An input is cut into so many bins, at the quantiles of about so many rows.
@@ -262,13 +263,8 @@ def _pack(
     fit: int, edges: Sequence[Sequence[float]], coding: _Coding, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row of bytes per block."""
-    batches = iter(batches)
-    for first in batches:
-        together, rows = [first], first.num_rows
-        while rows < ROWS_PER_BLOCK and (batch := next(batches, None)) is not None:
-            together.append(batch)
-            rows += batch.num_rows
-        *inputs, labels = columns = [column.to_numpy() for column in pa.Table.from_batches(together).columns]
+    for table in gathered(batches, ROWS_PER_BLOCK):
+        *inputs, labels = columns = [column.to_numpy() for column in table.columns]
         if not all(np.isfinite(column).all() for column in columns):
             raise ValueError("The inputs and labels of boosted trees must be finite.")
         codes = coding.encode(_bins(inputs, edges))

@@ -18,12 +18,15 @@ from pyspark.ml import PipelineModel, PredictionModel, Predictor
 from pyspark.ml.classification import ClassificationModel, Classifier, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chalkline.functions.logic import all_filled
 from chalkline.models.base import Model, Untrained
 from chalkline.models.boosting import MAX_DEPTH, Ensemble, Examples, boost_each
 from chalkline.models.inputs import CategoryLevels, Inputs
+from chalkline.operators.bundles import repartition_in_bundles
+from chalkline.operators.reshape import crowded_leagues
 from chalkline.operators.series import Series
 from chalkline.sources.sinks import literal_path, read_output, write_table
 from chalkline.workspace import concurrently, materialize, materialize_table
@@ -101,19 +104,12 @@ class Trees:
         fitted to the result, or to those of its rows that come before some moment.
         """
         inputs, _ = self.inputs.fitted_to(rows)
-        before = Series(tuple(inputs.level_key), ("season",)).so_far(lag=1)
-        as_it_stood = materialize_table(
-            _label_sums(rows, inputs, "season").withColumns({name: F.sum(name).over(before) for name in _SUMS})
-        )
-        joined, sums = inputs.join_levels(rows, as_it_stood, F.struct(*_SUMS), ["season"])
-        by_role = F.struct(*[own.alias(role) for role, own in zip(inputs.roles, sums)])
+        summed, tasks = _with_earlier_sums(rows, inputs), task_count(rows.count())
         # MLlib draws its samples by position, so the fixed layout makes a fit repeatable.
         position = F.xxhash64(*inputs.columns)
-        return materialize(
-            joined.select(*rows.columns, by_role.alias(_EARLIER))
-            .repartition(task_count(rows.count()), position)
-            .sortWithinPartitions(position)
-        )
+        bundled = tasks > 1 and inputs.roles
+        placed = repartition_in_bundles(summed, tasks, position) if bundled else summed.repartition(tasks, position)
+        return materialize(placed.sortWithinPartitions(position))
 
     def narrow(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The columns of ``rows`` that a fit reads, and those to ``keep``."""
@@ -175,8 +171,44 @@ def task_count(rows: int) -> int:
     return max(math.ceil(rows / largest), min(most, math.isqrt(8 * most)))
 
 
+def _with_earlier_sums(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """One shuffle by league serves all identities. Only crowded leagues and large categories need a join for each."""
+    if inputs.large_categories or not inputs.scope:
+        return _summed_by_joins(rows, inputs)
+    if len(inputs.identities) <= 1:
+        return _summed_in_windows(rows, inputs)
+    league = F.xxhash64(*inputs.scope)
+    crowded = crowded_leagues(rows.select(league.alias("league_id")))
+    summed = _summed_in_windows(rows.where(~league.isin(crowded)).repartition(*inputs.scope), inputs)
+    return summed.unionByName(_summed_by_joins(rows.where(league.isin(crowded)), inputs)) if crowded else summed
+
+
+def _summed_in_windows(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    def of_role(role: str) -> Column:
+        seasons = Window.partitionBy(*inputs.scope, role).orderBy(F.col("season").cast("bigint").asc_nulls_last())
+        before = seasons.rangeBetween(Window.unboundedPreceding, -1)
+        sums = [total.over(before).alias(name) for name, total in _sums(inputs).items()]
+        return F.when(all_filled([*inputs.scope, role, "season"]), F.struct(*sums)).alias(role)
+
+    return rows.withColumn(_EARLIER, F.struct(*map(of_role, inputs.roles)))
+
+
+def _summed_by_joins(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    before = Series(tuple(inputs.level_key), ("season",)).so_far(lag=1)
+    as_it_stood = materialize_table(
+        _label_sums(rows, inputs, "season").withColumns({name: F.sum(name).over(before) for name in _SUMS})
+    )
+    joined, sums = inputs.join_levels(rows, as_it_stood, F.struct(*_SUMS), ["season"])
+    by_role = F.struct(*[own.alias(role) for role, own in zip(inputs.roles, sums)])
+    return joined.select(*rows.columns, by_role.alias(_EARLIER))
+
+
+def _sums(inputs: Inputs) -> dict[str, Column]:
+    return dict(zip(_SUMS, (F.sum(F.col(inputs.label).cast("double")), F.count("*"))))
+
+
 def _label_sums(rows: DataFrame, inputs: Inputs, *by: str) -> DataFrame:
-    sums = F.sum(F.col(inputs.label).cast("double")).alias("total"), F.count("*").alias("games")
+    sums = [total.alias(name) for name, total in _sums(inputs).items()]
     return inputs.per_level(rows, *by, inputs.label).groupBy(*inputs.level_key, *by).agg(*sums)
 
 
