@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +28,42 @@ def read_forms(spark: SparkSession, folder: str, layout: Schema) -> DataFrame:
     texts = {name: f"_{name}" for name in layout}
     schema = ddl(dict.fromkeys([*texts.values(), "_extra"], "string"))
     reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, recursiveFileLookup=True)
-    cells = {name: F.nullif(F.col(text), F.lit("")) for name, text in texts.items()}
-    values = {name: _typed(cells[name], kind) for name, kind in layout.items()}
-    mistyped = any_of(cells[name].isNotNull() & values[name].isNull() for name in layout)
-    return reader.csv(literal_path(folder)).select(
+    lines = reader.csv(literal_path(folder)).select(
+        "*",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").alias("saved_at"),
         F.monotonically_increasing_id().alias("position"),
-        F.array(*texts.values()).alias("cells"),
-        F.when(F.col("_extra") != "", "extra_fields").when(mistyped, "bad_value").alias("problem"),
-        *[value.alias(name) for name, value in values.items()],
+        *[_typed(F.col(texts[name]), kind).alias(name) for name, kind in layout.items()],
     )
+    mistyped = any_of(F.isnull(name) & (F.col(text) != "") for name, text in texts.items())
+    problem = F.when(F.col("_extra") != "", "extra_fields").when(mistyped, "bad_value")
+    cells = F.array(*texts.values())
+    return lines.select("file", "saved_at", "position", cells.alias("cells"), problem.alias("problem"), *layout)
+
+
+def carried_down(number: Column, starts: Column) -> Column:
+    """For each line of ``read_forms``, the ``number`` on the nearest line at or above it in its file that ``starts``.
+
+    One task reads a file from top to bottom, so this needs no shuffle. It must be applied before any.
+    """
+
+    def carry(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        last_file, last = "", None
+        for files, numbers, starting in batches:
+            files_above = pa.concat_arrays([pa.array([last_file], files.type), files[:-1]])
+            afresh = pc.or_(starting, pc.not_equal(files, files_above)).to_numpy(zero_copy_only=False)
+            offered = pa.concat_arrays([pa.array([last], numbers.type), numbers])
+            carried = offered.take(np.maximum.accumulate(afresh * np.arange(1, len(files) + 1)))
+            last_file, last = files[-1].as_py(), carried[-1].as_py()
+            yield carried
+
+    given = F.col("file"), F.when(starts, number).cast("bigint"), starts.eqNullSafe(True)
+    return F.arrow_udf(carry, "bigint").asNondeterministic()(*given)
 
 
 def _typed(cell: Column, kind: str) -> Column:
     """Spreadsheets write whole numbers like 17.0."""
-    return (F.regexp_replace(cell, r"\.0\z", "") if kind in ("int", "bigint") else cell).try_cast(kind)
+    text = cell
+    if kind in ("int", "bigint"):
+        text = F.when(cell.endswith(".0"), F.left(cell, F.length(cell) - 2)).otherwise(cell)
+    return F.when(cell != "", text.try_cast(kind))

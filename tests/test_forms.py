@@ -4,11 +4,13 @@ import csv
 
 import pandas as pd
 
+from chalkline.plans.pools import forms
 from chalkline.plans.pools.forms import blank_pick_forms, import_pick_forms
 from chalkline.plans.pools.standings import validate_picks
 from chalkline.plans.season.schedule import results_template
 from chalkline.plans.season.templates import import_results_templates
-from tests.support import column, read_rows, write_source
+from chalkline.sources.schemas import PICK_FORM
+from tests.support import column, final_plan, read_rows, settings, write_source
 
 AWKWARD = ' The "A",\r\nTeam\\ '
 SCHEDULE = [
@@ -82,3 +84,20 @@ def test_filled_pick_forms_become_the_pool_tables(spark, tmp_path):
     assert column(validate_picks(spark, str(tmp_path)), "picked_side", "game_id") == ["home", None]
     problems = sorted(pd.read_parquet(tmp_path / "form_quarantine").problem)
     assert problems == ["bad_value", "bad_value", "missing_key", "no_head"]
+
+
+def test_lines_find_their_head_without_a_shuffle_and_never_in_another_file(spark, tmp_path, monkeypatch):
+    blank = dict.fromkeys(PICK_FORM, "") | {"league_id": 1, "week": 3}
+    head = blank | {"line_no": 0, "pool_id": 5, "entrant_id": 9, "submitted_at": "2015-09-20"}
+    stray, *games = [blank | {"line_no": n, "game_id": n, "home_mark": "x"} for n in range(1, 6)]
+    sheet_ids = [2**60 + n for n in range(3)]
+    for sheet_id in sheet_ids:
+        write_lines(tmp_path / "filled" / f"{sheet_id}.csv", [stray, head | {"sheet_id": sheet_id}, *games])
+    plans, store = [], forms.materialize_table
+    monkeypatch.setattr(forms, "materialize_table", lambda rows: plans.append(final_plan(rows)) or store(rows))
+    one_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    with settings(spark, one_task):
+        collected = import_pick_forms(spark, str(tmp_path / "filled"), str(tmp_path))
+    assert sorted(collected.select("sheet_id", "game_id").collect()) == [(s, n) for s in sheet_ids for n in range(2, 6)]
+    assert list(pd.read_parquet(tmp_path / "form_quarantine").problem) == ["missing_key"] * 3
+    assert "Exchange" not in plans[0]
