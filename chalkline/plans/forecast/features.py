@@ -6,7 +6,7 @@ Neither key can be hot: the calendar bounds a team's rows, and a large league is
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ FORM = ("last_week_bye", *[f"avg_{name}" for name in AVERAGED], *[f"ewma_{name}"
 # The results sheets have no interceptions or sacks, so the models go without those.
 MODEL_FORM = ("last_week_bye", "avg_fumbles", *[f"ewma_{name}" for name in SMOOTHED])
 BOTH_SIDES_FORM = tuple(f"{side}_{name}" for side in ("h", "a") for name in MODEL_FORM)
+# The stats that only some choices of inputs read.
+OPTIONAL = ("interceptions", "sacks", "vegas_spread")
 
 
 def read_history(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:
@@ -53,18 +55,26 @@ def weeks_of_sides(sides: DataFrame, season: int, calendar: DataFrame | None = N
     return fill_byes(weeks, calendar=calendar).withColumn("season", F.lit(season))
 
 
-def build_panel(history: DataFrame, running: DataFrame | None = None) -> DataFrame:
-    """Past seasons and the running one, if any, with one row per team-week and its ``spread``."""
+def build_panel(
+    history: DataFrame, running: DataFrame | None = None, inputs: Collection[str] | None = None
+) -> DataFrame:
+    """Past seasons and the running one, if any, with one row per team-week and its ``spread``.
+
+    Where the models' ``inputs`` are given, the ``OPTIONAL`` stats that none of them is made from are left out, here
+    and in every table that is built from the panel.
+    """
     rows = history if running is None else history.unionByName(running, allowMissingColumns=True)
+    if inputs is not None:
+        rows = rows.drop(*[stat for stat in OPTIONAL if not any(name.endswith(stat) for name in inputs)])
     panel = distinct_by_team(rows).withColumn("spread", spread())
-    return panel.select(*TEAM_WEEK, "opponent", "at_home", *RESULT, *GAME_STATS)
+    return panel.select(*TEAM_WEEK, "opponent", "at_home", *_carried(panel, [*RESULT, *GAME_STATS]))
 
 
 def with_pregame_form(panel: DataFrame) -> DataFrame:
     """Add the ``FORM`` columns, each made from the team's earlier rows only."""
     return (
         panel.withColumn("last_week_bye", last_week_bye())
-        .transform(with_rolling_mean, AVERAGED, prefix="avg_", lag=1)
+        .transform(with_rolling_mean, _carried(panel, AVERAGED), prefix="avg_", lag=1)
         .transform(with_ewma, SMOOTHED, lag=1)
     )
 
@@ -74,7 +84,7 @@ def build_matchups(panel: DataFrame, crowded: Collection[int] | None = None) ->
 
     The rows are partitioned ``by_league`` if the ``crowded`` leagues are known, and else by game.
     """
-    form = with_pregame_form(panel).select(*TEAM_WEEK, "opponent", "at_home", *RESULT, *FORM)
+    form = with_pregame_form(panel).select(*TEAM_WEEK, "opponent", "at_home", *_carried(panel, [*RESULT, *FORM]))
     if crowded is None:
         return fold_teams(form, unmirrored=RESULT)
     return fold_teams(by_league(form, crowded), unmirrored=RESULT, period=(*LEAGUE_WEEK, SHARE)).drop(SHARE)
@@ -93,12 +103,13 @@ def season_matchups(opening: DataFrame, weeks: DataFrame, season: int) -> DataFr
 
 def perspectives(matchups: DataFrame) -> DataFrame:
     """One row per side of each matchup, with its own form and the opponent's as ``o_`` columns."""
+    form, margins = _carried(matchups, FORM), _carried(matchups, ["spread", "vegas_spread"])
     sides = {"points": ("points", "points_allowed")}
-    sides |= {name: (f"h_{name}", f"a_{name}") for name in FORM}
-    sides |= {f"o_{name}": (f"a_{name}", f"h_{name}") for name in FORM}
-    rows = unfold_games(matchups, GAME, sides, negate=["spread", "vegas_spread"]).where(F.isnotnull("team"))
-    opponent_form = [f"o_{name}" for name in FORM]
-    return rows.select(*GAME, "at_home", "team", "opponent", "points", "spread", "vegas_spread", *FORM, *opponent_form)
+    sides |= {name: (f"h_{name}", f"a_{name}") for name in form}
+    sides |= {f"o_{name}": (f"a_{name}", f"h_{name}") for name in form}
+    rows = unfold_games(matchups, GAME, sides, negate=margins).where(F.isnotnull("team"))
+    opponent_form = [f"o_{name}" for name in form]
+    return rows.select(*GAME, "at_home", "team", "opponent", "points", *margins, *form, *opponent_form)
 
 
 def is_usable() -> Column:
@@ -141,3 +152,9 @@ def forecast_coverage(spark: SparkSession, source: str, season: int = CURRENT_SE
             F.count_if(is_game & ~played & ~usable).alias("upcoming_skipped"),
         )
     )
+
+
+def _carried(table: DataFrame, names: Iterable[str]) -> list[str]:
+    """``names`` without those that are made from an ``OPTIONAL`` stat which ``table`` has left out."""
+    absent = tuple(stat for stat in OPTIONAL if not any(column.endswith(stat) for column in table.columns))
+    return [name for name in names if not name.endswith(absent)]

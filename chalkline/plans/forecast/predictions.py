@@ -106,10 +106,7 @@ def forecast_points(
     spark: SparkSession, source: str, season: int = CURRENT_SEASON, results: str | None = None
 ) -> DataFrame:
     """Both sides' expected points in each upcoming game. ``results`` may name another source of the entries."""
-    running = season_weeks(read_current_lines(spark, results or source), season)
-    history = read_history(spark, source, season)
-    crowded = crowded_leagues(history, read_table(spark, results or source, "result_entries"))
-    matchups = _usable(build_matchups(build_panel(history, running), crowded))
+    matchups = _usable(_matchups_for(POINTS, spark, source, season, results))
     return _warn_if_empty(materialize(predict_points(fit_points_model(matchups), upcoming_games(matchups, season))))
 
 
@@ -236,6 +233,16 @@ def saved_model_scoring(
     return score_with_saved_model(spark, source, output, season)
 
 
+def _matchups_for(
+    recipe: Recipe, spark: SparkSession, source: str, season: int, results: str | None = None
+) -> DataFrame:
+    """All rows of ``matchup_features``, without the optional stats that ``recipe`` does not read."""
+    running = season_weeks(read_current_lines(spark, results or source), season)
+    history = read_history(spark, source, season)
+    crowded = crowded_leagues(history, read_table(spark, results or source, "result_entries"))
+    return build_matchups(build_panel(history, running, recipe.inputs.numbers), crowded)
+
+
 def _usable(matchups: DataFrame) -> DataFrame:
     """The rows that the models read, computed once for all their passes."""
     return materialize_table(matchups.where(is_usable()))

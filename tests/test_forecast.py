@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 import pandas as pd
 import pytest
 
-from chalkline.plans.forecast import predictions
+from chalkline.plans.forecast import features, predictions
 from chalkline.plans.forecast.features import BOTH_SIDES_FORM, FORM, matchup_features
 from chalkline.plans.forecast.from_files import forecast_from_uploads
 from chalkline.plans.forecast.predictions import FIXTURE, PREDICTED_SCORE
@@ -137,3 +137,16 @@ def test_an_uploaded_correction_changes_the_next_forecast(spark, sample, tmp_pat
     assert 99 in {row["points"] for row in read_rows(output, "team_games")}
     both = before.merge(after, on=list(FIXTURE))
     assert len(both) == len(before) - 1 and (both.predicted_points_x != both.predicted_points_y).all()
+
+
+@pytest.mark.parametrize(
+    "job, read",
+    [
+        ("forecast_points", set()),
+    ],
+)
+def test_a_forecast_shuffles_only_the_stats_that_its_models_read(spark, empty, monkeypatch, job, read):
+    shuffled, shuffle = set(), features.distinct_by_team
+    monkeypatch.setattr(features, "distinct_by_team", lambda rows: shuffled.update(rows.columns) or shuffle(rows))
+    getattr(predictions, job)(spark, empty)
+    assert shuffled & {"points", "interceptions", "sacks", "vegas_spread"} == {"points", *read}
