@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.games import is_win
 from chalkline.functions.text import date_label
-from chalkline.models import LinearModel, Model
+from chalkline.models import Inputs, LinearModel, Model
 from chalkline.operators.keyed import latest
 from chalkline.operators.ranking import ranks, sort_keys
 from chalkline.operators.reshape import crowded_leagues, fold_teams
@@ -106,7 +106,7 @@ def forecast_points(
     spark: SparkSession, source: str, season: int = CURRENT_SEASON, results: str | None = None
 ) -> DataFrame:
     """Both sides' expected points in each upcoming game. ``results`` may name another source of the entries."""
-    matchups = _usable(_matchups_for(POINTS, spark, source, season, results))
+    matchups = _usable(_matchups_for(POINTS.inputs, spark, source, season, results))
     return _warn_if_empty(materialize(predict_points(fit_points_model(matchups), upcoming_games(matchups, season))))
 
 
@@ -204,7 +204,7 @@ def forecast_snapshots(
 def train_points_model(spark: SparkSession, source: str, output: str, season: int = CURRENT_SEASON) -> None:
     """Fit the points model to the seasons before ``season`` and store it, with its teams, under ``output``."""
     history = read_history(spark, source, season)
-    matchups = _usable(build_matchups(build_panel(history), crowded_leagues(history)))
+    matchups = _usable(build_matchups(build_panel(history, inputs=POINTS.inputs.numbers), crowded_leagues(history)))
     fit_points_model(matchups).save(spark, f"{output}/points_model")
 
 
@@ -214,7 +214,8 @@ def score_with_saved_model(spark: SparkSession, source: str, models: str, season
     Nothing is fitted. A team that the model never saw is taken as average and sets ``unseen_team``.
     """
     model = Model.load(spark, f"{models}/points_model")
-    scores = predict_points(model, upcoming_games(matchup_features(spark, source, season), season))
+    matchups = _matchups_for(getattr(model, "inputs", POINTS.inputs), spark, source, season)
+    scores = predict_points(model, upcoming_games(matchups, season))
     unseen = F.lit(False)
     if isinstance(model, LinearModel):
         for side in ("home_team", "away_team"):
@@ -234,13 +235,13 @@ def saved_model_scoring(
 
 
 def _matchups_for(
-    recipe: Recipe, spark: SparkSession, source: str, season: int, results: str | None = None
+    inputs: Inputs, spark: SparkSession, source: str, season: int, results: str | None = None
 ) -> DataFrame:
-    """All rows of ``matchup_features``, without the optional stats that ``recipe`` does not read."""
+    """All rows of ``matchup_features``, without the optional stats that ``inputs`` are not made from."""
     running = season_weeks(read_current_lines(spark, results or source), season)
     history = read_history(spark, source, season)
     crowded = crowded_leagues(history, read_table(spark, results or source, "result_entries"))
-    return build_matchups(build_panel(history, running, recipe.inputs.numbers), crowded)
+    return build_matchups(build_panel(history, running, inputs.numbers), crowded)
 
 
 def _usable(matchups: DataFrame) -> DataFrame:
