@@ -129,7 +129,7 @@ def weekly_forecast(
     """
     wins, points = win_recipe(win_model, win_inputs), points_recipe(points_model, points_inputs)
     history, lines = read_history(spark, source, season), materialize_table(read_current_lines(spark, source))
-    panel = build_panel(history, season_weeks(lines, season))
+    panel = build_panel(history, season_weeks(lines, season), [*wins.inputs.numbers, *points.inputs.numbers])
     matchups = materialize_table(build_matchups(panel, crowded_leagues(history, lines)))
     fits = {fit_win_model: wins, fit_points_model: points}
     models = concurrently(spark, lambda fit: fit(matchups, fits[fit]), fits)
