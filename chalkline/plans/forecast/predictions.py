@@ -22,7 +22,6 @@ from chalkline.plans.forecast.features import (
     build_matchups,
     build_panel,
     is_usable,
-    matchup_features,
     opening_form,
     perspectives,
     read_history,
@@ -97,7 +96,7 @@ def predict_games(
 
 def forecast_wins(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:
     """The home side's chance in each upcoming game, with the week's games ranked by it."""
-    matchups = _usable(matchup_features(spark, source, season))
+    matchups = _usable(_matchups_for(WINS.inputs, spark, source, season))
     forecast = predict_wins(fit_win_model(matchups), upcoming_games(matchups, season))
     return with_confidence(_warn_if_empty(materialize(forecast)))
 

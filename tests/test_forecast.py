@@ -146,6 +146,7 @@ def test_an_uploaded_correction_changes_the_next_forecast(spark, sample, tmp_pat
         ("saved_model_scoring", set()),
         ("custom_forecast", {"vegas_spread"}),
         ("weekly_forecast", set()),
+        ("forecast_wins", set()),
     ],
 )
 def test_a_forecast_shuffles_only_the_stats_that_its_models_read(spark, empty, monkeypatch, job, read):
