@@ -16,7 +16,7 @@ from chalkline.llm.dedup.passages import remove_repeated_passages, without_repea
 from chalkline.llm.dedup.suffix_array import common_prefixes, suffix_array
 from chalkline.llm.tasks import SLICE_BYTES
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from tests.support import read_rows
+from tests.support import final_plan, read_rows
 
 
 def plain_removal(texts, length):
@@ -105,6 +105,19 @@ def test_shortened_documents_keep_their_columns_and_whole_characters(spark):
     }
 
 
+def test_texts_are_rejoined_without_python_workers_and_lose_only_broken_characters(spark):
+    # These corrupted texts are made up for the test.
+    pieces = [*map(str.encode, "ab\x01\ufffdé€😀"), *map(bytes.fromhex, "80 a0 bf c0 c3 e0 ed ef f0 f4".split())]
+    draw, passage = random.Random(5), prose(1, 200, "abcdefgh").encode()
+    texts = [passage.join(b"".join([b"x", *draw.choices(pieces, k=12)]) for _ in "12") + b"x" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    parts = remove_repeated_passages(docs).select("document.doc_id", "kept").collect()
+    kept = without_repeated_passages(docs)
+    assert "EvalPython" not in final_plan(kept)
+    assert dict(kept.collect()) == {id_: "".join(part.decode(errors="ignore") for part in own) for id_, own in parts}
+
+
 def test_the_job_on_the_sample(spark, sample):
     docs, found = read_rows(sample, "documents"), by_id(repeated_passages(spark, sample))
     for doc, (spans, kept) in zip(docs, plain_removal([doc["text"] for doc in docs], 400)):
