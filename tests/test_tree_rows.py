@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.models import Inputs, classifiers, trees
+from chalkline.models.validation import fit_all
 from chalkline.operators import bundles, reshape
 from tests.support import final_plan, settings
 
@@ -50,3 +51,10 @@ def test_bundled_rows_land_where_single_ones_would(spark, games):
             for rows in (bundles.repartition_in_bundles(games, 5, key), games.repartition(5, key))
         )
     assert bundled == single
+
+
+def test_the_trees_of_one_task_sum_up_its_teams_once(games, short_boosting):
+    estimators = {name: classifiers(INPUTS)[name] for name in ("gbc", "random_forest", "tree")}
+    boosted, forest, tree = fit_all(estimators, games).values()
+    assert boosted.levels is forest.levels is tree.levels
+    assert boosted.trees == estimators["gbc"].fit(games).trees
