@@ -42,7 +42,7 @@ _CATCH_UP, _REBUILD = 4, 32
 _JOINT_BINS = 2048
 # The histograms of more tasks than this are added up on the executors first.
 _DIRECT_SUMS = 256
-_PACKED = "fit bigint, codes binary, labels binary"
+_PACKED = "fit bigint, codes binary, labels binary, label_type string"
 
 # The number of a fit, its rows' codes by group and row, their labels, and the sum of the trees so far.
 Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
@@ -57,11 +57,15 @@ Tree = tuple[Sequence[Split], Sequence[float]]
 
 
 class Examples(NamedTuple):
-    """``count`` ``rows`` whose last column is the label and the rest its inputs, and the label's sum of ``squares``."""
+    """``count`` ``rows`` whose last column is the label and the rest its inputs, and the label's sum of ``squares``.
+
+    ``draw`` takes a share and a seed and gives the rows that the bins are made from, by default ``drawn_by_position``.
+    """
 
     rows: DataFrame
     count: int
     squares: float
+    draw: Callable[[float, int], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,7 @@ def boost_each(
     """Fit ``trees`` to each set of examples. The loss is logistic for a classifier and else the squared error."""
     spark = fits[0].rows.sparkSession
     (smallest, largest), cores = ROWS_PER_TASK, spark.sparkContext.defaultParallelism
-    edges = concurrently(spark, lambda fit: _find_edges(fit.rows, fit.count, seed), fits)
+    edges = concurrently(spark, lambda fit: _find_edges(fit, seed), fits)
 
     def in_step(numbers: Sequence[int]) -> dict[int, list[Tree]]:
         codings = [_Coding(edges[at], fits[at].count, fits[at].squares, classifies) for at in numbers]
@@ -105,10 +109,10 @@ def boost_each(
         count = sum(fits[at].count for at in numbers)
         tasks = min(math.ceil(count / smallest), max(cores, 2) * math.ceil(count / largest / cores))
         packed = [
-            fits[at].rows.coalesce(tasks).mapInArrow(partial(_pack, fit, edges[at], codings[fit]), _PACKED)
+            fits[at].rows.mapInArrow(partial(_pack, fit, edges[at], codings[fit]), _PACKED)
             for fit, at in enumerate(numbers)
         ]
-        blocks = reduce(DataFrame.union, packed).coalesce(tasks).rdd.map(_unpack)
+        blocks = _dealt(reduce(DataFrame.union, packed), tasks)
         if tasks == 1:
             (grown,) = blocks.mapPartitions(lambda own: [grow(_OwnBlocks(own, codings))]).collect()
             return dict(zip(numbers, grown))
@@ -226,14 +230,19 @@ class _OwnBlocks:
         self.blocks = [_advance(block, [trees], self.codings) for block in self.blocks]
 
 
-def _find_edges(examples: DataFrame, count: int, seed: int) -> list[list[float]]:
+def drawn_by_position(rows: DataFrame, share: float, seed: int) -> DataFrame:
+    """The ``share`` of ``rows`` that MLlib makes its bins from. It depends on their partitions and order."""
+    spark = rows.sparkSession
+    draw = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
+    drawn = rows._jdf.javaRDD().sample(False, share, draw)
+    return DataFrame(spark._jsparkSession.createDataFrame(drawn, rows._jdf.schema()), spark)
+
+
+def _find_edges(fit: Examples, seed: int) -> list[list[float]]:
     """Each input's bin edges, from the very rows that MLlib draws for them."""
-    spark, share = examples.sparkSession, min(ROWS_FOR_BINS / count, 1.0)
-    inputs = examples.select(examples.columns[:-1])
-    if share < 1:
-        draw = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
-        drawn = inputs._jdf.javaRDD().sample(False, share, draw)
-        inputs = DataFrame(spark._jsparkSession.createDataFrame(drawn, inputs._jdf.schema()), spark)
+    count, draw = fit.count, fit.draw or partial(drawn_by_position, fit.rows)
+    share = min(ROWS_FOR_BINS / count, 1.0)
+    inputs = (draw(share, seed) if share < 1 else fit.rows).select(fit.rows.columns[:-1])
     return [_edges(column.to_numpy(), share * count, min(BINS, count)) for column in inputs.toArrow().columns]
 
 
@@ -268,13 +277,24 @@ def _pack(
         if not all(np.isfinite(column).all() for column in columns):
             raise ValueError("The inputs and labels of boosted trees must be finite.")
         codes = coding.encode(_bins(inputs, edges))
-        yield pa.record_batch({"fit": [fit], "codes": [codes.tobytes()], "labels": [labels.tobytes()]})
+        narrow = (labels.clip(np.iinfo(kind).min, np.iinfo(kind).max).astype(kind) for kind in (np.int8, np.int16))
+        labels = next((own for own in narrow if np.array_equal(own, labels)), labels)
+        yield pa.record_batch(
+            {"fit": [fit], "codes": [codes.tobytes()], "labels": [labels.tobytes()], "label_type": [labels.dtype.str]}
+        )
+
+
+def _dealt(packed: DataFrame, tasks: int) -> RDD[Block]:
+    """The blocks in even shares, since every pass waits for its slowest task.
+
+    The shuffle also keeps the plans that made the rows from being sent along with each pass.
+    """
+    shares = packed.repartition(tasks).sortWithinPartitions("fit") if tasks > 1 else packed.coalesce(1)
+    return shares.rdd.map(_unpack)
 
 
-def _unpack(packed: tuple[int, bytes, bytes]) -> Block:
-    fit, codes, labels = packed[0], np.frombuffer(packed[1], np.uint16), np.frombuffer(packed[2])
-    narrow = (labels.clip(np.iinfo(kind).min, np.iinfo(kind).max).astype(kind) for kind in (np.int8, np.int16))
-    labels = next((own for own in narrow if np.array_equal(own, labels)), labels)
+def _unpack(packed: tuple[int, bytes, bytes, str]) -> Block:
+    fit, codes, labels = packed[0], np.frombuffer(packed[1], np.uint16), np.frombuffer(packed[2], packed[3])
     return fit, codes.reshape(-1, len(labels)), labels, np.zeros(len(labels), np.int8)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.logic import all_filled
 from chalkline.models.base import Model, Untrained
-from chalkline.models.boosting import MAX_DEPTH, Ensemble, Examples, boost_each
+from chalkline.models.boosting import MAX_DEPTH, Ensemble, Examples, boost_each, drawn_by_position
 from chalkline.models.inputs import CategoryLevels, Inputs
 from chalkline.operators.bundles import repartition_in_bundles
 from chalkline.operators.reshape import crowded_leagues
@@ -44,6 +44,8 @@ ROWS_PER_TASK = (24_000, 500_000)
 _PLAIN_BOOSTING = ("maxIter", "maxDepth", "stepSize", "seed")
 
 _EARLIER, _SUMS = "_earlier_seasons", ("total", "games")
+# Where a row would lie in the fixed layout. The column's metadata holds the number of tasks.
+_POSITION = "_position"
 
 # Declares both classes, so that MLlib need not look for them and copes when one is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -100,16 +102,24 @@ class Trees:
     def threshold(self) -> float | None:
         return 0.5 if issubclass(self.learner, Classifier) else None
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
+    @property
+    def needs_layout(self) -> bool:
+        """Whether MLlib grows these trees, which it does repeatably only from rows in a fixed layout."""
+        return self._boosting() is None
+
+    def prepare(self, rows: DataFrame, laid_out: bool = True) -> DataFrame:
         """``rows`` with their teams' label sums over earlier seasons, stored in a layout fixed by their content.
 
         This is all the joining and shuffling that a fit needs. Any tree estimator of the same task can be
-        fitted to the result, or to those of its rows that come before some moment.
+        fitted to the result, or to those of its rows that come before some moment. If none of them
+        ``needs_layout``, the rows need not be ``laid_out``: they then only note their position, which saves a shuffle.
         """
         inputs, _ = self.inputs.fitted_to(rows)
         summed, tasks = _with_earlier_sums(rows, inputs), task_count(rows.count())
         # MLlib draws its samples by position, so the fixed layout makes a fit repeatable.
         position = F.xxhash64(*inputs.columns)
+        if tasks > 1 and not laid_out:
+            return materialize_table(summed.select("*", position.alias(_POSITION, metadata={"tasks": tasks})))
         bundled = tasks > 1 and inputs.roles
         placed = repartition_in_bundles(summed, tasks, position) if bundled else summed.repartition(tasks, position)
         return materialize(placed.sortWithinPartitions(position))
@@ -129,7 +139,10 @@ class Trees:
         return self.solve(concurrently(row_sets[0][0].sparkSession, lambda copies: self.pose(*copies), row_sets))
 
     def solve(self, posed: Sequence[Problem | None]) -> list[Model]:
-        """A model for each result of ``pose``, which may come from any tree estimator of the same task."""
+        """A model for each result of ``pose``, which may come from another estimator of the same task.
+
+        If this one ``needs_layout``, so must the other.
+        """
         fits = [examples for examples, _ in filter(None, posed)]
         trees = iter(self._learn(fits) if fits else ())
         return [Untrained() if own is None else own[1](next(trees)) for own in posed]
@@ -141,7 +154,7 @@ class Trees:
         if mean is None:
             return None
         if prepared is None:
-            prepared = rows if _EARLIER in rows.columns else self.prepare(self.narrow(rows))
+            prepared = rows if _EARLIER in rows.columns else self.prepare(self.narrow(rows), self.needs_layout)
         inputs, categories = self.inputs.fitted_to(rows)
 
         def edge(sums: Column) -> Column:
@@ -149,20 +162,31 @@ class Trees:
 
         levels = _label_sums(rows, inputs).select(*inputs.level_key, edge(F.struct(*_SUMS)).alias("weight"))
         features = _features(inputs, categories, [edge(F.col(_EARLIER)[role]) for role in inputs.roles])
-        examples = prepared.select([column.alias(f"_{index}") for index, column in enumerate([*features, label])])
-        return Examples(examples, count, squares), partial(TreeModel, inputs, categories, materialize_table(levels))
+        columns = [column.alias(f"_{index}") for index, column in enumerate([*features, label])]
+        draw = partial(_drawn_as_if_laid_out, prepared, columns) if _POSITION in prepared.columns else None
+        examples = Examples(prepared.select(columns), count, squares, draw)
+        return examples, partial(TreeModel, inputs, categories, materialize_table(levels))
 
-    def _learn(self, fits: Sequence[Examples]) -> Sequence[PredictionModel | Ensemble]:
-        learner, classifies = partial(self.learner, **{"seed": SEED, **self.settings}), self.threshold is not None
+    def _new_learner(self) -> Predictor:
+        return self.learner(**{"seed": SEED, **self.settings})
+
+    def _boosting(self) -> tuple[int, int, float, int] | None:
+        """The trees, depth, step and seed, if ``boosting`` can fit this estimator."""
         if self.learner in (GBTClassifier, GBTRegressor) and set(self.settings) <= set(_PLAIN_BOOSTING):
-            trees, depth, step, seed = map(learner().getOrDefault, _PLAIN_BOOSTING)
+            trees, depth, step, seed = map(self._new_learner().getOrDefault, _PLAIN_BOOSTING)
             if trees > 0 and 0 <= depth <= MAX_DEPTH and 0 < step <= 1:
-                return boost_each(fits, classifies, trees, depth, step, seed)
+                return trees, depth, step, seed
+        return None
+
+    def _learn(self, fits: Sequence[Examples]) -> Sequence[PredictionModel | Ensemble]:
+        classifies = self.threshold is not None
+        if settings := self._boosting():
+            return boost_each(fits, classifies, *settings)
 
         def by_mllib(examples: Examples) -> PredictionModel:
             *features, label = map(F.col, examples.rows.columns)
             target = label.alias("label", metadata=_TWO_CLASSES if classifies else {})
-            return learner().fit(examples.rows.select(_vector(features), target))
+            return self._new_learner().fit(examples.rows.select(_vector(features), target))
 
         return concurrently(fits[0].rows.sparkSession, by_mllib, fits, rows_each=max(fit.count for fit in fits))
 
@@ -177,6 +201,19 @@ def task_count(rows: int) -> int:
     return max(math.ceil(rows / largest), min(most, math.isqrt(8 * most)))
 
 
+def _drawn_as_if_laid_out(prepared: DataFrame, columns: Sequence[Column], share: float, seed: int) -> DataFrame:
+    """``columns`` of the rows that would be drawn from the fixed layout. Only their positions are shuffled.
+
+    Rows with equal inputs and label share a position, and the least of them stands for all.
+    """
+    tasks = prepared.schema[_POSITION].metadata["tasks"]
+    positions = prepared.select(_POSITION).repartition(tasks, _POSITION).sortWithinPartitions(_POSITION)
+    drawn = drawn_by_position(positions, share, seed).groupBy(_POSITION).agg(F.count("*").cast("int").alias("_draws"))
+    found = prepared.join(F.broadcast(drawn), _POSITION).select(_POSITION, "_draws", F.struct(*columns).alias("_row"))
+    least = found.groupBy(_POSITION, "_draws").agg(F.min("_row").alias("_row"))
+    return least.select(F.inline(F.array_repeat("_row", F.col("_draws"))))
+
+
 def _with_earlier_sums(rows: DataFrame, inputs: Inputs) -> DataFrame:
     """One shuffle by league serves all identities. Only crowded leagues and large categories need a join for each."""
     if inputs.large_categories or not inputs.scope:

@@ -64,7 +64,7 @@ def fit_to_each(
     """Fit every estimator to each set of about ``rows_each`` rows. Trees of one task share its rows and team tables."""
     spark, posed = row_sets[0].sparkSession, {}
     trees = [estimator for estimator in estimators.values() if isinstance(estimator, Trees)]
-    for estimator in trees:
+    for estimator in sorted(trees, key=lambda own: not own.needs_layout):
         if repr(estimator.inputs) not in posed:
             posed[repr(estimator.inputs)] = concurrently(spark, estimator.pose, row_sets)
 

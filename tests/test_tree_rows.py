@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.models import Inputs, classifiers, trees
+from chalkline.models import Inputs, boosting, classifiers, trees
 from chalkline.models.validation import fit_all
 from chalkline.operators import bundles, reshape
 from tests.support import final_plan, settings
@@ -58,3 +58,12 @@ def test_the_trees_of_one_task_sum_up_its_teams_once(games, short_boosting):
     boosted, forest, tree = fit_all(estimators, games).values()
     assert boosted.levels is forest.levels is tree.levels
     assert boosted.trees == estimators["gbc"].fit(games).trees
+
+
+def test_boosting_grows_the_same_trees_without_laying_out_its_rows(games, monkeypatch, short_boosting):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", (30, 30))
+    monkeypatch.setattr(boosting, "ROWS_FOR_BINS", 40)
+    estimator, rows = classifiers(INPUTS)["gbc"], games.union(games.where("win"))
+    laid_out = estimator.fit(rows, estimator.prepare(rows))
+    monkeypatch.setattr(trees, "repartition_in_bundles", lambda *_: pytest.fail("The rows were laid out."))
+    assert estimator.fit(rows).trees == laid_out.trees
