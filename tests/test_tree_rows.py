@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.models import Inputs, boosting, classifiers, trees
-from chalkline.models.validation import fit_all
+from chalkline.models.validation import fit_all, walk_forward
 from chalkline.operators import bundles, reshape
-from tests.support import final_plan, settings
+from tests.support import column, final_plan, settings
 
 INPUTS = Inputs("win", ["form"], ["team", "opponent"])
 FOREST = classifiers(INPUTS)["random_forest"]
@@ -67,3 +67,16 @@ def test_boosting_grows_the_same_trees_without_laying_out_its_rows(games, monkey
     laid_out = estimator.fit(rows, estimator.prepare(rows))
     monkeypatch.setattr(trees, "repartition_in_bundles", lambda *_: pytest.fail("The rows were laid out."))
     assert estimator.fit(rows).trees == laid_out.trees
+
+
+def test_a_backtest_sums_up_the_archive_once_and_keeps_each_weeks_model(games, monkeypatch, short_boosting):
+    estimator, rows = classifiers(INPUTS)["gbc"], games.withColumn("week", F.expr("nullif(int(form * 7) % 5, 4)"))
+    known, sum_up, summed = rows.where("season <= 2013"), trees._label_sums, []
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", (30, 30))
+    monkeypatch.setattr(trees, "_label_sums", lambda *given: summed.append(given) or sum_up(*given))
+    replay = walk_forward(estimator, rows, 2013, [0, 3])
+    assert len(summed) == 1
+    for week in (0, 3):
+        model = estimator.fit(known.where(f"season < 2013 OR week < {week}"))
+        alone = model.predict(known.where(f"season = 2013 AND week = {week}"), "score")
+        assert column(replay.where(f"week = {week}"), "score", "form") == column(alone, "score", "form") != []
