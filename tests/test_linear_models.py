@@ -240,3 +240,15 @@ def test_a_fit_does_not_repeat_every_row_for_every_input(spark):
         assert "posexplode(array(" not in final_plan(systems)
         fitted = Ridge(inputs).fit(rows).predict(rows, "fitted")
     assert_same_rows(fitted, games.assign(fitted=dense.ridge(inputs, games, games)), 1e-8)
+
+
+def test_leagues_whose_teams_meet_often_are_solved_as_matrices_to_the_same_effects():
+    dice, sizes = np.random.default_rng(3), np.array([6, 2, 9])
+    parts, teams = dice.integers(0, 3, 600), sizes.sum()
+    levels = dice.integers(0, sizes[parts], (2, 600)) + (np.cumsum(sizes) - sizes)[parts] + [[0], [teams]]
+    weights, sums, indicators = dice.random(600), dice.normal(size=(600, 3)), np.eye(2 * teams)[levels].sum(axis=0)
+    products = indicators.T * weights @ indicators
+    assert team_effects._by_matrices(levels, weights, parts)(np.eye(2 * teams)) == pytest.approx(products)
+    _, solved = team_effects._solve_graph(levels, weights, sums, 1.0, parts)
+    assert solved == pytest.approx(np.linalg.solve(products + np.eye(2 * teams), indicators.T @ sums), abs=1e-8)
+    assert team_effects._by_matrices(np.arange(1200).reshape(2, 600), weights, 0) is None
