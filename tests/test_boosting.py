@@ -98,3 +98,20 @@ def test_the_folds_of_a_cross_validation_share_their_jobs(spark, games, monkeypa
             result = cross_validate({"gbm": estimator(trees)}, games, k=2, fold=games.game % 2 + 1)
     assert len(jobs[6]) - len(jobs[1]) < 2 * 5 * 3
     assert result.models["gbm"].trees == alone.trees
+
+
+def test_fits_that_fill_the_cores_get_a_task_each_unless_they_are_too_large(spark, games, monkeypatch):
+    rows = games.selectExpr("form", "double(rest)", "double(win)")
+    fits = [boosting.Examples(rows, 12_000, 12_000)] * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", (5_000, 20_000))
+
+    def fit(trees):
+        with started_jobs(spark) as jobs:
+            grown = boosting.boost_each(fits, True, trees, depth=4, step=0.1, seed=1)
+        return grown, len(jobs)
+
+    (_, jobs_for_one), (side_by_side, jobs_for_three) = fit(1), fit(3)
+    assert jobs_for_three == jobs_for_one
+    monkeypatch.setattr(boosting, "ROWS_ALONE", 11_999)
+    in_step, jobs_in_step = fit(3)
+    assert in_step == side_by_side and jobs_in_step > fit(1)[1]
