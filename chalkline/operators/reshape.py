@@ -28,6 +28,12 @@ def crowded_leagues(*tables: DataFrame) -> list[int]:
     return [row.league_id for row in largest.take(MOST_CROWDED)]
 
 
+def split_leagues(rows: DataFrame, crowded: Collection[int]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ordinary leagues or of none, and those of the ``crowded`` leagues."""
+    is_crowded = F.col("league_id").isin([league for league in crowded if league is not None])
+    return rows.where(F.isnull("league_id") | ~is_crowded), rows.where(is_crowded)
+
+
 def by_league(team_weeks: DataFrame, crowded: Collection[int]) -> DataFrame:
     """Partition by league and ``SHARE``, so that the sides of a game meet without a further shuffle.
 

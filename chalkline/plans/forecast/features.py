@@ -1,7 +1,7 @@
 """The form that both teams carry into each game.
 
-The panel is shuffled by team, where all windows run, and then by league, where the two sides meet.
-Neither key can be hot: the calendar bounds a team's rows, and a large league is shared out by team.
+An ordinary league is shuffled once, to the task where its teams' windows run and the two sides meet.
+A crowded one is shuffled by team, whose rows the calendar bounds, and then shared out for the sides to meet.
 """
 
 from __future__ import annotations
@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 from chalkline.functions.games import spread
 from chalkline.functions.logic import all_filled
 from chalkline.operators.keyed import latest
-from chalkline.operators.reshape import SHARE, by_league, crowded_leagues, fill_byes, fold_teams, unfold_games
+from chalkline.operators.reshape import (
+    SHARE,
+    by_league,
+    crowded_leagues,
+    fill_byes,
+    fold_teams,
+    split_leagues,
+    unfold_games,
+)
 from chalkline.operators.series import condense, with_ewma, with_rolling_mean
 from chalkline.plans import CURRENT_SEASON
 from chalkline.plans.archive.records import GAME_STATS, SCORE, last_week_bye
 from chalkline.plans.season.results import line_sides, read_current_lines
-from chalkline.sources.tables import LEAGUE_WEEK, TEAM_WEEK, distinct_by_team, read_table
+from chalkline.sources.tables import LEAGUE_WEEK, TEAM_WEEK, distinct_by_league, distinct_by_team, read_table
 
 GAME = (*LEAGUE_WEEK, "home_team")
 RESULT = (*SCORE, "spread", "vegas_spread")
@@ -56,17 +64,20 @@ def weeks_of_sides(sides: DataFrame, season: int, calendar: DataFrame | None = N
 
 
 def build_panel(
-    history: DataFrame, running: DataFrame | None = None, inputs: Collection[str] | None = None
+    history: DataFrame,
+    running: DataFrame | None = None,
+    inputs: Collection[str] | None = None,
+    small_leagues: bool = False,
 ) -> DataFrame:
     """Past seasons and the running one, if any, with one row per team-week and its ``spread``.
 
     Where the models' ``inputs`` are given, the ``OPTIONAL`` stats that none of them is made from are left out, here
-    and in every table that is built from the panel.
+    and in every table that is built from the panel. ``small_leagues`` are kept whole, others partitioned by team.
     """
     rows = history if running is None else history.unionByName(running, allowMissingColumns=True)
     if inputs is not None:
         rows = rows.drop(*[stat for stat in OPTIONAL if not any(name.endswith(stat) for name in inputs)])
-    panel = distinct_by_team(rows).withColumn("spread", spread())
+    panel = (distinct_by_league if small_leagues else distinct_by_team)(rows).withColumn("spread", spread())
     return panel.select(*TEAM_WEEK, "opponent", "at_home", *_carried(panel, [*RESULT, *GAME_STATS]))
 
 
@@ -95,6 +106,30 @@ def opening_form(past: DataFrame) -> DataFrame:
     return condense(past, SMOOTHED)
 
 
+class SplitPanel:
+    """The rows of ``build_panel`` in two parts, so that only the ``crowded`` leagues need a second shuffle."""
+
+    def __init__(
+        self,
+        crowded: Collection[int],
+        history: DataFrame,
+        running: DataFrame | None = None,
+        inputs: Collection[str] | None = None,
+    ) -> None:
+        small, large = split_leagues(history, crowded)
+        small_running, large_running = (None, None) if running is None else split_leagues(running, crowded)
+        self.small = build_panel(small, small_running, inputs, small_leagues=True)
+        self.large, self.crowded = build_panel(large, large_running, inputs), crowded
+
+    def matchups(self) -> DataFrame:
+        """``build_matchups`` for all leagues."""
+        return build_matchups(self.small).unionByName(build_matchups(self.large, self.crowded))
+
+    def opening_form(self) -> DataFrame:
+        """``opening_form`` for all leagues."""
+        return opening_form(self.small).unionByName(opening_form(self.large))
+
+
 def season_matchups(opening: DataFrame, weeks: DataFrame, season: int) -> DataFrame:
     """The running season's rows of ``build_matchups``, from the ``opening_form`` instead of the whole archive."""
     running = weeks.withColumn("spread", spread())
@@ -130,7 +165,8 @@ def pregame_form(spark: SparkSession, source: str, season: int = CURRENT_SEASON)
 def matchup_features(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:
     """The models' feature table: every game of every season with both sides' pregame form."""
     crowded = crowded_leagues(*[read_table(spark, source, name) for name in ("team_games", "result_entries")])
-    return build_matchups(team_week_panel(spark, source, season), crowded)
+    running = season_weeks(read_current_lines(spark, source), season)
+    return SplitPanel(crowded, read_history(spark, source, season), running).matchups()
 
 
 def games_to_perspectives(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:

@@ -19,10 +19,8 @@ from chalkline.plans import CURRENT_SEASON, RUN_DATE
 from chalkline.plans.forecast.features import (
     BOTH_SIDES_FORM,
     GAME,
-    build_matchups,
-    build_panel,
+    SplitPanel,
     is_usable,
-    opening_form,
     perspectives,
     read_history,
     season_matchups,
@@ -128,8 +126,9 @@ def weekly_forecast(
     """
     wins, points = win_recipe(win_model, win_inputs), points_recipe(points_model, points_inputs)
     history, lines = read_history(spark, source, season), materialize_table(read_current_lines(spark, source))
-    panel = build_panel(history, season_weeks(lines, season), [*wins.inputs.numbers, *points.inputs.numbers])
-    matchups = materialize_table(build_matchups(panel, crowded_leagues(history, lines)))
+    inputs = [*wins.inputs.numbers, *points.inputs.numbers]
+    panel = SplitPanel(crowded_leagues(history, lines), history, season_weeks(lines, season), inputs)
+    matchups = materialize_table(panel.matchups())
     fits = {fit_win_model: wins, fit_points_model: points}
     models = concurrently(spark, lambda fit: fit(matchups, fits[fit]), fits)
     pairing = ["league_id", "week", "home_team", "away_team"]
@@ -177,9 +176,8 @@ def forecast_snapshots(
     """
     output = output_folder(spark, output)
     history = read_history(spark, source, season)
-    past = build_panel(history)
-    tables = [build_matchups(past, crowded_leagues(history)), opening_form(past)]
-    past_games, opening = concurrently(spark, materialize_table, tables)
+    past = SplitPanel(crowded_leagues(history), history)
+    past_games, opening = concurrently(spark, materialize_table, [past.matchups(), past.opening_form()])
     entries = read_table(spark, source, "result_entries")
 
     def run(run_date: date) -> None:
@@ -203,7 +201,7 @@ def forecast_snapshots(
 def train_points_model(spark: SparkSession, source: str, output: str, season: int = CURRENT_SEASON) -> None:
     """Fit the points model to the seasons before ``season`` and store it, with its teams, under ``output``."""
     history = read_history(spark, source, season)
-    matchups = _usable(build_matchups(build_panel(history, inputs=POINTS.inputs.numbers), crowded_leagues(history)))
+    matchups = _usable(SplitPanel(crowded_leagues(history), history, inputs=POINTS.inputs.numbers).matchups())
     fit_points_model(matchups).save(spark, f"{output}/points_model")
 
 
@@ -240,7 +238,7 @@ def _matchups_for(
     running = season_weeks(read_current_lines(spark, results or source), season)
     history = read_history(spark, source, season)
     crowded = crowded_leagues(history, read_table(spark, results or source, "result_entries"))
-    return build_matchups(build_panel(history, running, inputs.numbers), crowded)
+    return SplitPanel(crowded, history, running, inputs.numbers).matchups()
 
 
 def _usable(matchups: DataFrame) -> DataFrame:
