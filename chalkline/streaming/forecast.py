@@ -3,24 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.functions.logic import all_filled
 from chalkline.models import Model
-from chalkline.operators.keyed import latest, lookup
+from chalkline.operators.keyed import MAY_MATCH, latest, lookup, with_may_match
 from chalkline.operators.reshape import crowded_leagues
 from chalkline.plans import CURRENT_SEASON
-from chalkline.plans.forecast.features import (
-    GAME,
-    build_matchups,
-    build_panel,
-    opening_form,
-    read_history,
-    season_matchups,
-    weeks_of_sides,
-)
+from chalkline.plans.forecast.features import GAME, SplitPanel, read_history, season_matchups, weeks_of_sides
 from chalkline.plans.forecast.predictions import (
     FIXTURE,
     PREDICTED_SCORE,
@@ -57,12 +49,14 @@ class LiveFeatures(ResultsFollower):
         super().__init__(spark, output)
         self.season = season
         history = read_history(spark, source, season)
-        past = build_panel(history)
-        set_up = [
-            partial(write_once, build_matchups(past, crowded_leagues(history)), self.folder, "past_games"),
-            partial(opened_with, opening_form(past), f"{self.folder}/opening_form", TEAM_WEEK, TEAM),
-        ]
-        self.past_games, self.opening_form = concurrently(spark, lambda step: step(), set_up)
+        past = SplitPanel(crowded_leagues(history), history)
+        games, opening = past.matchups(), past.opening_form()
+        # Written as one table, both come from the same shuffle of the archive.
+        both = games.unionByName(opening.withColumn("_opening", F.lit(True)), allowMissingColumns=True)
+        stored = write_once(both, self.folder, "past_seasons")
+        self.past_games = stored.where(F.isnull("_opening")).select(*games.columns)
+        opening = stored.where("_opening").select(*opening.columns)
+        self.opening_form = opened_with(opening, f"{self.folder}/opening_form", TEAM_WEEK, TEAM)
         side = line_sides(self.lines.read(buckets=())).schema
         self.sides = KeyedTable(spark, f"{self.folder}/sides", [*TEAM, "game_id", "at_home"], side, TEAM)
         week = "league_id bigint, week int, lines bigint"
@@ -76,7 +70,9 @@ class LiveFeatures(ResultsFollower):
         """Bring this season's feature rows up to date, and return the keys of those that changed."""
         teams = self.touched_teams(changes, version)
         opponents = self.sides.matching(teams, version + 1).select("league_id", F.col("opponent").alias("team"))
-        involved = materialize_table(teams.unionByName(opponents).distinct())
+        both = teams.withColumn("touched", all_filled(TEAM)).unionByName(opponents.withColumn("touched", F.lit(False)))
+        both = materialize_table(both.groupBy(*TEAM).agg(F.bool_or("touched").alias("touched")))
+        involved, others = both.select(*TEAM), both.where(~F.col("touched")).select(*TEAM)
         reads = [
             (self.sides, involved, version + 1),
             (self.calendar, teams.select("league_id"), version + 1),
@@ -85,7 +81,7 @@ class LiveFeatures(ResultsFollower):
         ]
         sides, calendar, opening, old = concurrently(self.spark, lambda read: KeyedTable.matching(*read), reads)
         new = season_matchups(opening, weeks_of_sides(materialize_table(sides), self.season, calendar), self.season)
-        return self.games.exchange(_played_by(old, teams), _played_by(new, teams), version)
+        return self.games.exchange(_played_by(old, teams, others), _played_by(new, teams, others), version)
 
     def touched_teams(self, changes: DataFrame, version: int) -> DataFrame:
         """Store the changed lines by team and count them by week. Returns the teams whose weeks now differ."""
@@ -144,8 +140,11 @@ class LiveForecast(LiveFeatures):
         return Model.load(self.spark, path)
 
 
-def _played_by(games: DataFrame, teams: DataFrame) -> DataFrame:
+def _played_by(games: DataFrame, teams: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``games`` of ``teams``. Each is hosted by one of them or of ``others``; only the latter's are shuffled."""
+    sifted = with_may_match(games, others.toDF(*HOST))
+    unsure, hosted = (sifted.where(F.col(MAY_MATCH) == may).drop(MAY_MATCH) for may in (True, False))
     for side in ("home_team", "away_team"):
         listed = teams.select("league_id", F.col("team").alias(side), F.lit(True).alias(f"_{side}"))
-        games = games.join(listed, ["league_id", side], "left")
-    return games.where(F.col("_home_team") | F.col("_away_team")).drop("_home_team", "_away_team")
+        unsure = unsure.join(listed, ["league_id", side], "left")
+    return hosted.unionByName(unsure.where(F.col("_home_team") | F.col("_away_team")).select(*games.columns))

@@ -12,7 +12,7 @@ from chalkline.streaming.picks import COUNTS, LivePickStatus
 from chalkline.streaming.standings import LivePoolStandings, LiveTeamStandings
 from tests.dense_models import points_forecast
 from tests.dirty_tables import START
-from tests.support import assert_same_rows, read_rows, run_spec, write_rows, write_source
+from tests.support import assert_same_rows, final_plan, read_rows, run_spec, write_rows, write_source
 
 
 def follow_with_a_crash(set_up, source, landing):
@@ -71,6 +71,18 @@ def test_one_entry_recomputes_only_its_own_teams_unless_it_opens_a_week(spark, d
     assert touched[1] == {line["home_team"], line["away_team"]} < touched[2]
 
 
+def test_setting_up_shuffles_the_archive_once(spark, dirty, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_the_plan(store):
+        return lambda rows, *place: plans.append(final_plan(rows)) or store(rows, *place)
+
+    for name in ("write_once", "opened_with"):
+        monkeypatch.setattr(forecast, name, noting_the_plan(getattr(forecast, name)))
+    LiveFeatures(spark, dirty, str(tmp_path))
+    assert [(plan.count("- Exchange"), plan.count("- ReusedExchange")) for plan in plans] == [(1, 1), (0, 0)]
+
+
 def test_forecast_keeps_its_models_over_a_restart(spark, dirty, tmp_path, short_boosting, monkeypatch):
     def set_up():
         live = LiveForecast(spark, dirty, str(tmp_path))
